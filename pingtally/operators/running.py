@@ -1,0 +1,146 @@
+"""Running aggregates over each key's ordered rows, for keys of any size.
+
+``Window.partitionBy(client)`` sorts all of a client's rows in one task, and a cloned device can
+send a third of all pings. Here the rows are range-partitioned by key and order instead, which cuts
+them into slices of about equal size whatever the keys and times are. The window runs inside each
+slice. Only a slice's first key can have begun in an earlier slice, so one row per slice is enough
+to carry the earlier slices' result into it.
+
+``lag``, ``lead``, cumulative sums and as-of joins are all expressed this way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pingtally.functions.arithmetic import as_column
+from pingtally.sinks.scratch import checkpointed
+
+_SLICE = "_slice"
+
+
+@dataclass(frozen=True)
+class Fold:
+    """An aggregate of ``value`` that can be computed in parts. Nulls are skipped.
+
+    ``combine`` joins two non-null partial results, the one met first on the left.
+    """
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+    def merge(self, first: Column, second: Column) -> Column:
+        return F.coalesce(self.combine(first, second), first, second)
+
+
+def total(value: Column | str) -> Fold:
+    """The sum of the values."""
+    return Fold(as_column(value).cast("bigint"), F.sum, lambda first, second: first + second)
+
+
+def nearest(value: Column | str) -> Fold:
+    """The non-null value closest to the current row."""
+    return Fold(as_column(value), lambda values: F.last(values, True), lambda _, second: second)
+
+
+def least(value: Column | str) -> Fold:
+    """The smallest of the values."""
+    return Fold(as_column(value), F.min, F.least)
+
+
+def united(mask: Column | str) -> Fold:
+    """The union of the bit masks."""
+    return Fold(as_column(mask), F.bit_or, lambda first, second: first.bitwiseOR(second))
+
+
+def with_preceding(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **folds: Fold
+) -> DataFrame:
+    """Add a column per fold: its result over the earlier rows of the same key, null without any.
+
+    No two rows may agree in both ``key`` and ``order``: aggregate copies first.
+    """
+    return _fold(rows, key, order, folds, backwards=False)
+
+
+def with_following(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **folds: Fold
+) -> DataFrame:
+    """Like ``with_preceding``, over the later rows of the same key."""
+    return _fold(rows, key, order, folds, backwards=True)
+
+
+def with_running_totals(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **counts: str
+) -> DataFrame:
+    """Add the sum of each count over the rows of the same key up to and including this one."""
+    folds = {name: total(count) for name, count in counts.items()}
+    return with_preceding(rows, key, order, **folds).withColumns(_including_own_row(folds))
+
+
+def _fold(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    folds: dict[str, Fold],
+    backwards: bool,
+) -> DataFrame:
+    direction = F.desc if backwards else F.asc
+    within_slice = (
+        Window.partitionBy(_SLICE, *key)
+        .orderBy(*map(direction, order))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # Range boundaries come from a sample. The checkpoint makes both uses below see the same ones.
+    sliced = checkpointed(
+        rows.repartitionByRange(*map(direction, [*key, *order]))
+        .withColumn(_SLICE, F.spark_partition_id())
+        .withColumns({n: fold.aggregate(fold.value).over(within_slice) for n, fold in folds.items()})
+    )
+    # At most one row per shuffle partition, however large the input is.
+    carried = F.broadcast(_carried_into_slices(sliced, key, order, folds, backwards))
+    return (
+        sliced.join(carried, F.struct(_SLICE, *key) == F.col("_opening"), "left")
+        .withColumns({n: fold.merge(F.col(f"_carried.{n}"), F.col(n)) for n, fold in folds.items()})
+        .drop(_SLICE, "_opening", "_carried")
+    )
+
+
+def _carried_into_slices(
+    sliced: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    folds: dict[str, Fold],
+    backwards: bool,
+) -> DataFrame:
+    """For the key that opens each slice, the folds over its rows in all earlier slices."""
+    position = F.struct(*key, *order)
+    first_by, last_by = (F.max_by, F.min_by) if backwards else (F.min_by, F.max_by)
+    closing = (value.alias(name) for name, value in _including_own_row(folds).items())
+    edges = sliced.groupBy(_SLICE).agg(
+        F.array(
+            first_by(F.struct(F.lit(False).alias("_closes"), *key, *folds), position),
+            last_by(F.struct(F.lit(True).alias("_closes"), *key, *closing), position),
+        ).alias("edges")
+    )
+    so_far = (
+        Window.partitionBy(*key)
+        .orderBy(_SLICE, "_closes")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    carried = (fold.aggregate(F.col(n)).over(so_far).alias(n) for n, fold in folds.items())
+    return (
+        edges.select(_SLICE, F.inline("edges"))
+        .withColumn("_carried", F.struct(*carried))
+        .where(~F.col("_closes"))
+        .select(F.struct(_SLICE, *key).alias("_opening"), "_carried")
+    )
+
+
+def _including_own_row(folds: dict[str, Fold]) -> dict[str, Column]:
+    return {name: fold.merge(F.col(name), fold.value) for name, fold in folds.items()}

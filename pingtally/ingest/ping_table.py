@@ -15,6 +15,7 @@ from pingtally.sources.pings import LIVE, PingSource
 from pingtally.sources.schemas import MIGRATION_PING, extended
 
 HISTORY, PROMOTION = "history", "promotion"
+_STARTED = "_STARTED"
 
 
 class PingTable(LandingTable):
@@ -24,8 +25,10 @@ class PingTable(LandingTable):
         super().__init__(spark, path, extended(MIGRATION_PING, date=DateType()))
 
     def start_from(self, history: DataFrame) -> None:
-        """Take over existing pings as they are, repeats included."""
-        self.write_batch(history.select(submission_date(), "*"), HISTORY)
+        """Take over existing pings as they are, repeats included, unless that is done already."""
+        if not self.folder.has(_STARTED):
+            self.write_batch(history.select(submission_date(), "*"), HISTORY)
+            self.folder.touch(_STARTED)
 
     def add_documents(self, pings: DataFrame, job: str) -> list[date]:
         """Add the earliest row of each date and document that the table does not have yet."""

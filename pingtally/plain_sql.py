@@ -13,6 +13,10 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def statement_names() -> set[str]:
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def plain_sql(name: str) -> str:
     """The statement called ``name``, ready to run over views named after the input tables."""
     for path in _PACKAGE.glob(f"*/sql/{name}.sql"):

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingtally.dates import DAY, DateRange
 from pingtally.functions import component_sets
 from pingtally.functions.metrics import failed_mask
 from pingtally.operators.clients import of_named_clients
 from pingtally.sinks.tables import SnapshotTable
+from pingtally.sources.pings import STABLE, PingSource
 
+_THROUGH = "stable through "
 _STORED = (
     "client_id string, first_seen timestamp, last_seen timestamp, last_document_id string, "
     "last_build string, pings bigint, failed int"
@@ -35,6 +40,15 @@ class ClientStatusTable:
         self.table.replace(_combined(statuses), batches=[*merged, batch])
         return True
 
+    def catch_up(self, source: PingSource, today: date) -> bool:
+        """Merge the stable pings from the last catch-up through yesterday, as one batch."""
+        batches = self.table.notes().get("batches", [])
+        ends = [name.removeprefix(_THROUGH) for name in batches if name.startswith(_THROUGH)]
+        days = DateRange(date.fromisoformat(max(ends)) + DAY if ends else None, today - DAY)
+        if days.first and days.first > days.last:
+            return False
+        return self.merge(source.pings("migration", STABLE, [days]), f"{_THROUGH}{days.last}")
+
     def read(self) -> DataFrame:
         """When each client was seen, its latest build, and what has ever failed for it."""
         return self.table.read().select(

@@ -7,6 +7,7 @@ never makes anything scan the history of pings.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, timezone
@@ -21,6 +22,8 @@ from pingtally.reports.grain import Grain
 from pingtally.sinks.tables import DatedTable, SnapshotTable
 from pingtally.sources.pings import LIVE, STABLE, PingSource
 
+_log = logging.getLogger(__name__)
+
 # The names under which the jobs sign the dates that they load.
 BACKFILL, DAILY_LOAD, CATCH_UP = "backfill", "daily_load", "catch_up"
 
@@ -54,7 +57,7 @@ class ReportTables:
         def rebuilt(table: SnapshotTable, *runs: Run) -> DataFrame:
             rows = table.read().where(F.col("component") != component)
             for run in runs:
-                rows = rows.unionByName(self.report.compute(replace(run, components=[component])))
+                rows = rows.unionByName(self._compute(replace(run, components=[component])))
             return rows
 
         history = (self._backfill_run(start, today, grain), self._daily_run([today - DAY]))
@@ -68,7 +71,7 @@ class ReportTables:
         """Replace the stable table by the dates from ``start`` up to, not including, yesterday."""
         run = self._backfill_run(start, today, grain)
         loads = {day: BACKFILL for days in run.within for day in days.dates()}
-        self.stable.rebuild(self.report.compute(run), loads)
+        self.stable.rebuild(self._compute(run), loads)
 
     def load_day(self, today: date) -> None:
         """Put yesterday into the stable table, in place of any earlier load of that date."""
@@ -76,7 +79,8 @@ class ReportTables:
 
     def load_dates(self, dates: Sequence[date], job: str) -> None:
         """Load any dates in one Spark job, each as if it had been loaded by itself."""
-        self.stable.replace_dates(self.report.compute(self._daily_run(dates)), dates, job)
+        if dates:
+            self.stable.replace_dates(self._compute(self._daily_run(dates)), dates, job)
 
     def catch_up(self, start: date, today: date) -> list[date]:
         """Load every date from ``start`` through yesterday that is not complete, and return them."""
@@ -93,7 +97,7 @@ class ReportTables:
         With ``since`` it also covers the dates from then on, each by itself. That bridges the hours
         after midnight in which yesterday has not been loaded into the stable table yet.
         """
-        self.live.replace(self.report.compute(self._live_run(today, since, before)))
+        self.live.replace(self._compute(self._live_run(today, since, before)))
 
     def refresh_live_at(self, time: datetime, since: date | None = None) -> None:
         """``refresh_live`` with the pings that had been submitted before ``time``, on its date."""
@@ -124,6 +128,14 @@ class ReportTables:
         rows.createOrReplaceTempView(name)
         return self.source.spark.table(name)
 
+    def _compute(self, run: Run) -> DataFrame:
+        dates = ", ".join(f"{days.first} to {days.last}" for days in run.within)
+        _log.info("%s: computing %s from the %s pings", self.report.name, dates, run.side)
+        rows = self.report.compute(run)
+        if _log.isEnabledFor(logging.DEBUG):
+            rows.explain("formatted")
+        return rows
+
     def _backfill_run(self, start: date, today: date, grain: Grain) -> Run:
         return Run(self.source, STABLE, [DateRange(start, today - 2 * DAY)], grain=grain)
 

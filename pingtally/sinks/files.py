@@ -9,9 +9,10 @@ class Folder:
     """A folder on any Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(location).toString()
 
     def join(self, name: str) -> str:
         return f"{self.path}/{name}"

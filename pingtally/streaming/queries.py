@@ -22,6 +22,19 @@ from pingtally.streaming.landing import PingDeduplication, UploadIngestion
 from pingtally.streaming.launches import FirstLaunches
 from pingtally.streaming.reports import ComponentAttempts, HourlyClients, LiveAttempts, MinuteCounts
 
+STREAMS: dict[str, type[StreamJob]] = {
+    "live_attempts": LiveAttempts,
+    "minute_counts": MinuteCounts,
+    "hourly_clients": HourlyClients,
+    "component_attempts": ComponentAttempts,
+    "client_status": ClientStatus,
+    "ping_dedup": PingDeduplication,
+    "uploads": UploadIngestion,
+    "failure_alerts": FailureAlerts,
+    "first_launches": FirstLaunches,
+    "retry_bursts": RetryBursts,
+}
+
 
 def live_refresh_stream(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Today's attempts by minute, kept current from the stream of migration pings."""

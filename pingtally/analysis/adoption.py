@@ -6,17 +6,19 @@ more rows of a client than the calendar has days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingtally.dates import DAY, DateRange
+from pingtally.dates import DateRange
+from pingtally.functions import date_sets
 from pingtally.functions.arithmetic import ratio
 from pingtally.functions.metrics import version
 from pingtally.functions.time import utc_date
-from pingtally.operators.activity import client_hours
+from pingtally.operators.activity import EITHER, LEGACY, MIGRATED, client_hours
 from pingtally.operators.clients import of_named_clients
-from pingtally.operators.components import per_component
-from pingtally.operators.documents import PING_ORDER
+from pingtally.operators.components import per_component, stated
 from pingtally.operators.series import dates_between, every_date
 from pingtally.operators.totals import with_share
 from pingtally.sources.schemas import COMPONENTS
@@ -50,58 +52,95 @@ def clients_per_version(pings: DataFrame, days: DateRange) -> DataFrame:
 
 
 def _version_changes(pings: DataFrame, days: DateRange) -> DataFrame:
-    """Each date on which a client ended at a ``new`` version of a component, with its ``old`` one."""
-
-    def latest(component: str) -> Column:
-        stated = F.struct(*PING_ORDER, version(component).alias("version"))
-        return F.max(F.when(version(component).isNotNull(), stated))["version"].alias(component)
-
+    """Each date that a client ended at a ``new`` version of a component, with its ``old`` one."""
     from_first_day = F.greatest(utc_date("submission_timestamp"), F.lit(days.first)).alias("date")
-    daily = pings.groupBy("client_info.client_id", from_first_day).agg(*map(latest, COMPONENTS))
-    earlier = Window.partitionBy("client_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    daily = (
+        pings.withColumns({name: version(name) for name in COMPONENTS})
+        .groupBy("client_info.client_id", from_first_day)
+        .agg(*(F.max(stated(name))["value"].alias(name) for name in COMPONENTS))
+    )
+    in_order = Window.partitionBy("client_id").orderBy("date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     versions = per_component(daily, "date", new=F.col, old=lambda c: F.last(c, True).over(earlier))
-    return versions.where(F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old")))
+    return versions.where(F.isnotnull("new") & ~F.col("new").eqNullSafe(F.col("old")))
 
 
 def daily_adoption(activity: DataFrame, days: DateRange) -> DataFrame:
-    """For each of ``days``: clients newly migrated, migrated so far, and still on the legacy app."""
-    day = utc_date("submission_timestamp")
-    matters = ~F.col("migrated") & day.between(days.first - WAITING_DAYS * DAY, days.last)
-    clients = activity.groupBy("client_id").agg(
-        F.min(F.when(F.col("migrated"), day)).alias("moved_on"),
-        F.sort_array(F.collect_set(F.when(matters, day))).alias("legacy_dates"),
+    """For each of ``days``: clients newly migrated, migrated so far, and waiting on the legacy app.
+
+    Clients that moved on the same date and waited on the same dates are counted together, and only
+    those counts are spread over the calendar.
+    """
+    day, migrated = utc_date("submission_timestamp"), F.col("migrated")
+    histories = (
+        activity.groupBy("client_id")
+        .agg(
+            F.min(F.when(migrated, day)).alias("moved_on"),
+            date_sets.collect(F.when(~migrated, day), days, WAITING_DAYS).alias("on_legacy_app"),
+        )
+        .groupBy("moved_on", "on_legacy_app")
+        .count()
+        .withColumn("date", F.explode(dates_between(F.lit(days.first), days.last)))
+    )
+
+    def clients(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    moved = (F.col("moved_on") <= F.col("date")).eqNullSafe(True)
+    return (
+        every_date(activity.sparkSession, days)
+        .unionByName(histories, allowMissingColumns=True)
+        .groupBy("date")
+        .agg(
+            clients(F.col("moved_on") == F.col("date")).alias("newly_migrated"),
+            clients(moved).alias("migrated_total"),
+            clients(date_sets.contains("on_legacy_app", "date", days) & ~moved).alias("waiting"),
+        )
+        .withColumn(
+            "migrated_share", ratio("migrated_total", F.col("migrated_total") + F.col("waiting"))
+        )
     )
 
-    # A client is newly migrated, migrated or waiting for spans of dates. A span of waiting ends
-    # where the next begins, so none overlap. Equal spans are counted before they are spread out.
-    def span(state: str, first: Column, last: Column) -> Column:
-        return F.struct(F.lit(state).alias("state"), first.alias("first"), last.alias("last"))
 
-    def waiting(seen: Column, index: Column) -> Column:
-        ends = (F.date_add(seen, WAITING_DAYS), F.get("legacy_dates", index + 1), moved_on)
-        return span("waiting", seen, F.date_sub(F.least(*ends), 1))
+def active_clients(
+    activity: DataFrame, days: DateRange, windows: Sequence[int] = (1, 7, 28)
+) -> DataFrame:
+    """Per side and each of ``days``, the exact number of clients of the last so many dates.
 
-    moved_on = F.col("moved_on")
-    moving = F.array(
-        span("newly_migrated", moved_on, moved_on), span("migrated_total", moved_on, F.lit(days.last))
+    A client is shuffled once, with the set of dates on which it counts for each side and window.
+    """
+    day, migrated = utc_date("submission_timestamp"), F.col("migrated")
+    seen = {MIGRATED: F.when(migrated, day), LEGACY: F.when(~migrated, day), EITHER: day}
+    calendars = (
+        F.struct(
+            F.lit(side).alias("side"),
+            F.lit(window).alias("window"),
+            date_sets.collect(F.col(side), days, window).alias("dates"),
+        )
+        for side in seen
+        for window in windows
     )
-    covered = dates_between(F.greatest("first", F.lit(days.first)), F.least("last", F.lit(days.last)))
-    per_date = (
-        clients.select(F.inline(F.concat(moving, F.transform("legacy_dates", waiting))))
-        .where(F.col("first").isNotNull())
-        .groupBy("state", "first", "last")
+    counted = (
+        activity.withColumns(seen)
+        .groupBy("client_id")
+        .agg(F.array(*calendars).alias("calendars"))
+        .select(F.inline("calendars"))
+        .groupBy("side", "window", "dates")
         .count()
-        .select(F.explode(covered).alias("date"), "state", "count")
+        .withColumn("date", F.explode(dates_between(F.lit(days.first), days.last)))
+        .where(date_sets.contains("dates", "date", days))
     )
-    everyone = F.col("migrated_total") + F.col("waiting")
+
+    def clients(window: int) -> Column:
+        number = F.when(F.col("window") == window, F.col("count")).otherwise(0)
+        return F.sum(number).alias(f"clients_{window}d")
+
     return (
         every_date(activity.sparkSession, days)
-        .unionByName(per_date, allowMissingColumns=True)
-        .groupBy("date")
-        .pivot("state", ["newly_migrated", "migrated_total", "waiting"])
-        .sum("count")
-        .fillna(0)
-        .withColumn("migrated_share", ratio("migrated_total", everyone))
+        .withColumn("side", F.explode(F.lit(list(seen))))
+        .unionByName(counted, allowMissingColumns=True)
+        .groupBy("date", "side")
+        .agg(*map(clients, windows))
     )
 
 

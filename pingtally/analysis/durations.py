@@ -1,20 +1,19 @@
 """Exact statistics of how long each component takes.
 
-Durations are counted per distinct value before anything is ordered, and the order is then spread
-over the cluster, so a component's durations never have to fit into one task.
+Durations are counted per distinct value before anything is ordered, and a long histogram is then
+summed in blocks, so a component's durations never have to fit into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtally.functions.arithmetic import digits_as_number, floor_to
 from pingtally.operators.components import unpivot_components
-from pingtally.operators.running import nearest, with_preceding, with_running_totals
-from pingtally.operators.totals import with_group_total
+from pingtally.operators.sequences import Sequences, after, before
 from pingtally.reports.durations import COMPONENT_BUCKET
 from pingtally.sinks.scratch import checkpointed
 
@@ -22,20 +21,23 @@ from pingtally.sinks.scratch import checkpointed
 def exact_percentiles(pings: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Nearest-rank percentiles of the duration per component and version, failed runs apart."""
     group = ["component", "version", "failed"]
-    histogram = (
+    histogram = checkpointed(
         unpivot_components(pings)
-        .where(F.col("duration").isNotNull())
+        .where(F.isnotnull("duration"))
         .withColumn("failed", F.col("any_failures").eqNullSafe(True))
         .groupBy(*group, "duration")
         .count()
     )
-    ranked = with_running_totals(histogram, group, ["duration"], rank="count")
+    rank = F.zeroifnull("shorter") + F.col("count")
+    total = rank + F.zeroifnull("longer")
     return (
-        with_group_total(ranked, group, "count", "pings")
-        .groupBy(*group, "pings")
+        Sequences.sampled(histogram, group, ["duration"])
+        .annotate(histogram, shorter=before("count", F.sum), longer=after("count", F.sum))
+        .groupBy(*group)
         .agg(
+            F.sum("count").alias("pings"),
             F.min("duration").alias("shortest"),
-            *(_percentile("duration", "rank", "pings", p).alias(f"p{p}") for p in percents),
+            *(_percentile("duration", rank, total, p).alias(f"p{p}") for p in percents),
             F.max("duration").alias("longest"),
         )
     )
@@ -46,20 +48,22 @@ def shift_by_version(pings: DataFrame, width: int = COMPONENT_BUCKET) -> DataFra
 
     ``distance`` is the Kolmogorov-Smirnov statistic: the widest gap between the cumulative shares.
     """
-    histogram = checkpointed(
-        unpivot_components(pings)
-        .where(F.col("duration").isNotNull())
-        .groupBy("component", "version", floor_to("duration", width).alias("bucket"))
-        .count()
+    histogram = (
+        checkpointed(
+            unpivot_components(pings)
+            .where(F.isnotnull("duration"))
+            .groupBy("component", "version", floor_to("duration", width).alias("bucket"))
+            .count()
+        )
         .withColumn("version", digits_as_number("version", max_digits=9).cast("int"))
-        .where(F.col("version").isNotNull())
+        .where(F.isnotnull("version"))
     )
     pair = ["component", "version", "previous_version", "pings", "previous_pings"]
     either = F.explode(F.array("version", "previous_version"))
     members = _consecutive_versions(histogram).select(*pair, either.alias("member"))
 
     is_new = (F.col("member") == F.col("version")).cast("int")
-    side_by_side = (
+    compared = checkpointed(
         histogram.withColumnRenamed("version", "member")
         .join(members, ["component", "member"])
         .groupBy(*pair, "bucket")
@@ -68,25 +72,27 @@ def shift_by_version(pings: DataFrame, width: int = COMPONENT_BUCKET) -> DataFra
             F.sum(F.col("count") * (1 - is_new)).alias("old"),
         )
     )
-    gap = F.col("new_rank") / F.col("pings") - F.col("old_rank") / F.col("previous_pings")
+    new, all_new, old, all_old = map(F.col, ("new_rank", "pings", "old_rank", "previous_pings"))
     return (
-        with_running_totals(side_by_side, pair, ["bucket"], new_rank="new", old_rank="old")
+        Sequences.sampled(compared, pair, ["bucket"])
+        .with_running_totals(compared, new_rank="new", old_rank="old")
         .groupBy(*pair)
         .agg(
-            F.max(F.abs(gap)).alias("distance"),
-            _percentile("bucket", "new_rank", "pings", 50).alias("median_bucket"),
-            _percentile("bucket", "old_rank", "previous_pings", 50).alias("previous_median_bucket"),
+            F.max(F.abs(new / all_new - old / all_old)).alias("distance"),
+            _percentile("bucket", new, all_new, 50).alias("median_bucket"),
+            _percentile("bucket", old, all_old, 50).alias("previous_median_bucket"),
         )
     )
 
 
 def _consecutive_versions(histogram: DataFrame) -> DataFrame:
+    # The window sees one row per released version of a component.
+    in_order = Window.partitionBy("component").orderBy("version")
+    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in ("version", "pings")}
     versions = histogram.groupBy("component", "version").agg(F.sum("count").alias("pings"))
-    previous = {"previous_version": nearest("version"), "previous_pings": nearest("pings")}
-    pairs = with_preceding(versions, ["component"], ["version"], **previous)
-    return pairs.where(F.col("previous_version").isNotNull())
+    return versions.withColumns(previous).where(F.isnotnull("previous_version"))
 
 
-def _percentile(value: str, rank: str, total: str, percent: int) -> Column:
+def _percentile(value: str, rank: Column, total: Column, percent: int) -> Column:
     """The least ``value`` whose cumulative count reaches that percentage of the total."""
-    return F.min(F.when(F.col(rank) * 100 >= F.col(total) * percent, F.col(value)))
+    return F.min(F.when(rank * 100 >= total * percent, F.col(value)))

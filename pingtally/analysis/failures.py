@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtally.functions.arithmetic import digits_as_number, ratio
-from pingtally.functions.component_sets import EVERY_COMPONENT, has, names
+from pingtally.functions.component_sets import BITS, EVERY_COMPONENT, has, names
+from pingtally.functions.metrics import attempted_version
 from pingtally.functions.time import DAY_SECONDS, submission_date, submission_hour
 from pingtally.operators.clients import failure_profiles, of_named_clients, troubled_clients
-from pingtally.operators.components import attempts_at_components, count_attempts, unpivot_components
+from pingtally.operators.components import (
+    attempts_at_components,
+    count_attempts,
+    per_component,
+    unpivot_components,
+)
 from pingtally.operators.reasons import with_label
-from pingtally.operators.running import nearest, with_preceding
 from pingtally.sinks.scratch import checkpointed
 from pingtally.sources.schemas import COMPONENTS
 
@@ -49,11 +54,9 @@ def top_reasons(pings: DataFrame, reasons: DataFrame, keep: int = 3) -> DataFram
 
 
 def scorecard(pings: DataFrame, reasons: DataFrame) -> DataFrame:
-    """One line per component and version: reach, failure rate, commonest reason and mean duration."""
+    """One line per component and version: reach, failure rate, commonest reason, mean duration."""
     group = ["component", "version"]
-    attempts = attempts_at_components(pings, "client_info.client_id")
-    reach = attempts.groupBy(*group).agg(F.count_distinct("client_id").alias("clients"))
-
+    attempts = attempts_at_components(pings)
     plausible = F.when(F.col("duration") >= 0, F.col("duration").cast("double"))
     by_code = attempts.groupBy(*group, "failure_reason").agg(
         F.count("*").alias("attempts"),
@@ -69,7 +72,8 @@ def scorecard(pings: DataFrame, reasons: DataFrame) -> DataFrame:
         F.min_by(code, commonest_first).alias("top_failure_reason"),
         ratio(F.sum("time"), F.sum("timed")).alias("mean_duration"),
     )
-    return with_label(lines.join(reach, group), reasons, "top_failure_reason", "failure").select(
+    lines = lines.join(_clients_per_version(pings), group)
+    return with_label(lines, reasons, "top_failure_reason", "failure").select(
         *group,
         "attempts",
         "clients",
@@ -80,13 +84,34 @@ def scorecard(pings: DataFrame, reasons: DataFrame) -> DataFrame:
     )
 
 
+def _clients_per_version(pings: DataFrame) -> DataFrame:
+    """Distinct ``clients`` that attempted each component at each version.
+
+    Components mostly share their version numbers, so a client is shuffled once per version with a
+    mask of components, and not once for each of them.
+    """
+    bit = F.get(F.lit(list(BITS.values())), "position")
+    versions = F.array(*map(attempted_version, COMPONENTS))
+    counts = (
+        pings.select("client_info.client_id", F.posexplode(versions).alias("position", "version"))
+        .where(F.isnotnull("version"))
+        .groupBy("client_id", "version")
+        .agg(F.bit_or(F.when(F.isnotnull("client_id"), bit)).alias("attempted"))
+        .groupBy("version")
+        .agg(*(F.count_if(has("attempted", name)).alias(name) for name in COMPONENTS))
+    )
+    return per_component(counts, "version", clients=F.col)
+
+
 def regressions_by_build(pings: DataFrame) -> DataFrame:
     """A two-proportion z-test of each numbered build against the one before it, per component."""
     build = digits_as_number("client_info.app_build", max_digits=18)
     builds = count_attempts(pings.where(build.isNotNull()), build.alias("build"))
+    # The window sees one row per released build.
     own = F.struct("build", "attempts", "failures")
+    previous = F.lag(own).over(Window.partitionBy("component").orderBy("build"))
     z_score = _z_score(own, F.col("previous"))
-    return with_preceding(builds, ["component"], ["build"], previous=nearest(own)).select(
+    return builds.withColumn("previous", previous).select(
         "component",
         "build",
         "attempts",
@@ -105,10 +130,12 @@ def _z_score(new: Column, old: Column) -> Column:
 
 
 def hourly_spikes(pings: DataFrame) -> DataFrame:
-    """Each component's failures per hour, against what the 24 hours before would lead one to expect."""
+    """Each component's failures per hour, against what the 24 hours before lead one to expect."""
     # A component has one row per hour here, so the window's size depends on the calendar alone.
     day_before = (
-        Window.partitionBy("component").orderBy(F.unix_seconds("hour")).rangeBetween(-DAY_SECONDS, -1)
+        Window.partitionBy("component")
+        .orderBy(F.unix_seconds("hour"))
+        .rangeBetween(-DAY_SECONDS, -1)
     )
     attempts_before, failures_before = (
         F.coalesce(F.sum(count).over(day_before), F.lit(0)) for count in ("attempts", "failures")

@@ -6,23 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtally.functions.arithmetic import ratio
-from pingtally.functions.component_sets import outcome
+from pingtally.functions.component_sets import has, outcome
 from pingtally.functions.metrics import failed_mask
 from pingtally.functions.time import DAY_SECONDS, plus_seconds, submission_date, utc_date
 from pingtally.operators.activity import LEGACY, app_side
 from pingtally.operators.clients import of_named_clients
-from pingtally.operators.running import least, nearest, total, with_preceding
-
-_CLIENT = ["client_id"]
+from pingtally.operators.components import per_component
+from pingtally.operators.sequences import Sequences, after, before
+from pingtally.sources.schemas import COMPONENTS
 
 # A legacy ping says which version a client had for this long.
 LEGACY_VERSION_SECONDS = 7 * DAY_SECONDS
 
 
-def _is(kind: str) -> Column:
-    return F.col("kind") == kind
-
-
 def funnel(activity: DataFrame) -> DataFrame:
     """Legacy clients by the date of their first ping, and how far they got afterwards.
 
@@ -32,39 +28,37 @@ def funnel(activity: DataFrame) -> DataFrame:
     time = F.col("submission_timestamp")
     # Pings of the same instant are taken in the order of the funnel's steps.
     step = F.when(_is(LEGACY), 0).when(_is("migration"), 1).otherwise(2)
-    pings = with_preceding(
-        activity.select("client_id", time, "kind", step.alias("step")).distinct(),
-        _CLIENT,
-        ["submission_timestamp", "step"],
-        entry=least(F.when(_is(LEGACY), time)),
-        last_attempt=nearest(F.when(_is("migration"), time)),
+    legacy, attempt, start = (F.when(F.col("step") == number, time) for number in range(3))
+
+    steps = activity.select("client_id", time, step.alias("step"))
+    timelines = _timelines(steps, "step")
+    pings = timelines.annotate(
+        timelines.merge_ties(steps), entry=before(legacy, F.min), tried=before(attempt, F.max)
     )
-    entered = F.col("entry").isNotNull()
-    is_launch = _is("baseline") & (F.col("last_attempt") >= F.col("entry"))
     clients = pings.groupBy("client_id").agg(
-        F.min(F.when(_is(LEGACY), time)).alias("first_legacy"),
-        F.max(F.when(_is(LEGACY), time)).alias("last_legacy"),
-        F.min(F.when(is_launch, time)).alias("launch"),
-        F.bool_or(_is("migration") & entered).alias("attempted"),
-        F.bool_or(_is("baseline") & entered).alias("started"),
+        F.min(legacy).alias("entry"),
+        F.min(F.when(F.col("tried") >= F.col("entry"), start)).alias("launch"),
+        F.max(legacy).alias("last_legacy"),
+        F.max(attempt).alias("last_attempt"),
+        F.max(start).alias("last_start"),
     )
+    attempted = (F.col("last_attempt") >= F.col("entry")).eqNullSafe(True)
     return (
-        clients.where(F.col("first_legacy").isNotNull())
-        .groupBy(utc_date("first_legacy").alias("entry_date"))
+        clients.where(F.isnotnull("entry"))
+        .groupBy(utc_date("entry").alias("entry_date"))
         .agg(
             F.count("*").alias("entered"),
-            F.count_if("attempted").alias("attempted"),
+            F.count_if(attempted).alias("attempted"),
             F.count("launch").alias("launched"),
             F.count_if(F.col("launch") >= F.col("last_legacy")).alias("stayed"),
-            F.count_if(F.col("started") & ~F.col("attempted")).alias("unreported"),
+            F.count_if((F.col("last_start") >= F.col("entry")) & ~attempted).alias("unreported"),
         )
     )
 
 
 def retention(migration: DataFrame, activity: DataFrame) -> DataFrame:
-    """Clients by the date and outcome of their first day of migrating, and the apps they used later."""
-    client_day = ("client_id", submission_date())
-    starts = activity.where(~_is("migration")).select(*client_day, "kind")
+    """Clients by the date and outcome of their first day of migrating, and their apps later on."""
+    starts = activity.where(~_is("migration")).select("client_id", submission_date(), "kind")
     runs = of_named_clients(migration).select(
         "client_info.client_id", submission_date(), failed_mask().alias("failed")
     )
@@ -78,7 +72,7 @@ def retention(migration: DataFrame, activity: DataFrame) -> DataFrame:
         )
     )
     # Both windows see one row per date: of a client in the first, of a cohort in the second.
-    migrating = F.when(F.col("failed").isNotNull(), F.struct("date", "failed"))
+    migrating = F.when(F.isnotnull("failed"), F.struct("date", "failed"))
     first_day = F.min(migrating).over(Window.partitionBy("client_id"))
     cohort = Window.partitionBy("cohort_date", "outcome").orderBy("days_after")
     return (
@@ -99,41 +93,68 @@ def retention(migration: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def fallbacks(migration: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Per component, how often the clients it failed for went back, and how often the others did.
+
+    A client went back if it sent a legacy ping after its first migration ping.
+    """
+    time = F.col("submission_timestamp")
+    runs = migration.select(
+        "client_info.client_id", time.alias("migrated_at"), failed_mask().alias("failed")
+    )
+    starts = legacy.select("client_id", time.alias("on_legacy_at"))
+    clients = (
+        runs.unionByName(starts, allowMissingColumns=True)
+        .where(F.isnotnull("client_id"))
+        .groupBy("client_id")
+        .agg(
+            F.bit_or("failed").alias("failed"),
+            (F.max("on_legacy_at") > F.min("migrated_at")).eqNullSafe(True).alias("fell_back"),
+        )
+    )
+
+    def figures(component: str) -> Column:
+        failed, fell_back = has("failed", component), F.col("fell_back")
+        return F.struct(
+            F.count_if(failed).alias("failed_clients"),
+            F.count_if(failed & fell_back).alias("fell_back"),
+            F.avg(F.when(failed, fell_back.cast("int"))).alias("fallback_rate"),
+            F.avg(F.when(~failed, fell_back.cast("int"))).alias("rate_of_others"),
+        ).alias(component)
+
+    totals = clients.agg(*map(figures, COMPONENTS))
+    return per_component(totals, figures=F.col).select("component", "figures.*")
+
+
 def app_intervals(activity: DataFrame) -> DataFrame:
     """Each client's history as numbered intervals on one app, the last of them open.
 
-    The pings are reduced to borders: where the client changes apps, and where its pings end. Each
-    border then closes the interval that the one before it opened.
+    Only the pings that open an interval are kept, each knowing how many pings were still to come.
+    An interval's own pings are the difference between that number and the next interval's.
     """
-    order = ["submission_timestamp", "migrated"]
-    instants = with_preceding(
-        activity.groupBy("client_id", *order).count(),
-        _CLIENT,
-        order,
-        was_migrated=nearest("migrated"),
-        pings_before=total("count"),
+    pings = activity.drop("kind").withColumn("pings", F.lit(1))
+    timelines = _timelines(pings, "migrated")
+    openings = (
+        timelines.annotate(
+            timelines.merge_ties(pings, pings=F.sum),
+            was_migrated=before("migrated"),
+            later=after("pings", F.sum),
+        )
+        .where(~F.col("migrated").eqNullSafe(F.col("was_migrated")))
+        .withColumn("to_come", F.col("pings") + F.zeroifnull("later"))
     )
-    changes = instants.where(~F.col("migrated").eqNullSafe(F.col("was_migrated"))).select(
+    return timelines.annotate(
+        openings,
+        earlier=before(F.lit(1), F.sum),
+        valid_to=after("submission_timestamp", F.min),
+        left_over=after("to_come", F.max),
+    ).select(
         "client_id",
-        F.coalesce("pings_before", F.lit(0)).alias("pings_before"),
-        F.col("submission_timestamp").alias("time"),
+        (F.zeroifnull("earlier") + 1).alias("interval_number"),
         app_side(),
-    )
-    ends = instants.groupBy("client_id").agg(F.sum("count").alias("pings_before"))
-    borders = with_preceding(
-        changes.unionByName(ends, allowMissingColumns=True),
-        _CLIENT,
-        ["pings_before"],
-        interval_number=total(F.lit(1)),
-        opened=nearest(F.struct("side", "time", "pings_before")),
-    )
-    return borders.where(F.col("opened").isNotNull()).select(
-        "client_id",
-        "interval_number",
-        "opened.side",
-        F.col("opened.time").alias("valid_from"),
-        F.col("time").alias("valid_to"),
-        (F.col("pings_before") - F.col("opened.pings_before")).alias("pings"),
+        F.col("submission_timestamp").alias("valid_from"),
+        "valid_to",
+        (F.col("to_come") - F.zeroifnull("left_over")).alias("pings"),
     )
 
 
@@ -143,20 +164,21 @@ def failures_by_legacy_version(migration: DataFrame, legacy: DataFrame) -> DataF
     This is an as-of join. Both kinds of ping go into one sequence per client, and each migration
     looks back to the nearest legacy ping; no pairs of pings are ever formed.
     """
-    runs = migration.groupBy("client_info.client_id", "submission_timestamp").agg(
-        F.count("*").alias("pings"), F.count_if(failed_mask() != 0).alias("failed_pings")
+    runs = migration.select(
+        "client_info.client_id",
+        "submission_timestamp",
+        F.lit(1).alias("pings"),
+        (failed_mask() != 0).cast("int").alias("failed_pings"),
     )
-    sightings = (
-        legacy.where(F.col("client_id").isNotNull())
-        .select("client_id", "submission_timestamp", "document_id", "metadata.uri.app_version")
-        .distinct()
+    sightings = legacy.where(F.isnotnull("client_id")).select(
+        "client_id", "submission_timestamp", "document_id", "metadata.uri.app_version"
     )
-    is_run = F.col("pings").isNotNull()
-    matches = with_preceding(
-        runs.unionByName(sightings, allowMissingColumns=True).withColumn("is_run", is_run),
-        _CLIENT,
-        ["submission_timestamp", "is_run", "document_id"],
-        seen=nearest(F.when(~is_run, F.struct("submission_timestamp", "app_version"))),
+    is_run = F.isnotnull("pings")
+    pings = runs.unionByName(sightings, allowMissingColumns=True).withColumn("is_run", is_run)
+    timelines = _timelines(pings, "is_run", "document_id")
+    matches = timelines.annotate(
+        timelines.merge_ties(pings, pings=F.sum, failed_pings=F.sum),
+        seen=before(F.when(~is_run, F.struct("submission_timestamp", "app_version"))),
     )
     expires = plus_seconds("seen.submission_timestamp", LEGACY_VERSION_SECONDS)
     matched = (F.col("submission_timestamp") <= expires).eqNullSafe(True)
@@ -171,3 +193,11 @@ def failures_by_legacy_version(migration: DataFrame, legacy: DataFrame) -> DataF
         )
         .withColumn("failure_rate", ratio("failed_pings", "pings"))
     )
+
+
+def _timelines(pings: DataFrame, *on_equal_times: str) -> Sequences:
+    return Sequences.sampled(pings, ["client_id"], ["submission_timestamp", *on_equal_times])
+
+
+def _is(kind: str) -> Column:
+    return F.col("kind") == kind

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingtally.dates import DateRange
+from pingtally.dates import DateRange, midnight
 from pingtally.functions.arithmetic import ratio
 from pingtally.functions.component_sets import outcome_counts
 from pingtally.functions.time import (
@@ -16,7 +16,7 @@ from pingtally.functions.time import (
     time_within,
 )
 from pingtally.operators.clients import client_outcomes, of_named_clients
-from pingtally.operators.running import with_running_totals
+from pingtally.operators.sequences import Sequences
 from pingtally.operators.series import every_time
 from pingtally.reports.attempts import attempts_by_minute
 from pingtally.sinks.scratch import checkpointed
@@ -38,35 +38,37 @@ def rollup_by_date_and_build(pings: DataFrame) -> DataFrame:
 
 
 def dense_minute_series(pings: DataFrame, days: DateRange) -> DataFrame:
-    """First tries in every minute of ``days``, their running total, and the last hour's success rate.
+    """First tries in every minute of ``days``, their running total and the hour's success rate.
 
     A minute's counts enter the moving hour at that minute and leave it an hour later, which makes
-    the moving sums running totals as well.
+    the moving sums running totals as well. They are summed a day at a time.
     """
-    sparse = attempts_by_minute(pings).select("minute", "attempts", "successes")
-    leaving = sparse.select(
-        plus_seconds("minute", HOUR_SECONDS).alias("minute"),
-        F.col("attempts").alias("attempts_leaving"),
-        F.col("successes").alias("successes_leaving"),
-    )
-    counts = [*sparse.columns[1:], *leaving.columns[1:]]
+
+    def change(time: Column, counted: int, moving: int) -> Column:
+        return F.struct(
+            time.alias("minute"),
+            *((F.col(name) * counted).alias(name) for name in ("attempts", "successes")),
+            *((F.col(name) * moving).alias(f"moving_{name}") for name in ("attempts", "successes")),
+        )
+
+    entering = change(F.col("minute"), counted=1, moving=1)
+    leaving = change(plus_seconds("minute", HOUR_SECONDS), counted=0, moving=-1)
+    changes = attempts_by_minute(pings).select(F.inline(F.array(entering, leaving)))
+    counts = changes.columns[1:]
     minutes = (
         every_time(pings.sparkSession, days, MINUTE_SECONDS, "minute")
-        .unionByName(sparse, allowMissingColumns=True)
-        .unionByName(leaving, allowMissingColumns=True)
-        .where(time_within("minute", [days]))
+        .unionByName(changes.where(time_within("minute", [days])), allowMissingColumns=True)
         .groupBy("minute")
-        .agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts))
+        .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in counts))
     )
-    summed = with_running_totals(minutes, [], ["minute"], **{f"all_{c}": c for c in counts})
-    hour_attempts = F.col("all_attempts") - F.col("all_attempts_leaving")
-    hour_successes = F.col("all_successes") - F.col("all_successes_leaving")
-    return summed.select(
+    midnights = [midnight(day).timestamp() for day in days.dates()]
+    by_day = Sequences(key=[], order=["minute"], heavy=F.lit(True), cuts=midnights)
+    return by_day.with_running_totals(minutes, **{f"all_{name}": name for name in counts}).select(
         "minute",
         "attempts",
         "successes",
         F.col("all_attempts").alias("cumulative_attempts"),
-        ratio(hour_successes, hour_attempts).alias("success_rate_60m"),
+        ratio("all_moving_successes", "all_moving_attempts").alias("success_rate_60m"),
     )
 
 

@@ -1,7 +1,7 @@
 """The analyses, ready to run on a folder of input tables.
 
-Those that take ``today`` read the stable pings before it and the live pings of it. The others read
-the stable tables whole.
+Those about migration pings alone that take ``today`` read the stable pings before it and the live
+pings of it. The others read the stable tables whole.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def retry_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reason_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """What follows each failure code on the next attempt, to tell passing errors from lasting ones."""
+    """What follows each failure code on the next attempt, to tell passing from lasting errors."""
     transitions = retries.failure_transitions(PingSource(spark, folder).pings("migration"))
     return with_share(transitions, ["component", "failure_code"], "transitions")
 
@@ -92,6 +92,11 @@ def stuck_clients(spark: SparkSession, folder: str) -> DataFrame:
     return retries.failing_streaks(source.pings("migration"), source.reasons)
 
 
+def time_to_recover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many spells of failure each component had, and how soon they ended in a pass."""
+    return retries.spells_of_failure(PingSource(spark, folder).pings("migration"))
+
+
 def version_adoption(
     spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
 ) -> DataFrame:
@@ -101,10 +106,19 @@ def version_adoption(
 
 
 def adoption_curve(
-    spark: SparkSession, folder: str, start: date = HISTORY_START, end: date = TODAY - DAY
+    spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
+) -> DataFrame:
+    """The rollout through yesterday: clients newly migrated, migrated so far, and still waiting."""
+    days = DateRange(start, today - DAY)
+    return adoption.daily_adoption(PingSource(spark, folder).activity(), days)
+
+
+def rolling_clients(
+    spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
 ) -> DataFrame:
-    """The rollout by day: clients newly migrated, migrated so far, and waiting on the legacy app."""
-    return adoption.daily_adoption(PingSource(spark, folder).activity(), DateRange(start, end))
+    """Exact daily, weekly and four-weekly active clients on each app, through yesterday."""
+    days = DateRange(start, today - DAY)
+    return adoption.active_clients(PingSource(spark, folder).activity(), days)
 
 
 def hourly_client_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +127,7 @@ def hourly_client_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_to_migrate(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of legacy clients unmigrated after so many days, allowing for those that went quiet."""
+    """The share of legacy clients unmigrated after so many days, allowing for those gone quiet."""
     return adoption.survival_on_legacy_app(PingSource(spark, folder).activity())
 
 
@@ -123,13 +137,19 @@ def migration_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
-    """By migration outcome, the clients that use the new or the legacy app on the following days."""
+    """By migration outcome, the clients that use the new or the legacy app on the days after."""
     source = PingSource(spark, folder)
     return journeys.retention(source.pings("migration"), source.activity())
 
 
+def fallback_by_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Which components' failures go with a return to the legacy app, to rank the fixes."""
+    source = PingSource(spark, folder)
+    return journeys.fallbacks(source.pings("migration"), source.legacy_pings())
+
+
 def client_app_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each client's history of which app it was using as a table of intervals, and return it."""
+    """Write each client's history of which app it used as a table of intervals, and return it."""
     intervals = journeys.app_intervals(PingSource(spark, folder).activity())
     return write_new_table(intervals, f"{scratch_folder(spark)}/app_intervals")
 

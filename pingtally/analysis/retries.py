@@ -1,26 +1,30 @@
 """What happens when a client tries a component again.
 
 A re-sent document is not a retry, so each document counts once here. Pings are put in order while
-they are still one row each, with a column per component, and are split by component only afterwards:
-what is shuffled is an eleventh of the attempts.
+they are still one row each, and are split by component only afterwards: what is shuffled is an
+eleventh of the attempts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingtally.functions.component_sets import has
-from pingtally.functions.metrics import attempted_mask, failed_mask, failure_code
-from pingtally.operators.components import per_component
-from pingtally.operators.documents import PING_ORDER, client_documents, ping_order
+from pingtally.functions.component_sets import POSITIONS, has
+from pingtally.functions.metrics import attempted_mask, codes_of_failures, failed_mask
+from pingtally.functions.time import DAY_SECONDS, HOUR_SECONDS, plus_seconds
+from pingtally.operators.components import each_component_in
+from pingtally.operators.documents import client_documents, ping_order
 from pingtally.operators.reasons import with_label
-from pingtally.operators.running import nearest, total, united, with_following, with_preceding
+from pingtally.operators.sequences import Fold, after, before
 from pingtally.sources.schemas import COMPONENTS
 
-_CLIENT = ["client_id"]
+# The times, in seconds, within which spells of failure are counted as over.
+SPELL_LIMITS = {
+    "over_within_1h": HOUR_SECONDS,
+    "over_within_1d": DAY_SECONDS,
+    "over_within_7d": 7 * DAY_SECONDS,
+}
 
 
 def recovery_by_attempt(pings: DataFrame, last_number: int = 10) -> DataFrame:
@@ -30,15 +34,12 @@ def recovery_by_attempt(pings: DataFrame, last_number: int = 10) -> DataFrame:
     """
     folds = {}
     for name in COMPONENTS:
-        folds[f"tries_{name}"] = total(has("attempted", name).cast("int"))
-        folds[f"was_failing_{name}"] = nearest(F.when(has("attempted", name), has("failed", name)))
-    attempts = _attempts(
-        with_preceding(_runs(pings, codes=False), _CLIENT, PING_ORDER, **folds),
-        tries=_column("tries"),
-        was_failing=_column("was_failing"),
-    )
-    number = F.least(F.coalesce("tries", F.lit(0)) + 1, F.lit(last_number)).cast("int")
-    failed, was_failing = F.col("failed"), F.col("was_failing")
+        folds[f"tries_{name}"] = before(has("attempted", name).cast("int"), F.sum)
+        folds[f"was_failing_{name}"] = _was_failing(name)
+    attempts = each_component_in(_runs(pings, **folds), "attempted", "tries", "was_failing")
+
+    number = F.least(F.zeroifnull("tries") + 1, F.lit(last_number)).cast("int")
+    failed, was_failing = F.getbit("failed", "position") == 1, F.col("was_failing")
     return attempts.groupBy("component", number.alias("attempt_number")).agg(
         F.count("*").alias("attempts"),
         F.count_if(failed).alias("failures"),
@@ -52,21 +53,20 @@ def failure_transitions(pings: DataFrame) -> DataFrame:
     """Failed attempts per component and code, by what came next: 'failed', 'passed' or 'none'."""
 
     def result(name: str) -> Column:
-        failed = has("failed", name)
-        return F.struct(failed.alias("failed"), F.when(failed, F.col(f"code_{name}")).alias("code"))
-
-    folds = {f"next_{c}": nearest(F.when(has("attempted", c), result(c))) for c in COMPONENTS}
-    attempts = _attempts(
-        with_following(_runs(pings), _CLIENT, PING_ORDER, **folds),
-        failure_code=_column("code"),
-        next=_column("next"),
-    )
+        failed, code = has("failed", name), F.get("codes", POSITIONS[name])
+        return F.when(has("attempted", name), F.struct(failed.alias("failed"), code.alias("code")))
+
+    runs = _runs(pings, **{f"next_{name}": after(result(name)) for name in COMPONENTS})
     next_failed = F.col("next.failed")
     next_result = F.when(next_failed, "failed").when(~next_failed, "passed").otherwise("none")
     return (
-        attempts.where("failed")
-        .withColumns({"next_result": next_result, "next_code": F.col("next.code")})
-        .groupBy("component", "failure_code", "next_result", "next_code")
+        each_component_in(runs, "failed", "next")
+        .groupBy(
+            "component",
+            F.get("codes", "position").alias("failure_code"),
+            next_result.alias("next_result"),
+            F.col("next.code").alias("next_code"),
+        )
         .agg(F.count("*").alias("transitions"))
     )
 
@@ -74,12 +74,11 @@ def failure_transitions(pings: DataFrame) -> DataFrame:
 def failing_streaks(pings: DataFrame, reasons: DataFrame, at_least: int = 3) -> DataFrame:
     """The clients whose last attempts at a component, ``at_least`` that many, have all failed."""
     passed = F.col("attempted").bitwiseXOR(F.col("failed"))
-    runs = with_following(_runs(pings), _CLIENT, PING_ORDER, passed_later=united(passed))
-    never_passed_later = F.bitwise_not(F.coalesce("passed_later", F.lit(0)))
-    unresolved = runs.withColumn("failed", F.col("failed").bitwiseAND(never_passed_later))
+    unresolved = F.col("failed").bitwiseAND(F.bitwise_not(F.zeroifnull("passed_later")))
+    runs = _runs(pings, passed_later=after(passed, F.bit_or)).withColumn("unresolved", unresolved)
     streaks = (
-        _attempts(unresolved.where(F.col("failed") != 0), *_CLIENT, *PING_ORDER, code=_column("code"))
-        .where("failed")
+        each_component_in(runs, "unresolved")
+        .withColumn("code", F.get("codes", "position"))
         .groupBy("client_id", "component")
         .agg(
             F.count("*").alias("streak"),
@@ -92,23 +91,40 @@ def failing_streaks(pings: DataFrame, reasons: DataFrame, at_least: int = 3) ->
     return with_label(streaks, reasons, "last_reason", "failure")
 
 
-def _runs(pings: DataFrame, codes: bool = True) -> DataFrame:
-    """One row per document with the masks ``attempted`` and ``failed``, and the failure codes."""
-    masks = (attempted_mask().alias("attempted"), failed_mask().alias("failed"))
-    failure_codes = [failure_code(c).alias(f"code_{c}") for c in COMPONENTS] if codes else []
-    return client_documents(pings, *masks, *failure_codes)
+def spells_of_failure(pings: DataFrame) -> DataFrame:
+    """Per component, how soon its spells of failure were over, and how many never were.
+
+    A spell begins with a failed attempt that follows no failed one, and ends with the next pass.
+    """
+    folds = {}
+    for name in COMPONENTS:
+        passed = has("attempted", name) & ~has("failed", name)
+        folds[f"was_failing_{name}"] = _was_failing(name)
+        folds[f"passed_at_{name}"] = after(F.when(passed, F.col("submission_timestamp")), F.min)
+    over_within = (
+        F.count_if(F.col("passed_at") <= plus_seconds("submission_timestamp", seconds)).alias(name)
+        for name, seconds in SPELL_LIMITS.items()
+    )
+    still_open = F.count_if(F.isnull("passed_at")).alias("still_open")
+    return (
+        each_component_in(_runs(pings, **folds), "failed", "was_failing", "passed_at")
+        .where(~F.col("was_failing").eqNullSafe(True))
+        .groupBy("component")
+        .agg(F.count("*").alias("spells"), *over_within, still_open)
+    )
 
 
-def _attempts(runs: DataFrame, *keep: str, **values: Callable[[str], Column]) -> DataFrame:
-    """One row per run and component that it attempted, with ``failed`` and the other values."""
-    return per_component(
-        runs,
-        *keep,
-        attempted=lambda name: has("attempted", name),
-        failed=lambda name: has("failed", name),
-        **values,
-    ).where("attempted")
+def _was_failing(component: str) -> Fold:
+    """Whether the client's previous attempt at the component failed; null without one."""
+    return before(F.when(has("attempted", component), has("failed", component)))
 
 
-def _column(prefix: str) -> Callable[[str], Column]:
-    return lambda component: F.col(f"{prefix}_{component}")
+def _runs(pings: DataFrame, **folds: Fold) -> DataFrame:
+    """One row per document: the masks ``attempted`` and ``failed``, ``codes``, and the folds."""
+    return client_documents(
+        pings,
+        attempted_mask().alias("attempted"),
+        failed_mask().alias("failed"),
+        codes_of_failures().alias("codes"),
+        **folds,
+    )

@@ -1,5 +1,7 @@
 WITH pings AS (
-    SELECT client_id, date, migrated, min(date) FILTER (migrated) OVER (PARTITION BY client_id) AS moved
+    SELECT
+        client_id, date, migrated,
+        min(date) FILTER (migrated) OVER (PARTITION BY client_id) AS moved
     FROM (SELECT DISTINCT client_id, date, migrated FROM ${stable_activity})
 ), days AS (
     SELECT unnest(range(DATE '2020-01-10', DATE '2020-02-09', INTERVAL 1 DAY))::DATE AS day

@@ -5,7 +5,7 @@ WITH clients AS (
     GROUP BY client_id
 ), series AS (
     SELECT minute, count(succeeded) AS attempts, count(*) FILTER (succeeded) AS successes
-    FROM range(TIMESTAMP '2020-01-10', TIMESTAMP '2020-02-10', INTERVAL 1 MINUTE) AS minutes (minute)
+    FROM range(TIMESTAMP '2020-01-10', TIMESTAMP '2020-02-10', INTERVAL 1 MINUTE) AS minutes(minute)
     LEFT JOIN clients USING (minute)
     GROUP BY minute
 )

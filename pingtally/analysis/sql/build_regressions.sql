@@ -1,5 +1,7 @@
 WITH builds AS (
-    SELECT component, try_cast(app_build AS BIGINT) AS build, count(*) AS n, count(*) FILTER (failed) AS f
+    SELECT
+        component, try_cast(app_build AS BIGINT) AS build,
+        count(*) AS n, count(*) FILTER (failed) AS f
     FROM ${unified_component_rows}
     WHERE attempted AND regexp_full_match(app_build, '[0-9]{1,18}')
     GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH unresolved AS (
     SELECT *
     FROM ${attempt_sequences}
-    QUALIFY number > coalesce(max(number) FILTER (NOT failed) OVER (PARTITION BY client_id, component), 0)
+    QUALIFY number
+        > coalesce(max(number) FILTER (NOT failed) OVER (PARTITION BY client_id, component), 0)
 )
 SELECT
     client_id,

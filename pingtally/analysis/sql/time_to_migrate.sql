@@ -14,7 +14,9 @@ WITH clients AS (
     WHERE entered IS NOT NULL AND (moved IS NULL OR moved >= entered)
     GROUP BY ALL
 ), risks AS (
-    SELECT days, (sum(migrated + censored) OVER (ORDER BY days DESC))::BIGINT AS at_risk, migrated, censored
+    SELECT
+        days, (sum(migrated + censored) OVER (ORDER BY days DESC))::BIGINT AS at_risk,
+        migrated, censored
     FROM exits
 )
 SELECT *, product(1 - migrated / at_risk) OVER (ORDER BY days) AS still_legacy FROM risks

@@ -1,4 +1,4 @@
-"""Command line of the jobs: ``python -m pingtally COMMAND --input FOLDER --output FOLDER ...``."""
+"""The command line: ``python -m pingtally COMMAND --input FOLDER --output FOLDER ...``."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 from functools import partial
 
 from pingtally.concurrency import side_by_side
-from pingtally.dates import DAY, HISTORY_START, DateRange
+from pingtally.dates import DAY, HISTORY_START, DateRange, current_date
 from pingtally.ingest.ping_table import PingTable
 from pingtally.ingest.uploads import UploadTables
 from pingtally.plans.catalog import REPORTS, UnknownSelection, select_reports
@@ -23,11 +23,10 @@ from pingtally.queries import QUERIES
 from pingtally.reports.grain import Grain
 from pingtally.session import build_session
 from pingtally.sources.pings import LegacyApp, PingSource
-from pingtally.streaming.jobs import PRODUCTION_TRIGGER
+from pingtally.streaming.jobs import PRODUCTION_TRIGGER, StreamJob
+from pingtally.streaming.live_reports import LiveReports
 from pingtally.streaming.queries import STREAMS
 
-Arguments = argparse.Namespace
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -38,153 +37,165 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pingtally").setLevel(logging.DEBUG if args.verbose else logging.INFO)
-    legacy_app = LegacyApp(*args.legacy_app)
-    args.command(args, PingSource(build_session(), args.input, legacy_app, args.files_per_batch))
-
-
-def _deploy(args: Arguments, source: PingSource) -> None:
-    """Build the stable table, live table and view of the chosen reports, and list what they hold."""
-    selection = (args.report, args.component)
-    deployed = deploy(source, args.output, args.start, args.today, *selection, Grain(args.grain))
-    _maintain(args, source)
-    served = inventory(deployed).orderBy("report", "component", "side")
-    for line in [served.columns, *served.collect()]:
-        print(*("-" if value is None else value for value in line), sep="\t")
-
-
-def _backfill(args: Arguments, source: PingSource) -> None:
-    """Replace the stable tables by the history from the start up to, not including, yesterday."""
-    _maintain(args, source, lambda tables: tables.backfill(args.start, args.today, Grain(args.grain)))
-
-
-def _load_day(args: Arguments, source: PingSource) -> None:
-    """Put yesterday into the stable tables. Run it every morning; a rerun is harmless."""
-    _maintain(args, source, lambda tables: tables.load_day(args.today))
-
-
-def _catch_up(args: Arguments, source: PingSource) -> None:
-    """Load the dates through yesterday that the stable tables lack."""
-    _maintain(args, source, lambda tables: tables.catch_up(args.start, args.today))
-
-
-def _refresh_live(args: Arguments, source: PingSource) -> None:
-    """Recompute today, and any dates after the last stable one. Run it every quarter of an hour."""
-
-    def refresh(tables: ReportTables) -> None:
-        cutover = tables.cutover()
-        tables.refresh_live(args.today, since=cutover and cutover + DAY)
-
-    _maintain(args, source, refresh)
-
-
-def _restate(args: Arguments, source: PingSource) -> None:
-    """Recompute the stable dates for which the live table has pings that the stable one lacks."""
-    _maintain(args, source, lambda tables: restate(tables, DateRange(args.start, args.today - DAY)))
-
-
-def _ingest(args: Arguments, source: PingSource) -> None:
-    """Decode the new raw uploads into typed pings, and quarantine the invalid ones."""
-    UploadTables(source.spark, f"{args.output}/uploads").ingest(source.table("migration_uploads"))
-
-
-def _promote(args: Arguments, source: PingSource) -> None:
-    """Keep a table of all migration pings: the stable ones, completed from the live table."""
-    table = PingTable(source.spark, f"{args.output}/migration_pings")
-    table.start_from(source.pings("migration"))
-    table.promote(source, args.today)
-
-
-def _merge_clients(args: Arguments, source: PingSource) -> None:
-    """Fold the stable pings of the days not merged yet into the table with one row per client."""
-    ClientStatusTable(source.spark, f"{args.output}/client_status").catch_up(source, args.today)
-
-
-def _stream(args: Arguments, source: PingSource) -> None:
-    """Run a streaming job, resuming from its checkpoint in the output folder."""
-    job = _with_dates(STREAMS[args.name], args)(source, f"{args.output}/streams/{args.name}")
-    job.start(None if args.once else args.every).awaitTermination()
-
-
-def _query(args: Arguments, source: PingSource) -> None:
-    """Run a ready-made query, and write its result to a new folder inside the output folder."""
-    result = _with_dates(QUERIES[args.name], args)(source.spark, source.folder)
-    result.write.parquet(f"{args.output}/{args.name}.parquet")
-
-
-def _maintain(
-    args: Arguments, source: PingSource, *jobs: Callable[[ReportTables], object]
-) -> None:
-    """Run the jobs on each chosen report, then point its view in the metastore at the result."""
-
-    def maintain(tables: ReportTables) -> None:
-        for job in jobs:
-            job(tables)
-        if args.database:
-            register(tables, args.database)
-
-    chosen = (ReportTables(report, source, args.output) for report in select_reports(args.report))
-    side_by_side(source.spark, *(partial(maintain, tables) for tables in chosen))
-
-
-def _with_dates(function: Callable, args: Arguments) -> Callable:
-    """``function`` with ``start`` and ``today`` filled in, as far as it takes them."""
+    args.command(Commands(args))
+
+
+class Commands:
+    """One public method per command. Its docstring is the command's help text."""
+
+    def __init__(self, args: argparse.Namespace):
+        self.args = args
+        self.spark = build_session()
+        legacy_app = LegacyApp(*args.legacy_app)
+        self.source = PingSource(self.spark, args.input, legacy_app, args.files_per_batch)
+        self.output, self.start, self.today = args.output, args.start, args.today or current_date()
+        self.grain = Grain(args.grain)
+
+    def deploy(self) -> None:
+        """Build the stable table, live table and view of the reports, and list what they hold."""
+        selection = (self.args.report, self.args.component)
+        deployed = deploy(self.source, self.output, self.start, self.today, *selection, self.grain)
+        self._maintain()
+        served = inventory(deployed).orderBy("report", "component", "side")
+        for line in [served.columns, *served.collect()]:
+            print(*("-" if value is None else value for value in line), sep="\t")
+
+    def backfill(self) -> None:
+        """Replace the stable tables by the history up to, not including, yesterday."""
+        self._maintain(lambda tables: tables.backfill(self.start, self.today, self.grain))
+
+    def load_day(self) -> None:
+        """Put yesterday into the stable tables. Run it every morning; a rerun is harmless."""
+        self._maintain(lambda tables: tables.load_day(self.today))
+
+    def refresh_live(self) -> None:
+        """Recompute the dates after the last stable one. Run it every quarter of an hour."""
+        self._maintain(lambda tables: tables.refresh_after_cutover(self.today))
+
+    def keep_live(self) -> None:
+        """Stay running, and do what refresh-live does at each trigger that finds new pings."""
+        folder = f"{self.output}/streams/live_{self.args.report or 'reports'}"
+        self._run(LiveReports(self.source, folder, self._tables(), self.args.today, self._register))
+
+    def catch_up(self) -> None:
+        """Load the dates through yesterday that the stable tables lack."""
+        self._maintain(lambda tables: tables.catch_up(self.start, self.today))
+
+    def restate(self) -> None:
+        """Recompute the stable dates for which the live ping table has pings that stable lacks."""
+        restate(self._tables(), DateRange(self.start, self.today - DAY))
+        self._maintain()
+
+    def superseded(self) -> None:
+        """List the folders of replaced report tables, which can go once no query reads them."""
+        for tables in self._tables():
+            for path in tables.stable_versions.superseded() + tables.live.versions.superseded():
+                print(path)
+
+    def ingest(self) -> None:
+        """Decode the new raw uploads into typed pings, and quarantine the invalid ones."""
+        uploads = self.source.table("migration_uploads")
+        UploadTables(self.spark, f"{self.output}/uploads").ingest(uploads)
+
+    def promote(self) -> None:
+        """Keep a table of all migration pings: the stable ones, completed from the live table."""
+        table = PingTable(self.spark, f"{self.output}/migration_pings")
+        table.start_from(self.source.pings("migration"))
+        table.promote(self.source, self.today)
+
+    def merge_clients(self) -> None:
+        """Fold the stable pings of the days not merged yet into the table with a row per client."""
+        table = ClientStatusTable(self.spark, f"{self.output}/client_status")
+        table.catch_up(self.source, self.today)
+
+    def stream(self) -> None:
+        """Run a streaming job, resuming from its checkpoint in the output folder."""
+        job = _given(STREAMS[self.args.name], today=self.args.today)
+        self._run(job(self.source, f"{self.output}/streams/{self.args.name}"))
+
+    def query(self) -> None:
+        """Run a ready-made query, and write its result to a new folder inside the output folder."""
+        query = _given(QUERIES[self.args.name], start=self.start, today=self.today)
+        query(self.spark, self.args.input).write.parquet(f"{self.output}/{self.args.name}.parquet")
+
+    def _tables(self) -> list[ReportTables]:
+        return [ReportTables(r, self.source, self.output) for r in select_reports(self.args.report)]
+
+    def _maintain(self, *jobs: Callable[[ReportTables], object]) -> None:
+        """Run the jobs on each chosen report, then point its views in the catalog at the result."""
+
+        def maintain(tables: ReportTables) -> None:
+            for job in (*jobs, self._register):
+                job(tables)
+
+        side_by_side(self.spark, *(partial(maintain, tables) for tables in self._tables()))
+
+    def _register(self, tables: ReportTables) -> None:
+        if self.args.database:
+            register(tables, self.args.database)
+
+    def _run(self, job: StreamJob) -> None:
+        job.start(None if self.args.once else self.args.every).awaitTermination()
+
+
+def _given(function: Callable, **values) -> Callable:
+    """``function`` with those of the ``values`` filled in that it has parameters for."""
     taken = inspect.signature(function).parameters
-    return partial(function, **{name: vars(args)[name] for name in ("start", "today") if name in taken})
+    return partial(function, **{name: value for name, value in values.items() if name in taken})
 
 
 def _parser() -> argparse.ArgumentParser:
+    common, legacy, reports, grain, trigger = (
+        argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+        for _ in range(5)
+    )
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--input", required=True, help="folder with the input tables")
     common.add_argument("--output", required=True, help="folder in which the tables are kept")
-    today = datetime.now(timezone.utc).date()
-    common.add_argument("--today", default=today, help="default: the current UTC date", **day)
-    common.add_argument("--start", default=HISTORY_START, help="first date of the history", **day)
+    common.add_argument("--today", help="default: the current UTC date", **day)
+    common.add_argument("--start", help=f"start of the history; default: {HISTORY_START}", **day)
     common.add_argument("--verbose", action="store_true", help="print the plan of each report run")
-
-    legacy = argparse.ArgumentParser(add_help=False)
     legacy.add_argument(
         "--legacy-app",
         nargs=3,
-        default=(),
         metavar=("NAME", "OS", "CHANNEL"),
         help="how core pings identify the app that users are leaving",
     )
-    reports = argparse.ArgumentParser(add_help=False, parents=[legacy])
     reports.add_argument("--report", help=f"only this one of: {', '.join(REPORTS)}")
-    reports.add_argument("--database", help="also publish tables and views in this catalog database")
-    grain = argparse.ArgumentParser(add_help=False)
+    reports.add_argument("--database", help="also publish the views in this catalog database")
     grain.add_argument(
         "--grain",
         choices=[choice.value for choice in Grain],
-        default=Grain.RANGE.value,
-        help="count a client once in the whole back-fill, or once per day",
+        help="count a client once in the whole back-fill (the default), or once per day",
     )
+    trigger.add_argument("--every", help=f"time between triggers; default: {PRODUCTION_TRIGGER}")
+    trigger.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    trigger.add_argument("--files-per-batch", type=int, help="take a backlog in smaller batches")
 
     parser = argparse.ArgumentParser(prog="pingtally", description="Reports over migration pings.")
-    parser.set_defaults(report=None, component=None, legacy_app=(), files_per_batch=None)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, command: Callable, *options) -> argparse.ArgumentParser:
-        about = {"help": command.__doc__, "description": command.__doc__}
-        subparser = commands.add_parser(name, parents=[common, *options], **about)
-        subparser.set_defaults(command=command)
-        return subparser
-
-    deploying = add("deploy", _deploy, reports, grain)
+    parser.set_defaults(today=None, start=HISTORY_START, verbose=False, legacy_app=())
+    parser.set_defaults(report=None, component=None, database=None, grain=Grain.RANGE.value)
+    parser.set_defaults(every=PRODUCTION_TRIGGER, once=False, files_per_batch=None)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, about = command.__name__.replace("_", "-"), command.__doc__
+        sub = subparsers.add_parser(name, parents=[common, *options], help=about, description=about)
+        sub.set_defaults(command=command)
+        return sub
+
+    deploying = add(Commands.deploy, legacy, reports, grain)
     deploying.add_argument("--component", help="only this component of the chosen report")
-    add("backfill", _backfill, reports, grain)
-    add("load-day", _load_day, reports)
-    add("refresh-live", _refresh_live, reports)
-    add("catch-up", _catch_up, reports)
-    add("restate", _restate, reports)
-    add("ingest", _ingest)
-    add("promote", _promote)
-    add("merge-clients", _merge_clients)
-    streaming = add("stream", _stream, legacy)
-    streaming.add_argument("name", choices=STREAMS)
-    streaming.add_argument("--every", default=PRODUCTION_TRIGGER, help="default: %(default)s")
-    streaming.add_argument("--once", action="store_true", help="process what has arrived, then stop")
-    streaming.add_argument("--files-per-batch", type=int, help="take a backlog in smaller batches")
-    add("query", _query).add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
+    add(Commands.backfill, legacy, reports, grain)
+    add(Commands.load_day, legacy, reports)
+    add(Commands.refresh_live, legacy, reports)
+    add(Commands.keep_live, legacy, reports, trigger)
+    add(Commands.catch_up, legacy, reports)
+    add(Commands.restate, legacy, reports)
+    add(Commands.superseded)
+    add(Commands.ingest)
+    add(Commands.promote)
+    add(Commands.merge_clients)
+    add(Commands.stream, legacy, trigger).add_argument("name", choices=STREAMS)
+    add(Commands.query).add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
     return parser

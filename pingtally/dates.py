@@ -13,6 +13,11 @@ HISTORY_START = date(2020, 1, 10)
 TODAY = date(2020, 2, 9)
 
 
+def current_date() -> date:
+    """Today by the clock, for the command line and for streams that run across midnight."""
+    return datetime.now(timezone.utc).date()
+
+
 def midnight(day: date) -> datetime:
     """The instant at which ``day`` begins."""
     return datetime.combine(day, time.min, timezone.utc)

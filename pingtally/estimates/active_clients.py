@@ -1,31 +1,30 @@
-"""Numbers of distinct clients, estimated with theta sketches.
+"""Numbers of distinct clients, estimated with sketches that have a standard error of 0.8%.
 
-A sketch keeps the 2^14 smallest hashes of the ids, in 128 KiB at most. It is exact up to that many
-clients and has a standard error of 0.8% beyond. Its estimate depends on the set of ids alone, so
-reruns, repeated rows and other partitionings all give the same figure.
+Hourly counts use theta sketches, whose estimate depends on the set of ids alone, so that reruns,
+repeated rows and other partitionings all give the same figure. The stored daily summaries are
+HyperLogLog sketches, which take 16 KiB at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.dates import DAY, DateRange
 from pingtally.functions.time import submission_date, submission_hour
-from pingtally.operators.activity import LEGACY, MIGRATED
+from pingtally.operators.activity import EITHER, LEGACY, MIGRATED
 from pingtally.operators.series import dates_between, every_date
 
 SKETCH_SIZE_LOG2 = 14
-EITHER = "either"
 SIDES = [MIGRATED, LEGACY, EITHER]
 
 
 def hourly_estimates(activity: DataFrame) -> DataFrame:
     """Estimated distinct clients per hour on each app, and the sum of the two."""
     migrated, legacy = (F.theta_sketch_estimate(side) for side in (MIGRATED, LEGACY))
-    return _sketches(activity, submission_hour()).select(
+    return _sketches(activity, submission_hour(), F.theta_sketch_agg).select(
         "hour",
         migrated.alias("migrated_client_count"),
         legacy.alias("unmigrated_client_count"),
@@ -36,8 +35,8 @@ def hourly_estimates(activity: DataFrame) -> DataFrame:
 def daily_summaries(activity: DataFrame) -> DataFrame:
     """One ``sketch`` of the clients per ``date`` and ``side``: 'migrated', 'legacy' or 'either'."""
     return (
-        _sketches(activity, submission_date())
-        .withColumn(EITHER, F.theta_union(MIGRATED, LEGACY, SKETCH_SIZE_LOG2))
+        _sketches(activity, submission_date(), F.hll_sketch_agg)
+        .withColumn(EITHER, F.hll_union(MIGRATED, LEGACY))
         .unpivot("date", SIDES, "side", "sketch")
     )
 
@@ -45,7 +44,7 @@ def daily_summaries(activity: DataFrame) -> DataFrame:
 def rolling_estimates(
     summaries: DataFrame, days: DateRange, windows: Sequence[int] = (1, 7, 28)
 ) -> DataFrame:
-    """For each of ``days`` and each side, the clients of the last so many dates, from summaries alone."""
+    """Per side and each of ``days``, the clients of the last so many dates, from the summaries."""
     reach = max(windows) - 1
     fed = dates_between(
         F.greatest("summarized", F.lit(days.first)),
@@ -59,8 +58,7 @@ def rolling_estimates(
 
     def clients(window: int) -> Column:
         sketch = F.when(F.datediff("date", "summarized") < window, F.col("sketch"))
-        union = F.theta_union_agg(sketch, SKETCH_SIZE_LOG2)
-        return F.theta_sketch_estimate(union).alias(f"clients_{window}d")
+        return F.hll_sketch_estimate(F.hll_union_agg(sketch, True)).alias(f"clients_{window}d")
 
     return (
         every_date(summaries.sparkSession, days)
@@ -71,12 +69,12 @@ def rolling_estimates(
     )
 
 
-def _sketches(activity: DataFrame, period: Column) -> DataFrame:
+def _sketches(activity: DataFrame, period: Column, sketch_of: Callable[..., Column]) -> DataFrame:
     """Per period, a column for each app with the sketch of its clients."""
 
     def sketch(on_app: Column) -> Column:
         # Hashed first, because a sketch skips empty text and an empty id is a client too.
-        return F.theta_sketch_agg(F.when(on_app, F.xxhash64("client_id")), SKETCH_SIZE_LOG2)
+        return sketch_of(F.when(on_app, F.xxhash64("client_id")), SKETCH_SIZE_LOG2)
 
     migrated = F.col("migrated")
     return activity.groupBy(period).agg(

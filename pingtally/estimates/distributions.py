@@ -16,7 +16,7 @@ from pingtally.operators.components import unpivot_components
 def daily_percentiles(
     pings: DataFrame, percents: Sequence[int] = (50, 95, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Percentiles of each component's duration per date, each off by at most that share of ranks."""
+    """Percentiles of each component's duration per date, off by at most that share of ranks."""
     estimates = F.percentile_approx("duration", [p / 100 for p in percents], round(1 / rank_error))
     return (
         unpivot_components(pings, submission_date())
@@ -32,15 +32,16 @@ def daily_percentiles(
 def heavy_clients(pings: DataFrame, share: float = 0.002, tolerance: float = 0.0004) -> DataFrame:
     """The clients that sent about ``share`` or more of all pings, without a shuffle by client.
 
-    A frequent-items sketch overstates a count by at most ``tolerance`` times the number of pings. So
+    A frequent-items sketch overstates a count by at most ``tolerance`` times all the pings. So
     every client that reaches the share is listed, and none that misses it by more than that.
     """
     if not 0 < tolerance < share:
         raise ValueError("the tolerance must lie between 0 and the share")
-    # The sketch's error is at most 3.5 / size, and only so many clients can be near the share at once.
+    # The sketch's error is at most 3.5 / size, and only so many clients can be near the share.
     listed = math.ceil(1 / (share - tolerance))
     size = max(math.ceil(3.5 / tolerance), listed)
-    top = F.call_function("approx_top_k", F.col("client_info.client_id"), F.lit(listed), F.lit(size))
+    client = F.col("client_info.client_id")
+    top = F.call_function("approx_top_k", client, F.lit(listed), F.lit(size))
     return (
         of_named_clients(pings)
         .agg(top.alias("top"), F.count("*").alias("total_pings"))

@@ -19,12 +19,12 @@ def hourly_client_totals_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_clients_approx(
-    spark: SparkSession, folder: str, start: date = HISTORY_START, end: date = TODAY - DAY
+    spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
 ) -> DataFrame:
     """Store a small summary per date and app, and estimate 1, 7 and 28-day clients from those."""
     summaries = active_clients.daily_summaries(PingSource(spark, folder).activity())
     stored = write_new_table(summaries, f"{scratch_folder(spark)}/client_summaries", "date")
-    return active_clients.rolling_estimates(stored, DateRange(start, end))
+    return active_clients.rolling_estimates(stored, DateRange(start, today - DAY))
 
 
 def duration_percentiles_approx(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -33,7 +33,7 @@ def duration_percentiles_approx(spark: SparkSession, folder: str, today: date =
 
 
 def heavy_clients_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Client ids with an outsized share of the pings, such as cloned devices, which distort reports."""
+    """Client ids with an outsized share of the pings, such as cloned devices and test rigs."""
     return distributions.heavy_clients(PingSource(spark, folder).pings("migration"))
 
 

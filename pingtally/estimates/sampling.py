@@ -19,7 +19,7 @@ _CLIENT_ID = {
 
 
 def is_sampled(client_id: Column, share: float, seed: int = 0) -> Column:
-    """A draw that depends on the id alone. With the same seed, a larger sample contains a smaller."""
+    """A draw that depends on the id alone. With one seed, a larger sample contains a smaller."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), client_id), 11) / 2**53
     return client_id.isNotNull() & (draw < share)
 

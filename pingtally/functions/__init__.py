@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and stay inside the JVM."""
+"""Column expressions. All are built from Spark's own functions and stay inside the JVM.
+
+Those in constant use are cached: building one can take hundreds of calls into the JVM, and a
+deployment needs it dozens of times.
+"""

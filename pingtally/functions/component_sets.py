@@ -1,20 +1,23 @@
 """Sets of components held as bit masks.
 
 A mask is one small number however many components it names, and ``bit_or`` unites masks in an
-ordinary hash aggregate. That keeps the per-client shuffles narrow.
+ordinary hash aggregate. That keeps the per-client shuffles narrow. The functions here take a mask
+by the name of its column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pingtally.functions.arithmetic import as_column, sum_of
+from pingtally.functions.arithmetic import sum_of
 from pingtally.sources.schemas import COMPONENTS
 
-BITS = {component: 1 << position for position, component in enumerate(COMPONENTS)}
+POSITIONS = {component: position for position, component in enumerate(COMPONENTS)}
+BITS = {component: 1 << position for component, position in POSITIONS.items()}
 EVERY_COMPONENT = sum(BITS.values())
 
 
@@ -23,32 +26,34 @@ def mask_where(condition: Callable[[str], Column]) -> Column:
     return sum_of(F.when(condition(name), bit).otherwise(0) for name, bit in BITS.items())
 
 
-def has(mask: Column | str, component: str) -> Column:
-    return as_column(mask).bitwiseAND(BITS[component]) != 0
+@cache
+def has(mask: str, component: str) -> Column:
+    return F.col(mask).bitwiseAND(BITS[component]) != 0
 
 
-def names(mask: Column | str) -> Column:
+@cache
+def names(mask: str) -> Column:
     """The components of a mask as a sorted array."""
     slots = [F.when(has(mask, name), name).otherwise("") for name in sorted(COMPONENTS)]
     return F.array_remove(F.array(*slots), "")
 
 
-def outcome(failed: Column | str) -> Column:
+def outcome(failed: str) -> Column:
     """'success' if no component failed, 'failure' if all did, else 'partial'."""
-    failed = as_column(failed)
     return (
-        F.when(failed == 0, "success")
-        .when(failed == EVERY_COMPONENT, "failure")
+        F.when(F.col(failed) == 0, "success")
+        .when(F.col(failed) == EVERY_COMPONENT, "failure")
         .otherwise("partial")
     )
 
 
-def outcome_counts(failed: Column | str) -> list[Column]:
+@cache
+def outcome_counts(failed: str) -> tuple[Column, ...]:
     """Aggregates that count rows, in all and by their outcome."""
-    failed = as_column(failed)
-    return [
+    mask = F.col(failed)
+    return (
         F.count("*").alias("attempts"),
-        F.count_if(failed == 0).alias("successes"),
-        F.count_if(~failed.isin(0, EVERY_COMPONENT)).alias("partial_successes"),
-        F.count_if(failed == EVERY_COMPONENT).alias("failures"),
-    ]
+        F.count_if(mask == 0).alias("successes"),
+        F.count_if(~mask.isin(0, EVERY_COMPONENT)).alias("partial_successes"),
+        F.count_if(mask == EVERY_COMPONENT).alias("failures"),
+    )

@@ -1,8 +1,4 @@
-"""What a migration ping says about each component.
-
-Expressions that span all components are cached, since building one takes hundreds of calls into
-the JVM and a deployment needs it dozens of times.
-"""
+"""What a migration ping says about each component."""
 
 from __future__ import annotations
 
@@ -23,6 +19,7 @@ OVERFLOW_KEY = "__other__"
 FIRST_VERSION = "1"
 
 
+@cache
 def flag(component: str) -> Column:
     """True if the component failed, false if it did not, null if the ping does not say."""
     return F.col(f"metrics.boolean.{schemas.FLAG_METRIC.format(component)}")
@@ -74,6 +71,13 @@ def attempted(component: str) -> Column:
     return flag(component).isNotNull() | version(component).isNotNull() | implied_attempt(component)
 
 
+@cache
+def attempted_version(component: str) -> Column:
+    """The version at which the ping attempts the component; null if it does not attempt it."""
+    unversioned = flag(component).isNotNull() | implied_attempt(component)
+    return F.coalesce(version(component), F.when(unversioned, FIRST_VERSION))
+
+
 @cache
 def attempted_mask() -> Column:
     """The components that the ping attempts."""
@@ -86,6 +90,13 @@ def failed_mask() -> Column:
     return mask_where(flag)
 
 
+@cache
+def codes_of_failures() -> Column:
+    """An array with the failure code of each component that failed; null if none did."""
+    codes = (F.when(flag(name), failure_code(name)) for name in schemas.COMPONENTS)
+    return F.when(failed_mask() != 0, F.array(*codes))
+
+
 @cache
 def total_duration() -> Column:
     """The sum of the ping's durations, null as 0, as a decimal that cannot overflow."""

@@ -1,24 +1,60 @@
-"""Strict JSON checks. Spark's parser is lenient by default and ignores text after the first value."""
+"""Telling whether a text is exactly one standard JSON object.
+
+Spark's parsers stop after the first value and ignore whatever follows. So before a text is parsed
+it is *sealed*: its own hash is inserted as a last member, in front of its final brace. No text
+contains its own hash, so the seal turns up at the top level only if that brace closes the first
+value. One parse thus both decodes a text and checks it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from pingtally.sources.schemas import extended
+
+SEAL = "_seal"
+
+# The parser puts a text here if it is no JSON, or if a field does not have the declared type.
+_REJECTED = "_rejected"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _REJECTED,
+}
+_WHITE_SPACE = " \t\r\n"
+
+
+def sealed(text: str) -> Column:
+    """The column ``text`` with the member ``SEAL`` added; null unless it is enclosed in braces."""
+    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
+    unclosed = F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - 1).cast("string")
+    comma = F.when(trimmed.rlike(rf"\A\{{[{_WHITE_SPACE}]*\}}"), "").otherwise(",")
+    member = F.concat(comma, F.lit(f'"{SEAL}":"'), _hash(text), F.lit('"}'))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.concat(unclosed, member))
+
+
+def is_intact(text: str, seal: Column) -> Column:
+    """Whether ``seal``, as parsed from ``sealed(text)``, shows that the text is one object."""
+    return seal.eqNullSafe(_hash(text))
+
+
+def parse(text: str, schema: StructType) -> Column:
+    """The fields of ``schema`` in the column ``text``. They mean nothing unless it ``conforms``."""
+    checks = {SEAL: StringType(), _REJECTED: StringType()}
+    return F.from_json(sealed(text), extended(schema, **checks), _OPTIONS)
+
 
-from pingtally.functions.arithmetic import as_column
+def conforms(text: str, parsed: Column) -> Column:
+    """Whether ``parse`` found exactly one object, with the declared type in each field it has."""
+    return parsed[_REJECTED].isNull() & is_intact(text, parsed[SEAL])
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def is_json_object(text: str) -> Column:
+    """Whether the column ``text`` is exactly one standard JSON object; false for null."""
+    return conforms(text, parse(text, StructType()))
 
-def is_json_object(text: Column | str) -> Column:
-    """Whether ``text`` is exactly one standard JSON object; false for null.
 
-    The text is parsed as ``[<text>, {"seal": <hash of text>}]``. No text contains its own hash, so
-    the seal turns up as the second of two objects only if the text was one object and nothing more.
-    """
-    text = as_column(text)
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, "array<struct<seal: string>>", STANDARD_JSON)
-    opens_object = text.rlike(r"\A[ \t\r\n]*\{")
-    return F.coalesce(opens_object & (F.get(parsed, 1)["seal"] == seal), F.lit(False))
+def _hash(text: str) -> Column:
+    return F.xxhash64(text).cast("string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,10 +30,12 @@ def plus_seconds(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
 
 
+@cache
 def submission_minute() -> Column:
     return utc_floor("submission_timestamp", MINUTE_SECONDS).alias("minute")
 
 
+@cache
 def submission_hour() -> Column:
     return utc_floor("submission_timestamp", HOUR_SECONDS).alias("hour")
 
@@ -41,7 +44,8 @@ def submission_date() -> Column:
     return date_of("submission_timestamp")
 
 
-def date_of(time: Column | str) -> Column:
+@cache
+def date_of(time: str) -> Column:
     """The column ``date`` that goes with a minute, hour or other time."""
     return utc_date(time).alias("date")
 

@@ -47,7 +47,7 @@ def upload_metric_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promote_live_pings(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Complete a copy of the stable pings from the live table, and mark the rows that were added."""
+    """Complete a copy of the stable pings from the live table, and mark the added rows."""
     source = PingSource(spark, folder)
     table = PingTable(spark, f"{scratch_folder(spark)}/migration_pings")
     table.start_from(source.pings("migration"))

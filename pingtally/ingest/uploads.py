@@ -1,31 +1,28 @@
-"""Decoding raw JSON uploads into migration pings, and setting aside those that cannot be trusted."""
+"""Decoding raw JSON uploads into migration pings, and setting aside those that cannot be used."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
-from pingtally.concurrency import side_by_side
-from pingtally.functions.strict_json import STANDARD_JSON, is_json_object
-from pingtally.functions.time import submission_date
+from pingtally.dates import as_ranges
+from pingtally.functions import strict_json
+from pingtally.functions.time import submission_date, time_within
 from pingtally.operators.documents import dates_of
-from pingtally.sinks.tables import LandingTable, new_batch
+from pingtally.sinks.tables import LandingTable, new_batch, overwrite_partitions
 from pingtally.sources.schemas import METRICS, MIGRATION_PING, UPLOAD, extended, record
 
 ACCEPTED = "accepted"
 
-# The parser puts a body here if one of its fields does not have the declared type.
-_MISTYPED = "_mistyped"
-
 # The device's clock is read as text, so that a time that makes no sense does not cost the ping.
 _BODY = record(
     client_info=MIGRATION_PING["client_info"].dataType,
     ping_info=record(seq=LongType(), end_time=StringType()),
     metrics=METRICS,
-    **{_MISTYPED: StringType()},
 )
 
 
@@ -35,16 +32,16 @@ def decode(uploads: DataFrame) -> DataFrame:
     The status is the first of these that applies: 'no_document_id'; 'malformed' (the body is not
     exactly one JSON object); 'wrong_type' (a field of the ping schema has another type, such as a
     quoted flag or a code beyond 64 bits); 'accepted'. Fields outside the schema are ignored.
+    Only a body that the parser rejects is parsed a second time, to find out why.
     """
-    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": _MISTYPED}
     status = (
-        F.when(F.col("document_id").isNull() | (F.col("document_id") == ""), "no_document_id")
-        .when(~is_json_object("body"), "malformed")
-        .when(F.col(f"ping.{_MISTYPED}").isNotNull(), "wrong_type")
-        .otherwise(ACCEPTED)
+        F.when(F.isnull("document_id") | (F.col("document_id") == ""), "no_document_id")
+        .when(strict_json.conforms("body", F.col("ping")), ACCEPTED)
+        .when(strict_json.is_json_object("body"), "wrong_type")
+        .otherwise("malformed")
     )
     end_time = _utc_time(F.col("ping.ping_info.end_time"))
-    return uploads.withColumn("ping", F.from_json("body", _BODY, options)).select(
+    return uploads.withColumn("ping", strict_json.parse("body", _BODY)).select(
         *UPLOAD.names,
         submission_date(),
         status.alias("status"),
@@ -60,39 +57,47 @@ def _utc_time(text: Column) -> Column:
 
 
 class UploadTables:
-    """Where uploads end up: typed in ``pings``, or with their body and status in ``quarantine``."""
+    """Where uploads end up: typed in ``pings``, or with their body and status in ``quarantine``.
+
+    The two tables are neighbouring partitions of one folder, so that a single job fills both.
+    """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
         landed = extended(MIGRATION_PING, upload_id=LongType(), date=DateType())
         rejected = extended(UPLOAD, status=StringType(), date=DateType())
-        self.pings = LandingTable(spark, f"{output}/pings", landed)
-        self.quarantine = LandingTable(spark, f"{output}/quarantine", rejected)
+        self.pings = LandingTable(spark, f"{folder}/table=pings", landed)
+        self.quarantine = LandingTable(spark, f"{folder}/table=quarantine", rejected)
 
     def ingest(self, uploads: DataFrame) -> None:
-        """Store the uploads that are in neither table yet, so that a rerun adds nothing."""
-        dates = dates_of(uploads.select(submission_date()))
-        pings, quarantine = (t.read(dates).select("upload_id") for t in (self.pings, self.quarantine))
-        new = uploads.join(pings.union(quarantine), "upload_id", "left_anti")
-        self.write_batch(new, new_batch("ingest"))
+        """Store the uploads that are in neither table yet, so that a rerun adds nothing.
+
+        Only ids are compared at first. Bodies are read for the dates that have something new.
+        """
+        if self.pings.dates() or self.quarantine.dates():
+            offered = uploads.select("upload_id", submission_date())
+            held = self.read(dates_of(offered)).select("upload_id")
+            unfinished = as_ranges(dates_of(offered.join(held, "upload_id", "left_anti")))
+            uploads = uploads.where(time_within("submission_timestamp", unfinished))
+            uploads = uploads.join(held, "upload_id", "left_anti")
+        self.write_batch(uploads, new_batch("ingest"))
 
     def write_batch(self, uploads: DataFrame, batch: str | int) -> None:
-        """Decode a batch once and split it between the tables. Writing it again adds nothing."""
-        decoded = decode(uploads).persist()
+        """Decode a batch and split it between the tables. Writing it again adds nothing."""
         accepted = F.col("status") == ACCEPTED
+        routed = decode(uploads).withColumns(
+            {
+                "body": F.when(~accepted, F.col("body")),
+                "table": F.when(accepted, "pings").otherwise("quarantine"),
+                "batch": F.lit(str(batch)),
+            }
+        )
+        overwrite_partitions(routed, self.folder, "table", "date", "batch")
 
-        def writing(table: LandingTable, share: Column) -> Callable[[], object]:
-            return lambda: table.write_batch(decoded.where(share), batch)
-
-        try:
-            side_by_side(self.spark, writing(self.pings, accepted), writing(self.quarantine, ~accepted))
-        finally:
-            decoded.unpersist()
-
-    def read(self) -> DataFrame:
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """Both tables together: every upload with its ``status``, and null for what it lacks."""
-        landed = self.pings.read().withColumn("status", F.lit(ACCEPTED))
-        return landed.unionByName(self.quarantine.read(), allowMissingColumns=True)
+        landed = self.pings.read(dates).withColumn("status", F.lit(ACCEPTED))
+        return landed.unionByName(self.quarantine.read(dates), allowMissingColumns=True)
 
 
 def unknown_metrics(uploads: DataFrame) -> DataFrame:
@@ -100,14 +105,15 @@ def unknown_metrics(uploads: DataFrame) -> DataFrame:
 
     Each upload gives up only its unknown names, so what is shuffled is the drift, not the traffic.
     """
-    groups = _members(F.try_parse_json("body"), "$.metrics")
+    seal = F.try_variant_get("parsed", f"$.{strict_json.SEAL}", "string")
+    groups = F.when(strict_json.is_intact("body", seal), _members(F.col("parsed"), "$.metrics"))
     known = F.create_map(
         *(F.lit(part) for group in METRICS for part in (group.name, group.dataType.names))
     )
     known_in_group = F.coalesce(F.try_element_at(known, F.col("metric_group")), F.array())
     unknown = F.array_except(F.map_keys(_members(F.col("group"), "$")), known_in_group)
     return (
-        uploads.where(is_json_object("body"))
+        uploads.withColumn("parsed", F.try_parse_json(strict_json.sealed("body")))
         .select("submission_timestamp", F.explode(groups).alias("metric_group", "group"))
         .withColumn("metric_name", F.explode(unknown))
         .groupBy("metric_group", "metric_name")

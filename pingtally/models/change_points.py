@@ -21,10 +21,12 @@ PERIOD_PENALTY = 5
 def steady_periods(pings: DataFrame) -> DataFrame:
     """Each component's hours, split into the periods of constant failure rate that fit them best.
 
-    The split minimizes the binomial deviance plus a penalty per period. A task sees one row for each
+    The split minimizes the binomial deviance plus a penalty per period. A task sees one row per
     hour of one component.
     """
-    schema = "component string, first_hour bigint, last_hour bigint, attempts bigint, failures bigint"
+    schema = (
+        "component string, first_hour bigint, last_hour bigint, attempts bigint, failures bigint"
+    )
     return (
         count_attempts(pings, submission_hour())
         .withColumn("hour", F.unix_seconds("hour"))
@@ -37,7 +39,7 @@ def steady_periods(pings: DataFrame) -> DataFrame:
 
 def _periods(series: pa.Table) -> pa.Table:
     series = series.sort_by("hour")
-    hours, attempts, failures = (series[name].to_numpy() for name in ("hour", "attempts", "failures"))
+    hours, attempts, failures = (series[c].to_numpy() for c in ("hour", "attempts", "failures"))
     starts = period_starts(attempts, failures)
     return pa.table(
         {

@@ -38,7 +38,7 @@ def cluster_clients(pings: DataFrame, clusters: int = 6) -> DataFrame:
 
 
 def _best_clustering(profiles: pa.Table, clusters: int) -> pa.Table:
-    """The best of several runs of k-means, the first of which starts from the commonest profiles."""
+    """The best of several runs of k-means. The first starts from the commonest profiles."""
     profiles = profiles.sort_by([("clients", "descending"), ("failed_components", "ascending")])
     points = (profiles["failed"].to_numpy()[:, None] & list(BITS.values()) > 0).astype(float)
     weights = profiles["clients"].to_numpy().astype(float)

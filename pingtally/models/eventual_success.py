@@ -1,6 +1,6 @@
 """The chance that retrying a failure ends in success, however often the reason changes on the way.
 
-A component's failure codes are the states of a Markov chain whose steps are the observed retries. It
+A component's failure codes are the states of a Markov chain whose steps are the retries seen. It
 ends when an attempt passes or the client stops trying, and the chance is that of ending by passing.
 """
 
@@ -86,7 +86,7 @@ def _solve_by_iteration(transitions: DataFrame, tolerance: float) -> DataFrame:
     going_on = steps.where(failed_again)
     onward = going_on.withColumns({"chance": F.lit(0.0), "undecided": F.lit(1.0)})
     while True:
-        means = (F.sum(F.col("share") * F.col(name)).alias(name) for name in ("chance", "undecided"))
+        means = (F.sum(F.col("share") * F.col(of)).alias(of) for of in ("chance", "undecided"))
         states = checkpointed(
             ending.unionByName(onward).groupBy(*_STATE, "failed_attempts").agg(*means)
         )

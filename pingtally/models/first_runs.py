@@ -22,7 +22,7 @@ FEATURES = ("app_build", "os_version", "device_model")
 
 
 def failure_risks(pings: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """For each later client, whether anything ``failed`` in its first run, and the predicted ``risk``."""
+    """Each later client: whether anything ``failed`` in its first run, and the ``risk`` of that."""
     earlier, later = _first_runs(pings, cutoff, (failed_mask() != 0).alias("failed"))
     regression.fit_chance(earlier, FEATURES, "failed", model_path)
     return regression.with_chance(later, model_path, "risk").select("client_id", "failed", "risk")
@@ -45,7 +45,7 @@ def expected_durations(pings: DataFrame, cutoff: date, model_path: str) -> DataF
 
 
 def _first_runs(pings: DataFrame, cutoff: date, outcome: Column) -> tuple[DataFrame, DataFrame]:
-    """Each client's earliest ping with its ``outcome``: those before the cut-off, and the others."""
+    """Each client's earliest ping with its ``outcome``: those before the cut-off, and the rest."""
     runs = of_named_clients(pings).select("client_info.*", *PING_ORDER, outcome)
     firsts = checkpointed(earliest_rows(runs, ["client_id"], ping_order()).drop("document_id"))
     before = F.col("submission_timestamp") < midnight(cutoff)

@@ -23,7 +23,7 @@ _GROWTH_KEPT = 0.7
 
 
 def hourly_forecast(activity: DataFrame, days: DateRange) -> DataFrame:
-    """Per app and hour of ``days``: the ``actual`` distinct clients, and a ``forecast`` made before.
+    """Per app and hour of ``days``: the ``actual`` clients, and a ``forecast`` made before them.
 
     The forecast is a daily level with damped growth, times a factor for the day of the week, times
     the hour's usual share of its day. It is fitted per app on one row for each hour of history.

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from pingtally.dates import midnight
 from pingtally.functions.component_sets import has, mask_where
-from pingtally.functions.metrics import failed_mask, failure_code, flag
+from pingtally.functions.metrics import codes_of_failures, failed_mask, flag
 from pingtally.models import regression
-from pingtally.operators.components import per_component
+from pingtally.operators.components import each_component_in
 from pingtally.operators.documents import PING_ORDER, client_documents
-from pingtally.operators.running import nearest, with_following
+from pingtally.operators.sequences import after
+from pingtally.sinks.scratch import checkpointed
 from pingtally.sources.schemas import COMPONENTS
 
 # All are known as soon as the failed ping is: what failed and why, how many components failed with
@@ -22,11 +23,11 @@ FEATURES = ("component", "reason", "failed_together", "earlier_runs")
 
 
 def recovery_chances(pings: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """For each retried failure from the cut-off on, whether it ``recovered`` and its predicted ``chance``.
+    """Each retried failure from the cut-off on: whether it ``recovered``, and its ``chance`` to.
 
     The model learns only from failures whose retry had already been submitted at the cut-off.
     """
-    failures = retried_failures(pings)
+    failures = checkpointed(retried_failures(pings))
     known = failures.where(F.col("retried_at") < midnight(cutoff))
     regression.fit_chance(known, FEATURES, "recovered", model_path)
     later = failures.where(F.col("submission_timestamp") >= midnight(cutoff))
@@ -36,29 +37,29 @@ def recovery_chances(pings: DataFrame, cutoff: date, model_path: str) -> DataFra
 
 def retried_failures(pings: DataFrame) -> DataFrame:
     """Each true flag that the same client followed with another flag, with the model's features."""
+
+    def verdict(name: str) -> Column:
+        passed = (~has("failed", name)).alias("recovered")
+        retry = F.struct(passed, F.col("submission_timestamp").alias("retried_at"))
+        return F.when(has("flagged", name), retry)
+
     runs = client_documents(
         pings,
         "ping_info.seq",
         mask_where(lambda name: flag(name).isNotNull()).alias("flagged"),
         failed_mask().alias("failed"),
-        *(failure_code(name).alias(f"code_{name}") for name in COMPONENTS),
-    )
-
-    def verdict(name: str) -> Column:
-        passed = (~has("failed", name)).alias("recovered")
-        return F.struct(passed, F.col("submission_timestamp").alias("retried_at"))
-
-    folds = {f"next_{c}": nearest(F.when(has("flagged", c), verdict(c))) for c in COMPONENTS}
-    failures = per_component(
-        with_following(runs, ["client_id"], PING_ORDER, **folds).where(F.col("failed") != 0),
-        *PING_ORDER,
-        F.bit_count("failed").cast("string").alias("failed_together"),
-        F.floor(F.log2(F.col("seq") + 1.0)).cast("string").alias("earlier_runs"),
-        code=lambda name: F.col(f"code_{name}"),
-        retry=lambda name: F.when(has("failed", name), F.col(f"next_{name}")),
+        codes_of_failures().alias("codes"),
+        **{f"retry_{name}": after(verdict(name)) for name in COMPONENTS},
     )
     return (
-        failures.where(F.col("retry").isNotNull())
-        .withColumn("reason", F.concat_ws(" ", "component", "code"))
-        .select(*PING_ORDER, *FEATURES, "retry.*")
+        each_component_in(runs, "failed", "retry")
+        .where(F.isnotnull("retry"))
+        .select(
+            *PING_ORDER,
+            "retry.*",
+            "component",
+            F.concat_ws(" ", "component", F.get("codes", "position")).alias("reason"),
+            F.bit_count("failed").cast("string").alias("failed_together"),
+            F.floor(F.log2(F.col("seq") + 1.0)).cast("string").alias("earlier_runs"),
+        )
     )

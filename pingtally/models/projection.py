@@ -2,7 +2,7 @@
 
 Early adopters have other devices than those still waiting. Raking (iterative proportional fitting)
 weights the migrated clients until their systems and their device models are distributed like those
-of the waiting ones. Clients with the same system and model share a weight, so it works on such cells.
+of the waiting ones. Clients with the same system and model share a weight, and form one cell.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def projected_failure_rates(
     sweeps: int = 20,
     max_cells_in_task: int = MAX_CELLS_IN_TASK,
 ) -> DataFrame:
-    """Per component, the share of migrated clients that it failed for, as observed and as reweighted."""
+    """Per component, the share of migrated clients that it failed for, observed and reweighted."""
     cells = checkpointed(_cells(migration, legacy))
     rake = _rake_in_task if cells.count() <= max_cells_in_task else _rake_by_joins
     weight_each = ratio("weight", "observed")

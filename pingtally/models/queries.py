@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,34 +16,24 @@ from pingtally.models.eventual_success import success_chances
 from pingtally.models.forecast import hourly_forecast
 from pingtally.models.next_try import recovery_chances
 from pingtally.models.projection import projected_failure_rates
-from pingtally.models.root_causes import explain_rise
+from pingtally.models.root_causes import days_of_rise, explain_rises
 from pingtally.sinks.scratch import scratch_folder
 from pingtally.sources.pings import PingSource
 
-# By default the predictive models learn from the months before today's and are scored on the rest.
-TRAINING_CUTOFF = TODAY.replace(day=1)
 
-
-def failure_risk_model(
-    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
-) -> DataFrame:
+def failure_risk_model(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Each new client's risk of a failure in its first migration, to steer a staged rollout."""
-    pings = PingSource(spark, folder).pings("migration")
-    return first_runs.failure_risks(pings, cutoff, _model_path(spark))
+    return _tried_on_this_month(first_runs.failure_risks, spark, folder, today)
 
 
-def duration_model(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def duration_model(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """How long each new client's first migration should take, for the progress shown to users."""
-    pings = PingSource(spark, folder).pings("migration")
-    return first_runs.expected_durations(pings, cutoff, _model_path(spark))
+    return _tried_on_this_month(first_runs.expected_durations, spark, folder, today)
 
 
-def retry_success_model(
-    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
-) -> DataFrame:
+def retry_success_model(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The chance that a failed component passes on its next try, to decide whether to retry."""
-    pings = PingSource(spark, folder).pings("migration")
-    return recovery_chances(pings, cutoff, _model_path(spark))
+    return _tried_on_this_month(recovery_chances, spark, folder, today)
 
 
 def eventual_success_chance(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +42,7 @@ def eventual_success_chance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollout_failure_projection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each component's failure rate as observed, and as projected for the clients yet to migrate."""
+    """Each component's failure rate as observed, and projected for the clients yet to migrate."""
     source = PingSource(spark, folder)
     return projected_failure_rates(source.pings("migration"), source.legacy_pings())
 
@@ -72,13 +63,19 @@ def failure_rate_change_points(spark: SparkSession, folder: str) -> DataFrame:
     return steady_periods(PingSource(spark, folder).pings("migration"))
 
 
-def failure_root_causes(
-    spark: SparkSession, folder: str, today: date = TODAY, recent_days: int = 14
-) -> DataFrame:
-    """The few combinations that explain why a component has failed more often in the recent days."""
+def failure_root_causes(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """The few combinations that explain the days on which a component failed unusually often."""
     source = PingSource(spark, folder)
-    return explain_rise(source.unified(today), source.reasons, today - (recent_days - 1) * DAY)
+    pings = source.unified(today)
+    return explain_rises(pings, source.reasons, days_of_rise(pings))
 
 
-def _model_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark)}/model"
+def _tried_on_this_month(
+    model: Callable[[DataFrame, date, str], DataFrame],
+    spark: SparkSession,
+    folder: str,
+    today: date,
+) -> DataFrame:
+    """Fit a model on the months before today's, store it, and score the later pings with it."""
+    pings = PingSource(spark, folder).pings("migration")
+    return model(pings, today.replace(day=1), f"{scratch_folder(spark)}/model")

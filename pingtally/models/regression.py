@@ -24,12 +24,15 @@ HASH_SLOTS = 2**15
 # How hard an effect is pulled towards zero: the precision of its normal prior.
 PRIOR_PRECISION = 10.0
 
+# The optimizer stops when the loss changes by less than this; further passes predict no better.
+_TOLERANCE = 1e-4
+
 # Predicted chances keep this distance from certainty.
 _MARGIN = 1e-6
 
 
 def fit_chance(examples: DataFrame, features: Sequence[str], outcome: str, path: str) -> None:
-    """Fit a logistic regression of a boolean ``outcome``, and store it in the new folder ``path``."""
+    """Fit a logistic regression of a boolean ``outcome``; store it in the new folder ``path``."""
     label = F.col(outcome).cast("double").alias("label")
     merged = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
     _fit(LogisticRegression(family="binomial"), merged, features, [0.0, 1.0], path)
@@ -63,14 +66,14 @@ def _fit(
     neutral_labels: list[float],
     path: str,
 ) -> None:
-    # Featureless rows of negligible weight keep the fit defined without examples, or with one label.
+    # Featureless rows of negligible weight keep the fit defined without examples or with one label.
     neutral = merged.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit(neutral_labels)).alias("label"), F.lit(0.01).alias("weight")
     )
     training = checkpointed(merged.unionByName(neutral, allowMissingColumns=True))
     (weight,) = training.agg(F.sum("weight")).first()
     regression.setParams(
-        weightCol="weight", regParam=PRIOR_PRECISION / weight, standardization=False
+        weightCol="weight", regParam=PRIOR_PRECISION / weight, standardization=False, tol=_TOLERANCE
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_SLOTS)
     Pipeline(stages=[hasher, regression]).fit(training).save(path)

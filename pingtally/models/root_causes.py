@@ -1,27 +1,26 @@
 """Explaining a rise in failures by a few combinations of build, version, device, system and reason.
 
-Recent failures are compared with those expected from each device's and system's earlier rates, so
-that a mere shift towards weaker devices is not taken for a cause. Every combination that occurs is
-scored with the expectation-based Poisson scan statistic (Neill and others, 2005), which prefers the
-narrowest description that still holds the excess. The best one is reported, its excess is taken out
-of the data, and the search repeats. No cause is therefore listed twice under different descriptions.
+The failures of the days of a rise are compared with those expected from each device's and system's
+rate on the other days, so that a mere shift towards weaker devices is not taken for a cause. Every
+combination that occurs is scored with the expectation-based Poisson scan statistic (Neill and
+others, 2005), which prefers the narrowest description that still holds the excess. The best one is
+reported, its excess is taken out of the data, and the search repeats. No cause is therefore listed
+twice under different descriptions.
 """
 
 from __future__ import annotations
 
 import operator
-from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingtally.dates import midnight
-from pingtally.functions.arithmetic import sum_of
+from pingtally.functions.arithmetic import ratio, sum_of
+from pingtally.functions.time import submission_date
 from pingtally.operators.clients import of_named_clients
-from pingtally.operators.components import attempts_at_components
+from pingtally.operators.components import attempts_at_components, count_attempts
 from pingtally.operators.reasons import with_label
-from pingtally.operators.totals import with_group_total
 from pingtally.sinks.scratch import checkpointed
 
 SEGMENT = ["app_build", "version", "device_model", "os_version"]
@@ -30,129 +29,142 @@ CONDITIONS = [*SEGMENT, "failure_reason"]
 # Stands for a value that the ping lacks. In a cause, null means "any value".
 NOT_GIVEN = "(not given)"
 
+# A day is part of a rise if it has this many times the failures that the median day's rate would
+# give it, and this many standard deviations more.
+RISE_FACTOR, RISE_DEVIATIONS = 1.5, 4
+
 # A cause needs this log-likelihood ratio, after paying so much for each condition that it names.
 MIN_EVIDENCE, CONDITION_COST = 10.0, 3.0
 
-# A device's earlier rate is blended with this many attempts at the rate of all devices.
+# A device's usual rate is blended with this many attempts at the rate of all devices.
 _PRIOR_ATTEMPTS = 50
 
 
-def explain_rise(
-    pings: DataFrame, reasons: DataFrame, since: date, per_component: int = 3
+def days_of_rise(pings: DataFrame) -> DataFrame:
+    """Each ``component`` that has ``rise_dates``: days on which it failed far more than usual."""
+    # The window sees one row per date.
+    usual_rate = F.median(ratio("failures", "attempts")).over(Window.partitionBy("component"))
+    usual, failures = F.col("usual"), F.col("failures")
+    return (
+        count_attempts(of_named_clients(pings), submission_date())
+        .withColumn("usual", F.col("attempts") * usual_rate)
+        .where(failures > F.greatest(usual * RISE_FACTOR, usual + RISE_DEVIATIONS * F.sqrt(usual)))
+        .groupBy("component")
+        .agg(F.sort_array(F.collect_list("date")).alias("rise_dates"))
+    )
+
+
+def explain_rises(
+    pings: DataFrame, reasons: DataFrame, rises: DataFrame, per_component: int = 3
 ) -> DataFrame:
-    """Up to ``per_component`` causes of each component's extra failures from ``since`` on.
+    """Up to ``per_component`` causes for each of the ``rises``, given as by ``days_of_rise``.
 
     ``rank`` is the order in which a component's causes were found. ``failures`` are those of the
-    combination that no earlier cause explains; ``excess_failures`` is what they exceed the expected by.
+    combination that no earlier cause explains, and ``excess_failures`` those beyond the expected.
     """
-    cells = checkpointed(_cells(pings, reasons, since))
-    exposure = checkpointed(_exposure(cells))
-    reason_shares = checkpointed(_reason_shares(cells))
-    failures = cells.where(F.col("recent") & F.col("failed")).select(
-        "component", *CONDITIONS, F.col("attempts").cast("double").alias("failures")
-    )
+    # One row per component at most, as for the causes of each rank below.
+    rises = F.broadcast(checkpointed(rises))
+    cells = checkpointed(_with_expectations(checkpointed(_cells(pings, reasons, rises))))
 
     found = []
     for rank in range(1, per_component + 1):
-        causes = checkpointed(_strongest(failures, exposure, reason_shares))
+        causes = checkpointed(_strongest(cells))
         found.append(causes.withColumn("rank", F.lit(rank)))
         if causes.isEmpty():
             break
-        failures = _explained_away(failures, causes)
-
-    described = (F.concat(F.lit(f"{name} = "), name) for name in CONDITIONS)
-    return reduce(DataFrame.unionByName, found).select(
-        "component",
-        "rank",
-        F.concat_ws(", ", F.concat(F.lit("component = "), "component"), *described).alias("cause"),
-        *CONDITIONS,
-        "attempts",
-        "failures",
-        "expected_failures",
-        (F.col("failures") - F.col("expected_failures")).alias("excess_failures"),
-        "evidence",
+        cells = _explained_away(cells, F.broadcast(causes))
+
+    described = (F.concat(F.lit(f"{name} = "), name) for name in ["component", *CONDITIONS])
+    return (
+        reduce(DataFrame.unionByName, found)
+        .join(rises, "component")
+        .select(
+            "component",
+            "rank",
+            F.concat_ws(", ", *described).alias("cause"),
+            *CONDITIONS,
+            F.array_min("rise_dates").alias("first_date"),
+            F.array_max("rise_dates").alias("last_date"),
+            F.size("rise_dates").alias("days"),
+            "attempts",
+            "failures",
+            "expected_failures",
+            (F.col("failures") - F.col("expected_failures")).alias("excess_failures"),
+            "evidence",
+        )
     )
 
 
-def _cells(pings: DataFrame, reasons: DataFrame, since: date) -> DataFrame:
-    """``attempts`` per period, component, segment and result.
+def _cells(pings: DataFrame, reasons: DataFrame, rises: DataFrame) -> DataFrame:
+    """``attempts`` per component with a rise, segment and result, apart for the days ``in_rise``.
 
     A client counts once in each, so that one device in a retry loop cannot pose as a trend.
     """
-    recent = (F.col("submission_timestamp") >= midnight(since)).alias("recent")
     counts = (
-        attempts_at_components(of_named_clients(pings), recent, *_client_fields())
+        attempts_at_components(of_named_clients(pings), submission_date(), "client_info.*")
+        .join(rises, "component")
+        .withColumn("in_rise", F.array_contains("rise_dates", F.col("date")))
         .withColumn("failure_reason", F.when(F.col("failed"), F.col("failure_reason")))
-        .groupBy("recent", "component", *CONDITIONS, "failed")
+        .groupBy("in_rise", "component", *CONDITIONS, "failed")
         .agg(F.count_distinct("client_id").alias("attempts"))
     )
     return with_label(counts, reasons, "failure_reason", "failure").fillna(NOT_GIVEN, CONDITIONS)
 
 
-def _client_fields() -> list[str]:
-    return [f"client_info.{name}" for name in ("client_id", "app_build", "device_model", "os_version")]
-
-
-def _earlier(only_failed: bool) -> Column:
-    """The number of attempts, or of failed attempts, before the recent period."""
-    counted = ~F.col("recent") & F.col("failed") if only_failed else ~F.col("recent")
-    return F.sum(F.when(counted, F.col("attempts")).otherwise(0))
-
+def _with_expectations(cells: DataFrame) -> DataFrame:
+    """The cells of the rise, with what the usual days lead one to expect of them.
 
-def _exposure(cells: DataFrame) -> DataFrame:
-    """Recent ``attempts``, and the failures ``expected`` of them, for every combination of segments."""
-    device = ["component", "device_model", "os_version"]
-    overall = cells.groupBy("component").agg(
-        ((_earlier(True) + 1) / (_earlier(False) + 2)).alias("overall")
-    )
-    blended = (_earlier(True) + _PRIOR_ATTEMPTS * F.col("overall")) / (
-        _earlier(False) + _PRIOR_ATTEMPTS
-    )
-    rates = (
-        cells.join(F.broadcast(overall), "component")
-        .groupBy(*device, "overall")
-        .agg(blended.alias("rate"))
-    )
-    return _combinations(
-        cells.where("recent").join(rates, device),
-        SEGMENT,
-        F.sum("attempts").alias("attempts"),
-        F.sum(F.col("attempts") * F.col("rate")).alias("expected"),
-    ).select(F.struct("component", *SEGMENT).alias("segment"), "attempts", "expected")
-
-
-def _reason_shares(cells: DataFrame) -> DataFrame:
-    """Each reason's smoothed ``share`` of its component's earlier failures; never 0."""
-    counts = (
-        cells.where("failed")
-        .groupBy("component", "failure_reason")
-        .agg((_earlier(True) + 1).alias("count"))
+    ``expected`` is the cell's attempts times its device's and system's usual failure rate, and
+    ``share`` is its reason's part of the usual failures. ``dispersion`` says by how much the chance
+    in the usual days themselves widens the variance of an excess.
+    """
+    usual, failed = ~F.col("in_rise"), F.col("failed")
+    counted = {"tried": usual, "lost": usual & failed, "tried_in_rise": ~usual}
+    sums = {name: F.sum(F.col("attempts") * of.cast("int")) for name, of in counted.items()}
+
+    # The first window sees a component's reasons, the second one device's builds and reasons.
+    tried, lost, in_rise = (F.sum(name).over(Window.partitionBy("component")) for name in sums)
+    per_reason = (
+        cells.groupBy("component", "failure_reason")
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumn("overall_rate", (lost + 1) / (tried + 2))
+        .withColumn("share", (F.col("lost") + 1) / (lost + 1))
+        .withColumn("dispersion", 1 + in_rise / (tried + 1))
+        .drop(*sums)
     )
-    return with_group_total(counts, ["component"], "count", "all").select(
-        "component", "failure_reason", (F.col("count") / F.col("all")).alias("share")
+    device = Window.partitionBy("component", "device_model", "os_version")
+    blended_losses = sums["lost"].over(device) + _PRIOR_ATTEMPTS * F.col("overall_rate")
+    rate = blended_losses / (sums["tried"].over(device) + _PRIOR_ATTEMPTS)
+    return (
+        cells.join(per_reason, ["component", "failure_reason"])
+        .withColumn("expected", F.col("attempts") * rate)
+        .withColumn("failures", F.col("attempts") * failed.cast("double"))
+        .where("in_rise")
     )
 
 
-def _combinations(rows: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
-    """The aggregates per component for every subset of ``columns``; the unused ones are null."""
+def _strongest(cells: DataFrame) -> DataFrame:
+    """Each component's best combination, if it has one with enough evidence."""
     subsets = [
-        ["component", *(name for index, name in enumerate(columns) if chosen >> index & 1)]
-        for chosen in range(2 ** len(columns))
+        ["component", *(name for index, name in enumerate(CONDITIONS) if chosen >> index & 1)]
+        for chosen in range(2 ** len(CONDITIONS))
     ]
-    return rows.groupingSets(subsets, "component", *columns).agg(*aggregates)
-
+    combinations = cells.groupingSets(subsets, "component", *CONDITIONS).agg(
+        *(F.sum(name).alias(name) for name in ("attempts", "failures", "expected")),
+        *(F.max(name).alias(name) for name in ("share", "dispersion")),
+    )
+    # A reason is measured against all attempts of its segment, whose subtotal is the largest row.
+    segment = Window.partitionBy("component", *SEGMENT)
+    share = F.when(F.isnotnull("failure_reason"), F.col("share")).otherwise(1.0)
 
-def _strongest(failures: DataFrame, exposure: DataFrame, reason_shares: DataFrame) -> DataFrame:
-    """Each component's best combination, if it has one with enough evidence."""
     observed, expected = F.col("failures"), F.col("expected_failures")
-    named = sum_of(F.col(name).isNotNull().cast("int") for name in CONDITIONS)
-    evidence = observed * F.log(observed / expected) - (observed - expected) - CONDITION_COST * named
+    likelihood_ratio = observed * F.log(observed / expected) - (observed - expected)
+    named = sum_of(F.isnotnull(name).cast("int") for name in CONDITIONS)
+    evidence = likelihood_ratio / F.col("dispersion") - CONDITION_COST * named
     best = F.max(F.struct("evidence", *CONDITIONS, "attempts", "failures", "expected_failures"))
     return (
-        _combinations(failures, CONDITIONS, F.sum("failures").alias("failures"))
-        .join(exposure, F.struct("component", *SEGMENT) == F.col("segment"))
-        .join(reason_shares, ["component", "failure_reason"], "left")
-        .withColumn("expected_failures", F.col("expected") * F.coalesce("share", F.lit(1.0)))
+        combinations.withColumn("attempts", F.max("attempts").over(segment))
+        .withColumn("expected_failures", F.max("expected").over(segment) * share)
         # Cut to six places, so that ties go by description and not by the order of summation.
         .withColumn("evidence", F.round(evidence, 6))
         .where((observed > expected) & (F.col("evidence") >= MIN_EVIDENCE))
@@ -162,15 +174,13 @@ def _strongest(failures: DataFrame, exposure: DataFrame, reason_shares: DataFram
     )
 
 
-def _explained_away(failures: DataFrame, causes: DataFrame) -> DataFrame:
-    """Scale the failures that a cause covers down to the expected. Components without one are done."""
-    # One row per component at most.
-    causes = F.broadcast(causes.select("component", F.struct("*").alias("cause")))
+def _explained_away(cells: DataFrame, causes: DataFrame) -> DataFrame:
+    """Scale the failures under a cause down to the expected. Components without one are done."""
     agrees = (F.coalesce(F.col(f"cause.{name}") == F.col(name), F.lit(True)) for name in CONDITIONS)
     factor = F.col("cause.expected_failures") / F.col("cause.failures")
     kept = F.when(reduce(operator.and_, agrees), factor).otherwise(1.0)
     return (
-        failures.join(causes, "component")
+        cells.join(causes.select("component", F.struct("*").alias("cause")), "component")
         .withColumn("failures", F.col("failures") * kept)
         .drop("cause")
     )

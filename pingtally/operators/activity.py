@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pingtally.functions.time import submission_hour
 
-MIGRATED, LEGACY = "migrated", "legacy"
+MIGRATED, LEGACY, EITHER = "migrated", "legacy", "either"
 
 
 def client_activity(migration: DataFrame, baseline: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def app_side() -> Column:
 
 
 def client_hours(activity: DataFrame) -> DataFrame:
-    """One row per ``hour`` and ``client_id``, saying whether it was ``migrated``, ``legacy`` or both."""
+    """One row per ``hour`` and ``client_id``: whether it was ``migrated``, ``legacy`` or both."""
     legacy = (~F.col("migrated")).alias("legacy")
     return merge_client_hours(activity.select(submission_hour(), "client_id", "migrated", legacy))
 

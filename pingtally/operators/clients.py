@@ -15,7 +15,7 @@ def of_named_clients(pings: DataFrame) -> DataFrame:
 
 
 def client_outcomes(pings: DataFrame, *of_first_ping: Column | str) -> DataFrame:
-    """One row per ``client_id``: the mask of what ever ``failed``, and values of its earliest ping."""
+    """One row per ``client_id``: the mask of what ever ``failed``, and values of its first ping."""
     clients = pings.groupBy("client_info.client_id")
     failed = F.bit_or(failed_mask()).alias("failed")
     if not of_first_ping:

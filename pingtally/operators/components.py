@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.functions import metrics
+from pingtally.operators.documents import PING_ORDER
 from pingtally.sources.schemas import COMPONENTS
 
 
@@ -23,7 +24,18 @@ def per_component(
     Each value is given as a function from a component's name to its column.
     """
     packed = {name: F.array(*map(value, components)) for name, value in values.items()}
-    return _spread(rows, keep, components, packed)
+    return _spread(rows, keep, components, packed).drop("position")
+
+
+def each_component_in(rows: DataFrame, mask: str, *families: str) -> DataFrame:
+    """Each row once per component in its ``mask``, with that ``component`` and its ``position``.
+
+    A family is a set of columns named ``<family>_<component>``. The component's member of each is
+    added under the family's name.
+    """
+    members = {f: F.array(*(f"{f}_{component}" for component in COMPONENTS)) for f in families}
+    spread = _spread(rows.where(F.col(mask) != 0), ["*"], COMPONENTS, members)
+    return spread.where(F.getbit(mask, "position") == 1)
 
 
 def unpivot_components(
@@ -35,20 +47,21 @@ def unpivot_components(
     ``success_reason``, ``duration``, ``version`` and ``attempted``. Metrics that the caller does
     not go on to use are never read from storage.
     """
-    lists = [F.col(metrics.VERSION_KEYS).alias("keys"), F.col(metrics.VERSION_VALUES).alias("values")]
-    rows = _spread(pings, [*keep, *lists], components, _packed_metrics(tuple(components)))
-    stated = F.col("any_failures").isNotNull() | F.col("version").isNotNull()
+    keys, values = F.col(metrics.VERSION_KEYS), F.col(metrics.VERSION_VALUES)
+    kept = [*keep, keys.alias("keys"), values.alias("values")]
+    rows = _spread(pings, kept, components, _packed_metrics(tuple(components)))
+    attempted = F.isnotnull("any_failures") | F.isnotnull("version") | F.col("implied")
     return (
         rows.withColumn("version", metrics.first_value_for("keys", "values", F.col("component")))
-        .withColumn("attempted", stated | F.col("implied"))
-        .drop("keys", "values", "implied")
+        .withColumn("attempted", attempted)
+        .drop("keys", "values", "position", "implied")
     )
 
 
 def attempts_at_components(
     pings: DataFrame, *keep: Column | str, components: Sequence[str] = COMPONENTS
 ) -> DataFrame:
-    """The rows of ``unpivot_components`` that are attempts, with a version and a ``failed`` each."""
+    """The rows of ``unpivot_components`` that are attempts, each with a version and ``failed``."""
     rows = unpivot_components(pings, *keep, components=components).where("attempted")
     return rows.withColumns(
         {
@@ -60,12 +73,34 @@ def attempts_at_components(
 
 def count_attempts(pings: DataFrame, by: Column) -> DataFrame:
     """``attempts`` and ``failures`` per ``component`` and one named expression over the ping."""
-    attempts = attempts_at_components(pings, by)
-    return attempts.groupBy("component", attempts.columns[0]).agg(
-        F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
+    return counts_per_component(attempt_counters(pings, by))
+
+
+def attempt_counters(pings: DataFrame, by: Column) -> DataFrame:
+    """``count_attempts`` with one row per value of ``by``: no ping has to be split up for it."""
+    return pings.groupBy(by).agg(
+        F.array(*(F.count_if(metrics.attempted(name)) for name in COMPONENTS)).alias("attempts"),
+        F.array(*(F.count_if(metrics.flag(name)) for name in COMPONENTS)).alias("failures"),
     )
 
 
+def counts_per_component(counters: DataFrame) -> DataFrame:
+    """Rows of ``attempt_counters`` split into one for each component that has attempts."""
+    packed = {name: F.col(name) for name in ("attempts", "failures")}
+    counts = _spread(counters, counters.columns[:1], COMPONENTS, packed)
+    return counts.where(F.col("attempts") > 0).select("component", *counters.columns)
+
+
+@cache
+def stated(value: str) -> Column:
+    """The column ``value`` in a struct that sorts in ping order; null where the value is.
+
+    ``min`` and ``max`` of it give the first and the last value stated, and can be applied again to
+    their own results.
+    """
+    return F.when(F.isnotnull(value), F.struct(*PING_ORDER, F.col(value).alias("value")))
+
+
 @cache
 def _packed_metrics(components: tuple[str, ...]) -> dict[str, Column]:
     fields = {
@@ -89,6 +124,11 @@ def _spread(
     Exploding an array of structs would hide the fields from column pruning; this form does not.
     """
     wide = rows.select(*keep, *(array.alias(f"all_{name}") for name, array in packed.items()))
-    long = wide.select("*", F.posexplode(F.lit(list(components))).alias("position", "component"))
-    picked = (F.get(f"all_{name}", "position").alias(name) for name in packed)
-    return long.select(*wide.columns[: len(keep)], "component", *picked)
+    long = wide.select("*", _numbered_names(tuple(components)))
+    picked = {name: F.get(f"all_{name}", "position") for name in packed}
+    return long.withColumns(picked).drop(*(f"all_{name}" for name in packed))
+
+
+@cache
+def _numbered_names(components: tuple[str, ...]) -> Column:
+    return F.posexplode(F.lit(list(components))).alias("position", "component")

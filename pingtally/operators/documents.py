@@ -1,7 +1,7 @@
-"""Choosing among the rows of a document or a client.
+"""Choosing among the rows of a document, and putting a client's documents in order.
 
-Everything here is an aggregate that Spark starts before the shuffle, so a document that was sent a
-billion times reaches its task as one row per input partition.
+Choosing is an aggregate that Spark starts before the shuffle, so a document that was sent a billion
+times reaches its task as one row per input partition.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pingtally.operators.sequences import Fold, Sequences
+
 DOCUMENT_DAY = ("date", "document_id")
 PING_ORDER = ("submission_timestamp", "document_id")
 
@@ -30,13 +32,15 @@ def earliest_rows(
     return first.select(*key, "first.*").select(*rows.columns)
 
 
-def client_documents(pings: DataFrame, *columns: Column | str) -> DataFrame:
+def client_documents(pings: DataFrame, *columns: Column | str, **folds: Fold) -> DataFrame:
     """Each migration document once, by its earliest row, unless that row names no client.
 
-    The rows have ``client_id``, ``submission_timestamp``, ``document_id`` and ``columns``.
+    The rows have ``client_id``, ``submission_timestamp``, ``document_id``, the ``columns``, and the
+    ``folds`` over the client's other documents.
     """
     narrow = pings.select("client_info.client_id", *PING_ORDER, *columns)
-    return earliest_rows(narrow, ["document_id"]).where(F.col("client_id").isNotNull())
+    documents = earliest_rows(narrow, ["document_id"]).where(F.isnotnull("client_id"))
+    return Sequences.sampled(narrow, ["client_id"], PING_ORDER).annotate(documents, **folds)
 
 
 def missing_rows(offered: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ def reason_lookup(codes: DataFrame, max_broadcast: int = MAX_BROADCAST_CODES) ->
 
 
 def with_label(rows: DataFrame, reasons: DataFrame, column: str, kind: str) -> DataFrame:
-    """Replace the code in ``column`` by its label of that ``kind``, or by its digits if it has none."""
+    """Replace the code in ``column`` by its label of that ``kind``, or else by its digits."""
     labels = reasons.where(F.col("kind") == kind).select("code", "label")
     shown = F.coalesce(F.col("label"), F.col(column).cast("string"))
     return (

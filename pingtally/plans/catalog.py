@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ class Run:
     grain: Grain = Grain.RANGE
     components: Sequence[str] = COMPONENTS
 
+    def dates(self) -> list[date]:
+        return [day for days in self.within for day in days.dates()]
+
     def pings(self, kind: str = "migration") -> DataFrame:
         pings = self.source.pings(kind, self.side, self.within)
         return pings.where(F.col("submission_timestamp") < self.before) if self.before else pings
@@ -39,7 +42,7 @@ class Run:
 
 @dataclass(frozen=True)
 class Report:
-    """A report with a ``date`` column. One that is ``per_component`` holds a result set for each."""
+    """A report with a ``date`` column. If it is ``per_component``, it has a result set for each."""
 
     name: str
     schema: str

@@ -33,7 +33,7 @@ class ClientStatusTable:
         The names of the merged batches are committed together with the rows, so a merge that stops
         leaves the previous table in use and can simply be repeated.
         """
-        merged = self.table.notes().get("batches", [])
+        merged = self.table.versions.notes().get("batches", [])
         if batch in merged:
             return False
         statuses = self.table.read().unionByName(_status_per_ping(pings))
@@ -42,7 +42,7 @@ class ClientStatusTable:
 
     def catch_up(self, source: PingSource, today: date) -> bool:
         """Merge the stable pings from the last catch-up through yesterday, as one batch."""
-        batches = self.table.notes().get("batches", [])
+        batches = self.table.versions.notes().get("batches", [])
         ends = [name.removeprefix(_THROUGH) for name in batches if name.startswith(_THROUGH)]
         days = DateRange(date.fromisoformat(max(ends)) + DAY if ends else None, today - DAY)
         if days.first and days.first > days.last:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.concurrency import side_by_side
-from pingtally.dates import DAY
 from pingtally.plans.catalog import Report, select_reports
 from pingtally.plans.materialize import ReportTables
 from pingtally.reports.grain import Grain
@@ -48,7 +47,7 @@ def deploy(
             tables.publish()
         else:
             tables.deploy(start, today, grain)
-        return Deployed(chosen, component, tables.publish(today - DAY, component))
+        return Deployed(chosen, component, tables.publish(component))
 
     selected = select_reports(report, component)
     return side_by_side(source.spark, *(partial(build, chosen) for chosen in selected))

@@ -8,18 +8,22 @@ never makes anything scan the history of pings.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pingtally.concurrency import side_by_side
 from pingtally.dates import DAY, DateRange, as_ranges
 from pingtally.plans.catalog import Report, Run
 from pingtally.reports.grain import Grain
+from pingtally.sinks.files import Folder
 from pingtally.sinks.tables import DatedTable, SnapshotTable
+from pingtally.sinks.versions import Versions
 from pingtally.sources.pings import LIVE, STABLE, PingSource
 
 _log = logging.getLogger(__name__)
@@ -34,17 +38,28 @@ class ReportTables:
     def __init__(self, report: Report, source: PingSource, output: str):
         self.report = report
         self.source = source
-        self.stable = DatedTable(source.spark, f"{output}/{report.name}/{STABLE}", report.schema)
-        self.live = SnapshotTable(source.spark, f"{output}/{report.name}/{LIVE}", report.schema)
+        self.spark = source.spark
+        self.schema = StructType.fromDDL(report.schema)
+        self.stable_versions = Versions(Folder(self.spark, f"{output}/{report.name}/{STABLE}"))
+        self.live = SnapshotTable(self.spark, f"{output}/{report.name}/{LIVE}", self.schema)
 
-    def deploy(self, start: date, today: date, grain: Grain = Grain.RANGE) -> None:
-        """Build both tables afresh. Whatever an earlier or interrupted run left does not matter."""
+    @property
+    def stable(self) -> DatedTable:
+        return DatedTable(self.spark, self.stable_versions.current(), self.schema)
 
-        def build_history() -> None:
-            self.backfill(start, today, grain)
-            self.load_day(today)
+    def deploy(self, start: date, today: date, grain: Grain = Grain.RANGE) -> None:
+        """Build both tables afresh, whatever an earlier or interrupted run left in them.
 
-        side_by_side(self.source.spark, build_history, lambda: self.refresh_live(today))
+        The back-fill and yesterday's load fill the new stable table side by side, and it takes over
+        only when it has both.
+        """
+        with self._new_stable() as stable:
+            side_by_side(
+                self.spark,
+                lambda: self.load(self._backfill_run(start, today, grain), BACKFILL, stable),
+                lambda: self.load(self._daily_run([today - DAY]), DAILY_LOAD, stable),
+                lambda: self.refresh_live(today),
+            )
 
     def deploy_component(
         self, component: str, start: date, today: date, grain: Grain = Grain.RANGE
@@ -54,24 +69,30 @@ class ReportTables:
         No date becomes marked as loaded by this, since the other components may still lack it.
         """
 
-        def rebuilt(table: SnapshotTable, *runs: Run) -> DataFrame:
-            rows = table.read().where(F.col("component") != component)
+        def rebuilt(stored: DataFrame, *runs: Run) -> DataFrame:
+            rows = stored.where(F.col("component") != component)
             for run in runs:
                 rows = rows.unionByName(self._compute(replace(run, components=[component])))
             return rows
 
-        history = (self._backfill_run(start, today, grain), self._daily_run([today - DAY]))
-        side_by_side(
-            self.source.spark,
-            lambda: self.stable.rebuild(rebuilt(self.stable, *history), self.stable.loads()),
-            lambda: self.live.replace(rebuilt(self.live, self._live_run(today))),
-        )
+        def rebuild_stable() -> None:
+            old = self.stable
+            backfill = self._backfill_run(start, today, grain)
+            rows = rebuilt(old.read(), backfill, self._daily_run([today - DAY]))
+            with self._new_stable() as new:
+                new.replace_dates(rows, [*old.dates(), *backfill.dates(), today - DAY])
+                new.mark(old.loads())
+
+        def rebuild_live() -> None:
+            loaded = max(self.stable.loads(), default=today)
+            self.live.replace(rebuilt(self.live.read(), self._live_run(today, loaded + DAY)))
+
+        side_by_side(self.spark, rebuild_stable, rebuild_live)
 
     def backfill(self, start: date, today: date, grain: Grain = Grain.RANGE) -> None:
         """Replace the stable table by the dates from ``start`` up to, not including, yesterday."""
-        run = self._backfill_run(start, today, grain)
-        loads = {day: BACKFILL for days in run.within for day in days.dates()}
-        self.stable.rebuild(self._compute(run), loads)
+        with self._new_stable() as stable:
+            self.load(self._backfill_run(start, today, grain), BACKFILL, stable)
 
     def load_day(self, today: date) -> None:
         """Put yesterday into the stable table, in place of any earlier load of that date."""
@@ -79,11 +100,16 @@ class ReportTables:
 
     def load_dates(self, dates: Sequence[date], job: str) -> None:
         """Load any dates in one Spark job, each as if it had been loaded by itself."""
-        if dates:
-            self.stable.replace_dates(self._compute(self._daily_run(dates)), dates, job)
+        self.load(self._daily_run(dates), job, self.stable)
+
+    def load(self, run: Run, job: str, stable: DatedTable) -> None:
+        """Replace the run's dates in a stable table, then sign them as complete."""
+        if dates := run.dates():
+            stable.replace_dates(self._compute(run), dates)
+            stable.mark(dict.fromkeys(dates, job))
 
     def catch_up(self, start: date, today: date) -> list[date]:
-        """Load every date from ``start`` through yesterday that is not complete, and return them."""
+        """Load every date from ``start`` through yesterday that is not complete; return them."""
         loaded = self.stable.loads()
         missing = [day for day in DateRange(start, today - DAY).dates() if day not in loaded]
         self.load_dates(missing, CATCH_UP)
@@ -92,22 +118,29 @@ class ReportTables:
     def refresh_live(
         self, today: date, since: date | None = None, before: datetime | None = None
     ) -> None:
-        """Replace the live table by today's figures.
-
-        With ``since`` it also covers the dates from then on, each by itself. That bridges the hours
-        after midnight in which yesterday has not been loaded into the stable table yet.
-        """
+        """Replace the live table by today's figures, and with ``since`` by each date from then."""
         self.live.replace(self._compute(self._live_run(today, since, before)))
 
-    def refresh_live_at(self, time: datetime, since: date | None = None) -> None:
+    def refresh_live_at(self, time: datetime) -> None:
         """``refresh_live`` with the pings that had been submitted before ``time``, on its date."""
         if time.tzinfo is None:
             raise ValueError("the time of a refresh needs a time zone")
-        self.refresh_live(time.astimezone(timezone.utc).date(), since, before=time)
+        self.refresh_live(time.astimezone(timezone.utc).date(), before=time)
+
+    def refresh_after_cutover(self, today: date) -> None:
+        """``refresh_live`` for every date after the last stable one.
+
+        That bridges the hours after midnight in which yesterday has not been loaded yet.
+        """
+        self.refresh_live(today, since=(self.cutover() or today) + DAY)
 
     def cutover(self) -> date | None:
-        """The last date that the stable table holds completely."""
-        return max(self.stable.loads(), default=None)
+        """The last date that the stable table holds completely.
+
+        A table that only single components were deployed to has no such date, and gives its last.
+        """
+        stable = self.stable
+        return max(stable.loads() or stable.dates(), default=None)
 
     def history(self, cutover: date | None = None) -> DataFrame:
         """Stable rows through the cut-over and live rows after it, each with its ``side``.
@@ -120,13 +153,13 @@ class ReportTables:
         live = self.live.read().where(~settled).withColumn("side", F.lit(LIVE))
         return stable.unionByName(live)
 
-    def publish(self, cutover: date | None = None, component: str | None = None) -> DataFrame:
+    def publish(self, component: str | None = None, cutover: date | None = None) -> DataFrame:
         """Publish the history as the view ``<report>`` or ``<report>_<component>``, and read it."""
         name, rows = self.report.name, self.history(cutover)
         if component:
             name, rows = f"{name}_{component}", rows.where(F.col("component") == component)
         rows.createOrReplaceTempView(name)
-        return self.source.spark.table(name)
+        return self.spark.table(name)
 
     def _compute(self, run: Run) -> DataFrame:
         dates = ", ".join(f"{days.first} to {days.last}" for days in run.within)
@@ -136,14 +169,17 @@ class ReportTables:
             rows.explain("formatted")
         return rows
 
+    @contextmanager
+    def _new_stable(self) -> Iterator[DatedTable]:
+        with self.stable_versions.replacement() as path:
+            yield DatedTable(self.spark, path, self.schema)
+
     def _backfill_run(self, start: date, today: date, grain: Grain) -> Run:
         return Run(self.source, STABLE, [DateRange(start, today - 2 * DAY)], grain=grain)
 
     def _daily_run(self, dates: Sequence[date]) -> Run:
         return Run(self.source, STABLE, as_ranges(dates), grain=Grain.DAY)
 
-    def _live_run(
-        self, today: date, since: date | None = None, before: datetime | None = None
-    ) -> Run:
+    def _live_run(self, today: date, since: date | None, before: datetime | None = None) -> Run:
         days = DateRange(min(since or today, today), today)
         return Run(self.source, LIVE, [days], before, Grain.DAY)

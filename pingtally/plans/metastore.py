@@ -4,40 +4,42 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from pingtally.plans.materialize import ReportTables
 from pingtally.sources.pings import LIVE, STABLE
+from pingtally.sources.schemas import COMPONENTS
 
 
 def register(tables: ReportTables, database: str) -> None:
     """Create or update the views ``<report>_stable``, ``<report>_live`` and ``<report>``.
 
-    They name the tables' current folders and the current cut-over, so call this after every job.
+    A per-component report also gets a view ``<report>_<component>`` for each component. The views
+    name the tables' current folders and the current cut-over, so call this after every job.
     """
     if not re.fullmatch(r"\w+(\.\w+)?", database, re.ASCII):
         raise ValueError(f"{database!r} is not a database name")
-    spark, name = tables.source.spark, f"{database}.{tables.report.name}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-
-    for side, table in ((STABLE, tables.stable), (LIVE, tables.live)):
-        if table.read().inputFiles():
-            columns = ", ".join(f"`{field.name}`" for field in table.schema)
-            location = table.location().replace("`", "``")
-            _replace_view(spark, f"{name}_{side}", f"SELECT {columns} FROM parquet.`{location}`")
-        else:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.schema)
-            _replace_view(spark, f"{name}_{side}", f"SELECT {', '.join(nulls)} WHERE false")
-
-    cutover = tables.cutover()
+    name, cutover = f"{database}.{tables.report.name}", tables.cutover()
     settled = f"`date` <= DATE '{cutover}'" if cutover else "false"
-    _replace_view(
-        spark,
-        name,
-        f"SELECT *, '{STABLE}' AS side FROM {name}_{STABLE} WHERE {settled} UNION ALL "
+    views = {
+        f"{name}_{STABLE}": _selecting(tables.stable.read(), tables.stable_versions.current()),
+        f"{name}_{LIVE}": _selecting(tables.live.read(), tables.live.versions.current()),
+        name: f"SELECT *, '{STABLE}' AS side FROM {name}_{STABLE} WHERE {settled} UNION ALL "
         f"SELECT *, '{LIVE}' AS side FROM {name}_{LIVE} WHERE NOT {settled}",
-    )
-
-
-def _replace_view(spark: SparkSession, name: str, query: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    }
+    if tables.report.per_component:
+        for component in COMPONENTS:
+            views[f"{name}_{component}"] = f"SELECT * FROM {name} WHERE component = '{component}'"
+
+    tables.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for view, query in views.items():
+        tables.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+
+def _selecting(rows: DataFrame, path: str) -> str:
+    """A query for the ``rows`` stored at ``path``. Without files there, it states their types."""
+    if rows.inputFiles():
+        columns = ", ".join(f"`{name}`" for name in rows.columns)
+        return f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`"
+    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in rows.dtypes)
+    return f"SELECT {nulls} WHERE false"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +25,10 @@ from pingtally.reports.grain import Grain
 from pingtally.sinks.scratch import scratch_folder
 from pingtally.sources.pings import PingSource
 
-# Default schedules: the daily load of yesterday and of today, which is retried once; and yesterday's
-# last live refresh followed by today's last two.
-LOAD_DAYS = (TODAY - DAY, TODAY, TODAY)
-REFRESH_TIMES = (
-    midnight(TODAY) - timedelta(minutes=15),
-    midnight(TODAY + DAY) - timedelta(minutes=30),
-    midnight(TODAY + DAY) - timedelta(minutes=15),
-)
+# Default schedules, as times since the start of today: the daily load of yesterday and of today,
+# which is retried once; and yesterday's last live refresh followed by today's last two.
+LOADS = (-DAY, timedelta(0), timedelta(0))
+REFRESHES = (timedelta(minutes=-15), DAY - timedelta(minutes=30), DAY - timedelta(minutes=15))
 
 # The hourly report with each of its two tables computed strictly from the pings of its own side.
 _ONE_SIDED_TOTALS = replace(
@@ -45,7 +41,7 @@ _ONE_SIDED_TOTALS = replace(
 def deploy_all_reports(
     spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
 ) -> DataFrame:
-    """Deploy every report, and list the rows and dates that each result set serves from each side."""
+    """Deploy every report, and list the rows and dates that each result set has on each side."""
     return inventory(deploy(PingSource(spark, folder), scratch_folder(spark), start, today))
 
 
@@ -80,12 +76,13 @@ def load_day(
     spark: SparkSession,
     folder: str,
     report: Report = catalog.TOTAL_DURATION_HISTOGRAM,
-    run_on: Sequence[date] = LOAD_DAYS,
+    today: date = TODAY,
+    schedule: Sequence[timedelta] = LOADS,
 ) -> DataFrame:
-    """Run a report's daily load on each of the given days, and return its stable table."""
+    """Run a report's daily load on each day of the schedule, and return its stable table."""
     tables = _new_tables(report, spark, folder)
-    for today in run_on:
-        tables.load_day(today)
+    for offset in schedule:
+        tables.load_day(today + offset)
     return tables.stable.read()
 
 
@@ -93,19 +90,20 @@ def refresh_live(
     spark: SparkSession,
     folder: str,
     report: Report = catalog.ATTEMPTS_BY_MINUTE_BUILD,
-    run_at: Sequence[datetime] = REFRESH_TIMES,
+    today: date = TODAY,
+    schedule: Sequence[timedelta] = REFRESHES,
 ) -> DataFrame:
-    """Run a report's live refresh at each of the given times, and return its live table."""
+    """Run a report's live refresh at each time of the schedule, and return its live table."""
     tables = _new_tables(report, spark, folder)
-    for time in run_at:
-        tables.refresh_live_at(time)
+    for offset in schedule:
+        tables.refresh_live_at(midnight(today) + offset)
     return tables.live.read()
 
 
 def report_history(
     spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
 ) -> DataFrame:
-    """The hourly client history before yesterday's load: the live table stands in for that day."""
+    """The hourly client history before yesterday's load, with the live table standing in for it."""
     tables = _new_tables(_ONE_SIDED_TOTALS, spark, folder)
     side_by_side(
         spark,
@@ -123,10 +121,10 @@ def restate_late_days(
     start: date = HISTORY_START,
     today: date = TODAY,
 ) -> DataFrame:
-    """Load a report through yesterday, then correct it for late pings and flag the changed dates."""
+    """Load a report through yesterday, correct it for late pings, and flag the changed dates."""
     tables = _new_tables(report, spark, folder)
     tables.catch_up(start, today)
-    restate(tables, DateRange(start, today - DAY))
+    restate([tables], DateRange(start, today - DAY))
     restated = F.col("date").isin(tables.stable.loaded_by(RESTATEMENT))
     return tables.stable.read().withColumn("restated", restated)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from pingtally.concurrency import side_by_side
 from pingtally.dates import DateRange, as_ranges
 from pingtally.functions.time import submission_date
 from pingtally.operators.documents import DOCUMENT_DAY, dates_of, missing_rows
@@ -38,10 +41,13 @@ def late_pings(source: PingSource, days: DateRange) -> DataFrame:
     return missing_rows(live, stable.select(submission_date(), "document_id"), DOCUMENT_DAY)
 
 
-def restate(tables: ReportTables, days: DateRange) -> list[date]:
-    """Recompute those of ``days`` that have late pings, each by itself, and return them."""
-    late = checkpointed(late_pings(tables.source, days))
-    dates = dates_of(late)
-    run = _RunWithLatePings(tables.source, STABLE, as_ranges(dates), grain=Grain.DAY, late=late)
-    tables.stable.replace_dates(tables.report.compute(run), dates, RESTATEMENT)
-    return dates
+def restate(reports: Sequence[ReportTables], days: DateRange) -> list[date]:
+    """Recompute those of ``days`` that have late pings, each by itself, and return them.
+
+    The reports must share their source, whose late pings are found once for all of them.
+    """
+    source = reports[0].source
+    late = checkpointed(late_pings(source, days))
+    run = _RunWithLatePings(source, STABLE, as_ranges(dates_of(late)), grain=Grain.DAY, late=late)
+    side_by_side(source.spark, *(partial(r.load, run, RESTATEMENT, r.stable) for r in reports))
+    return run.dates()

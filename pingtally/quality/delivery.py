@@ -15,10 +15,11 @@ from pingtally.functions.time import (
     MINUTE_SECONDS,
     plus_seconds,
     submission_date,
+    submission_hour,
     utc_date,
 )
 from pingtally.operators.documents import earliest_rows
-from pingtally.operators.running import nearest, with_preceding
+from pingtally.operators.sequences import Sequences, before
 
 # A delay belongs to the first band whose limit, in seconds, it stays below.
 DELAY_BANDS = {
@@ -32,20 +33,12 @@ DELAY_BANDS = {
 
 def reconcile(live: Mapping[str, DataFrame], stable: Mapping[str, DataFrame]) -> DataFrame:
     """Per kind of ping and date: the rows of each side, and the documents on both or only one."""
-    sides = [
-        pings.select(
-            F.lit(kind).alias("ping_kind"),
-            submission_date(),
-            "document_id",
-            F.lit(is_live).alias("is_live"),
-        )
-        for is_live, tables in ((True, live), (False, stable))
-        for kind, pings in tables.items()
-    ]
     in_live, in_stable = F.col("live_rows") > 0, F.col("stable_rows") > 0
     return (
-        reduce(DataFrame.unionByName, sides)
-        .groupBy("ping_kind", "date", "document_id")
+        _envelopes(live)
+        .withColumn("is_live", F.lit(True))
+        .unionByName(_envelopes(stable).withColumn("is_live", F.lit(False)))
+        .groupBy("ping_kind", submission_date(), "document_id")
         .agg(
             F.count_if("is_live").alias("live_rows"),
             F.count_if(~F.col("is_live")).alias("stable_rows"),
@@ -65,39 +58,95 @@ def delay_profile(pings: DataFrame) -> DataFrame:
     """Documents per date by how long after the end of the run their first copy was submitted."""
     times = pings.select("document_id", "submission_timestamp", "ping_info.end_time")
     ended_earlier = utc_date("end_time") < utc_date("submission_timestamp")
+    band = _delay_band(F.when(F.isnull("end_time"), "unknown"), "end_time", "submission_timestamp")
     share = ratio("pings", F.sum("pings").over(Window.partitionBy("date")))
     return (
         earliest_rows(times, ["document_id"])
-        .groupBy(submission_date(), _delay_band().alias("band"))
+        .groupBy(submission_date(), band.alias("band"))
         .agg(F.count("*").alias("pings"), F.count_if(ended_earlier).alias("from_earlier_date"))
         .select("date", "band", "pings", share.alias("share"), "from_earlier_date")
     )
 
 
-def _delay_band() -> Column:
-    band = F.when(F.col("end_time").isNull(), "unknown")
-    for name, limit in DELAY_BANDS.items():
-        band = band.when(F.col("end_time") > plus_seconds("submission_timestamp", -limit), name)
-    return band.otherwise("longer")
+def resends(pings: Mapping[str, DataFrame]) -> DataFrame:
+    """Documents of each kind of ping by the time from their first row to their last.
+
+    Those ``on_several_dates`` survive a deduplication that looks at one date at a time.
+    """
+    at_once = F.col("first") == F.col("last")
+    not_resent = F.when(F.col("rows") == 1, "single").when(at_once, "same_instant")
+    return (
+        _envelopes(pings)
+        .groupBy("ping_kind", "document_id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("submission_timestamp").alias("first"),
+            F.max("submission_timestamp").alias("last"),
+        )
+        .groupBy("ping_kind", _delay_band(not_resent, "first", "last").alias("band"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.sum(F.col("rows") - 1).alias("extra_rows"),
+            F.count_if(utc_date("first") < utc_date("last")).alias("on_several_dates"),
+        )
+    )
+
+
+def outages(pings: Mapping[str, DataFrame]) -> DataFrame:
+    """Each run of clock hours without a ping of a kind, with the pings of the hours around it."""
+    # The window sees one row per hour.
+    in_order = Window.partitionBy("ping_kind").orderBy("hour")
+    previous_hour = F.lag("hour").over(in_order)
+    hours_apart = F.floor((F.unix_seconds("hour") - F.unix_seconds(previous_hour)) / HOUR_SECONDS)
+    return (
+        _envelopes(pings)
+        .groupBy("ping_kind", submission_hour())
+        .count()
+        .select(
+            "ping_kind",
+            plus_seconds(previous_hour, HOUR_SECONDS).alias("silent_from"),
+            F.col("hour").alias("silent_until"),
+            (hours_apart - 1).alias("silent_hours"),
+            F.lag("count").over(in_order).alias("pings_before"),
+            F.col("count").alias("pings_after"),
+        )
+        .where(F.col("silent_hours") > 0)
+    )
 
 
 def sequence_gaps(pings: DataFrame) -> DataFrame:
     """Each run of sequence numbers that a client skipped, and when the ping after it arrived."""
-    received = (
-        pings.select("client_info.client_id", "ping_info.seq", "submission_timestamp")
-        .where(F.col("client_id").isNotNull() & (F.col("seq") >= 0))
-        .groupBy("client_id", "seq")
-        .agg(F.min("submission_timestamp").alias("noticed_at"))
-    )
-    expected = F.coalesce(F.col("previous") + 1, F.lit(0))
+    received = pings.select(
+        "client_info.client_id", "ping_info.seq", F.col("submission_timestamp").alias("noticed_at")
+    ).where(F.isnotnull("client_id") & (F.col("seq") >= 0))
+    counters = Sequences.sampled(received, ["client_id"], ["seq", "noticed_at"])
+    numbers = counters.merge_ties(received, noticed_at=F.min)
+
+    previous, last_missing = F.coalesce("previous", F.lit(-1)), F.col("seq") - 1
     return (
-        with_preceding(received, ["client_id"], ["seq"], previous=nearest("seq"))
-        .where(F.col("seq") > expected)
+        counters.annotate(numbers, previous=before("seq", F.max))
+        .where(last_missing > previous)
         .select(
             "client_id",
-            expected.alias("first_missing"),
-            (F.col("seq") - 1).alias("last_missing"),
-            (F.col("seq") - expected).alias("lost_pings"),
+            (previous + 1).alias("first_missing"),
+            last_missing.alias("last_missing"),
+            (last_missing - previous).alias("lost_pings"),
             "noticed_at",
         )
     )
+
+
+def _envelopes(pings: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``ping_kind``, document and time of every row of the tables, which are given by kind."""
+    parts = (
+        rows.select(F.lit(kind).alias("ping_kind"), "document_id", "submission_timestamp")
+        for kind, rows in pings.items()
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _delay_band(cases: Column, start: str, end: str) -> Column:
+    """Complete the special ``cases`` of a ``when`` with the band of the time from start to end."""
+    for name, limit in DELAY_BANDS.items():
+        cases = cases.when(F.col(start) > plus_seconds(end, -limit), name)
+    return cases.otherwise("longer")

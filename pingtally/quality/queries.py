@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pingtally.dates import DAY, HISTORY_START, TODAY, DateRange
 from pingtally.quality import delivery
 from pingtally.quality.codes import unknown_codes
+from pingtally.quality.distortion import failure_rate_distortion
 from pingtally.quality.grain_drift import grain_drift
 from pingtally.quality.rules import quarantine_violations
 from pingtally.sinks.scratch import scratch_folder
@@ -16,7 +17,7 @@ from pingtally.sources.pings import KINDS, LIVE, STABLE, PingSource
 
 
 def ping_quality_checks(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Quarantine the pings that break the reports' assumptions, and count them per date and rule."""
+    """Quarantine the pings that break the reports' assumptions; count them per date and rule."""
     source = PingSource(spark, folder)
     for side in (STABLE, LIVE):
         source.check_schema(f"migration_{side}")
@@ -24,16 +25,29 @@ def ping_quality_checks(spark: SparkSession, folder: str, today: date = TODAY) -
 
 
 def unknown_reason_codes(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Reason codes without a label, with their reach, so that the lists can be brought up to date."""
+    """Reason codes without a label, with their reach, so that the label lists can be updated."""
     source = PingSource(spark, folder)
     return unknown_codes(source.unified(today), source.reasons)
 
 
 def live_stable_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What each live ping table and its stable table have in common per date, and what not."""
-    source = PingSource(spark, folder)
-    live, stable = ({kind: source.pings(kind, side) for kind in KINDS} for side in (LIVE, STABLE))
-    return delivery.reconcile(live, stable)
+    return delivery.reconcile(_by_kind(spark, folder, LIVE), _by_kind(spark, folder, STABLE))
+
+
+def collection_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours without any stable ping of a kind, to tell an outage from a real dip in the reports."""
+    return delivery.outages(_by_kind(spark, folder, STABLE))
+
+
+def resend_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the copies of a document lie, and so how far back deduplication must look."""
+    return delivery.resends(_by_kind(spark, folder, STABLE))
+
+
+def heavy_client_distortion(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Each component's daily failure rate with and without cloned devices and test rigs."""
+    return failure_rate_distortion(PingSource(spark, folder).unified(today))
 
 
 def history_grain_drift(
@@ -54,3 +68,7 @@ def ping_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     source = PingSource(spark, folder)
     pings = source.pings("migration", STABLE).unionByName(source.pings("migration", LIVE))
     return delivery.sequence_gaps(pings)
+
+
+def _by_kind(spark: SparkSession, folder: str, side: str) -> dict[str, DataFrame]:
+    return {kind: PingSource(spark, folder).pings(kind, side) for kind in KINDS}

@@ -1,0 +1,9 @@
+-- The document and time of every row of the three stable tables.
+SELECT ping_kind, document_id, make_timestamp(epoch_us(submission_timestamp)) AS submitted
+FROM (
+    SELECT 'migration' AS ping_kind, document_id, submission_timestamp FROM migration_stable
+    UNION ALL
+    SELECT 'baseline', document_id, submission_timestamp FROM baseline_stable
+    UNION ALL
+    SELECT 'core', document_id, submission_timestamp FROM core_stable
+)

@@ -20,7 +20,7 @@ FAILED_COUNT_COLUMNS = {name: f"{_SHORT_NAMES.get(name, name)}_failed_count" for
 
 
 def attempts_by_minute(pings: DataFrame, grain: Grain = Grain.RANGE) -> DataFrame:
-    """Clients that first tried in each minute, split by whether none, some or all components failed."""
+    """Clients that first tried in each minute, by whether none, some or all components failed."""
     return outcomes_by_minute(first_tries(pings, grain))
 
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.functions import metrics
 from pingtally.functions.time import date_of, submission_minute
-from pingtally.operators.components import attempts_at_components, per_component, unpivot_components
-from pingtally.operators.documents import PING_ORDER
+from pingtally.operators.components import (
+    attempts_at_components,
+    per_component,
+    stated,
+    unpivot_components,
+)
 from pingtally.operators.reasons import with_label
 from pingtally.reports.grain import Grain
 from pingtally.sources.schemas import COMPONENTS
@@ -41,32 +45,25 @@ def component_attempts(
     takes only aggregates, where numbering the attempts would sort each client in a single task.
     """
     firsts = first_attempts(pings, grain, components)
-    return with_retries(attempt_counts(pings, components), firsts, components)
+    return with_retries(_single_attempts(pings, components), firsts, components)
 
 
-def attempt_counts(pings: DataFrame, components: Sequence[str] = COMPONENTS) -> DataFrame:
+def attempt_counts(pings: DataFrame) -> DataFrame:
     """``attempts`` and ``failures`` per minute, component and version."""
-    return (
-        attempts_at_components(pings, submission_minute(), components=components)
-        .groupBy(*CELL)
-        .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
-    )
+    sums = (F.sum(count).alias(count) for count in ("attempts", "failures"))
+    return _single_attempts(pings, COMPONENTS).groupBy(*CELL).agg(*sums)
 
 
 def first_attempts(
     pings: DataFrame, grain: Grain, components: Sequence[str] = COMPONENTS
 ) -> DataFrame:
-    """One row per client, with a column per component that describes its first attempt, if any.
+    """One row per client, with a column per component for the version of its first attempt.
 
     The columns are structs that sort in ping order, so ``min`` merges such rows with one another.
     """
-
-    def attempt(component: str) -> Column:
-        version = metrics.or_first_version(metrics.version(component)).alias("version")
-        return F.when(metrics.attempted(component), F.struct(*PING_ORDER, version))
-
-    return pings.groupBy(*grain.client_key()).agg(
-        *(F.min(attempt(component)).alias(component) for component in components)
+    versions = pings.withColumns({name: metrics.attempted_version(name) for name in components})
+    return versions.groupBy(*grain.client_key()).agg(
+        *(F.min(stated(name)).alias(name) for name in components)
     )
 
 
@@ -76,9 +73,9 @@ def with_retries(
     """The attempts report, from any number of ``attempt_counts`` and the ``first_attempts``."""
     first_cells = (
         per_component(firsts, components=components, first=F.col)
-        .where(F.col("first").isNotNull())
-        .select("component", "first.*")
-        .select(submission_minute(), "component", "version", F.lit(1).alias("firsts"))
+        .where(F.isnotnull("first"))
+        .select("component", "first.*", F.lit(1).alias("firsts"))
+        .select(submission_minute(), "component", F.col("value").alias("version"), "firsts")
     )
     attempts, failures = F.sum("attempts"), F.sum("failures")
     return (
@@ -92,3 +89,9 @@ def with_retries(
         )
         .select(date_of("minute"), "*")
     )
+
+
+def _single_attempts(pings: DataFrame, components: Sequence[str]) -> DataFrame:
+    return attempts_at_components(pings, submission_minute(), components=components).select(
+        *CELL, F.lit(1).alias("attempts"), F.col("failed").cast("int").alias("failures")
+    )

@@ -1,7 +1,7 @@
 """The dashboard's reports, ready to run on a folder of input tables.
 
 Each query deploys its report into a scratch folder and returns the published view: the back-fill
-from ``start``, yesterday's load and today's live figures. These are three separate runs, so a report
+from ``start``, yesterday's load and today's live figures. These are separate runs, so a report
 that counts a client once counts it once in each.
 """
 
@@ -19,10 +19,11 @@ from pingtally.sources.pings import PingSource
 
 
 def unified_pings(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """Publish all migration pings as the view ``unified_pings``, and list who sent each and when."""
+    """Publish all migration pings as the view ``unified_pings``; list who sent each and when."""
     PingSource(spark, folder).unified(today).createOrReplaceTempView("unified_pings")
     sender = ("client_info.client_id", "client_info.app_build")
-    return spark.table("unified_pings").select("date", "document_id", "submission_timestamp", *sender)
+    view = spark.table("unified_pings")
+    return view.select("date", "document_id", "submission_timestamp", *sender)
 
 
 def attempts_by_minute(

@@ -1,7 +1,8 @@
 WITH attempts AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY run, component, client_id ORDER BY submitted, document_id) AS n
+        row_number() OVER (PARTITION BY run, component, client_id ORDER BY submitted, document_id)
+            AS n
     FROM ${unified_component_rows}
     WHERE attempted AND run IS NOT NULL
 )

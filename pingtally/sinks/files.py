@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,9 @@ class Folder:
     def join(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        return self.has(".")
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -27,8 +32,10 @@ class Folder:
         paths = (matches[index].getPath().toString() for index in range(len(matches)))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def touch(self, name: str) -> None:
-        self._fs.create(self._at(name)).close()
+    def touch(self, *names: str) -> None:
+        """Create empty files, several at a time, as each is a round trip to the storage."""
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(lambda name: self._fs.create(self._at(name)).close(), names))
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file that appears whole or not at all."""

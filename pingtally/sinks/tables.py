@@ -1,30 +1,28 @@
-"""Three ways of keeping a Parquet table. Each expects one writer at a time.
+"""Three ways of keeping a plain Parquet table. No two jobs may write the same part at once.
 
-``SnapshotTable``   replaced as a whole:        ``v00000007/part-….parquet``
-``DatedTable``      also replaced date by date: ``v00000007/date=2020-02-08/part-….parquet``
-``LandingTable``    only ever added to:         ``date=2020-02-08/batch=12/part-….parquet``
+``SnapshotTable``   replaced as a whole:    ``v00000007/part-….parquet``
+``DatedTable``      replaced date by date:  ``date=2020-02-08/part-….parquet``
+``LandingTable``    only ever added to:     ``date=2020-02-08/batch=12/part-….parquet``
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pingtally.dates import as_ranges
 from pingtally.functions.time import date_within
 from pingtally.operators.documents import dates_of, missing_rows
-from pingtally.sinks.files import Folder, OwnFolder
+from pingtally.sinks.files import Folder
+from pingtally.sinks.versions import Versions
 from pingtally.sources.schemas import extended
 
-_COMMITTED = "_COMMITTED"
 _LOADED_BY = "_LOADED_BY_"
-_OUTDATED = "_OUTDATED"
 
 
 class ParquetTable:
@@ -35,130 +33,80 @@ class ParquetTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _scan(self, name: str | None) -> DataFrame:
-        if name is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self.folder.join(name))
-        return rows.select(*self.schema.names)
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if not paths:
+            return reader.parquet().limit(0)
+        return reader.options(**options).parquet(*paths).select(*self.schema.names)
 
 
 class SnapshotTable(ParquetTable):
-    """A table whose new content is written beside the old and takes over once it is complete.
-
-    A failed write therefore leaves the previous content readable, and a query that is reading
-    while the table is replaced keeps its files.
-    """
+    """A table whose new content is written beside the old and takes over once it is complete."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         super().__init__(spark, path, schema)
-        self._written: list[OwnFolder] = []
+        self.versions = Versions(self.folder)
 
     def read(self) -> DataFrame:
-        return self._scan(self._current())
-
-    def location(self) -> str | None:
-        """The folder with the current content, for readers that do not use this class."""
-        version = self._current()
-        return version and self.folder.join(version)
-
-    def notes(self) -> dict:
-        """What the writer of the current content recorded along with it."""
-        version = self._current()
-        return json.loads(self.folder.read_text(f"{version}/{_COMMITTED}")) if version else {}
+        current = Folder(self.spark, self.versions.current())
+        return self._scan(current.path) if current.exists() else self._scan()
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole content. The rows and ``notes`` become visible together."""
-        version, folder = self._new_version()
-        self._writer(rows).mode("append").parquet(folder.path)
-        self._commit(version, folder, notes)
-
-    def superseded(self) -> list[str]:
-        """Folders of earlier content, which housekeeping may remove once no query reads them."""
-        current = self._current() or ""
-        return [self.folder.join(version) for version in self._versions() if version < current]
+        with self.versions.replacement(**notes) as path:
+            rows.select(*self.schema.names).write.mode("append").parquet(path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema.names).write
 
-    def _versions(self) -> list[str]:
-        return self.folder.find("v" + "[0-9]" * 8)
+class _PartitionedByDate(ParquetTable):
+    def dates(self) -> list[date]:
+        """The dates that have a folder."""
+        return [_date_in(name) for name in self.folder.find("date=*")]
 
-    def _current(self) -> str | None:
-        newest_first = reversed(self._versions())
-        return next((v for v in newest_first if self.folder.has(f"{v}/{_COMMITTED}")), None)
-
-    def _new_version(self) -> tuple[str, OwnFolder]:
-        number = max((int(version[1:]) for version in self._versions()), default=0) + 1
-        version = f"v{number:08d}"
-        return version, self.folder.make(version)
-
-    def _commit(self, version: str, folder: OwnFolder, notes: dict) -> None:
-        self.folder.write_text(f"{version}/{_COMMITTED}", json.dumps(notes))
-        self._written.append(folder)
-        # A stream replaces its table at every trigger; it keeps the last two of its own versions.
-        while len(self._written) > 2:
-            self._written.pop(0).remove()
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The rows of all dates, or of ``dates`` alone without listing the files of the others."""
+        if dates is None:
+            return self._scan(self.folder.path) if self.folder.exists() else self._scan()
+        wanted = sorted(set(dates).intersection(self.dates()))
+        paths = (self.folder.join(f"date={day}") for day in wanted)
+        return self._scan(*paths, basePath=self.folder.path)
 
 
-class DatedTable(SnapshotTable):
-    """A table partitioned by ``date`` that knows which dates were loaded completely, and by what.
+class DatedTable(_PartitionedByDate):
+    """A table partitioned by ``date`` that can tell which dates were loaded whole, and by what.
 
     A marker file goes into a date's folder after its rows, and disappears with them when the date
     is overwritten. A date without rows has only the marker; a load that stopped has none.
     """
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        rows = super().read()
-        return rows if dates is None else rows.where(date_within("date", as_ranges(dates)))
-
-    def loads(self) -> dict[date, str]:
-        """The completely loaded dates, each with the name of the job that loaded it."""
-        version = self._current()
-        markers = self.folder.find(f"{version}/date=*/{_LOADED_BY}*") if version else []
-        return {_date_in(marker): marker.rpartition(_LOADED_BY)[2] for marker in markers}
-
-    def loaded_by(self, job: str) -> list[date]:
-        return [day for day, loader in self.loads().items() if loader == job]
-
-    def rebuild(self, rows: DataFrame, loads: dict[date, str]) -> None:
-        """Make ``rows`` the whole content, complete for the dates in ``loads``."""
-        version, folder = self._new_version()
-        self._writer(rows).mode("append").parquet(folder.path)
-        self._mark(version, loads)
-        self._commit(version, folder, {})
-
-    def replace_dates(self, rows: DataFrame, dates: Sequence[date], job: str) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Make ``rows`` the content of ``dates``, and touch no other date."""
         if not dates:
             return
-        rows = rows.where(date_within("date", as_ranges(dates)))
-        loads = dict.fromkeys(dates, job)
-        version = self._current()
-        if version is None:
-            self.rebuild(rows, loads)
-            return
+        stored = set(dates).intersection(self.dates())
+        old_files = [name for day in stored for name in self.folder.find(f"date={day}/*")[:1]]
+        rows = rows.where(date_within("date", as_ranges(dates))).select(*self.schema.names)
+        # Rebalancing gathers a small date into one file and spreads a large one over many tasks.
+        overwrite_partitions(rows.hint("rebalance", "date"), self.folder.path, "date")
 
-        stored = [part for day in dates if self.folder.has(part := f"{version}/date={day}")]
-        for part in stored:
-            self.folder.touch(f"{part}/{_OUTDATED}")
-        _overwrite_partitions(self._writer(rows), self.folder.join(version))
         # Spark leaves a partition alone if it has no new rows for it, so those are emptied here.
-        for part in stored:
-            if self.folder.has(f"{part}/{_OUTDATED}"):
-                nothing = self._scan(None).drop("date")
-                nothing.write.mode("overwrite").parquet(self.folder.join(part))
-        self._mark(version, loads)
+        for name in filter(self.folder.has, old_files):
+            emptied = self.folder.join(f"date={_date_in(name)}")
+            self._scan().drop("date").write.mode("overwrite").parquet(emptied)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small date into one file and spreads a large one over many tasks.
-        return rows.select(*self.schema.names).hint("rebalance", "date").write.partitionBy("date")
+    def mark(self, loads: Mapping[date, str]) -> None:
+        """Record that each of the dates has just been loaded completely by that job."""
+        self.folder.touch(*(f"date={day}/{_LOADED_BY}{job}" for day, job in loads.items()))
 
-    def _mark(self, version: str, loads: dict[date, str]) -> None:
-        for day, job in loads.items():
-            self.folder.touch(f"{version}/date={day}/{_LOADED_BY}{job}")
+    def loads(self) -> dict[date, str]:
+        """The completely loaded dates, each with the name of the job that loaded it."""
+        markers = self.folder.find(f"date=*/{_LOADED_BY}*")
+        return {_date_in(marker): marker.rpartition(_LOADED_BY)[2] for marker in markers}
+
+    def loaded_by(self, job: str) -> list[date]:
+        return [day for day, loader in self.loads().items() if loader == job]
 
 
-class LandingTable(ParquetTable):
+class LandingTable(_PartitionedByDate):
     """A table partitioned by ``date`` and ``batch``, to which rows are added a batch at a time.
 
     Rows are written from the tasks that hold them. Pings arrive roughly in time order, so a task
@@ -169,32 +117,21 @@ class LandingTable(ParquetTable):
         super().__init__(spark, path, schema)
         self.schema = extended(self.schema, batch=StringType())
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The rows of all dates, or of ``dates`` alone without listing the files of the others."""
-        if dates is None:
-            parts = self.folder.find("date=*")
-        else:
-            parts = [part for day in sorted(set(dates)) if self.folder.has(part := f"date={day}")]
-        if not parts:
-            return self._scan(None)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self.folder.join, parts)).select(*self.schema.names)
-
     def write_batch(self, rows: DataFrame, batch: str | int) -> list[date]:
         """Store a batch and return its dates. Writing the same batch again adds nothing."""
         named = rows.withColumn("batch", F.lit(str(batch))).select(*self.schema.names)
-        _overwrite_partitions(named.write.partitionBy("date", "batch"), self.folder.path)
-        return [_date_in(part) for part in self.folder.find(f"date=*/batch={batch}")]
+        overwrite_partitions(named, self.folder.path, "date", "batch")
+        return [_date_in(name) for name in self.folder.find(f"date=*/batch={batch}")]
 
     def add_missing(self, rows: DataFrame, key: Sequence[str], job: str) -> list[date]:
-        """Add the earliest row of each ``key`` that the table lacks, and return the dates added to.
+        """Add the earliest row of each ``key`` that the table lacks; return the dates added to.
 
         The key must include ``date``; only the dates on offer are looked at. Stored rows are never
         rewritten, and after a stop the next call adds exactly what is still missing. The batch's
         name starts with ``job``.
         """
-        missing = missing_rows(rows, self.read(dates_of(rows)), key)
-        return self.write_batch(missing, new_batch(job))
+        held = self.read(dates_of(rows) if self.dates() else [])
+        return self.write_batch(missing_rows(rows, held, key), new_batch(job))
 
 
 def write_new_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -203,14 +140,16 @@ def write_new_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions for which there are ``rows``, once all of those are written."""
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+
 def new_batch(job: str) -> str:
     """A batch name that starts with ``job`` and has never been used."""
     return f"{job}-{uuid.uuid4().hex}"
 
 
-def _overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
 def _date_in(name: str) -> date:
     return date.fromisoformat(name.partition("date=")[2].partition("/")[0])

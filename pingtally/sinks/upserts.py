@@ -14,8 +14,8 @@ from pingtally.sources.schemas import extended
 class UpsertTable(ParquetTable):
     """A base table plus the rows that have changed since, which take the place of their key's row.
 
-    An upsert writes only the changed rows. Every ``compact_every`` batches they are folded into the
-    base, so a reader never has more than that many sets of changes to apply.
+    An upsert writes only the changed rows. Every ``compact_every`` batches they are folded into
+    the base, so a reader never has more than that many sets of changes to apply.
     """
 
     def __init__(
@@ -52,6 +52,6 @@ class UpsertTable(ParquetTable):
 
     def _pending(self) -> list[str]:
         """The completely written sets of changes that the base does not include yet."""
-        through = self.base.notes().get("through_batch", -1)
+        through = self.base.versions.notes().get("through_batch", -1)
         later = (c for c in self.folder.find("changes/batch=*") if int(c.split("=")[1]) > through)
         return [changes for changes in later if self.folder.has(f"{changes}/_SUCCESS")]

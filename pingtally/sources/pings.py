@@ -19,6 +19,7 @@ from pingtally.dates import DAY, DateRange
 from pingtally.functions.time import date_within, submission_date, time_within
 from pingtally.operators.activity import client_activity
 from pingtally.operators.reasons import reason_lookup
+from pingtally.sinks.files import Folder
 from pingtally.sources.schemas import TABLE_SCHEMAS, differences
 
 KINDS = ("migration", "baseline", "core")
@@ -99,16 +100,19 @@ class PingSource:
         return reason_lookup(self.table("reason_codes"))
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream that picks up its files as they appear."""
-        schema = TABLE_SCHEMAS[name]
-        reader = self.spark.readStream.schema(schema)
+        """A table as a stream that picks up its files as they appear, also in subfolders."""
+        if not Folder(self.spark, self._path(name)).exists():
+            raise FileNotFoundError(self._path(name))
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}").select(*schema.names)
+        # By default a stream skips files that were last modified a week before its newest one.
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+        # It also refuses the path of a single file, but accepts a pattern that matches it.
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def check_schema(self, name: str) -> None:
-        """Fail if a table lacks declared fields, which reading it would silently fill with nulls."""
+        """Fail if a table lacks declared fields, which reading would silently fill with nulls."""
         found = self.spark.read.parquet(self._path(name)).schema
         if problems := list(differences(TABLE_SCHEMAS[name], found)):
             raise SchemaMismatch(f"{name}: {'; '.join(problems)}")

@@ -1,6 +1,7 @@
 -- One row per migration ping and component. first_copy marks the earliest row of a document.
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY side, document_id ORDER BY submitted) = 1 AS first_copy
+    SELECT
+        *, row_number() OVER (PARTITION BY side, document_id ORDER BY submitted) = 1 AS first_copy
     FROM ${migration_rows}
 ), parts AS (
     SELECT

@@ -5,51 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtally.functions.time import MINUTE_SECONDS, date_of, utc_floor
-from pingtally.operators.components import count_attempts
-from pingtally.sinks.tables import DatedTable
+from pingtally.functions.time import MINUTE_SECONDS, utc_floor
+from pingtally.operators.components import attempt_counters, counts_per_component
+from pingtally.sinks.tables import SnapshotTable
 from pingtally.sources.pings import PingSource
-from pingtally.streaming.jobs import STREAM, SummarizingJob
+from pingtally.streaming.jobs import StreamJob
 
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 15
 
 # A window is in alert if it has this many attempts and at least this share of them failed.
 ALERT_ATTEMPTS, ALERT_FAILURE_RATE = 20, 0.25
 
+_SCHEMA = (
+    "window_start timestamp, component string, attempts bigint, failures bigint, alert boolean"
+)
 
-class FailureAlerts(SummarizingJob):
+
+class FailureAlerts(StreamJob):
     """Attempts and failures per window and component. The table ``alerts`` has those in alert.
 
-    Late successes can bring a window's rate down again; it then leaves ``alerts``.
+    Spark's state is one row of counters per quarter hour, whatever the traffic, and the windows are
+    added up from those. Late successes can bring a rate down again; the alert is then withdrawn.
     """
 
-    schema = (
-        "date date, window_start timestamp, component string, "
-        "attempts bigint, failures bigint, alert boolean"
-    )
+    output_mode = "complete"
 
     def __init__(self, source: PingSource, folder: str):
         super().__init__(source, folder)
-        self.alerts = DatedTable(self.spark, f"{folder}/alerts", self.schema)
+        self.windows = SnapshotTable(self.spark, f"{folder}/windows", _SCHEMA)
+        self.alerts = SnapshotTable(self.spark, f"{folder}/alerts", _SCHEMA)
 
-    def summarize(self, batch: DataFrame) -> dict[str, DataFrame]:
-        # Only the counts of each quarter hour are copied into its four windows, not the attempts.
+    def stream(self) -> DataFrame:
         quarter = utc_floor("submission_timestamp", SLIDE_MINUTES * MINUTE_SECONDS)
-        window = F.window("quarter", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
-        quarters = count_attempts(batch, quarter.alias("quarter"))
-        counts = quarters.withColumn("window_start", window["start"]).drop("quarter")
-        return {"counts": counts.select(date_of("window_start"), "*")}
+        return attempt_counters(super().stream(), quarter.alias("quarter"))
 
-    def merge(self, counts: DataFrame) -> DataFrame:
+    def store(self, batch: DataFrame, number: int) -> None:
+        window = F.window("quarter", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
         attempts, failures = F.sum("attempts"), F.sum("failures")
         alert = (attempts >= ALERT_ATTEMPTS) & (failures >= attempts * ALERT_FAILURE_RATE)
-        return counts.groupBy("date", "window_start", "component").agg(
-            attempts.alias("attempts"), failures.alias("failures"), alert.alias("alert")
+        self.windows.replace(
+            counts_per_component(batch)
+            .groupBy(window["start"].alias("window_start"), "component")
+            .agg(attempts.alias("attempts"), failures.alias("failures"), alert.alias("alert"))
         )
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        dates = self.update_report(batch, number)
-        self.alerts.replace_dates(self.table.read(dates).where("alert"), dates, STREAM)
+        self.alerts.replace(self.windows.read().where("alert"))
 
     def read(self) -> DataFrame:
-        return super().read().drop("date")
+        return self.windows.read()

@@ -13,7 +13,7 @@ from pingtally.operators.clients import of_named_clients
 from pingtally.operators.documents import dates_of
 from pingtally.sinks.tables import DatedTable, SnapshotTable
 from pingtally.sources.pings import PingSource
-from pingtally.streaming.jobs import STREAM, StreamJob
+from pingtally.streaming.jobs import StreamJob
 
 GAP_SECONDS = 30 * MINUTE_SECONDS
 
@@ -75,11 +75,11 @@ class RetryBursts(StreamJob):
         self.staged = SnapshotTable(self.spark, f"{folder}/staged", _SCHEMA)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        if self.staged.notes().get("batch") != number:
+        if self.staged.versions.notes().get("batch") != number:
             self._stage(batch, number)
         bursts = self.staged.read()
-        reopened = map(date.fromisoformat, self.staged.notes()["reopened"])
-        self.table.replace_dates(bursts, sorted({*reopened, *dates_of(bursts)}), STREAM)
+        reopened = map(date.fromisoformat, self.staged.versions.notes()["reopened"])
+        self.table.replace_dates(bursts, sorted({*reopened, *dates_of(bursts)}))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -93,4 +93,4 @@ class RetryBursts(StreamJob):
     def _dates_within_reach(self, batch: DataFrame) -> list[date]:
         earliest = plus_seconds(F.min("submission_timestamp"), -GAP_SECONDS)
         (reach,) = batch.select(utc_date(earliest)).first()
-        return [day for day in self.table.loads() if reach and day >= reach]
+        return [day for day in self.table.dates() if reach and day >= reach]

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.functions.component_sets import mask_where, names
 from pingtally.functions.metrics import failed_mask, flag
 from pingtally.operators.clients import of_named_clients
-from pingtally.operators.documents import PING_ORDER
+from pingtally.operators.components import stated
 from pingtally.sinks.upserts import UpsertTable
 from pingtally.sources.pings import PingSource
 from pingtally.sources.schemas import COMPONENTS
@@ -31,22 +31,20 @@ class ClientStatus(StreamJob):
         self.table = UpsertTable(self.spark, f"{folder}/clients", _SCHEMA, key="client_id")
 
     def stream(self) -> DataFrame:
-        def latest_flag(component: str) -> Column:
-            stated = F.struct(*PING_ORDER, flag(component).alias("flag"))
-            return F.max(F.when(flag(component).isNotNull(), stated)).alias(component)
-
-        pings = of_named_clients(super().stream())
-        return pings.groupBy("client_info.client_id").agg(
+        flags = of_named_clients(super().stream()).withColumns({c: flag(c) for c in COMPONENTS})
+        return flags.groupBy("client_info.client_id").agg(
             F.max("submission_timestamp").alias("last_seen"),
             F.bit_or(failed_mask()).alias("ever_failed"),
-            *map(latest_flag, COMPONENTS),
+            *(F.max(stated(name)).alias(name) for name in COMPONENTS),
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        changed = batch.withColumn("now_failed", mask_where(lambda name: F.col(f"{name}.flag")))
-        recovered = F.col("ever_failed").bitwiseXOR(F.col("now_failed"))
-        lists = {"failing": names("now_failed"), "recovered": names(recovered)}
-        self.table.upsert(changed.withColumns(lists), number)
+        changed = (
+            batch.withColumn("failing", mask_where(lambda name: F.col(f"{name}.value")))
+            .withColumn("recovered", F.col("ever_failed").bitwiseXOR(F.col("failing")))
+            .withColumns({mask: names(mask) for mask in ("failing", "recovered")})
+        )
+        self.table.upsert(changed, number)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +13,6 @@ from pingtally.concurrency import side_by_side
 from pingtally.sinks.tables import DatedTable, LandingTable
 from pingtally.sources.pings import PingSource
 
-STREAM = "stream"
 PRODUCTION_TRIGGER = "15 minutes"
 
 
@@ -40,12 +39,8 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, number: int) -> None:
         """Bring the tables up to date with a batch. Must be safe to repeat, also from midway."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The result as of the last batch."""
-
     def start(self, every: str | None = PRODUCTION_TRIGGER) -> StreamingQuery:
-        """Start triggering at that interval; with None, stop once the present input is processed."""
+        """Start triggering at that interval; with None, stop once the present input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream()
@@ -56,10 +51,10 @@ class StreamJob(ABC):
             .start()
         )
 
-    def drain(self) -> DataFrame:
-        """Process whatever has arrived since the last run, and return the result."""
+    def drain(self) -> Self:
+        """Process whatever has arrived since the last run, then stop."""
         self.start(every=None).awaitTermination()
-        return self.read()
+        return self
 
 
 class SummarizingJob(StreamJob):
@@ -78,17 +73,13 @@ class SummarizingJob(StreamJob):
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> dict[str, DataFrame]:
-        """The named summaries of a batch, each row with the ``date`` of the report that it affects."""
+        """The named summaries of a batch, each row with the report's ``date`` that it affects."""
 
     @abstractmethod
     def merge(self, **summaries: DataFrame) -> DataFrame:
         """The report's rows for some dates, from all the summaries of those dates."""
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.update_report(batch, number)
-
-    def update_report(self, batch: DataFrame, number: int) -> list[date]:
-        """Land the batch's summaries, merge the dates that they touch, and return those dates."""
         summaries = self.summarize(batch)
         landed = {
             name: LandingTable(self.spark, f"{self.folder}/{name}", rows.schema)
@@ -96,9 +87,8 @@ class SummarizingJob(StreamJob):
         }
         writes = (partial(landed[name].write_batch, summaries[name], number) for name in landed)
         dates = sorted(set().union(*side_by_side(self.spark, *writes)))
-        rows = self.merge(**{name: table.read(dates) for name, table in landed.items()})
-        self.table.replace_dates(rows, dates, STREAM)
-        return dates
+        rows = self.merge(**{name: landed[name].read(dates).drop("batch") for name in landed})
+        self.table.replace_dates(rows, dates)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pingtally.ingest.ping_table import PingTable
 from pingtally.ingest.uploads import UploadTables
 from pingtally.sources.pings import PingSource
-from pingtally.streaming.jobs import STREAM, StreamJob
+from pingtally.streaming.jobs import StreamJob
 
 
 class PingDeduplication(StreamJob):
@@ -22,7 +22,7 @@ class PingDeduplication(StreamJob):
         self.table = PingTable(self.spark, f"{folder}/pings")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.table.add_documents(batch, STREAM)
+        self.table.add_documents(batch, "stream")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -33,7 +33,7 @@ class UploadIngestion(StreamJob):
 
     def __init__(self, source: PingSource, folder: str):
         super().__init__(source, folder)
-        self.tables = UploadTables(self.spark, folder)
+        self.tables = UploadTables(self.spark, f"{folder}/uploads")
 
     def stream(self) -> DataFrame:
         return self.source.stream("migration_uploads")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from pingtally.functions.metrics import failed_mask
 from pingtally.functions.time import HOUR_SECONDS, plus_seconds, utc_date
-from pingtally.operators.running import nearest, with_following
+from pingtally.operators.sequences import Sequences, after
 from pingtally.streaming.jobs import SummarizingJob
 
 LAUNCH_WITHIN_SECONDS = HOUR_SECONDS
 
 
 class FirstLaunches(SummarizingJob):
-    """Each migration ping with its client's next start of the new app, if that came within the hour.
+    """Each migration ping with its client's next start of the new app, if within the hour.
 
     Joining the two streams by client and time would pair every migration of a cloned device with
     every one of its starts in that hour. Here both kinds of ping are put into one sequence per
@@ -39,23 +39,22 @@ class FirstLaunches(SummarizingJob):
         return events.where(F.col("client_id").isNotNull())
 
     def summarize(self, batch: DataFrame) -> dict[str, DataFrame]:
-        # A start just after midnight can answer a migration of the day before, so it is filed twice.
-        time = F.col("submission_timestamp")
-        reach = F.when(F.col("is_launch"), plus_seconds(time, -LAUNCH_WITHIN_SECONDS)).otherwise(time)
+        # A start just after midnight can answer a migration of the day before: it is filed twice.
+        time, is_launch = F.col("submission_timestamp"), F.col("is_launch")
+        reach = F.when(is_launch, plus_seconds(time, -LAUNCH_WITHIN_SECONDS)).otherwise(time)
         dates = F.array_distinct(F.array(utc_date(reach), utc_date(time)))
         return {"events": batch.withColumn("date", F.explode(dates))}
 
     def merge(self, events: DataFrame) -> DataFrame:
-        time = F.col("submission_timestamp")
-        matched = with_following(
-            events.drop("batch").distinct(),
-            key=["date", "client_id"],
-            order=["submission_timestamp", "is_launch", "document_id"],
-            next_launch=nearest(F.when(F.col("is_launch"), time)),
+        time, is_launch = F.col("submission_timestamp"), F.col("is_launch")
+        order = ["submission_timestamp", "is_launch"]
+        timelines = Sequences.sampled(events, ["date", "client_id"], order)
+        matched = timelines.annotate(
+            timelines.merge_ties(events), next_launch=after(F.when(is_launch, time), F.min)
         )
         in_time = F.col("next_launch") <= plus_seconds(time, LAUNCH_WITHIN_SECONDS)
         launched_at = F.when(in_time, F.col("next_launch"))
-        return matched.where(~F.col("is_launch")).withColumn("launched_at", launched_at)
+        return matched.where(~is_launch).distinct().withColumn("launched_at", launched_at)
 
     def read(self) -> DataFrame:
         return super().read().drop("date")

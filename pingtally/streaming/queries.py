@@ -52,7 +52,7 @@ def hourly_clients_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def component_attempts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Attempts and retries per minute and component, from each client's first attempt of the day."""
+    """Attempts per minute and component; all but a client's first of the day are retries."""
     return _drained(ComponentAttempts, spark, folder)
 
 
@@ -79,7 +79,7 @@ def failure_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_launch_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each migration ping with the start of the new app that followed it within the hour, if any."""
+    """Each migration ping with the start of the new app that followed within the hour, if any."""
     return _drained(FirstLaunches, spark, folder)
 
 
@@ -89,4 +89,4 @@ def retry_bursts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _drained(job: type[StreamJob], spark: SparkSession, folder: str, **settings) -> DataFrame:
-    return job(PingSource(spark, folder), scratch_folder(spark), **settings).drain()
+    return job(PingSource(spark, folder), scratch_folder(spark), **settings).drain().read()

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtally.dates import DateRange
+from pingtally.dates import current_date, midnight
 from pingtally.functions.arithmetic import floor_to
-from pingtally.functions.time import date_of, submission_minute, time_within
+from pingtally.functions.time import date_of, submission_minute
 from pingtally.operators.activity import client_activity, client_hours, merge_client_hours
 from pingtally.operators.components import unpivot_components
 from pingtally.plans import catalog
@@ -18,34 +18,37 @@ from pingtally.reports.clients import totals_by_hour
 from pingtally.reports.components import CELL, attempt_counts, first_attempts, with_retries
 from pingtally.reports.durations import COMPONENT_BUCKET
 from pingtally.reports.grain import Grain
-from pingtally.sinks.tables import SnapshotTable
+from pingtally.sinks.tables import LandingTable, SnapshotTable
 from pingtally.sources.pings import KINDS, PingSource
 from pingtally.sources.schemas import COMPONENTS
 from pingtally.streaming.jobs import StreamJob, SummarizingJob
 
 
 class LiveAttempts(StreamJob):
-    """Today's attempts by minute.
+    """Today's attempts by minute. Unless ``today`` is fixed, the job moves on at midnight UTC.
 
-    Spark's state holds a time and a mask for each of today's clients, and nothing of other days:
-    every day has a checkpoint of its own. The table is replaced from that state at each trigger, so
-    a client that a late ping moves to another minute or outcome leaves no trace at the old one.
+    Each batch is reduced to a minute and a mask per client. The table is replaced from today's such
+    rows at each trigger, so a client that a late ping moves to another minute or outcome leaves no
+    trace at the old one.
     """
 
-    output_mode = "complete"
-
-    def __init__(self, source: PingSource, folder: str, today: date):
+    def __init__(self, source: PingSource, folder: str, today: date | None = None):
         super().__init__(source, folder)
         self.today = today
-        self.checkpoint = f"{folder}/checkpoint-{today}"
+        tries = "date date, client_id string, minute timestamp, failed int"
+        self.tries = LandingTable(self.spark, f"{folder}/tries", tries)
         self.table = SnapshotTable(self.spark, f"{folder}/live", catalog.ATTEMPTS_BY_MINUTE.schema)
 
-    def stream(self) -> DataFrame:
-        of_today = time_within("submission_timestamp", [DateRange.day(self.today)])
-        return first_tries(super().stream().where(of_today))
-
     def store(self, batch: DataFrame, number: int) -> None:
-        self.table.replace(outcomes_by_minute(batch))
+        today = self.today or current_date()
+        from_today_on = batch.where(F.col("submission_timestamp") >= midnight(today))
+        self.tries.write_batch(first_tries(from_today_on, Grain.DAY), number)
+        clients = (
+            self.tries.read([today])
+            .groupBy("client_id")
+            .agg(F.min("minute").alias("minute"), F.bit_or("failed").alias("failed"))
+        )
+        self.table.replace(outcomes_by_minute(clients))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -103,7 +106,7 @@ class HourlyClients(SummarizingJob):
 class ComponentAttempts(SummarizingJob):
     """Attempts and retries per minute, component and version, with each day standing alone.
 
-    Each batch nominates every client's first attempts. If a late ping brings an earlier one, it wins
+    Each batch nominates its clients' first attempts. If a late ping brings an earlier one, it wins
     the merge and the former first attempt counts as a retry from then on.
     """
 

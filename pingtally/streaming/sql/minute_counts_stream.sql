@@ -9,7 +9,8 @@ WITH observations AS (
     WHERE side = 'live'
 )
 SELECT
-    minute, component, version, measure, coalesce(label, number::VARCHAR) AS value, count(*) AS count
+    minute, component, version, measure, coalesce(label, number::VARCHAR) AS value,
+    count(*) AS count
 FROM observations
 LEFT JOIN reason_codes ON measure = kind || '_reason' AND code = number
 WHERE number IS NOT NULL

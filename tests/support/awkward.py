@@ -131,16 +131,21 @@ def awkward_uploads() -> list[dict]:
             },
         }
     )
-    values = ["true", "false", "null", '"true"', '""', '"1"', "0", "-0", "1", "1.0", "1e2", "[]", "[1]"]
+    values = ["true", "false", "null", '"true"', '""', '"1"', "0", "-0", "1", "1.0", "1e2"]
+    values += ["[]", "[1]"]
     values += ["{}", '{"value": 1}', str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1)]
     broken = ["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": -Infinity}', '{"a": 01}', '{"a": +1}']
     broken += ['{"a": .5}', '{"a": 1.}', '{"a": 1,}', '{"a": [1,]}', '{"a": "\t"}', '{"a": "\\x"}']
     broken += ['{"a": True}', '{"a": "\\u12"}', "{} // note", "/* note */ {}", "﻿{}", " {}"]
-    broken += ["{}{}", "{} {}", "{},{}", "{}]", "{}}", "{} x", "{}\x00", '{},{"seal": "1"}]', "{}\x0c"]
+    broken += ["{}{}", "{} {}", "{},{}", "{}]", "{}}", "{} x", "{}\x00", "{}\x0c", "{", "}", "{,}"]
+    broken += ['{},{"seal": "1"}]', '{"_seal": "1"} {}', '{"a": "b}', '{"a":}', '{"a": {"b": 1}']
     bodies = [None, "", " ", "null", "1", '"{}"', "[]", "[{}]", "<p>Offline</p>", *broken]
     bodies += ["{}", " \t\r\n{}\n", '{"seal": {"a": 1}}', '{"_mistyped": "x"}', '{"a": 1e999}']
-    bodies += ['{"metrics": null}', '{"metrics": {"boolean": null}}', '{"Metrics": {"x": {"y": 1}}}']
-    bodies += ['{"metrics": {"text": "{\\"a\\": 1}", "list": [{"a": 1}], "new": {"\\u00e9": null}}}']
+    bodies += ['{"metrics": null}', '{"metrics": {"boolean": null}}']
+    bodies += ['{"Metrics": {"x": {"y": 1}}}', '{"_seal": {"a": 1}}', '{"_rejected": "x"}']
+    bodies += [
+        '{"metrics": {"text": "{\\"a\\": 1}", "list": [{"a": 1}], "new": {"\\u00e9": null}}}'
+    ]
     bodies += [whole, whole[:-1], whole[:40], whole * 2, json.dumps(json.loads(whole), indent=2)]
     bodies += [whole.replace("_fxa_", "_\\u0066xa_"), json.dumps({"log": "x" * 100_000})]
     bodies += ['{"a": ' + "9" * 60 + "}", '{"ping_info": {"end_time": "2020-02-09T11:00+01:00"}}']

@@ -61,7 +61,7 @@ def migration(
 
     assert set(flags) <= set(schemas.COMPONENTS)
     timespans = {component: {"value": value} for component, value in (durations or {}).items()}
-    client_info = {"client_id": client, "app_build": build, "os_version": os, "device_model": device}
+    client_info = dict(client_id=client, app_build=build, os_version=os, device_model=device)
     return _envelope(time, document) | {
         "client_info": client_info,
         "ping_info": {"seq": seq, "end_time": ended and at(ended)},

@@ -12,20 +12,25 @@ from pingtally.functions.time import submission_date
 from pingtally.operators.clients import of_named_clients
 from pingtally.operators.components import unpivot_components
 
+# A KLL sketch of this size takes about 50 KB. 99% of its answers are within 0.15% of the true rank.
+QUANTILE_SKETCH_SIZE = 2048
 
-def daily_percentiles(
-    pings: DataFrame, percents: Sequence[int] = (50, 95, 99), rank_error: float = 0.001
-) -> DataFrame:
-    """Percentiles of each component's duration per date, off by at most that share of ranks."""
-    estimates = F.percentile_approx("duration", [p / 100 for p in percents], round(1 / rank_error))
+
+def daily_percentiles(pings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Estimated percentiles of each component's duration per date. Each is one of the durations."""
+    estimates = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in percents
+    )
     return (
         unpivot_components(pings, submission_date())
-        .where(F.col("duration").isNotNull())
+        .where(F.isnotnull("duration"))
         .groupBy("date", "component")
         .agg(
             F.count("*").alias("pings"),
-            *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+            F.kll_sketch_agg_bigint("duration", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .select("date", "component", "pings", *estimates)
     )
 
 

@@ -53,6 +53,8 @@ def decode(uploads: DataFrame) -> DataFrame:
 
 def _utc_time(text: Column) -> Column:
     """ISO 8601 text as a timestamp, taken as UTC if it names no zone; null if it is no time."""
+    # Devices may leave out the seconds, but Spark accepts a zone only after them.
+    text = F.regexp_replace(text, r"(T\d\d:\d\d)(?![:\d])", "$1:00")
     return F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"), text.try_cast("timestamp"))
 
 

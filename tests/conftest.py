@@ -7,16 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pingtally.operators.sequences import HEAVY_KEY_ROWS
 from pingtally.sources.pings import PingSource
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone that is 5:45 off UTC, where any reliance on local time shows.
 
-    Shuffle partitions are not merged, so that even a handful of rows is spread over several tasks.
+    Shuffle partitions are not merged, so that even a handful of rows is spread over several tasks,
+    and a client with a few dozen pings is already treated as one that is too large for a task.
     """
     settings = {
         "spark.ui.enabled": "false",
@@ -24,6 +26,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        HEAVY_KEY_ROWS: "40",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -88,9 +92,12 @@ def configure(spark):
     before = {}
 
     def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -17,8 +17,8 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
             path = Path(folder, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files), hive_partitioning=False).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 

@@ -34,10 +34,11 @@ class ParquetTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
         if not paths:
-            return reader.parquet().limit(0)
-        return reader.options(**options).parquet(*paths).select(*self.schema.names)
+            nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
+            return nothing.select("row.*").limit(0)
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*paths).select(*self.schema.names)
 
 
 class SnapshotTable(ParquetTable):

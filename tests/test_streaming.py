@@ -20,42 +20,53 @@ from pingtally.streaming.landing import PingDeduplication, UploadIngestion
 from pingtally.streaming.launches import FirstLaunches
 from pingtally.streaming.live_reports import LiveReports
 from pingtally.streaming.reports import ComponentAttempts, HourlyClients, LiveAttempts, MinuteCounts
+from tests.support.ahead import start_ahead
 from tests.support.awkward import awkward_tables
 from tests.support.failures import stopping
 from tests.support.results import assert_same, records, rows, run_sql
-from tests.support.tables import add_file, at, baseline, core, data_files, day, migration
+from tests.support.tables import (
+    add_file,
+    at,
+    baseline,
+    core,
+    data_files,
+    day,
+    migration,
+    write_tables,
+)
 from tests.support.uploads import status_of
 
 STREAMED = ("migration_live", "baseline_live", "core_live", "migration_uploads")
 
 
-@pytest.fixture
-def run_badly(make_source, output):
-    """Runs a job over shuffled deliveries, restarts it for each, and stops it in the second one.
+def run_badly(spark, make_job, tmp_path):
+    """Run a job over shuffled deliveries, restart it for each, and stop it in the second one.
 
     The stop comes after the batch is stored and before Spark notes that, so the batch is repeated.
     """
-
-    def run(make_job):
-        source, tables = make_source(), awkward_tables(seed=2)
+    source, tables = PingSource(spark, write_tables(tmp_path / "input")), awkward_tables(seed=2)
+    for name in STREAMED:
+        random.Random(0).shuffle(tables[name])
+    for delivery in range(3):
         for name in STREAMED:
-            random.Random(0).shuffle(tables[name])
-        for delivery in range(3):
-            for name in STREAMED:
-                add_file(source.folder, name, tables[name][delivery::3])
-            job = make_job(source, output)
-            if delivery == 1:
-                with stopping(type(job), "store", after=True):
-                    job.drain()
-            else:
+            add_file(source.folder, name, tables[name][delivery::3])
+        job = make_job(source, str(tmp_path / "job"))
+        if delivery == 1:
+            with stopping(job, "store", after=True):
                 job.drain()
-        return job, source.folder
+        else:
+            job.drain()
+    return job, source.folder
+
 
-    return run
+@pytest.fixture(scope="module")
+def bad_runs(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+    return start_ahead(request, lambda name, make_job: run_badly(spark, make_job, root / name))
 
 
 @pytest.mark.parametrize(
-    "statement, make_job",
+    "name, make_job",
     [
         ("live_refresh_stream", partial(LiveAttempts, today=TODAY)),
         ("minute_counts_stream", MinuteCounts),
@@ -67,13 +78,13 @@ def run_badly(make_source, output):
         ("retry_bursts_stream", RetryBursts),
     ],
 )
-def test_a_stream_ends_with_the_batch_result(run_badly, statement, make_job):
-    job, folder = run_badly(make_job)
-    assert_same(job.read(), run_sql(plain_sql(statement), folder))
+def test_a_stream_ends_with_the_batch_result(request, bad_runs, name, make_job):
+    job, folder = bad_runs[request.node].result()
+    assert_same(job.read(), run_sql(plain_sql(name), folder))
 
 
-def test_each_document_is_landed_once_per_date_by_one_of_its_rows(run_badly):
-    job, folder = run_badly(PingDeduplication)
+def test_each_document_is_landed_once_per_date_by_one_of_its_rows(spark, tmp_path):
+    job, folder = run_badly(spark, PingDeduplication, tmp_path)
     wanted = run_sql(plain_sql("earliest_live_documents"), folder)
     assert rows(job.read().select("date", "document_id")) == rows(wanted, "date", "document_id")
     sent = set(map(repr, records(job.source.table("migration_live"))))
@@ -85,8 +96,8 @@ def test_within_one_batch_the_earliest_row_is_landed(spark, folder):
     assert_same(queries.ping_dedup_stream(spark, folder), expected)
 
 
-def test_each_upload_ends_in_one_table_once(run_badly):
-    job, folder = run_badly(UploadIngestion)
+def test_each_upload_ends_in_one_table_once(spark, tmp_path):
+    job, folder = run_badly(spark, UploadIngestion, tmp_path)
     uploads = records(run_sql("SELECT * FROM migration_uploads", folder))
     expected = sorted((upload["upload_id"], status_of(upload)) for upload in uploads)
     assert rows(job.read().select("upload_id", "status")) == expected

@@ -1,8 +1,7 @@
-"""Single-pass sketches of how durations and pings are distributed."""
+"""How durations and pings are distributed, from a sketch and from a sample."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,12 @@ from pingtally.operators.components import unpivot_components
 # A KLL sketch of this size takes about 50 KB. 99% of its answers are within 0.15% of the true rank.
 QUANTILE_SKETCH_SIZE = 2048
 
+# No more than so many heavy clients can be asked for, which keeps their list fit for broadcasting.
+MAX_HEAVY_CLIENTS = 100_000
+
+# How often a client that is just heavy is expected to turn up in the sample.
+_HITS_PER_HEAVY_CLIENT = 200
+
 
 def daily_percentiles(pings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Estimated percentiles of each component's duration per date. Each is one of the durations."""
@@ -34,22 +39,22 @@ def daily_percentiles(pings: DataFrame, percents: Sequence[int] = (50, 95, 99))
     )
 
 
-def heavy_clients(pings: DataFrame, share: float = 0.002, tolerance: float = 0.0004) -> DataFrame:
-    """The clients that sent about ``share`` or more of all pings, without a shuffle by client.
+def heavy_clients(pings: DataFrame, one_in: int = 500) -> DataFrame:
+    """The clients that sent at least ``one_in`` so many of the pings that name their client.
 
-    A frequent-items sketch overstates a count by at most ``tolerance`` times all the pings. So
-    every client that reaches the share is listed, and none that misses it by more than that.
+    A sample of fixed size nominates candidates and only those are counted, so nothing of the size
+    of the table is shuffled. The counts are exact; the chance of missing a client is below 1e-20.
     """
-    if not 0 < tolerance < share:
-        raise ValueError("the tolerance must lie between 0 and the share")
-    # The sketch's error is at most 3.5 / size, and only so many clients can be near the share.
-    listed = math.ceil(1 / (share - tolerance))
-    size = max(math.ceil(3.5 / tolerance), listed)
-    client = F.col("client_info.client_id")
-    top = F.call_function("approx_top_k", client, F.lit(listed), F.lit(size))
+    if not 0 < one_in <= MAX_HEAVY_CLIENTS:
+        raise ValueError(f"one_in must lie between 1 and {MAX_HEAVY_CLIENTS}")
+    senders = of_named_clients(pings).select("client_info.client_id")
+    total = senders.count()
+    sample = senders.sample(min(1.0, _HITS_PER_HEAVY_CLIENT * one_in / max(total, 1)), seed=0)
+    # A heavy client is left out here only if it has less than a third of its share of the sample.
+    candidates = sample.groupBy("client_id").count().orderBy(F.desc("count")).limit(3 * one_in)
     return (
-        of_named_clients(pings)
-        .agg(top.alias("top"), F.count("*").alias("total_pings"))
-        .select(F.inline("top").alias("client_id", "pings"), "total_pings")
-        .where(F.col("pings") >= F.col("total_pings") * share)
+        senders.join(F.broadcast(candidates), "client_id", "left_semi")
+        .groupBy("client_id")
+        .agg(F.count("*").alias("pings"), F.lit(total).cast("bigint").alias("total_pings"))
+        .where(F.col("pings") * one_in >= total)
     )

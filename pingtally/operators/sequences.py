@@ -94,17 +94,10 @@ class Sequences:
             .persist()
         )
         try:
-            counts = sample.groupBy("key").count().where(F.col("count") >= hits)
-            heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_PARTS))
-            if not heaviest:
-                return cls(key, order)
-            blocks = min(sum(heaviest.values()) // _HITS_PER_BLOCK + 2, MAX_PARTS)
-            cuts = sample.where(F.col("key").isin(*heaviest)).approxQuantile(
-                "position", [block / blocks for block in range(1, blocks)], 0.25 / blocks
-            )
+            hashes, cuts = _heavy_keys_and_cuts(sample, hits)
         finally:
             sample.unpersist()
-        return cls(key, order, F.xxhash64(*key).isin(*heaviest), sorted(set(cuts)))
+        return cls(key, order, F.xxhash64(*key).isin(hashes), cuts)
 
     def merge_ties(self, rows: DataFrame, **merges: Aggregate) -> DataFrame:
         """Make one row of a heavy key's rows that differ at most in the columns of ``merges``.
@@ -166,6 +159,21 @@ class Sequences:
         return carried.select(*self.key, _BLOCK, F.struct(*folds).alias(_CARRIED))
 
 
+def _heavy_keys_and_cuts(sample: DataFrame, hits: int) -> tuple[list[int], list[float]]:
+    """The keys with that many ``hits``, and positions that divide their rows evenly.
+
+    However large the sample is, only a few values for each of ``MAX_PARTS`` are collected.
+    """
+    counts = sample.groupBy("key").count().where(F.col("count") >= hits)
+    heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_PARTS))
+    if not heaviest:
+        return [], []
+    enough = min(1.0, MAX_PARTS * _HITS_PER_BLOCK / sum(heaviest.values()))
+    thinned = sample.where(F.col("key").isin(*heaviest)).sample(enough, seed=1).dropna()
+    positions = sorted(row["position"] for row in thinned.collect())
+    return list(heaviest), sorted(set(positions[::_HITS_PER_BLOCK]))
+
+
 def _folded(
     rows: DataFrame,
     key: Sequence[str],

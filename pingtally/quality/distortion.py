@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingtally.estimates.distributions import heavy_clients
 from pingtally.functions.arithmetic import ratio
 from pingtally.functions.time import submission_date
-from pingtally.operators.clients import of_named_clients
 from pingtally.operators.components import count_attempts
 
-MAX_HEAVY_CLIENTS = 100_000
-
 
 def failure_rate_distortion(pings: DataFrame, one_in: int = 400) -> DataFrame:
     """Each component's daily failure rate with and without the heavy clients.
@@ -19,11 +17,7 @@ def failure_rate_distortion(pings: DataFrame, one_in: int = 400) -> DataFrame:
     A client is heavy if it sent at least ``one_in`` so many of the pings that name their client.
     There cannot be more than that many of them, which is why they may be broadcast.
     """
-    if not 0 < one_in <= MAX_HEAVY_CLIENTS:
-        raise ValueError(f"one_in must lie between 1 and {MAX_HEAVY_CLIENTS}")
-    clients = of_named_clients(pings).groupBy("client_info.client_id").count()
-    everyone = clients.agg(F.sum("count")).scalar()
-    heavy_ids = clients.where(F.col("count") * one_in >= everyone).select("client_id")
+    heavy_ids = heavy_clients(pings, one_in).select("client_id")
     same_client = F.col("client_info.client_id") == F.col("client_id")
     marked = pings.join(F.broadcast(heavy_ids), same_client, "left")
 

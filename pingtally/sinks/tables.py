@@ -86,8 +86,10 @@ class DatedTable(_PartitionedByDate):
         stored = set(dates).intersection(self.dates())
         old_files = [name for day in stored for name in self.folder.find(f"date={day}/*")[:1]]
         rows = rows.where(date_within("date", as_ranges(dates))).select(*self.schema.names)
-        # Rebalancing gathers a small date into one file and spreads a large one over many tasks.
-        overwrite_partitions(rows.hint("rebalance", "date"), self.folder.path, "date")
+        if len(dates) > 1:
+            # This gathers a small date into one file, and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", "date")
+        overwrite_partitions(rows, self.folder.path, "date")
 
         # Spark leaves a partition alone if it has no new rows for it, so those are emptied here.
         for name in filter(self.folder.has, old_files):

@@ -87,18 +87,21 @@ def test_heavy_clients(spark, folder):
     sent = """
         SELECT client_info.client_id AS client, count(*) FROM migration_stable
         WHERE client NOT NULL GROUP BY client"""
-    counts = dict(exactly(sent, folder))
-    total, listed = sum(counts.values()), rows(queries.heavy_clients_approx(spark, folder))
-    assert {c for c, pings in counts.items() if pings >= 0.002 * total} <= {r[0] for r in listed}
-    for client, pings, total_pings in listed:
-        assert total_pings == total
-        assert counts[client] >= 0.0016 * total
-        assert abs(pings - counts[client]) <= 0.0004 * total
-
-
-def test_the_tolerance_for_heavy_clients_must_be_below_their_share(make_source):
+    counts = exactly(sent, folder)
+    total = sum(pings for _, pings in counts)
+    heavy = [(client, pings, total) for client, pings in counts if pings * 500 >= total]
+    assert rows(queries.heavy_clients_approx(spark, folder)) == heavy
+
+
+def test_a_thin_sample_finds_every_client_that_is_just_heavy(spark):
+    number = F.col("id")
+    client = F.when(number % 2 == 0, number % 20).otherwise(number).cast("string")
+    pings = spark.range(400_000).select(F.struct(client.alias("client_id")).alias("client_info"))
+    expected = sorted((str(client), 20_000, 400_000) for client in range(0, 20, 2))
+    assert rows(distributions.heavy_clients(pings, one_in=20)) == expected
+    assert rows(distributions.heavy_clients(pings, one_in=19)) == []
     with pytest.raises(ValueError):
-        distributions.heavy_clients(make_source().pings("migration"), share=0.01, tolerance=0.01)
+        distributions.heavy_clients(pings, one_in=10**9)
 
 
 def test_the_sample_has_a_tenth_of_the_clients_with_all_their_pings(spark, folder):

@@ -17,7 +17,7 @@ from pingtally.plans.catalog import REPORTS, UnknownSelection, select_reports
 from pingtally.plans.client_status import ClientStatusTable
 from pingtally.plans.deployment import deploy, inventory
 from pingtally.plans.materialize import ReportTables
-from pingtally.plans.metastore import register
+from pingtally.plans.metastore import register, register_pings
 from pingtally.plans.restatement import restate
 from pingtally.queries import QUERIES
 from pingtally.reports.grain import Grain
@@ -55,6 +55,8 @@ class Commands:
         """Build the stable table, live table and view of the reports, and list what they hold."""
         selection = (self.args.report, self.args.component)
         deployed = deploy(self.source, self.output, self.start, self.today, *selection, self.grain)
+        if self.args.database:
+            register_pings(self.source, self.args.database, self.args.today)
         self._maintain()
         served = inventory(deployed).orderBy("report", "component", "side")
         for line in [served.columns, *served.collect()]:

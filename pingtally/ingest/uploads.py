@@ -51,6 +51,16 @@ def decode(uploads: DataFrame) -> DataFrame:
     )
 
 
+def on_all_cores(uploads: DataFrame) -> DataFrame:
+    """Spread uploads that lie in fewer partitions than there are cores; leave others as they are.
+
+    Parsing a body costs many times more than moving it, and a batch can be a single file.
+    """
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    few = uploads.rdd.getNumPartitions() < cores
+    return uploads.repartition(cores, "upload_id") if few else uploads
+
+
 def _utc_time(text: Column) -> Column:
     """ISO 8601 text as a timestamp, taken as UTC if it names no zone; null if it is no time."""
     # Devices may leave out the seconds, but Spark accepts a zone only after them.
@@ -76,8 +86,8 @@ class UploadTables:
 
         Only ids are compared at first. Bodies are read for the dates that have something new.
         """
+        offered, uploads = uploads.select("upload_id", submission_date()), on_all_cores(uploads)
         if self.pings.dates() or self.quarantine.dates():
-            offered = uploads.select("upload_id", submission_date())
             held = self.read(dates_of(offered)).select("upload_id")
             unfinished = as_ranges(dates_of(offered.join(held, "upload_id", "left_anti")))
             uploads = uploads.where(time_within("submission_timestamp", unfinished))
@@ -115,7 +125,8 @@ def unknown_metrics(uploads: DataFrame) -> DataFrame:
     known_in_group = F.coalesce(F.try_element_at(known, F.col("metric_group")), F.array())
     unknown = F.array_except(F.map_keys(_members(F.col("group"), "$")), known_in_group)
     return (
-        uploads.withColumn("parsed", F.try_parse_json(strict_json.sealed("body")))
+        on_all_cores(uploads)
+        .withColumn("parsed", F.try_parse_json(strict_json.sealed("body")))
         .select("submission_timestamp", F.explode(groups).alias("metric_group", "group"))
         .withColumn("metric_name", F.explode(unknown))
         .groupBy("metric_group", "metric_name")

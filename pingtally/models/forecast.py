@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,11 +17,15 @@ from pingtally.operators.series import every_time
 
 ship_with_tasks(__name__)
 
-# A day's weight relative to the day after it, when estimating the level and the shape of a day.
-_LEVEL_MEMORY, _SHAPE_MEMORY = 0.5, 0.85
+# The settings that are tried: how far a day's surprise moves the level, how far that move changes
+# the daily growth, and what part of the growth is expected to last to the next day.
+_SETTINGS = list(product((0.2, 0.4, 0.6, 0.8, 1), (0, 0.1, 0.2, 0.4, 0.6), (0.6, 0.8, 0.9, 0.98)))
+
+# So many of the best settings are averaged. An error counts this much less with each day of age.
+_SETTINGS_KEPT, _ERROR_MEMORY = 10, 0.9
 
-# A rollout levels off, so only this part of the recent growth is expected to go on.
-_GROWTH_KEPT = 0.7
+# A day's weight relative to the day after it, when estimating the shape of a day.
+_SHAPE_MEMORY = 0.85
 
 
 def hourly_forecast(activity: DataFrame, days: DateRange) -> DataFrame:
@@ -73,24 +79,35 @@ def forecast_days(history: np.ndarray, days_ahead: int) -> np.ndarray:
     """The next days as a matrix of days by hours, from the past ones in the same form."""
     if not history.any():
         return np.zeros((days_ahead, 24))
-    age = np.arange(len(history))[::-1]
-    shape = np.average(history, axis=0, weights=_SHAPE_MEMORY**age) + 1e-9
-
-    log_totals = np.log1p(history.sum(axis=1))
-    weekly = _weekly_pattern(log_totals)[np.arange(len(history) + days_ahead) % 7]
-    adjusted = log_totals - weekly[: len(history)]
-    week_on_week = (adjusted[7:] - adjusted[:-7])[-3:]
-    growth = _GROWTH_KEPT * np.median(week_on_week) / 7 if len(week_on_week) else 0.0
-    level = np.average(adjusted + growth * age, weights=_LEVEL_MEMORY**age)
-
-    totals = np.expm1(level + growth * np.arange(1, days_ahead + 1) + weekly[len(history) :])
-    return np.outer(totals.clip(min=0), shape / shape.sum())
-
-
-def _weekly_pattern(log_totals: np.ndarray) -> np.ndarray:
-    """How far each of seven consecutive days tends to lie from the mean of the week around it."""
-    if len(log_totals) < 13:
-        return np.zeros(7)
-    deviations = log_totals[3:-3] - np.convolve(log_totals, np.ones(7) / 7, mode="valid")
-    weekdays = np.arange(3, len(log_totals) - 3) % 7
-    return np.array([np.median(deviations[weekdays == day][-4:]) for day in range(7)])
+    totals, known = history.sum(axis=1), len(history)
+    weekly = _weekly_pattern(totals)[np.arange(known + days_ahead) % 7]
+    levels = _continued(totals / weekly[:known], days_ahead).clip(min=0)
+    shape = np.average(history, axis=0, weights=_SHAPE_MEMORY ** np.arange(known)[::-1]) + 1e-9
+    return np.outer(levels * weekly[known:], shape / shape.sum())
+
+
+def _continued(series: np.ndarray, steps: int) -> np.ndarray:
+    """Exponential smoothing with a damped linear trend (Gardner and McKenzie, 1985).
+
+    All settings run side by side, and those that have best predicted each next day are used.
+    """
+    level_gain, growth_gain, growth_kept = np.array(_SETTINGS).T
+    growth = error = np.zeros(len(_SETTINGS))
+    level = growth + series[0]
+    for value in series[1:]:
+        growth = growth * growth_kept
+        surprise = value - level - growth
+        error = error * _ERROR_MEMORY + np.abs(surprise)
+        level = level + growth + level_gain * surprise
+        growth = growth + growth_gain * level_gain * surprise
+    ahead = level + growth * np.cumsum(growth_kept ** np.arange(1, steps + 1)[:, None], axis=0)
+    return ahead[:, np.argsort(error, kind="stable")[:_SETTINGS_KEPT]].mean(axis=1)
+
+
+def _weekly_pattern(totals: np.ndarray) -> np.ndarray:
+    """For each of seven consecutive days, its usual ratio to the mean of the week around it."""
+    if len(totals) < 13:
+        return np.ones(7)
+    around = np.convolve(totals, np.ones(7) / 7, mode="valid")
+    weekdays = np.arange(3, len(totals) - 3) % 7
+    return (np.bincount(weekdays, totals[3:-3]) + 1) / (np.bincount(weekdays, around) + 1)

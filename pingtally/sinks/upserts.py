@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from pingtally.operators.documents import earliest_rows
-from pingtally.sinks.tables import ParquetTable, SnapshotTable
+from pingtally.sinks.files import Folder
+from pingtally.sinks.tables import SnapshotTable
 from pingtally.sources.schemas import extended
 
+_COMPLETE = "_COMPLETE"
 
-class UpsertTable(ParquetTable):
-    """A base table plus the rows that have changed since, which take the place of their key's row.
 
-    An upsert writes only the changed rows. Every ``compact_every`` batches they are folded into
-    the base, so a reader never has more than that many sets of changes to apply.
+class UpsertTable(SnapshotTable):
+    """A snapshot plus the rows that have changed since, which take the place of their key's row.
+
+    An upsert writes only the changed rows. Every ``compact_every`` batches they are folded into a
+    new snapshot, so a reader never has more than that many sets of changes to apply.
     """
 
     def __init__(
@@ -29,29 +32,29 @@ class UpsertTable(ParquetTable):
         super().__init__(spark, path, schema)
         self.key = key
         self.compact_every = compact_every
-        self.base = SnapshotTable(spark, self.folder.join("base"), self.schema)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the new rows of some keys. Batch numbers rise; the last one may be repeated."""
-        changes = self.folder.join(f"changes/batch={batch}")
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(changes)
-        if len(self._pending()) >= self.compact_every:
-            self.base.replace(self.read(), through_batch=batch)
+        changes = self._changes()
+        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        writer.parquet(changes.join(f"batch={batch}"))
+        changes.touch(f"batch={batch}/{_COMPLETE}")
+        if len(_batches_in(changes)) >= self.compact_every:
+            self.replace(self.read())
 
     def read(self) -> DataFrame:
-        base, pending = self.base.read(), self._pending()
-        if not pending:
-            return base
-        changes = (
-            self.spark.read.schema(extended(self.schema, batch=LongType()))
-            .option("basePath", self.folder.join("changes"))
-            .parquet(*map(self.folder.join, pending))
-        )
-        latest = earliest_rows(changes, [self.key], -F.col("batch")).drop("batch")
-        return latest.unionByName(base.join(latest, self.key, "left_anti"))
-
-    def _pending(self) -> list[str]:
-        """The completely written sets of changes that the base does not include yet."""
-        through = self.base.versions.notes().get("through_batch", -1)
-        later = (c for c in self.folder.find("changes/batch=*") if int(c.split("=")[1]) > through)
-        return [changes for changes in later if self.folder.has(f"{changes}/_SUCCESS")]
+        snapshot, changes = super().read(), self._changes()
+        if not (batches := _batches_in(changes)):
+            return snapshot
+        reader = self.spark.read.schema(extended(self.schema, batch=LongType()))
+        changed = reader.option("basePath", changes.path).parquet(*batches)
+        latest = earliest_rows(changed, [self.key], -F.col("batch")).drop("batch")
+        return latest.unionByName(snapshot.join(latest, self.key, "left_anti"))
+
+    def _changes(self) -> Folder:
+        return Folder(self.spark, f"{self.versions.current()}/_changes")
+
+
+def _batches_in(changes: Folder) -> list[str]:
+    """The paths of the completely written sets of changes."""
+    return [changes.join(name.partition("/")[0]) for name in changes.find(f"batch=*/{_COMPLETE}")]

@@ -65,7 +65,7 @@ class PingSource:
         folders, those outside the range are not opened at all.
         """
         schema = TABLE_SCHEMAS[name]
-        rows = self.spark.read.schema(schema).parquet(self._path(name))
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
         if within is not None:
             rows = rows.where(time_within("submission_timestamp", within))
             if "date" in rows.columns:
@@ -101,8 +101,8 @@ class PingSource:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that picks up its files as they appear, also in subfolders."""
-        if not Folder(self.spark, self._path(name)).exists():
-            raise FileNotFoundError(self._path(name))
+        if not Folder(self.spark, self.path(name)).exists():
+            raise FileNotFoundError(self.path(name))
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -113,9 +113,9 @@ class PingSource:
 
     def check_schema(self, name: str) -> None:
         """Fail if a table lacks declared fields, which reading would silently fill with nulls."""
-        found = self.spark.read.parquet(self._path(name)).schema
+        found = self.spark.read.parquet(self.path(name)).schema
         if problems := list(differences(TABLE_SCHEMAS[name], found)):
             raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pingtally.ingest.ping_table import PingTable
-from pingtally.ingest.uploads import UploadTables
+from pingtally.ingest.uploads import UploadTables, on_all_cores
 from pingtally.sources.pings import PingSource
 from pingtally.streaming.jobs import StreamJob
 
@@ -39,7 +39,7 @@ class UploadIngestion(StreamJob):
         return self.source.stream("migration_uploads")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.tables.write_batch(batch, number)
+        self.tables.write_batch(on_all_cores(batch), number)
 
     def read(self) -> DataFrame:
         return self.tables.read()

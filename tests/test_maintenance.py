@@ -4,12 +4,12 @@ from datetime import timezone
 
 import pytest
 
-from pingtally.dates import DAY, HISTORY_START, TODAY, DateRange
+from pingtally.dates import DAY, HISTORY_START, TODAY, DateRange, current_date, midnight
 from pingtally.plans import catalog
 from pingtally.plans.client_status import ClientStatusTable
 from pingtally.plans.deployment import deploy, inventory
 from pingtally.plans.materialize import BACKFILL, CATCH_UP, DAILY_LOAD, ReportTables
-from pingtally.plans.metastore import register
+from pingtally.plans.metastore import register, register_pings
 from pingtally.plans.restatement import restate
 from pingtally.reports.grain import Grain
 from pingtally.sinks.files import Folder
@@ -148,6 +148,19 @@ def test_registered_views_serve_other_sessions_and_follow_the_tables(spark, sour
         register(tables, "dashboards; DROP TABLE pings")
 
 
+def test_the_registered_view_of_pings_can_follow_the_clock(spark, source):
+    register_pings(source, "dashboards", TODAY)
+    view, unified = spark.table("dashboards.unified_pings"), source.unified(TODAY)
+    assert view.dtypes == unified.dtypes
+    assert_same(*(pings.select("date", "document_id") for pings in (view, unified)))
+
+    today = current_date()
+    add_file(source.folder, "migration_live", [migration("now", midnight(today))])
+    register_pings(source, "dashboards")
+    dates = [date for (date,) in rows(spark.table("dashboards.unified_pings").select("date"))]
+    assert dates == [START, day("02-07"), YESTERDAY, TODAY, today]
+
+
 def test_merging_batches_equals_one_computation_and_survives_repeats(spark, awkward, tmp_path):
     source = PingSource(spark, awkward)
     at_once, in_steps = (ClientStatusTable(spark, str(tmp_path / name)) for name in "ab")

@@ -129,3 +129,15 @@ def test_a_steady_weekly_rhythm_is_continued():
     week = np.outer([10, 10, 10, 10, 10, 15, 20], 100 + np.arange(24))
     days = np.tile(week, (5, 1))
     assert forecast_days(days[:-2], 2) == pytest.approx(days[-2:], rel=0.01)
+
+
+@pytest.mark.parametrize("known", range(20, 41, 3))
+def test_a_rollout_that_levels_off_is_forecast_better_than_by_repeating_a_day(known):
+    number = np.arange(known + 2)
+    totals = np.where(number % 7 >= 5, 0.85, 1) * 10**6 / (1 + np.exp((20 - number) / 5))
+    days = np.outer(totals, 1 + np.arange(24) / 24)
+    error, of_rule = (
+        np.abs(guess - days[known:]).mean()
+        for guess in (forecast_days(days[:known], 2), days[known - 1])
+    )
+    assert error < of_rule

@@ -106,7 +106,15 @@ def test_upserts_keep_each_keys_last_row_across_compactions_and_repeats(spark, o
         table.upsert(frame(*((MONDAY, name, batch) for name in names)), batch)
         expected |= dict.fromkeys(names, batch)
         assert rows(table.read(), "name", "number") == sorted(expected.items())
-    assert table.base.versions.notes() == {"through_batch": 2}
+    assert Path(table.versions.current()).name == "v00000002"
+
+
+def test_an_unfinished_upsert_is_not_seen(spark, output, frame):
+    table = UpsertTable(spark, output, SCHEMA, key="name")
+    table.upsert(frame((MONDAY, "a", 0)), 0)
+    with stopping(Folder, "touch"):
+        table.upsert(frame((MONDAY, "a", 1)), 1)
+    assert rows(table.read()) == [(MONDAY, "a", 0)]
 
 
 def test_a_one_off_table_never_overwrites(output, frame):

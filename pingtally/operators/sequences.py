@@ -71,6 +71,7 @@ class Sequences:
     """The rows of each ``key`` in ``order``, whose first column is a number or a timestamp.
 
     Keys for which ``heavy`` is true are cut where that column, as a double, passes the ``cuts``.
+    Rows of a key that agree in that column therefore stay together; see ``merge_ties``.
     """
 
     key: Sequence[str]

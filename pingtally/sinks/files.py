@@ -33,7 +33,7 @@ class Folder:
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def touch(self, *names: str) -> None:
-        """Create empty files, several at a time, as each is a round trip to the storage."""
+        """Create empty files, several at a time, as each one waits for the storage."""
         with ThreadPoolExecutor(8) as pool:
             list(pool.map(lambda name: self._fs.create(self._at(name)).close(), names))
 

@@ -54,7 +54,7 @@ def test_metric_drift_is_what_a_plain_parser_finds(spark, folder):
     assert rows(queries.upload_metric_drift(spark, folder)) == sorted(expected)
 
 
-def test_damaged_json_is_judged_as_a_strict_parser_judges_it(spark):
+def test_damaged_json_is_refused_where_a_strict_parser_refuses_it(spark):
     # A made-up body, deliberately corrupted at random for the test.
     chance, whole = random.Random(5), '{"a": [1.5e3, -0, {"b": "c\\"}é"}], "d": {}, "e": null}'
     texts = []
@@ -66,9 +66,9 @@ def test_damaged_json_is_judged_as_a_strict_parser_judges_it(spark):
             text = text[:place] + stray + text[place + chance.randrange(2) :]
         texts.append(text)
     table = spark.createDataFrame([(text,) for text in texts], "body string")
-    judged = dict(rows(table.select("body", is_json_object("body"))))
-    assert judged == {text: body_of({"body": text}) is not None for text in texts}
-    assert 100 < sum(judged.values()) < len(judged) - 100
+    is_object = dict(rows(table.select("body", is_json_object("body"))))
+    assert is_object == {text: body_of({"body": text}) is not None for text in texts}
+    assert 100 < sum(is_object.values()) < len(is_object) - 100
 
 
 def test_pings_survive_the_round_trip_through_json_with_all_their_fields(spark, awkward, output):

@@ -2,11 +2,14 @@
 
 import math
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from pingtally.models import queries
 from pingtally.models.change_points import period_starts
@@ -196,3 +199,13 @@ def test_causes_are_few_and_each_has_an_excess(spark, folder):
     for cause in causes:
         assert cause["rank"] in (1, 2, 3)
         assert 0 < cause["excess_failures"] < cause["failures"] <= cause["attempts"]
+
+
+def test_helpers_run_on_executors_that_lack_this_package(tmp_path):
+    executor = (
+        "import pickle, sys; sys.modules['pingtally'] = None; "
+        "print(pickle.load(sys.stdin.buffer)([500, 500], [0, 400]))"
+    )
+    task = cloudpickle.dumps(period_starts)
+    printed = subprocess.check_output([sys.executable, "-c", executor], input=task, cwd=tmp_path)
+    assert printed.strip() == b"[0, 1]"

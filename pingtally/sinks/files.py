@@ -13,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(path))
-        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(location).toString()
 
     def join(self, name: str) -> str:

@@ -45,9 +45,11 @@ class Commands:
 
     def __init__(self, args: argparse.Namespace):
         self.args = args
-        self.spark = build_session()
-        legacy_app = LegacyApp(*args.legacy_app)
-        self.source = PingSource(self.spark, args.input, legacy_app, args.files_per_batch)
+        self.spark = build_session().newSession()
+        if args.legacy_app:
+            for key, value in LegacyApp(*args.legacy_app).settings().items():
+                self.spark.conf.set(key, value)
+        self.source = PingSource(self.spark, args.input, files_per_batch=args.files_per_batch)
         self.output, self.start, self.today = args.output, args.start, args.today or current_date()
         self.grain = Grain(args.grain)
 
@@ -199,5 +201,6 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.promote)
     add(Commands.merge_clients)
     add(Commands.stream, legacy, trigger).add_argument("name", choices=STREAMS)
-    add(Commands.query).add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
+    querying = add(Commands.query, legacy)
+    querying.add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
     return parser

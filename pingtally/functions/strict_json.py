@@ -27,12 +27,14 @@ _WHITE_SPACE = " \t\r\n"
 
 
 def sealed(text: str) -> Column:
-    """The column ``text`` with the member ``SEAL`` added; null unless it is enclosed in braces."""
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
+    """The column ``text`` with the member ``SEAL`` added; null unless it ends in a brace."""
+    # Trimming walks the whole text, which few texts need.
+    raw = F.col(text)
+    trimmed = F.when(raw.endswith("}"), raw).otherwise(F.rtrim(raw, F.lit(_WHITE_SPACE)))
     unclosed = F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - 1).cast("string")
-    comma = F.when(trimmed.rlike(rf"\A\{{[{_WHITE_SPACE}]*\}}"), "").otherwise(",")
+    comma = F.when(raw.rlike(rf"\A[{_WHITE_SPACE}]*\{{[{_WHITE_SPACE}]*\}}"), "").otherwise(",")
     member = F.concat(comma, F.lit(f'"{SEAL}":"'), _hash(text), F.lit('"}'))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.concat(unclosed, member))
+    return F.when(trimmed.endswith("}"), F.concat(unclosed, member))
 
 
 def is_intact(text: str, seal: Column) -> Column:

@@ -36,7 +36,7 @@ class Run:
         return pings.where(F.col("submission_timestamp") < self.before) if self.before else pings
 
     def activity(self) -> DataFrame:
-        legacy = self.pings("core").where(self.source.legacy_app.sent())
+        legacy = self.source.of_legacy_app(self.pings("core"))
         return client_activity(self.pings(), self.pings("baseline"), legacy)
 
 

@@ -8,7 +8,7 @@ start of the new app) and ``core`` (one per start of an older app). Each kind ha
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import cached_property
 
@@ -32,12 +32,23 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class LegacyApp:
-    """Which core pings come from the app that users are being moved away from."""
+    """Which core pings come from the app that users are being moved away from.
+
+    The session settings ``spark.pingtally.legacyApp.name``, ``.os`` and ``.channel`` choose the one
+    that a ``PingSource`` uses unless it is given another.
+    """
 
     name: str = "Legacy"
     os: str = "Android"
     channel: str = "beta"
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> LegacyApp:
+        return cls(*(spark.conf.get(key, default) for key, default in cls().settings().items()))
+
+    def settings(self) -> dict[str, str]:
+        return {f"spark.pingtally.legacyApp.{key}": value for key, value in asdict(self).items()}
+
     def sent(self) -> Column:
         return (
             (F.col("normalized_app_name") == self.name)
@@ -55,7 +66,7 @@ class PingSource:
 
     spark: SparkSession
     folder: str
-    legacy_app: LegacyApp = LegacyApp()
+    legacy_app: LegacyApp | None = None
     files_per_batch: int | None = None
 
     def table(self, name: str, within: Sequence[DateRange] | None = None) -> DataFrame:
@@ -80,7 +91,10 @@ class PingSource:
 
     def legacy_pings(self, side: str = STABLE) -> DataFrame:
         """The core pings that the legacy app sent."""
-        return self.pings("core", side).where(self.legacy_app.sent())
+        return self.of_legacy_app(self.pings("core", side))
+
+    def of_legacy_app(self, core: DataFrame) -> DataFrame:
+        return core.where((self.legacy_app or LegacyApp.configured(self.spark)).sent())
 
     def unified(self, today: date, start: date | None = None) -> DataFrame:
         """Migration pings with their ``date``: today's from live, earlier ones from stable."""
@@ -91,7 +105,7 @@ class PingSource:
     def activity(self, within: Sequence[DateRange] | None = None) -> DataFrame:
         """Every stable migration, baseline and legacy ping that names its client."""
         migration, baseline, core = (self.pings(kind, STABLE, within) for kind in KINDS)
-        activity = client_activity(migration, baseline, core.where(self.legacy_app.sent()))
+        activity = client_activity(migration, baseline, self.of_legacy_app(core))
         return activity.where(F.col("client_id").isNotNull())
 
     @cached_property

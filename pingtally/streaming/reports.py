@@ -94,7 +94,7 @@ class HourlyClients(SummarizingJob):
 
     def stream(self) -> DataFrame:
         migration, baseline, core = (self.source.stream(f"{kind}_live") for kind in KINDS)
-        return client_activity(migration, baseline, core.where(self.source.legacy_app.sent()))
+        return client_activity(migration, baseline, self.source.of_legacy_app(core))
 
     def summarize(self, batch: DataFrame) -> dict[str, DataFrame]:
         return {"hours": client_hours(batch).select(date_of("hour"), "*")}

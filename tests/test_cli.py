@@ -61,9 +61,11 @@ def test_deploying_lists_what_was_built(run):
     ]
 
 
-def test_the_legacy_app_can_be_named(spark, run):
+def test_the_legacy_app_can_be_named(spark, output, run):
     run("backfill --report hourly_client_totals --database lite --legacy-app Lite Android beta")
     assert rows(spark.table("lite.hourly_client_totals"), "unmigrated_client_count") == [(1,)]
+    run("query migration_funnel --legacy-app Lite Android beta")
+    assert rows(spark.read.parquet(f"{output}/migration_funnel.parquet"), "entered") == [(1,)]
 
 
 def test_an_unknown_report_is_a_usage_error(run, capsys):

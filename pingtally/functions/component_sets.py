@@ -8,12 +8,12 @@ by the name of its column.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pingtally.functions.arithmetic import sum_of
+from pingtally.functions.caching import built_once
 from pingtally.sources.schemas import COMPONENTS
 
 POSITIONS = {component: position for position, component in enumerate(COMPONENTS)}
@@ -26,12 +26,12 @@ def mask_where(condition: Callable[[str], Column]) -> Column:
     return sum_of(F.when(condition(name), bit).otherwise(0) for name, bit in BITS.items())
 
 
-@cache
+@built_once
 def has(mask: str, component: str) -> Column:
     return F.col(mask).bitwiseAND(BITS[component]) != 0
 
 
-@cache
+@built_once
 def names(mask: str) -> Column:
     """The components of a mask as a sorted array."""
     slots = [F.when(has(mask, name), name).otherwise("") for name in sorted(COMPONENTS)]
@@ -47,7 +47,7 @@ def outcome(failed: str) -> Column:
     )
 
 
-@cache
+@built_once
 def outcome_counts(failed: str) -> tuple[Column, ...]:
     """Aggregates that count rows, in all and by their outcome."""
     mask = F.col(failed)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pingtally.functions.arithmetic import as_column, sum_of
+from pingtally.functions.caching import built_once
 from pingtally.functions.component_sets import mask_where
 from pingtally.sources import schemas
 
@@ -19,7 +19,7 @@ OVERFLOW_KEY = "__other__"
 FIRST_VERSION = "1"
 
 
-@cache
+@built_once
 def flag(component: str) -> Column:
     """True if the component failed, false if it did not, null if the ping does not say."""
     return F.col(f"metrics.boolean.{schemas.FLAG_METRIC.format(component)}")
@@ -46,7 +46,7 @@ def first_value_for(keys: Column | str, values: Column | str, key: Column | str)
     return F.get(values, F.array_position(keys, key).cast("int") - 1)
 
 
-@cache
+@built_once
 def version(key: str) -> Column:
     """The version that the ping's list of versions gives for ``key``."""
     return first_value_for(VERSION_KEYS, VERSION_VALUES, key)
@@ -65,39 +65,39 @@ def implied_attempt(component: str) -> Column:
     return F.lit(False)
 
 
-@cache
+@built_once
 def attempted(component: str) -> Column:
     """Whether the ping is an attempt at the component."""
     return flag(component).isNotNull() | version(component).isNotNull() | implied_attempt(component)
 
 
-@cache
+@built_once
 def attempted_version(component: str) -> Column:
     """The version at which the ping attempts the component; null if it does not attempt it."""
     unversioned = flag(component).isNotNull() | implied_attempt(component)
     return F.coalesce(version(component), F.when(unversioned, FIRST_VERSION))
 
 
-@cache
+@built_once
 def attempted_mask() -> Column:
     """The components that the ping attempts."""
     return mask_where(attempted)
 
 
-@cache
+@built_once
 def failed_mask() -> Column:
     """The components whose flag is true."""
     return mask_where(flag)
 
 
-@cache
+@built_once
 def codes_of_failures() -> Column:
     """An array with the failure code of each component that failed; null if none did."""
     codes = (F.when(flag(name), failure_code(name)) for name in schemas.COMPONENTS)
     return F.when(failed_mask() != 0, F.array(*codes))
 
 
-@cache
+@built_once
 def total_duration() -> Column:
     """The sum of the ping's durations, null as 0, as a decimal that cannot overflow."""
     terms = (F.coalesce(duration(name), F.lit(0)) for name in schemas.COMPONENTS)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pingtally.dates import DAY, DateRange, midnight
 from pingtally.functions.arithmetic import any_of, floor_to
+from pingtally.functions.caching import built_once
 
 MINUTE_SECONDS = 60
 HOUR_SECONDS = 60 * MINUTE_SECONDS
@@ -30,12 +30,12 @@ def plus_seconds(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
 
 
-@cache
+@built_once
 def submission_minute() -> Column:
     return utc_floor("submission_timestamp", MINUTE_SECONDS).alias("minute")
 
 
-@cache
+@built_once
 def submission_hour() -> Column:
     return utc_floor("submission_timestamp", HOUR_SECONDS).alias("hour")
 
@@ -44,7 +44,7 @@ def submission_date() -> Column:
     return date_of("submission_timestamp")
 
 
-@cache
+@built_once
 def date_of(time: str) -> Column:
     """The column ``date`` that goes with a minute, hour or other time."""
     return utc_date(time).alias("date")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.functions import metrics
+from pingtally.functions.caching import built_once
 from pingtally.operators.documents import PING_ORDER
 from pingtally.sources.schemas import COMPONENTS
 
@@ -91,7 +91,7 @@ def counts_per_component(counters: DataFrame) -> DataFrame:
     return counts.where(F.col("attempts") > 0).select("component", *counters.columns)
 
 
-@cache
+@built_once
 def stated(value: str) -> Column:
     """The column ``value`` in a struct that sorts in ping order; null where the value is.
 
@@ -101,7 +101,7 @@ def stated(value: str) -> Column:
     return F.when(F.isnotnull(value), F.struct(*PING_ORDER, F.col(value).alias("value")))
 
 
-@cache
+@built_once
 def _packed_metrics(components: tuple[str, ...]) -> dict[str, Column]:
     fields = {
         "any_failures": metrics.flag,
@@ -129,6 +129,6 @@ def _spread(
     return long.withColumns(picked).drop(*(f"all_{name}" for name in packed))
 
 
-@cache
+@built_once
 def _numbered_names(components: tuple[str, ...]) -> Column:
     return F.posexplode(F.lit(list(components))).alias("position", "component")

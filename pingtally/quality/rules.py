@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.functions.arithmetic import any_of
+from pingtally.functions.caching import built_once
 from pingtally.functions.metrics import VERSION_KEYS, duration, failure_code, flag, success_code
 from pingtally.sinks.tables import write_new_table
 from pingtally.sources.schemas import COMPONENTS
 
 
-@cache
+@built_once
 def rules() -> dict[str, Column]:
     """Each rule, named for its violation, as a condition that is true for a ping that breaks it."""
     keys = F.array_compact(VERSION_KEYS)

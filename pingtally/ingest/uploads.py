@@ -52,12 +52,12 @@ def decode(uploads: DataFrame) -> DataFrame:
 
 
 def on_all_cores(uploads: DataFrame) -> DataFrame:
-    """Spread uploads that lie in fewer partitions than there are cores; leave others as they are.
+    """Spread uploads whose partitions would leave most cores idle; leave others as they are.
 
     Parsing a body costs many times more than moving it, and a batch can be a single file.
     """
     cores = uploads.sparkSession.sparkContext.defaultParallelism
-    few = uploads.rdd.getNumPartitions() < cores
+    few = uploads.rdd.getNumPartitions() < cores / 2
     return uploads.repartition(cores, "upload_id") if few else uploads
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +41,16 @@ def success_chances(
 
 
 def _solve_directly(transitions: pa.Table) -> pa.Table:
-    rows = transitions.to_pylist()
-    codes = list(dict.fromkeys(row["failure_code"] for row in rows))
-    index = {code: position for position, code in enumerate(codes)}
+    codes = transitions["failure_code"].unique()
+    state, next_state = (
+        pc.index_in(transitions[name], codes).fill_null(0).to_numpy()
+        for name in ("failure_code", "next_code")
+    )
+    result, counts = (transitions[name].to_numpy() for name in ("next_result", "transitions"))
+    attempts = np.bincount(state, counts).astype(np.int64)
+    passes = np.bincount(state, counts * (result == "passed"))
     steps = np.zeros((len(codes), len(codes)))
-    attempts, passes = np.zeros(len(codes), dtype=np.int64), np.zeros(len(codes))
-    for row in rows:
-        state = index[row["failure_code"]]
-        attempts[state] += row["transitions"]
-        if row["next_result"] == "passed":
-            passes[state] += row["transitions"]
-        elif row["next_result"] == "failed":
-            steps[state, index[row["next_code"]]] += row["transitions"]
+    np.add.at(steps, (state, next_state), counts * (result == "failed"))
 
     # States from which no pass can be reached stay out of the equations, and so get exactly 0.
     hopeful = newly = passes > 0
@@ -63,8 +62,8 @@ def _solve_directly(transitions: pa.Table) -> pa.Table:
     chances[hopeful] = np.linalg.solve(equations, passes[hopeful])
     return pa.table(
         {
-            "component": [rows[0]["component"]] * len(codes),
-            "failure_code": pa.array(codes, pa.int64()),
+            "component": transitions["component"][: len(codes)],
+            "failure_code": codes,
             "failed_attempts": attempts,
             "chance": chances.clip(0, 1),
         }

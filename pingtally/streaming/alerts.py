@@ -45,9 +45,10 @@ class FailureAlerts(StreamJob):
         alert = (attempts >= ALERT_ATTEMPTS) & (failures >= attempts * ALERT_FAILURE_RATE)
         self.windows.replace(
             counts_per_component(batch)
+            .withColumn("window_start", window["start"])
             # A stream with state does not merge small partitions, and would write a file for each.
             .repartition("component")
-            .groupBy(window["start"].alias("window_start"), "component")
+            .groupBy("window_start", "component")
             .agg(attempts.alias("attempts"), failures.alias("failures"), alert.alias("alert"))
         )
         self.alerts.replace(self.windows.read().where("alert"))

@@ -142,6 +142,7 @@ def test_late_successes_withdraw_an_alert(make_source, output):
     job = FailureAlerts(source, output).drain()
     starts = [at(f"02-09 {time}") for time in ("09:15", "09:30", "09:45", "10:00")]
     assert rows(job.alerts.read()) == [(start, "fxa", 20, 5, True) for start in starts]
+    assert job.read().select("_metadata.file_name").distinct().count() == 1
     add_file(source.folder, "migration_live", [passed])
     assert rows(job.drain().alerts.read()) == []
 

@@ -97,6 +97,11 @@ def time_to_recover(spark: SparkSession, folder: str) -> DataFrame:
     return retries.spells_of_failure(PingSource(spark, folder).pings("migration"))
 
 
+def recovery_by_upgrade(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a new build cures failures: retries that pass, with and without an upgrade."""
+    return retries.recovery_by_build(PingSource(spark, folder).pings("migration"))
+
+
 def version_adoption(
     spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
 ) -> DataFrame:

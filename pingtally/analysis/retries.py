@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pingtally.functions.arithmetic import ratio
 from pingtally.functions.component_sets import POSITIONS, has
 from pingtally.functions.metrics import attempted_mask, codes_of_failures, failed_mask
 from pingtally.functions.time import DAY_SECONDS, HOUR_SECONDS, plus_seconds
@@ -49,6 +50,29 @@ def recovery_by_attempt(pings: DataFrame, last_number: int = 10) -> DataFrame:
     )
 
 
+def recovery_by_build(pings: DataFrame) -> DataFrame:
+    """Retries of a failure per component and build, and how many of them passed.
+
+    A retry is ``upgraded`` if the failure before it was on another build.
+    """
+
+    def previous(name: str) -> Fold:
+        result = F.struct(has("failed", name).alias("failed"), "app_build")
+        return before(F.when(has("attempted", name), result))
+
+    folds = {f"previous_{name}": previous(name) for name in COMPONENTS}
+    runs = _runs(pings, "client_info.app_build", **folds)
+    upgraded = ~F.col("app_build").eqNullSafe(F.col("previous.app_build"))
+    passed = F.getbit("failed", "position") == 0
+    return (
+        each_component_in(runs, "attempted", "previous")
+        .where("previous.failed")
+        .groupBy("component", "app_build", upgraded.alias("upgraded"))
+        .agg(F.count("*").alias("retries"), F.count_if(passed).alias("recoveries"))
+        .withColumn("recovery_rate", ratio("recoveries", "retries"))
+    )
+
+
 def failure_transitions(pings: DataFrame) -> DataFrame:
     """Failed attempts per component and code, by what came next: 'failed', 'passed' or 'none'."""
 
@@ -56,7 +80,8 @@ def failure_transitions(pings: DataFrame) -> DataFrame:
         failed, code = has("failed", name), F.get("codes", POSITIONS[name])
         return F.when(has("attempted", name), F.struct(failed.alias("failed"), code.alias("code")))
 
-    runs = _runs(pings, **{f"next_{name}": after(result(name)) for name in COMPONENTS})
+    folds = {f"next_{name}": after(result(name)) for name in COMPONENTS}
+    runs = _runs(pings, codes_of_failures().alias("codes"), **folds)
     next_failed = F.col("next.failed")
     next_result = F.when(next_failed, "failed").when(~next_failed, "passed").otherwise("none")
     return (
@@ -75,9 +100,9 @@ def failing_streaks(pings: DataFrame, reasons: DataFrame, at_least: int = 3) ->
     """The clients whose last attempts at a component, ``at_least`` that many, have all failed."""
     passed = F.col("attempted").bitwiseXOR(F.col("failed"))
     unresolved = F.col("failed").bitwiseAND(F.bitwise_not(F.zeroifnull("passed_later")))
-    runs = _runs(pings, passed_later=after(passed, F.bit_or)).withColumn("unresolved", unresolved)
+    runs = _runs(pings, codes_of_failures().alias("codes"), passed_later=after(passed, F.bit_or))
     streaks = (
-        each_component_in(runs, "unresolved")
+        each_component_in(runs.withColumn("unresolved", unresolved), "unresolved")
         .withColumn("code", F.get("codes", "position"))
         .groupBy("client_id", "component")
         .agg(
@@ -119,12 +144,7 @@ def _was_failing(component: str) -> Fold:
     return before(F.when(has("attempted", component), has("failed", component)))
 
 
-def _runs(pings: DataFrame, **folds: Fold) -> DataFrame:
-    """One row per document: the masks ``attempted`` and ``failed``, ``codes``, and the folds."""
-    return client_documents(
-        pings,
-        attempted_mask().alias("attempted"),
-        failed_mask().alias("failed"),
-        codes_of_failures().alias("codes"),
-        **folds,
-    )
+def _runs(pings: DataFrame, *columns: Column | str, **folds: Fold) -> DataFrame:
+    """``client_documents`` with the masks ``attempted`` and ``failed``."""
+    masks = (attempted_mask().alias("attempted"), failed_mask().alias("failed"))
+    return client_documents(pings, *masks, *columns, **folds)

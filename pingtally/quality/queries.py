@@ -12,6 +12,7 @@ from pingtally.quality.codes import unknown_codes
 from pingtally.quality.distortion import failure_rate_distortion
 from pingtally.quality.grain_drift import grain_drift
 from pingtally.quality.rules import quarantine_violations
+from pingtally.quality.shared_ids import reused_sequence_numbers
 from pingtally.sinks.scratch import scratch_folder
 from pingtally.sources.pings import KINDS, LIVE, STABLE, PingSource
 
@@ -50,6 +51,11 @@ def heavy_client_distortion(spark: SparkSession, folder: str, today: date = TODA
     return failure_rate_distortion(PingSource(spark, folder).unified(today))
 
 
+def shared_client_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Client ids that several devices share, which the per-client figures take for one."""
+    return reused_sequence_numbers(PingSource(spark, folder).pings("migration"))
+
+
 def history_grain_drift(
     spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
 ) -> DataFrame:

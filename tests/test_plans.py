@@ -82,6 +82,12 @@ def test_with_heavy_clients_pings_are_shuffled_in_blocks_and_never_joined(
     assert not re.search("Join|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize("name", ["retry_recovery", "time_to_recover", "recovery_by_upgrade"])
+def test_failure_codes_are_not_read_where_they_are_not_used(spark, sample, plan_of, name):
+    read = re.findall(r"ReadSchema: (.*)", plan_of(QUERIES[name](spark, sample)))
+    assert read and not any("failure_reason" in schema for schema in read)
+
+
 def test_a_dashboard_that_asks_for_one_date_reads_one_side(spark, sample, output, plan_of):
     tables = ReportTables(ATTEMPTS_BY_MINUTE, PingSource(spark, sample), output)
     tables.deploy(HISTORY_START, TODAY)

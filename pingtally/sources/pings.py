@@ -20,7 +20,7 @@ from pingtally.functions.time import date_within, submission_date, time_within
 from pingtally.operators.activity import client_activity
 from pingtally.operators.reasons import reason_lookup
 from pingtally.sinks.files import Folder
-from pingtally.sources.schemas import TABLE_SCHEMAS, differences
+from pingtally.sources.schemas import TABLE_SCHEMAS, differences, pruned
 
 KINDS = ("migration", "baseline", "core")
 STABLE, LIVE = "stable", "live"
@@ -113,11 +113,12 @@ class PingSource:
         """The labels of the reason codes, ready to be joined."""
         return reason_lookup(self.table("reason_codes"))
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream that picks up its files as they appear, also in subfolders."""
+    def stream(self, name: str, *fields: str) -> DataFrame:
+        """A table, or some ``fields`` of it, as a stream that picks up its files as they appear."""
         if not Folder(self.spark, self.path(name)).exists():
             raise FileNotFoundError(self.path(name))
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        schema = TABLE_SCHEMAS[name]
+        reader = self.spark.readStream.schema(pruned(schema, fields or schema.names))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default a stream skips files that were last modified a week before its newest one.

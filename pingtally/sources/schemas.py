@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql.types import (
     ArrayType,
@@ -102,6 +102,16 @@ def extended(schema: StructType, **fields: DataType) -> StructType:
     return StructType([*schema.fields, *record(**fields).fields])
 
 
+def pruned(schema: StructType, paths: Sequence[str]) -> StructType:
+    """``schema`` cut to the fields with these dotted paths, and all below them."""
+    kept = {}
+    for field in schema:
+        below = [path.partition(".")[2] for path in paths if path.partition(".")[0] == field.name]
+        if below:
+            kept[field.name] = field.dataType if "" in below else pruned(field.dataType, below)
+    return record(**kept)
+
+
 def differences(declared: DataType, found: DataType, path: str = "") -> Iterator[str]:
     """Where ``found`` lacks a declared field or gives it another type. Extra fields are fine."""
     if isinstance(declared, StructType) and isinstance(found, StructType):

@@ -69,6 +69,8 @@ class RetryBursts(StreamJob):
     from that copy instead of adding its pings again.
     """
 
+    fields = ("submission_timestamp", "client_info.client_id", "metrics.boolean")
+
     def __init__(self, source: PingSource, folder: str):
         super().__init__(source, folder)
         self.table = DatedTable(self.spark, f"{folder}/bursts", _SCHEMA)

@@ -25,6 +25,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # What to read of a ping, if not all. Spark cannot tell which fields ``store`` is going to use.
+    fields: tuple[str, ...] = ()
+
     def __init__(self, source: PingSource, folder: str):
         self.source = source
         self.spark = source.spark
@@ -33,7 +36,7 @@ class StreamJob(ABC):
 
     def stream(self) -> DataFrame:
         """The stream whose batches go to ``store``."""
-        return self.source.stream("migration_live")
+        return self.source.stream("migration_live", *self.fields)
 
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:

@@ -12,6 +12,7 @@ from pingtally.functions.arithmetic import floor_to
 from pingtally.functions.time import date_of, submission_minute
 from pingtally.operators.activity import client_activity, client_hours, merge_client_hours
 from pingtally.operators.components import unpivot_components
+from pingtally.operators.documents import PING_ORDER
 from pingtally.plans import catalog
 from pingtally.reports.attempts import first_tries, outcomes_by_minute
 from pingtally.reports.clients import totals_by_hour
@@ -32,6 +33,8 @@ class LiveAttempts(StreamJob):
     trace at the old one.
     """
 
+    fields = ("submission_timestamp", "client_info.client_id", "metrics.boolean")
+
     def __init__(self, source: PingSource, folder: str, today: date | None = None):
         super().__init__(source, folder)
         self.today = today
@@ -39,12 +42,14 @@ class LiveAttempts(StreamJob):
         self.tries = LandingTable(self.spark, f"{folder}/tries", tries)
         self.table = SnapshotTable(self.spark, f"{folder}/live", catalog.ATTEMPTS_BY_MINUTE.schema)
 
+    def stream(self) -> DataFrame:
+        start = midnight(self.today or current_date())
+        return super().stream().where(F.col("submission_timestamp") >= start)
+
     def store(self, batch: DataFrame, number: int) -> None:
-        today = self.today or current_date()
-        from_today_on = batch.where(F.col("submission_timestamp") >= midnight(today))
-        self.tries.write_batch(first_tries(from_today_on, Grain.DAY), number)
+        self.tries.write_batch(first_tries(batch, Grain.DAY), number)
         clients = (
-            self.tries.read([today])
+            self.tries.read([self.today or current_date()])
             .groupBy("client_id")
             .agg(F.min("minute").alias("minute"), F.bit_or("failed").alias("failed"))
         )
@@ -61,6 +66,7 @@ class MinuteCounts(SummarizingJob):
         "date date, minute timestamp, component string, version string, "
         "measure string, value string, count bigint"
     )
+    fields = ("submission_timestamp", "metrics")
     _MEASURES = ("failure_reason", "success_reason", "duration_bucket")
 
     def summarize(self, batch: DataFrame) -> dict[str, DataFrame]:
@@ -111,6 +117,7 @@ class ComponentAttempts(SummarizingJob):
     """
 
     schema = catalog.COMPONENT_ATTEMPTS.schema
+    fields = (*PING_ORDER, "client_info.client_id", "metrics")
 
     def summarize(self, batch: DataFrame) -> dict[str, DataFrame]:
         return {

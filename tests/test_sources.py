@@ -41,6 +41,12 @@ def test_date_folders_are_streamed_and_those_out_of_range_not_opened(spark, make
     assert rows(today.select("client_info.client_id")) == [("b",)]
 
 
+def test_a_stream_can_be_cut_to_nested_fields(make_source):
+    stream = make_source().stream("core_live", "metadata.uri.app_version", "client_id")
+    nested = "struct<uri:struct<app_version:string>>"
+    assert stream.dtypes == [("client_id", "string"), ("metadata", nested)]
+
+
 def test_a_missing_table_is_an_error_also_for_a_stream(spark, tmp_path):
     source = PingSource(spark, str(tmp_path))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingtally.sinks.files import Folder
+from pingtally.sinks.files import Folder, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,12 +28,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared one. It is removed when the application ends."""
-    folder = Folder(spark, shared_folder(spark)).make(f"pingtally-{uuid.uuid4().hex}")
-    folder.remove_at_exit()
-    return folder.path
+    return _new_folder(spark).path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: smaller, of known size, and read column by column."""
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``stored`` whose tables are removed at the end of the block."""
+    folder = _new_folder(spark)
+    try:
+        yield lambda rows: _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    folder = Folder(spark, shared_folder(spark)).make(f"pingtally-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -42,9 +42,12 @@ ship_with_tasks(__name__)
 _STEM_LENGTHS = (4, 5, 7)
 _MIN_LIFT = 4
 _STEPS, _RATE = 400, 0.2
-_CUE_PENALTY = 0.2
 _SENTENCE_BIAS = -6.0
 
+# A unit of a cue's weight costs this much over the square of the number of toxic examples with it.
+# Among so many features some lean to the toxic side by chance, and those are the rare ones.
+_CUE_PENALTY = 12.0
+
 _VERDICT = """struct<score: double, n_sentences: long,
     offending: array<struct<start: long, end: long, score: double>>>"""
 
@@ -56,7 +59,8 @@ class Sentences:
         self.words = Words(texts, ALPHANUMERIC_WORD)
         self.data, self.text_starts = utf8_bytes(texts)
         spaces = np.flatnonzero(self.data[1:] <= ord(" ")) + 1
-        ends = spaces[np.isin(self.data[spaces - 1], list(b".!?")) | (self.data[spaces] == ord("\n"))]
+        after_stop = np.isin(self.data[spaces - 1], list(b".!?"))
+        ends = spaces[after_stop | (self.data[spaces] == ord("\n"))]
         ends = np.sort(np.append(ends, self.text_starts))
         opens = np.zeros(len(self.words.codes) + 1, bool)
         opens[np.searchsorted(self.words.starts, ends)] = True
@@ -76,7 +80,7 @@ class Sentences:
         ]
 
     def with_cues(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the position in ``cues`` of a feature that it has."""
+        """The distinct pairs of a sentence and the position in ``cues`` of a feature of it."""
         index, pairs = pd.Index(cues), []
         for feature in self.features():
             cue = index.get_indexer(feature)[self.words.codes]
@@ -100,9 +104,9 @@ class ToxicityModel:
     def assess(self, text: Column | str, offending_from: float = 0.3) -> Column:
         """A struct of the text's ``score``, ``n_sentences`` and ``offending`` sentences.
 
-        Those are the sentences that score ``offending_from`` or more, each with its ``score`` and its
-        span from ``start`` up to ``end`` in code points. A null or empty text has no sentences, and
-        the leak as its score.
+        Those are the sentences that score ``offending_from`` or more, each with its ``score`` and
+        its span from ``start`` up to ``end`` in code points. A null or empty text has no sentences,
+        and the leak as its score.
         """
         return text_column(partial(self._assess, offending_from), _VERDICT, text)
 
@@ -127,25 +131,25 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 20_000
 ) -> ToxicityModel:
-    """Learn ``labels`` (``doc_id``, ``label``) from the texts of at most ``max_examples`` documents.
+    """Learn ``labels`` (``doc_id``, ``label``) from at most ``max_examples`` documents.
 
-    Null labels and labels without a document are ignored, null texts are empty, and repeated rows and
-    copies count once. Equally telling cues are ranked by their hashes. Without any example there are
-    no cues and every text scores the leak's prior, 0.1. Other columns are ignored.
+    Null labels and labels without a document are ignored, null texts are empty, and repeated rows
+    and copies count once. Equally telling cues are ranked by their hashes. Without any example
+    there are no cues and every text scores the leak's prior, 0.1. Other columns are ignored.
     """
     with working_tables(docs.sparkSession) as store:
         examples = store(labelled_sample(docs, labels, max_examples))
-        cues = _choose_cues(examples, max_cues)
+        cues, support = _choose_cues(examples, max_cues)
         bags = map_chunks(
             examples.withColumn("draw", F.xxhash64("text")),
             partial(_bags, cues),
             "draw long, label double, sentences array<int>, cues array<int>",
         ).toArrow()
-    return _fit(cues, bags.sort_by("draw"))
+    return _fit(cues, _CUE_PENALTY / support**2, bags.sort_by("draw"))
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The features of several toxic examples that are much rarer among the others, best first."""
+def _choose_cues(examples: DataFrame, max_cues: int) -> list[np.ndarray]:
+    """The features that are much more common in toxic examples, and how many of those have each."""
     toxic, total = examples.agg(F.sum("label"), F.count("*")).fillna(0).first()
     toxic_rate = F.col("toxic") / (toxic + 1)
     clean_rate = (F.col("n") - F.col("toxic") + 0.5) / (total - toxic + 1)
@@ -157,7 +161,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
         .orderBy(F.desc(F.round(toxic_rate * F.log(toxic_rate / clean_rate), 9)), "feature")
         .limit(max_cues)
     )
-    return chosen.toArrow()["feature"].to_numpy()
+    return [column.to_numpy() for column in chosen.select("feature", "toxic").toArrow().columns]
 
 
 def _count_features(chunk: pa.RecordBatch) -> dict:
@@ -174,7 +178,8 @@ def _count_features(chunk: pa.RecordBatch) -> dict:
 def _bags(cues: np.ndarray, chunk: pa.RecordBatch) -> dict:
     sentences = Sentences(chunk["text"])
     sentence, cue = sentences.with_cues(cues)
-    offsets = np.searchsorted(sentences.text_of[sentence], np.arange(len(chunk) + 1)).astype(np.int32)
+    bag = sentences.text_of[sentence]
+    offsets = np.searchsorted(bag, np.arange(len(chunk) + 1)).astype(np.int32)
     return {
         "draw": chunk["draw"],
         "label": chunk["label"],
@@ -188,10 +193,10 @@ def _hazards(logits: np.ndarray, text_of: np.ndarray, leak_logit, n_texts: int)
     return np.bincount(text_of, np.logaddexp(0, logits), n_texts) + np.logaddexp(0, leak_logit)
 
 
-def _fit(cues: np.ndarray, bags: pa.Table) -> ToxicityModel:
+def _fit(cues: np.ndarray, penalties: np.ndarray, bags: pa.Table) -> ToxicityModel:
     """Maximise the labels' likelihood less a penalty on the weights, which are never negative."""
     labels = bags["label"].to_numpy()
-    cue, sentence = (bags[name].combine_chunks().flatten().to_numpy() for name in ("cues", "sentences"))
+    cue, sentence = (pc.list_flatten(bags[name]).to_numpy() for name in ("cues", "sentences"))
     bag = np.repeat(np.arange(len(labels)), pc.list_value_length(bags["cues"]).to_numpy())
     suspects, row = np.unique(bag << 32 | sentence, return_inverse=True)
     bag_of = suspects >> 32
@@ -204,7 +209,7 @@ def _fit(cues: np.ndarray, bags: pa.Table) -> ToxicityModel:
         by_weight = np.bincount(cue, (by_hazard[bag_of] * sigmoid(logits))[row], len(cues))
         # One imagined example without cues, a tenth of it toxic, keeps the leak finite.
         by_leak = (by_hazard.sum() + 1) * sigmoid(leak) - 0.1
-        return 2 * roots * (by_weight + _CUE_PENALTY), by_leak
+        return 2 * roots * (by_weight + penalties), by_leak
 
     descend((roots, leak), gradients, _STEPS, _RATE)
     useful = roots**2 > 0.01

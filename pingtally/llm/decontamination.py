@@ -5,7 +5,8 @@ window has all of them, so with the shingles ordered by their rarity in the corp
 prefix is the first alone. Only its occurrences are joined. Each fixes where the window would start;
 it must fit into the document from there, and the words at that place are then compared exactly.
 
-Everything is DataFrame code. A benchmark of ordinary size is broadcast, and then no text is shuffled.
+Everything is DataFrame code. A benchmark of ordinary size is broadcast, and then no text is
+shuffled.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Language identification by words first, and by character n-grams for words that are unknown.
 
 A word that any language's model has is scored by its log frequency in each. Any other word gets the
-mean score of its longest known n-grams, of 4 characters, else 3, 2 or 1. What a language lacks scores
-a fixed floor. The language with the greatest sum over the text's words wins. This is the HeLI method
-of Jauhiainen, Lindén and Jauhiainen (2016).
+mean score of its longest known n-grams, of 4 characters, else 3, 2 or 1. What a language lacks
+scores a fixed floor. The language with the greatest sum over the text's words wins. This is the
+HeLI method of Jauhiainen, Lindén and Jauhiainen (2016).
 
 Spark counts over all training texts. The model keeps what makes up a least share of its language,
 which bounds its size however large the corpus is. Predicting needs no shuffle.
@@ -45,7 +45,7 @@ MAX_MODEL_ENTRIES = 20_000_000
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """``gains`` has, per language, positions in ``keys`` and their log10 frequency over the floor."""
+    """Per language, ``gains`` has positions in ``keys`` and log10 frequencies over the floor."""
 
     keys: np.ndarray
     gains: dict[str, tuple[np.ndarray, np.ndarray]]
@@ -94,9 +94,9 @@ class LanguageIdentifier:
 def fit_language_identifier(docs: DataFrame, min_share: float = 2e-6) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows; words are runs of letters, in lower case.
 
-    A language keeps at most 1 / ``min_share`` words and as many n-grams of each length. Rows without
-    a language or without words teach nothing, repeated rows count each time, and other columns are
-    ignored.
+    A language keeps at most 1 / ``min_share`` words and as many n-grams of each length. Rows
+    without a language or without words teach nothing, repeated rows count each time, and other
+    columns are ignored.
     """
     with working_tables(docs.sparkSession) as store:
         counts = store(
@@ -126,7 +126,7 @@ def fit_language_identifier(docs: DataFrame, min_share: float = 2e-6) -> Languag
 
 
 def _character_grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word and the hash of an n-gram of it. Beyond length 1, spaces mark its two ends."""
+    """Pairs of a word and the hash of an n-gram of it. Beyond length 1, spaces mark its ends."""
     points, bounds = code_points(words)
     if length > 1:
         points = np.insert(points, np.repeat(bounds, 2)[1:-1], ord(" "))

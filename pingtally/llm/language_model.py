@@ -3,7 +3,7 @@
 1. The texts are stored as blocks of token codes.
 2. Each block sends its distinct n-grams, with their training counts, to the shards that own them.
 3. Each shard adds up the counts and answers every block with the totals of its n-grams.
-4. Each block builds the part of the backoff automaton that its texts can reach, and runs through it.
+4. Each block builds the part of the backoff automaton that its texts reach, and runs through it.
 
 Shards own ranges of hashes, and a block asks for an n-gram once, so frequent words cause no skew.
 Nothing is pruned or broadcast. N-grams travel as packed arrays, a third of the size of rows.
@@ -35,7 +35,8 @@ _BLOCK = """doc_ids array<long>, learned array<boolean>, lengths array<long>, si
     stream binary, token_keys binary"""
 _QUESTION = "shard long, block long, length long, keys binary, seen binary"
 _ANSWER = "shard long, block long, length long, counts binary, tokens long, distinct_tokens long"
-_SCORE = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORE = """doc_id long, learned boolean, n_tokens long, n_known long,
+    base_score double, score double"""
 
 
 def score_texts(
@@ -48,12 +49,12 @@ def score_texts(
 ) -> DataFrame:
     """Score every row of ``docs`` by a model of the rows for which ``learn_from`` is true.
 
-    A text's tokens are its words, with A-Z lower-cased, and one end token. The result has ``doc_id``,
-    ``learned``, ``n_tokens``, ``n_known`` (tokens that the training texts have), ``train_tokens``,
-    ``base_score`` (log10 probability by word counts alone, with 0.1 added to each and to one class
-    of unknown words), ``score`` (the same by n-grams up to ``order``) and its ``perplexity``.
-    ``block_bytes`` and ``shard_grams`` size the tasks and do not change the result. N-grams are
-    told apart by 64-bit hashes.
+    A text's tokens are its words, with A-Z lower-cased, and one end token. The result has
+    ``doc_id``, ``learned``, ``n_tokens``, ``n_known`` (tokens that the training texts have),
+    ``train_tokens``, ``base_score`` (log10 probability by word counts alone, with 0.1 added to each
+    and to one class of unknown words), ``score`` (the same by n-grams up to ``order``) and its
+    ``perplexity``. ``block_bytes`` and ``shard_grams`` size the tasks and do not change the result.
+    N-grams are told apart by 64-bit hashes.
 
     A null or empty text is the end token alone. A null ``learn_from`` is false, and with nothing to
     learn from all scores are 0. Repeated rows count and are scored each time, ``doc_id`` is only
@@ -178,7 +179,7 @@ def _score(block: dict, answers: pa.Table, order: int, mass: float, strength: fl
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Integers compressed with their bytes grouped by significance, so that small ones take little."""
+    """Integers compressed with their bytes grouped by significance, so small ones take little."""
     return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 

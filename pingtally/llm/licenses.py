@@ -62,7 +62,8 @@ NOTICES = (
 )
 
 _SCAN = """struct<n_words: long, notices: array<struct<
-    label: string, phrase: string, word: long, start: long, end: long, edits: int, similarity: double
+    label: string, phrase: string, word: long, start: long, end: long,
+    edits: int, similarity: double
 >>>"""
 _BLANKED = bytes(byte if re.match(ALPHANUMERIC_WORD, chr(byte)) else 32 for byte in range(256))
 
@@ -71,9 +72,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``notices``, ``labels`` and ``score``.
 
     Texts and phrases are compared as their words, with A-Z lower-cased and punctuation ignored, and
-    a match covers whole words. Each of ``notices`` has its label and phrase, the number of its first
-    ``word``, its span from ``start`` up to ``end`` in code points of the text (all from 0), its
-    ``edits``, and the ``similarity`` that they leave. ``labels`` is distinct and sorted, and
+    a match covers whole words. Each of ``notices`` has its label and phrase, the number of its
+    first ``word``, its span from ``start`` up to ``end`` in code points of the text (all from 0),
+    its ``edits``, and the ``similarity`` that they leave. ``labels`` is distinct and sorted, and
     ``score`` is the best similarity.
 
     A null or empty text has no words, no notices and score 0. Of overlapping matches of one phrase

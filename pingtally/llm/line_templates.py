@@ -2,8 +2,8 @@
 
 The tree has a fixed depth: a line goes down by its number of tokens and then by its leading tokens.
 Tokens with a digit are wildcards from the start. Within a leaf, each token is counted at its
-position, and those that are much rarer than the bulk of their line become wildcards too. What is left
-is the line's template, and the lines of templates that recur across documents are dropped.
+position, and those that are much rarer than the bulk of their line become wildcards too. What is
+left is the line's template, and the lines of templates that recur across documents are dropped.
 
 Each level is a count or a join, so the result does not depend on the order of the lines and no task
 holds a whole leaf. Leaves with too few documents to have a recurring template are not expanded.
@@ -30,7 +30,8 @@ class TemplateRules:
 
     Wildcards replace words only while ``constant_share`` of a line's tokens stay. A template recurs
     if ``min_documents`` different texts have it. One with fewer than ``telling_tokens`` constant
-    tokens does that by chance in any large corpus, and must also be in ``chance_share`` of all rows.
+    tokens does that by chance in any large corpus, and must also be in ``chance_share`` of all
+    rows.
     """
 
     leading_tokens: int = 2
@@ -93,7 +94,8 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     from the corpus. Ties between such texts go to the smallest id.
 
     Null and empty texts and lines without a word stay as they are. Repeated rows and copies of a
-    text all get the same result. Other columns pass through; one called ``dropped_lines`` is replaced.
+    text all get the same result. Other columns pass through; one called ``dropped_lines`` is
+    replaced.
     """
     is_original = F.sum(F.when(F.col("is_first"), F.col("share"))) > 0.5
     borrowed = F.collect_set(F.when(~F.col("is_first"), F.col("line_no")))
@@ -151,7 +153,7 @@ def _lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _templates(lines: DataFrame, rules: TemplateRules, store: Callable) -> DataFrame:
-    """The ``template`` of each distinct ``wording``, its ``key`` and its number of ``constants``."""
+    """The ``template`` of each ``wording``, its ``key`` and its number of ``constants``."""
     fields = (
         lines.select("leaf", "wording", "tokens")
         .distinct()

@@ -1,15 +1,16 @@
 """Mixing sources to target weights, into shuffled shards.
 
 1. Each source gets a target in words: its weight's share, up to a number of epochs of it.
-2. Its documents are put into a seeded order. It draws whole epochs, and then documents in that order
+2. Its documents are put into a seeded order. It draws whole epochs, then documents in that order
    until the target is met. Consecutive draws form blocks, which gives it an exact quota of blocks.
 3. A tree halves the range of shards again and again. Each node splits its sources' quotas between
    its halves by a multivariate hypergeometric draw, as shuffling all blocks and cutting the pile
    would, but with counts alone.
 4. Each shard takes its ranges of every source's permuted blocks, and shuffles them by itself.
 
-Only ids and sizes are moved. The running totals of step 2 have two levels, so that a task sees about
-the square root of the number of a source's documents. Windows without a key see one row per source.
+Only ids and sizes are moved. The running totals of step 2 have two levels, so that a task sees
+about the square root of the number of a source's documents. Windows without a key see one row per
+source.
 """
 
 from __future__ import annotations
@@ -39,10 +40,10 @@ _NODE = "low long, high long, source_no int, first long, blocks long"
 
 @dataclass(frozen=True)
 class MixPlan:
-    """The mix has ``volume`` times the corpus's words, and no source more than ``max_epochs`` times.
+    """The mix has ``volume`` times the corpus's words, and no source over ``max_epochs`` times.
 
-    Shards have about ``shard_words`` words. Blocks have ``block_documents`` draws, or as many more as
-    keeps their number within what can be sampled.
+    Shards have about ``shard_words`` words. Blocks have ``block_documents`` draws, or as many more
+    as keeps their number within what can be sampled.
     """
 
     volume: float = 1.0
@@ -99,11 +100,12 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan())
     """``document_sizes`` with ``source_size``, ``target``, ``taken`` words and ``placements``.
 
     ``weights`` has ``source`` and ``weight``. ``placements`` lists the ``shard`` and ``position``,
-    both from 0, of each time that the mix takes the document. Documents are taken whole, and a source
-    misses its target by at most half of one. The result depends only on the input and the seed.
+    both from 0, of each time that the mix takes the document. Documents are taken whole, and a
+    source misses its target by at most half of one. The result depends only on the input and the
+    seed.
 
-    Null is a source like any other. Sources without a positive weight and documents without words are
-    never taken. Ties in the seeded order go to the smaller id.
+    Null is a source like any other. Sources without a positive weight and documents without words
+    are never taken. Ties in the seeded order go to the smaller id.
     """
     with working_tables(sizes.sparkSession) as store:
         sources = store(source_targets(sizes, weights, plan).withColumnRenamed("source", "name"))

@@ -121,7 +121,8 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         }
 
     wanted = texts.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
-    return map_chunks(wanted, shingle, "node long, shingles array<long>").where("size(shingles) > 0")
+    sets = map_chunks(wanted, shingle, "node long, shingles array<long>")
+    return sets.where("size(shingles) > 0")
 
 
 def _inverted_lists(
@@ -155,7 +156,9 @@ def _inverted_lists(
 
 def _unsettled(lists: DataFrame, links: DataFrame) -> DataFrame:
     """The entries, with their ``component``, of the lists that hold more than one component."""
-    entries = lists.join(links, "node", "left").withColumn("component", F.coalesce("parent", "node"))
+    entries = lists.join(links, "node", "left").withColumn(
+        "component", F.coalesce("parent", "node")
+    )
     mixed = (
         entries.groupBy("value")
         .agg((F.min("component") < F.max("component")).alias("mixed"))
@@ -165,7 +168,7 @@ def _unsettled(lists: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _cells(nodes: DataFrame, settled: Column, cell_documents: int) -> DataFrame:
-    """Each node's ``cell``. Nodes that are ``settled`` in a component share cells with no others."""
+    """Each node's ``cell``. Nodes ``settled`` in a component share cells with no others."""
     nodes = nodes.withColumn("group", F.struct("head", settled.alias("settled")))
     slots = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SLOT))
     groups = nodes.groupBy("group").agg(F.ceil(slots / cell_documents).alias("parts"))

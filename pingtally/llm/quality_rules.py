@@ -69,7 +69,7 @@ def language_references(docs: DataFrame, common_words: int = 16) -> list[Referen
     shares are rounded first, so that the exact median takes a bounded histogram.
     """
     shares = map_chunks(docs.select("lang", "text"), _class_shares, "lang string, of array<double>")
-    medians = [F.median(F.round(F.col("of")[number], 3)) for number in range(len(CHARACTER_CLASSES))]
+    medians = [F.median(F.round(F.col("of")[n], 3)) for n in range(len(CHARACTER_CLASSES))]
     typical = shares.where(F.array_max("of") > 0).groupBy("lang").agg(F.array(*medians))
     classes = dict(typical.head(MAX_LANGUAGES + 1))
     if len(classes) > MAX_LANGUAGES:
@@ -100,14 +100,15 @@ def judge_quality(
 
     ``word_chars`` counts the code points in words, ``n_symbols`` those of ``SYMBOLS``,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
-    words in three-word windows that the text has more than once. ``base_failed`` says that it is too
-    short to have a distribution, or too repetitive. Any other text is ``kept`` if its
+    words in three-word windows that the text has more than once. ``base_failed`` says that it is
+    too short to have a distribution, or too repetitive. Any other text is ``kept`` if its
     ``character_distance`` and ``word_distance`` from its ``reference`` are within the limits. The
     latter limit is widened by what chance alone adds at the text's length.
 
-    The reference is that of the row's ``lang``; if that is null or has none it is the nearest, and of
-    equally near ones the first. Without references the distances are null and pass. A null or empty
-    text has no words and fails. Repeated rows get repeated results; other columns are ignored.
+    The reference is that of the row's ``lang``; if that is null or has none it is the nearest, and
+    of equally near ones the first. Without references the distances are null and pass. A null or
+    empty text has no words and fails. Repeated rows get repeated results; other columns are
+    ignored.
     """
     lines = F.filter(F.split(whole_text("text"), "\n"), lambda line: line.rlike(SPACED_WORD))
     repeated = (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")

@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder with the tables ``documents``, ``labels`` and ``benchmark``.
 
-Each returns one row per document. Those that learn hold a fold of the documents out, by a checksum of
-the id, and say so in ``held_out``, so that their accuracy can be read off the result.
+Each returns one row per document. Those that learn hold a fold of the documents out, by a checksum
+of the id, and say so in ``held_out``, so that their accuracy can be read off the result.
 """
 
 from __future__ import annotations

@@ -67,7 +67,7 @@ def learn_contexts(texts: DataFrame, max_words: int) -> WordContexts:
         .toArrow()
     )
     vectors = np.zeros((len(keys), CONTEXT_DIMENSIONS))
-    vectors[sums["word"].to_numpy()] = np.transpose([total.to_numpy() for total in sums.columns[1:]])
+    vectors[sums["word"].to_numpy()] = np.transpose([part.to_numpy() for part in sums.columns[1:]])
     vectors = _unit(vectors)
     centred = _unit(vectors - vectors.sum(axis=0) / max(len(keys), 1))
     return WordContexts(keys, centred.astype(np.float32))

@@ -57,7 +57,7 @@ def map_chunks(
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """The rows that ``compute`` returns, as named arrays, for each chunk of rows with a ``text``."""
+    """The rows that ``compute`` returns, as named arrays, per chunk of rows with a ``text``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

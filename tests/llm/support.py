@@ -29,7 +29,9 @@ CLASHING_COLUMNS = """row node parent value words tokens size score kept label l
 def prose(seed: int, n_words: int, letters: str = "abcdefghiklmnoprstu") -> str:
     """Invented words, so many different ones that two texts share no passage by chance."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(4, 8))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(letters, k=chance.randint(4, 8))) for _ in range(n_words)
+    )
 
 
 def edited(text: str, seed: int, n_edits: int) -> str:

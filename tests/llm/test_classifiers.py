@@ -15,7 +15,15 @@ from pingtally.llm.quality_classifier import best_temperature, fit_quality_class
 from pingtally.llm.random_indexing import learn_contexts
 from pingtally.llm.text import hash_strings
 from pingtally.llm.toxicity import fit_toxicity_model
-from tests.llm.support import by_id, document_table, documents, labels_of, odd_documents, odd_rows, prose
+from tests.llm.support import (
+    by_id,
+    document_table,
+    documents,
+    labels_of,
+    odd_documents,
+    odd_rows,
+    prose,
+)
 
 
 @pytest.mark.parametrize(
@@ -25,7 +33,9 @@ from tests.llm.support import by_id, document_table, documents, labels_of, odd_d
         (queries.toxicity_scores, "toxic", 1, 2, 4, 0.85),
     ],
 )
-def test_accuracy_on_held_out_labels(spark, large_sample, query, label, rare, fold, folds, least_f1):
+def test_accuracy_on_held_out_labels(
+    spark, large_sample, query, label, rare, fold, folds, least_f1
+):
     result = by_id(query(spark, large_sample))
     assert len(result) == read_table(spark, large_sample, "documents").count()
     for doc_id, row in result.items():
@@ -45,12 +55,16 @@ def test_accuracy_on_held_out_labels(spark, large_sample, query, label, rare, fo
         (queries.language_predictions, 2, 4),
     ],
 )
-def test_held_out_labels_and_the_layout_change_no_score(spark, sample, tmp_path, query, fold, folds):
+def test_held_out_labels_and_the_layout_change_no_score(
+    spark, sample, tmp_path, query, fold, folds
+):
     def spoilt(name: str, value):
         return F.when(in_fold(fold, folds), value).otherwise(F.col(name))
 
     labels = read_table(spark, sample, "labels")
-    labels = labels.withColumns({name: spoilt(name, 1 - F.col(name)) for name in ("quality", "toxic")})
+    labels = labels.withColumns(
+        {name: spoilt(name, 1 - F.col(name)) for name in ("quality", "toxic")}
+    )
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_table(spark, sample, "documents").repartition(5)
     docs = docs.withColumns({"lang": spoilt("lang", "xx"), "source": F.lit("other")})
@@ -92,9 +106,13 @@ def test_document_labels_are_enough_to_locate_the_offending_sentence(spark):
     chance, vocabulary = random.Random(0), prose(0, 60).split()
 
     def sentence(*extra: str) -> str:
-        return " ".join(chance.sample([*chance.sample(vocabulary, 6), *extra], 6 + len(extra))) + "."
+        return " ".join(
+            chance.sample([*chance.sample(vocabulary, 6), *extra], 6 + len(extra))
+        ) + "."
 
-    texts = [f"{sentence()} {sentence(*['grobnik'] * (n % 4 == 0))} {sentence()}" for n in range(200)]
+    texts = [
+        f"{sentence()} {sentence(*['grobnik'] * (n % 4 == 0))} {sentence()}" for n in range(200)
+    ]
     labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)])
     model = fit_toxicity_model(documents(spark, texts), labels)
 
@@ -103,7 +121,9 @@ def test_document_labels_are_enough_to_locate_the_offending_sentence(spark):
     docs = documents(spark, ["é", text, harmless], partitions=1)
     result = by_id(docs.select("doc_id", model.assess("text").alias("v")).select("doc_id", "v.*"))
     spans = result[1]["offending"]
-    assert [text[span["start"] : span["end"]] for span in spans] == ["You GROBNIK, you!", "Grobnik again"]
+    assert [text[span["start"] : span["end"]] for span in spans] == [
+        "You GROBNIK, you!", "Grobnik again"
+    ]
     clean = (1 - result[0]["score"]) * np.prod([1 - span["score"] for span in spans])
     assert result[1]["score"] == pytest.approx(1 - clean) and result[1]["n_sentences"] == 4
     assert result[2]["score"] < 0.1 and not result[2]["offending"]
@@ -155,6 +175,8 @@ def test_ties_go_to_the_larger_language_and_texts_without_letters_to_none(spark)
 
 def test_languages_of_odd_rows(spark):
     docs = odd_documents(spark)
-    guesses = docs.select("doc_id", fit_language_identifier(docs).identify("text")["lang"]).collect()
+    guesses = docs.select(
+        "doc_id", fit_language_identifier(docs).identify("text")["lang"]
+    ).collect()
     assert len(guesses) == len(odd_rows())
     assert {doc_id for doc_id, lang in guesses if lang != "en"} == {0, 1, 2, 3, 5}

@@ -73,11 +73,15 @@ def test_dense_overlaps_of_items_of_every_length_equal_brute_force(request, spar
 def test_nine_words_of_an_item_are_clean_and_ten_are_not(spark):
     words = prose(1, 30).split()
     texts = [" ".join(words[5:14]), "x " + "--".join(words[5:15]).upper(), " ".join(words[::-1])]
-    report = by_id(contamination_report(documents(spark, texts), benchmark(spark, [(1, prose(1, 30))])))
+    report = by_id(
+        contamination_report(documents(spark, texts), benchmark(spark, [(1, prose(1, 30))]))
+    )
     assert [report[n]["spans"] for n in range(3)] == [[], [{"start": 1, "end": 11}], []]
 
 
-ODD_ITEMS = [(1, None), (2, ""), (3, "!!"), (None, "same same"), (4, prose(0, 3000)), (5, prose(100, 12))]
+ODD_ITEMS = [
+    (1, None), (2, ""), (3, "!!"), (None, "same same"), (4, prose(0, 3000)), (5, prose(100, 12))
+]
 
 
 @pytest.mark.parametrize("items", [[], ODD_ITEMS], ids=["no items", "odd items"])

@@ -47,7 +47,9 @@ def assert_scores(result: dict[int, dict], expected: dict[int, dict]) -> None:
         assert {name: result[doc_id][name] for name in wanted} == pytest.approx(wanted, rel=1e-9)
 
 
-def test_the_sample_equals_the_formula_and_context_helps_on_held_out_texts(spark, sample, sample_texts):
+def test_the_sample_equals_the_formula_and_context_helps_on_held_out_texts(
+    spark, sample, sample_texts
+):
     rows = [(n, text, zlib.crc32(str(n).encode()) % 10 != 0) for n, text in sample_texts.items()]
     result = by_id(queries.language_model_scores(spark, sample))
     assert_scores(result, brute_force(rows, order=2))
@@ -59,10 +61,11 @@ def test_the_sample_equals_the_formula_and_context_helps_on_held_out_texts(spark
 def test_every_order_equals_the_formula_over_many_blocks_and_shards(spark, order):
     chance = random.Random(order)
     lengths = [0, 1, 2, 3, 255, 256, 257, 900] * 4
-    texts = [" ".join(chance.choices("aAbc", k=length)) + " z" * (length == 3) for length in lengths]
-    scores = score_texts(
-        documents(spark, texts), F.col("doc_id") % 4 != 3, order, 2.0, block_bytes=700, shard_grams=900
-    )
+    texts = [
+        " ".join(chance.choices("aAbc", k=length)) + " z" * (length == 3) for length in lengths
+    ]
+    docs, learned = documents(spark, texts), F.col("doc_id") % 4 != 3
+    scores = score_texts(docs, learned, order, 2.0, block_bytes=700, shard_grams=900)
     rows = [(n, text, n % 4 != 3) for n, text in enumerate(texts)]
     assert_scores(by_id(scores), brute_force(rows, order, 2.0))
 

@@ -48,7 +48,9 @@ def test_exact_phrases_in_the_sample(spark, sample, sample_texts):
 
 def test_exact_phrases_among_near_misses(spark, tmp_path):
     chance = random.Random(0)
-    parts = [*BASE, "CC-BY", "cc", "by", "ccby", "all", "a", "All\nRights…", "rights reserve", "é", "."]
+    parts = [
+        *BASE, "CC-BY", "cc", "by", "ccby", "all", "a", "All\nRights…", "rights reserve", "é", "."
+    ]
     texts = [None, *(chance.choice(" _").join(chance.choices(parts, k=n % 12)) for n in range(500))]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     assert_digests(by_id(queries.license_notices(spark, str(tmp_path))), dict(enumerate(texts)))

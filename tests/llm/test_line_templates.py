@@ -44,7 +44,8 @@ def test_the_sample_equals_brute_force(spark, sample, sample_texts):
 def test_numbers_and_names_become_wildcards_and_their_lines_go(spark, no_broadcasts):
     def page(n: int) -> str:
         name = ("ann", "bo", "cy", "di", "ed")[n % 5]
-        return f"Posted on 2021-03-{n} by {name} in the forum\n{prose(n, 40)}\n\nPosted on {prose(n, 6)}"
+        header = f"Posted on 2021-03-{n} by {name} in the forum"
+        return f"{header}\n{prose(n, 40)}\n\nPosted on {prose(n, 6)}"
 
     docs = documents(spark, [page(n) for n in range(30)])
     found = recurring_lines(docs).select("template", "n_documents").distinct().collect()
@@ -56,7 +57,9 @@ def test_numbers_and_names_become_wildcards_and_their_lines_go(spark, no_broadca
 def test_copies_and_repeats_within_a_text_are_not_boilerplate(spark):
     texts = [f"{prose(1, 9)}\n{prose(2, 9)}"] * 5 + ["\n".join([prose(3, 9)] * 5)]
     texts += [f"{prose(4, 9)}\n{prose(seed, 30)}" for seed in (5, 6)]
-    assert all(not row.dropped_lines for row in drop_recurring_lines(documents(spark, texts)).collect())
+    assert all(
+        not row.dropped_lines for row in drop_recurring_lines(documents(spark, texts)).collect()
+    )
 
 
 def test_an_original_keeps_the_passage_that_others_took_from_it(spark):

@@ -23,8 +23,12 @@ def reshared_targets(sizes: dict, weights: dict, volume: float) -> dict:
     while True:
         sharing = {source: weight for source, weight in weights.items() if source not in full}
         left = volume * sum(sizes.values()) - sum(full.values())
-        targets = {source: left * weight / sum(sharing.values()) for source, weight in sharing.items()}
-        above = {source: 2 * sizes[source] for source in targets if targets[source] > 2 * sizes[source]}
+        targets = {
+            source: left * weight / sum(sharing.values()) for source, weight in sharing.items()
+        }
+        above = {
+            source: 2 * sizes[source] for source in targets if targets[source] > 2 * sizes[source]
+        }
         if not above:
             return full | targets
         full |= above
@@ -64,7 +68,9 @@ def test_shards_are_even_mixed_and_the_same_for_any_layout(request, spark):
     sources = ["hot"] * 8 + ["Z", "a", "a", "é", "b", "b", "b", None]
     rows = [(n, chance.choice(sources), chance.choice([0, 5, 5, 20])) for n in range(6000)]
     sizes = spark.createDataFrame([*rows, (-1, "silent", 0)], SIZES)
-    weights, plan = cyclic_weights(sizes, (5, 2, 1)), MixPlan(1.5, shard_words=1500, block_documents=2)
+    weights, plan = cyclic_weights(sizes, (5, 2, 1)), MixPlan(
+        1.5, shard_words=1500, block_documents=2
+    )
     mix = by_id(mix_sources(sizes, weights, plan))
     assert_mix(mix)
 
@@ -83,7 +89,9 @@ def test_shards_are_even_mixed_and_the_same_for_any_layout(request, spark):
 @pytest.mark.parametrize("volume", [0.3, 9.0])
 def test_sources_without_a_weight_are_left_out(spark, volume):
     sizes = spark.createDataFrame([(n, "abcd"[n % 4], 10) for n in range(80)], SIZES)
-    weights = spark.createDataFrame([("a", 3), ("b", 1), ("c", 0), ("x", 5)], "source string, weight int")
+    weights = spark.createDataFrame(
+        [("a", 3), ("b", 1), ("c", 0), ("x", 5)], "source string, weight int"
+    )
     assert_mix(by_id(mix_sources(sizes, weights, MixPlan(volume))), volume, {"a": 3, "b": 1})
 
 
@@ -94,7 +102,9 @@ def test_the_tree_deals_exact_quotas_with_hypergeometric_spread(spark):
     assert set(dealt.groupby("shard")["blocks"].sum()) == {100}
     for source, own in dealt.groupby("source_no"):
         assert [*own["first"], quotas[source]] == [0, *own["blocks"].cumsum()]
-    assert dealt[dealt["source_no"] == 1]["blocks"].var() == pytest.approx(100 * 0.75 * 0.25, rel=0.2)
+    assert dealt[dealt["source_no"] == 1]["blocks"].var() == pytest.approx(
+        100 * 0.75 * 0.25, rel=0.2
+    )
 
 
 def test_odd_rows_and_the_texts_of_their_mix(spark):
@@ -104,6 +114,8 @@ def test_odd_rows_and_the_texts_of_their_mix(spark):
     assert_mix(mix := by_id(table))
     assert table.count() == len(odd_rows()) - 1
     texts = {row["doc_id"]: row["text"] for row in odd_rows()}
-    expected = [(*place.values(), texts[n]) for n, row in mix.items() for place in row["placements"]]
+    expected = [
+        (*place.values(), texts[n]) for n, row in mix.items() for place in row["placements"]
+    ]
     placed = mixed_corpus(docs, table).select("shard", "position", "text").collect()
     assert list(map(tuple, placed)) == sorted(expected)

@@ -69,7 +69,9 @@ def test_distances_of_known_pairs():
 
 def test_equally_common_words_are_taken_in_order(spark):
     (reference,) = language_references(documents(spark, ["d c b a c"]), common_words=2)
-    assert dict(zip([*reference.words, None], reference.word_shares)) == {"c": 0.4, "a": 0.2, None: 0.4}
+    assert dict(zip([*reference.words, None], reference.word_shares)) == {
+        "c": 0.4, "a": 0.2, None: 0.4
+    }
 
 
 @pytest.mark.parametrize("learn", [True, False])

@@ -1,8 +1,8 @@
 """From raw documents to a shuffled training mix, in five stages.
 
-Each stage takes the session, the documents that its predecessor kept, and the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
-Run it with ``python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER``, or call ``run``.
+Each stage takes the session, the documents that its predecessor kept, and the folder with the
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
+were given. Run it with ``python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER``, or call ``run``.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group at a similarity of 0.8 on five-word shingles.
+    """Keep the row with the smallest id of each group, at 0.8 similarity on five-word shingles.
 
     Texts without words are in no group, and stay.
     """
@@ -80,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read back."""
+    """Apply all stages to ``documents``. Each result passes through the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))

@@ -63,7 +63,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         )
         templates = store(_templates(lines, rules, store))
         lines = store(lines.drop("tokens").join(templates.select("wording", "key"), "wording"))
-        recurring = (
+        recurring = store(
             lines.groupBy("key", "text_key")
             .agg(F.min("doc_id").alias("doc_id"))
             .groupBy("key")
@@ -79,6 +79,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
             )
         )
         is_first = (F.col("text_key") == F.col("first_text")).alias("is_first")
+        recurring = broadcast_if_small(recurring, 96 + F.octet_length("template"))
         return stored(
             lines.join(recurring, "key").select(
                 "doc_id", "text_key", "line_no", "template", "n_documents", is_first, "share"

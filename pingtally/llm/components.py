@@ -12,12 +12,13 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
     """Rewire links from a ``node`` to a smaller ``parent`` until each component is a star.
 
     The result links every node but the smallest of its component to that smallest one. The number
-    of passes grows with the logarithm of a component's size. Each consists of minima and joins, so
-    no task holds all neighbours of a node. ``store`` cuts the lineage between passes.
+    of passes grows with the logarithm of a component's size. Each consists of minima and joins.
+    ``store`` cuts the lineage, and lets adaptive execution split the join of a node with very many
+    neighbours, which it cannot do while the other side is still being aggregated.
     """
     links = store(links.select("node", "parent").distinct())
     while not _all_stars(links):
-        links = store(_small_star(_large_star(links)))
+        links = store(_small_star(store(_large_star(links, store)), store))
     return links
 
 
@@ -37,16 +38,16 @@ def _all_stars(links: DataFrame) -> bool:
     ) == 0
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, store: Callable) -> DataFrame:
     """Link each node's larger neighbours to the smallest among itself and its neighbours."""
     least = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    return links.join(least, "parent", "left").select(
+    return links.join(store(least), "parent", "left").select(
         "node", F.coalesce("least", "parent").alias("parent")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, store: Callable) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("node").agg(F.min("parent").alias("least"))
+    least = store(links.groupBy("node").agg(F.min("parent").alias("least")))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return links.join(least, "node").select(moved, "least").toDF("node", "parent").distinct()

@@ -10,6 +10,8 @@
 4. The first sweep ties the cells of each neighbourhood into a tree, which settles a group of near
    copies of any size in linear work. The second takes every pair of cells that still share a list
    without being in one component, so no link is lost.
+
+Aggregates are stored before they are joined back, so that adaptive execution can split hot keys.
 """
 
 from __future__ import annotations
@@ -62,13 +64,14 @@ def near_duplicate_groups(
         listed = store(lists.groupBy("node", "n_shingles").agg(F.min("head").alias("head")))
         sets = store(_full_sets(texts, broadcast_if_small(listed.select("node")), similarity))
 
-        cells = store(_cells(listed, F.lit(None).cast("long"), cell_documents))
+        cells = _cells(listed, F.lit(None).cast("long"), cell_documents, store)
         links = _verified_links(_tree_tiles(cells), cells, sets, similarity)
         links = connected_components(links, store)
 
-        unsettled = store(_unsettled(lists, links))
-        cells = store(_cells_by_component(unsettled, cell_documents))
-        more_links = _verified_links(_shared_list_tiles(unsettled, cells), cells, sets, similarity)
+        unsettled = _unsettled(lists, links, store)
+        cells = _cells_by_component(unsettled, cell_documents, store)
+        tiles = _shared_list_tiles(unsettled, cells, store)
+        more_links = _verified_links(tiles, cells, sets, similarity)
         links = connected_components(links.union(more_links), store)
 
         component = F.coalesce("parent", "node", "doc_id")
@@ -154,34 +157,35 @@ def _inverted_lists(
     )
 
 
-def _unsettled(lists: DataFrame, links: DataFrame) -> DataFrame:
+def _unsettled(lists: DataFrame, links: DataFrame, store: Callable) -> DataFrame:
     """The entries, with their ``component``, of the lists that hold more than one component."""
-    entries = lists.join(links, "node", "left").withColumn(
-        "component", F.coalesce("parent", "node")
-    )
-    mixed = (
+    component = F.coalesce("parent", "node")
+    entries = lists.join(links, "node", "left").withColumn("component", component)
+    mixed = store(
         entries.groupBy("value")
         .agg((F.min("component") < F.max("component")).alias("mixed"))
         .where("mixed")
     )
-    return entries.join(mixed, "value", "left_semi")
+    return store(entries.join(mixed, "value", "left_semi"))
 
 
-def _cells(nodes: DataFrame, settled: Column, cell_documents: int) -> DataFrame:
+def _cells(nodes: DataFrame, settled: Column, cell_documents: int, store: Callable) -> DataFrame:
     """Each node's ``cell``. Nodes ``settled`` in a component share cells with no others."""
     nodes = nodes.withColumn("group", F.struct("head", settled.alias("settled")))
     slots = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SLOT))
-    groups = nodes.groupBy("group").agg(F.ceil(slots / cell_documents).alias("parts"))
+    groups = store(nodes.groupBy("group").agg(F.ceil(slots / cell_documents).alias("parts")))
     cell = F.col("group").withField("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return nodes.join(groups, "group").select("node", cell.alias("cell"))
+    return store(nodes.join(groups, "group").select("node", cell.alias("cell")))
 
 
-def _cells_by_component(unsettled: DataFrame, cell_documents: int) -> DataFrame:
+def _cells_by_component(unsettled: DataFrame, cell_documents: int, store: Callable) -> DataFrame:
     """Cells in which each large component is by itself, so that it is not compared with itself."""
-    nodes = unsettled.groupBy("node", "n_shingles", "component").agg(F.min("head").alias("head"))
-    sizes = nodes.groupBy("component").agg(F.count("*").alias("members"))
-    settled = F.when(F.col("members") > cell_documents, F.col("component"))
-    return _cells(nodes.join(sizes, "component"), settled, cell_documents)
+    nodes = store(
+        unsettled.groupBy("node", "n_shingles", "component").agg(F.min("head").alias("head"))
+    )
+    large = store(nodes.groupBy("component").count().where(F.col("count") > cell_documents))
+    settled = F.when(F.isnotnull("count"), F.col("component"))
+    return _cells(nodes.join(large, "component", "left"), settled, cell_documents, store)
 
 
 def _tree_tiles(cells: DataFrame) -> DataFrame:
@@ -190,15 +194,23 @@ def _tree_tiles(cells: DataFrame) -> DataFrame:
     return cells.select(F.array("cell", parent).alias("tile")).distinct()
 
 
-def _shared_list_tiles(unsettled: DataFrame, cells: DataFrame) -> DataFrame:
-    """The pairs of cells that have a list in common, unless both lie within one component."""
-    present = unsettled.join(cells, "node").select("value", "cell").distinct()
-    one, other = F.col("one.cell"), F.col("other.cell")
+def _shared_list_tiles(unsettled: DataFrame, cells: DataFrame, store: Callable) -> DataFrame:
+    """The pairs of cells that have a list in common, unless both lie within one component.
+
+    One cell of each pair is from outside the list's main component, so that a large group of near
+    copies costs as many tiles as it has cells, and not their square.
+    """
+    present = store(unsettled.join(cells, "node").select("value", "cell").distinct())
+    main = store(present.groupBy("value").agg(F.mode("cell.settled").alias("main")))
+
+    def differ(component: str, other: str) -> Column:
+        return F.coalesce(F.col(component) != F.col(other), F.lit(True))
+
+    outside = present.join(main, "value").where(differ("cell.settled", "main"))
     return (
-        present.alias("one")
-        .join(present.alias("other"), "value")
-        .where((one <= other) & ~(one["settled"] == other["settled"]).eqNullSafe(True))
-        .select(F.array(one, other).alias("tile"))
+        outside.join(present.withColumnRenamed("cell", "other"), "value")
+        .where(differ("cell.settled", "other.settled"))
+        .select(F.sort_array(F.array("cell", "other")).alias("tile"))
         .distinct()
     )
 

@@ -3,8 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pingtally.llm import near_duplicates, queries
-from pingtally.llm.components import connected_components
+from pingtally.llm import components, near_duplicates, queries
 from pingtally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pingtally.llm.sketches import Similarity
 from pingtally.sinks.scratch import stored
@@ -108,10 +107,12 @@ def test_a_threshold_that_sketches_cannot_serve_is_refused():
         Similarity(threshold=0.05)
 
 
-def test_a_long_shuffled_path_becomes_one_star_in_few_passes(spark):
+def test_a_long_shuffled_path_becomes_one_star_in_few_passes(spark, monkeypatch):
     nodes, passes = random.Random(0).sample(range(300), 300), []
     pairs = [sorted(pair, reverse=True) for pair in zip(nodes, nodes[1:])] + [(1001, 1000)]
     links = spark.createDataFrame(pairs, "node long, parent long")
-    stars = connected_components(links, lambda rows: passes.append(1) or stored(rows))
+    done = components._all_stars
+    monkeypatch.setattr(components, "_all_stars", lambda rows: passes.append(1) or done(rows))
+    stars = components.connected_components(links, stored)
     assert sorted(map(tuple, stars.collect())) == [(n, 0) for n in range(1, 300)] + [(1001, 1000)]
     assert len(passes) <= 10

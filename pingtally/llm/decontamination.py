@@ -11,6 +11,8 @@ shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +47,9 @@ def find_contamination(
         windows = store(_windows(benchmark, window_words))
         shingles = store(_window_shingles(windows, shingle_words))
         widths = [row.width for row in shingles.select("width").distinct().collect()]
-        occurrences = store(
-            _document_shingles(texts, widths or [shingle_words]).join(
-                broadcast_if_small(store(shingles.select("shingle").distinct())), "shingle"
-            )
-        )
+        sought = broadcast_if_small(store(shingles.select("shingle").distinct()))
+        words = texts.select("doc_id", _words().alias("words"))
+        occurrences = store(_shingles(words, "doc_id", widths or [1]).join(sought, "shingle"))
         prefixes = store(_prefixes(shingles, occurrences))
         places = store(_candidate_places(occurrences, broadcast_if_small(prefixes)))
         passages = _passages(texts, broadcast_if_small(places, 32 * (1 + F.size("places"))))
@@ -69,8 +69,9 @@ def find_contamination(
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``find_contamination`` for every row of ``docs``, with ``n_words``; clean ones have none."""
     found = find_contamination(docs, benchmark, **options)
+    n_words = F.size(word_list("text", ALPHANUMERIC_WORD))
     return (
-        docs.select("doc_id", F.size(_words()).cast("long").alias("n_words"))
+        docs.select("doc_id", n_words.cast("long").alias("n_words"))
         .join(found, "doc_id", "left")
         .fillna(0, "n_hit")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
@@ -81,55 +82,37 @@ def _words() -> Column:
     return word_list(lower_ascii("text"), ALPHANUMERIC_WORD)
 
 
-def _runs(width: Column | int, describe) -> Column:
-    """``describe`` applied to the first position of every ``width`` consecutive ``words``."""
-    last = F.size("words") - width
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), describe))
-
-
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
     length = F.least(F.size("words"), F.lit(window_words))
-    texts = _runs(length, lambda start: F.array_join(F.slice("words", start + 1, length), " "))
+    starts = F.sequence(F.lit(1), F.size("words") - length + 1)
+    texts = F.transform(starts, lambda start: F.array_join(F.slice("words", start, length), " "))
     return items.where(length > 0).select("item_id", F.explode(texts).alias("window")).distinct()
 
 
-def _shingle(start: Column, width: int) -> Column:
-    """The hash of up to ``width`` of the ``words``. Places beyond their end do not change it."""
-    return F.xxhash64(*(F.get("words", start + step) for step in range(width)))
+def _shingles(texts: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
+    """Per ``key``: ``n_words``, and the ``position``, ``width`` and hash of runs of ``words``."""
+    shifted = (F.slice("words", 1 + n, F.size("words")).alias(f"_{n}") for n in range(max(widths)))
 
+    def of_width(width: int) -> Column:
+        words = [F.col(f"run._{n}") for n in range(width)]
+        shingle = F.when(words[-1].isNotNull(), F.xxhash64(*words))
+        return F.struct(F.lit(width).alias("width"), shingle.alias("shingle"))
 
-def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
-    width = F.least(F.size("words"), F.lit(shingle_words))
-    hashes = _runs(width, lambda start: _shingle(start, shingle_words))
-    return (
-        windows.select("window")
-        .distinct()
-        .withColumn("words", F.split("window", " "))
-        .select(
-            "window",
-            F.size("words").alias("length"),
-            width.alias("width"),
-            F.posexplode(hashes).alias("offset", "shingle"),
-        )
+    runs = F.posexplode(F.arrays_zip(*shifted)).alias("position", "run")
+    return texts.select(key, F.size("words").alias("n_words"), runs).select(
+        key, "n_words", "position", F.inline(F.array(*map(of_width, widths)))
     )
 
 
-def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Every shingle of every document, in each width that some window needs."""
-
-    def hashes(width: int) -> Column:
-        return _runs(width, lambda start: _shingle(start, width))
-
-    # The outer explosions keep the optimizer from adding a filter that would split each text again.
+def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
+    """Each window's shingles. A window that is shorter than a shingle is one itself."""
+    distinct = windows.select("window").distinct().withColumn("words", F.split("window", " "))
     return (
-        texts.select("doc_id", _words().alias("words"))
-        .select(
-            "doc_id",
-            F.size("words").alias("n_words"),
-            F.explode_outer(F.array(*map(hashes, widths))).alias("hashes"),
-        )
-        .select("doc_id", "n_words", F.posexplode_outer("hashes").alias("position", "shingle"))
+        _shingles(distinct, "window", range(1, shingle_words + 1))
+        .where(F.col("width") == F.least("n_words", F.lit(shingle_words)))
+        .where(F.isnotnull("shingle"))
+        .withColumnsRenamed({"n_words": "length", "position": "offset"})
     )
 
 

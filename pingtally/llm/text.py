@@ -17,10 +17,10 @@ from pingtally.models.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# What a word is. Only ASCII characters separate words. The last two apply after lower-casing A-Z.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-LETTER_WORD = r"[^\x00-\x60\x7B-\x7F]+"
+# What a word is, as Java reads these patterns. Only ASCII characters separate words.
+SPACED_WORD = r"\S+"
+ALPHANUMERIC_WORD = "[a-zA-Z0-9\x80-\U0010ffff]+"
+LETTER_WORD = "[a-zA-Z\x80-\U0010ffff]+"
 
 CHARACTER_CLASSES = ("lower", "upper", "caseless", "digit", "space", "stop", "punctuation", "other")
 
@@ -84,7 +84,7 @@ class Words:
     def __init__(self, texts: pa.Array, pattern: str = SPACED_WORD, lower: bool = True):
         data, text_starts = utf8_bytes(texts)
         raw = data.tobytes().lower() if lower else data.tobytes()
-        word_bytes = bytes(bool(re.match(pattern, chr(byte))) for byte in range(256))
+        word_bytes = bytes(bool(re.match(pattern, chr(byte), re.ASCII)) for byte in range(256))
         inside = np.frombuffer(raw.translate(word_bytes), bool)
         continues = np.insert(inside, 0, False)
         continues[text_starts] = False

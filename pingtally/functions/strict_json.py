@@ -8,23 +8,36 @@ value. One parse thus both decodes a text and checks it.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from pingtally.sources.schemas import extended
 
-SEAL = "_seal"
+# These two names are drawn at random, so that no member of a text can be mistaken for them.
+SEAL = f"_seal_{secrets.token_hex(8)}"
 
 # The parser puts a text here if it is no JSON, or if a field does not have the declared type.
-_REJECTED = "_rejected"
+_REJECTED = f"_rejected_{secrets.token_hex(8)}"
+
+_UNLIMITED = 2**31 - 1
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _REJECTED,
+    "maxNumLen": str(_UNLIMITED),
+    "maxStringLen": str(_UNLIMITED),
 }
 _WHITE_SPACE = " \t\r\n"
 
+# No option lifts the parser's limit on the length of a name, so longer ones are cut. The last
+# alternative passes over every other string, so that the search never starts inside one.
+MAX_NAME_LENGTH = 50_000
+_CHARACTER = r"""(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
+_LONG_NAME = rf"""("{_CHARACTER}{{{MAX_NAME_LENGTH}}}+){_CHARACTER}++("\s*+:)|("{_CHARACTER}*+"?)"""
+
 
 def sealed(text: str) -> Column:
     """The column ``text`` with the member ``SEAL`` added; null unless it ends in a brace."""
@@ -32,25 +45,23 @@ def sealed(text: str) -> Column:
     raw = F.col(text)
     trimmed = F.when(raw.endswith("}"), raw).otherwise(F.rtrim(raw, F.lit(_WHITE_SPACE)))
     unclosed = F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - 1).cast("string")
+    shortened = F.regexp_replace(unclosed, _LONG_NAME, "$1$2$3")
+    unclosed = F.when(F.octet_length(raw) > MAX_NAME_LENGTH, shortened).otherwise(unclosed)
     comma = F.when(raw.rlike(rf"\A[{_WHITE_SPACE}]*\{{[{_WHITE_SPACE}]*\}}"), "").otherwise(",")
     member = F.concat(comma, F.lit(f'"{SEAL}":"'), _hash(text), F.lit('"}'))
     return F.when(trimmed.endswith("}"), F.concat(unclosed, member))
 
 
-def is_intact(text: str, seal: Column) -> Column:
-    """Whether ``seal``, as parsed from ``sealed(text)``, shows that the text is one object."""
-    return seal.eqNullSafe(_hash(text))
-
-
-def parse(text: str, schema: StructType) -> Column:
+def parse(text: str, schema: StructType, max_depth: int = _UNLIMITED) -> Column:
     """The fields of ``schema`` in the column ``text``. They mean nothing unless it ``conforms``."""
     checks = {SEAL: StringType(), _REJECTED: StringType()}
-    return F.from_json(sealed(text), extended(schema, **checks), _OPTIONS)
+    options = _OPTIONS | {"maxNestingDepth": str(max_depth)}
+    return F.from_json(sealed(text), extended(schema, **checks), options)
 
 
 def conforms(text: str, parsed: Column) -> Column:
     """Whether ``parse`` found exactly one object, with the declared type in each field it has."""
-    return parsed[_REJECTED].isNull() & is_intact(text, parsed[SEAL])
+    return parsed[_REJECTED].isNull() & parsed[SEAL].eqNullSafe(_hash(text))
 
 
 def is_json_object(text: str) -> Column:

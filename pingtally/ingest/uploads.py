@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import DateType, LongType, StringType, VariantType
 
 from pingtally.dates import as_ranges
 from pingtally.functions import strict_json
@@ -25,6 +25,9 @@ _BODY = record(
     metrics=METRICS,
 )
 
+# Spark builds a variant by recursion, so a body nested much deeper would overflow a task's stack.
+_MAX_VARIANT_DEPTH = 2_500
+
 
 def decode(uploads: DataFrame) -> DataFrame:
     """Each upload with its ``date``, its ``status`` and the fields of the ping in its body.
@@ -117,16 +120,16 @@ def unknown_metrics(uploads: DataFrame) -> DataFrame:
 
     Each upload gives up only its unknown names, so what is shuffled is the drift, not the traffic.
     """
-    seal = F.try_variant_get("parsed", f"$.{strict_json.SEAL}", "string")
-    groups = F.when(strict_json.is_intact("body", seal), _members(F.col("parsed"), "$.metrics"))
+    parsed = strict_json.parse("body", record(metrics=VariantType()), _MAX_VARIANT_DEPTH)
+    groups = F.when(strict_json.conforms("body", F.col("parsed")), _members("parsed.metrics"))
     known = F.create_map(
         *(F.lit(part) for group in METRICS for part in (group.name, group.dataType.names))
     )
     known_in_group = F.coalesce(F.try_element_at(known, F.col("metric_group")), F.array())
-    unknown = F.array_except(F.map_keys(_members(F.col("group"), "$")), known_in_group)
+    unknown = F.array_except(F.map_keys(_members("group")), known_in_group)
     return (
         on_all_cores(uploads)
-        .withColumn("parsed", F.try_parse_json(strict_json.sealed("body")))
+        .withColumn("parsed", parsed)
         .select("submission_timestamp", F.explode(groups).alias("metric_group", "group"))
         .withColumn("metric_name", F.explode(unknown))
         .groupBy("metric_group", "metric_name")
@@ -138,6 +141,6 @@ def unknown_metrics(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _members(value: Column, path: str) -> Column:
-    """The members of the JSON object at ``path``; null if something else is there."""
-    return F.try_variant_get(value, path, "map<string, variant>")
+def _members(value: str) -> Column:
+    """The members of a JSON object; null for any other value."""
+    return F.try_variant_get(value, "$", "map<string, variant>")

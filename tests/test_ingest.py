@@ -147,3 +147,25 @@ def test_the_quarantine_holds_each_violating_ping_with_its_broken_rules(spark, m
         ("a", ["no_client", "failure_without_code"]),
         ("b", ["no_flags", "repeated_version_key"]),
     ]
+
+
+def test_valid_bodies_beyond_the_parsers_usual_limits(spark, make_source):
+    # Extreme bodies, made up for this test.
+    huge, deep, name = "9" * 1200, "[" * 1100 + "]" * 1100, "k" * 60_000
+    drift = '"metrics": {"counter": {"novel": %s}}'
+    huge_code = f'1, "migration_fxa_failure_reason": {huge}'
+    statuses = {
+        f"{{{drift % huge_code}}}": "wrong_type",
+        f'{{"other": {huge}, {drift % huge}}}': "accepted",
+        f'{{"other": {deep}, {drift % deep}}}': "accepted",
+        f'{{"a": "\\"", "{name}": "{name}", {drift % 1}}}': "accepted",
+        f'{{"_seal": 1, "_rejected": 2, {drift % 1}}}': "accepted",
+        f'{{"{name}\\x": 1, {drift % 1}}}': "malformed",
+        "[" * 200_000 + "}": "malformed",
+    }
+    folder = make_source(migration_uploads=[upload(body) for body in statuses]).folder
+    found = rows(queries.ingest_uploads(spark, folder), "upload_id", "status")
+    assert [status for _, status in found] == list(statuses.values())
+    assert rows(
+        queries.upload_metric_drift(spark, folder), "metric_name", "uploads"
+    ) == [("novel", 5)]

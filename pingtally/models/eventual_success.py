@@ -2,95 +2,88 @@
 
 A component's failure codes are the states of a Markov chain whose steps are the retries seen. It
 ends when an attempt passes or the client stops trying, and the chance is that of ending by passing.
+Clients can send any number as a code, so the chain is solved by joins whatever its size.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtally.models.shipping import ship_with_tasks
-from pingtally.operators.totals import with_group_total, with_share
-from pingtally.sinks.scratch import checkpointed
-
-ship_with_tasks(__name__)
-
-# A component with up to this many codes is solved directly, in a matrix of 32 MB at most.
-MAX_DIRECT_STATES = 2_000
-
-_STATE = ["component", "failure_code"]
-_SCHEMA = "component string, failure_code bigint, failed_attempts bigint, chance double"
+from pingtally.models.linear_systems import solve_fixed_point
+from pingtally.sinks.scratch import stored, working_tables
 
 
 def success_chances(
-    transitions: DataFrame, max_direct_states: int = MAX_DIRECT_STATES, tolerance: float = 1e-10
+    transitions: DataFrame, tolerance: float = 1e-10, max_passes: int = 200
 ) -> DataFrame:
     """``failed_attempts`` and ``chance`` per component and code, from ``failure_transitions``.
 
-    Clients can send any number as a code. If that makes a chain too large for one task, the chances
-    are found by iterating joins until they are within ``tolerance``.
+    Raises ``NotConverged`` if ``max_passes`` do not bring the equations within ``tolerance``.
     """
-    transitions = checkpointed(transitions)
-    states = transitions.select(*_STATE).distinct().groupBy("component").count()
-    if states.where(F.col("count") > max_direct_states).isEmpty():
-        return transitions.groupBy("component").applyInArrow(_solve_directly, _SCHEMA)
-    return _solve_by_iteration(transitions, tolerance)
-
-
-def _solve_directly(transitions: pa.Table) -> pa.Table:
-    codes = transitions["failure_code"].unique()
-    state, next_state = (
-        pc.index_in(transitions[name], codes).fill_null(0).to_numpy()
-        for name in ("failure_code", "next_code")
-    )
-    result, counts = (transitions[name].to_numpy() for name in ("next_result", "transitions"))
-    attempts = np.bincount(state, counts).astype(np.int64)
-    passes = np.bincount(state, counts * (result == "passed"))
-    steps = np.zeros((len(codes), len(codes)))
-    np.add.at(steps, (state, next_state), counts * (result == "failed"))
-
-    # States from which no pass can be reached stay out of the equations, and so get exactly 0.
-    hopeful = newly = passes > 0
-    while newly.any():
-        newly = steps[:, newly].any(axis=1) & ~hopeful
-        hopeful = hopeful | newly
-    chances = np.zeros(len(codes))
-    equations = (np.diag(attempts) - steps)[np.ix_(hopeful, hopeful)]
-    chances[hopeful] = np.linalg.solve(equations, passes[hopeful])
-    return pa.table(
-        {
-            "component": transitions["component"][: len(codes)],
-            "failure_code": codes,
-            "failed_attempts": attempts,
-            "chance": chances.clip(0, 1),
+    with working_tables(transitions.sparkSession) as store:
+        transitions = store(
+            transitions.withColumn("unknown", F.struct("component", "failure_code"))
+        )
+        following = F.struct("component", F.col("next_code").alias("failure_code"))
+        failed_again = F.col("next_result") == "failed"
+        # Steps from a state to itself only delay the end, so they are left out.
+        leaves = ~failed_again | (following != F.col("unknown"))
+        counted = {
+            "failed_attempts": F.lit(True),
+            "leaving": leaves,
+            "passing": F.col("next_result") == "passed",
         }
-    )
+        states = transitions.groupBy("unknown").agg(
+            *(F.sum(F.col("transitions") * of.cast("int")).alias(n) for n, of in counted.items())
+        )
+        constant = F.zeroifnull(F.try_divide("passing", "leaving"))
+        constants = store(states.select("unknown", constant.alias("constant")))
+        factor = F.col("transitions") / F.col("leaving")
+        terms = store(
+            transitions.where(failed_again & leaves)
+            .join(states, "unknown")
+            .select("unknown", following.alias("other"), factor.alias("factor"))
+        )
+        constants, terms = _without_corridors(constants, terms, store)
+        values = solve_fixed_point(constants, terms, store, tolerance, max_passes)
+        return stored(
+            states.join(values, "unknown")
+            .withColumn("chance", F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0)))
+            .select("unknown.*", "failed_attempts", "chance")
+        )
 
 
-def _solve_by_iteration(transitions: DataFrame, tolerance: float) -> DataFrame:
-    """Follow the chains one step per pass. ``undecided`` is the chance that a chain is still going.
+def _without_corridors(
+    constants: DataFrame, terms: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The same equations with the states that have a single way onward substituted away.
 
-    Steps from a state to itself only delay the end, so they are left out.
+    A device that fails with a new code every time leaves a long corridor of such states, which the
+    solver would walk a step per pass. Here each pass halves it, and no term is added. When a pass
+    shortens nothing, only rings are left, and those are for the solver.
     """
-    failed_again = F.col("next_result") == "failed"
-    stays = failed_again & F.col("next_code").eqNullSafe(F.col("failure_code"))
-    counted = with_group_total(transitions, _STATE, "transitions", "failed_attempts")
-    steps = checkpointed(with_share(counted.where(~stays), _STATE, "transitions"))
-
-    passed = (F.col("next_result") == "passed").cast("double")
-    ending = steps.where(~failed_again).withColumns({"chance": passed, "undecided": F.lit(0.0)})
-    going_on = steps.where(failed_again)
-    onward = going_on.withColumns({"chance": F.lit(0.0), "undecided": F.lit(1.0)})
+    entered = None
     while True:
-        means = (F.sum(F.col("share") * F.col(of)).alias(of) for of in ("chance", "undecided"))
-        states = checkpointed(
-            ending.unionByName(onward).groupBy(*_STATE, "failed_attempts").agg(*means)
+        passages = (
+            terms.groupBy("unknown")
+            .agg(F.count("*").alias("ways"), F.first(F.struct("other", "factor")).alias("way"))
+            .where(F.col("ways") == 1)
+            .join(constants, "unknown")
+            .select(F.col("unknown").alias("other"), "way", "constant")
+        )
+        entering = store(terms.join(passages, "other", "left"))
+        before, entered = entered, entering.where(F.isnotnull("way")).count()
+        if entered in (0, before):
+            return constants, terms
+        gained = entering.select("unknown", F.col("factor") * F.col("constant"))
+        constants = store(
+            constants.union(gained).groupBy("unknown").agg(F.sum("constant").alias("constant"))
+        )
+        terms = entering.select(
+            "unknown",
+            F.coalesce("way.other", "other").alias("other"),
+            (F.col("factor") * F.coalesce("way.factor", F.lit(1.0))).alias("factor"),
         )
-        if states.where(F.col("undecided") > tolerance).isEmpty():
-            return states.drop("undecided")
-        values = states.select(F.struct(*_STATE).alias("state"), "chance", "undecided")
-        next_state = F.struct("component", F.col("next_code").alias("failure_code"))
-        onward = going_on.join(values, next_state == F.col("state")).drop("state")

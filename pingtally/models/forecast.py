@@ -27,6 +27,9 @@ _SETTINGS_KEPT, _ERROR_MEMORY = 10, 0.9
 # A day's weight relative to the day after it, when estimating the shape of a day.
 _SHAPE_MEMORY = 0.85
 
+# Each week in which a weekday is seen leaves this part of the doubt about its pattern.
+_WEEKLY_DOUBT = 0.25
+
 
 def hourly_forecast(activity: DataFrame, days: DateRange) -> DataFrame:
     """Per app and hour of ``days``: the ``actual`` clients, and a ``forecast`` made before them.
@@ -105,9 +108,13 @@ def _continued(series: np.ndarray, steps: int) -> np.ndarray:
 
 
 def _weekly_pattern(totals: np.ndarray) -> np.ndarray:
-    """For each of seven consecutive days, its usual ratio to the mean of the week around it."""
-    if len(totals) < 13:
-        return np.ones(7)
-    around = np.convolve(totals, np.ones(7) / 7, mode="valid")
-    weekdays = np.arange(3, len(totals) - 3) % 7
-    return (np.bincount(weekdays, totals[3:-3]) + 1) / (np.bincount(weekdays, around) + 1)
+    """For each of seven consecutive days, its usual ratio to the mean of the week around it.
+
+    A ratio is shrunk towards 1 the fewer weeks it rests on, so the pattern fades in with the
+    history.
+    """
+    running = np.cumsum([0, *totals])
+    around = (running[7:] - running[:-7]) / 7
+    weekdays = (3 + np.arange(len(around))) % 7
+    own, usual, weeks = (np.bincount(weekdays, of, 7) for of in (totals[3:-3], around, None))
+    return ((own + 1) / (usual + 1)) ** (1 - _WEEKLY_DOUBT**weeks)

@@ -7,40 +7,24 @@ of the waiting ones. Clients with the same system and model share a weight, and
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.functions.arithmetic import ratio
 from pingtally.functions.component_sets import has
 from pingtally.functions.metrics import failed_mask
-from pingtally.models.shipping import ship_with_tasks
 from pingtally.operators.components import per_component
 from pingtally.operators.documents import PING_ORDER
-from pingtally.operators.totals import with_group_total
-from pingtally.sinks.scratch import checkpointed
+from pingtally.sinks.scratch import stored
 from pingtally.sources.schemas import COMPONENTS
 
-ship_with_tasks(__name__)
-
 MARGINS = ("os_version", "device_model")
 
-# Up to this many cells are raked in one task; more are raked with a shuffle for every step.
-MAX_CELLS_IN_TASK = 200_000
-
 
-def projected_failure_rates(
-    migration: DataFrame,
-    legacy: DataFrame,
-    sweeps: int = 20,
-    max_cells_in_task: int = MAX_CELLS_IN_TASK,
-) -> DataFrame:
+def projected_failure_rates(migration: DataFrame, legacy: DataFrame, sweeps: int = 20) -> DataFrame:
     """Per component, the share of migrated clients that it failed for, observed and reweighted."""
-    cells = checkpointed(_cells(migration, legacy))
-    rake = _rake_in_task if cells.count() <= max_cells_in_task else _rake_by_joins
     weight_each = ratio("weight", "observed")
-    totals = rake(cells, sweeps).agg(
+    totals = _raked(stored(_cells(migration, legacy)), sweeps).agg(
         F.sum("observed").alias("observed"),
         F.sum("weight").alias("weight"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COMPONENTS),
@@ -72,30 +56,31 @@ def _cells(migration: DataFrame, legacy: DataFrame) -> DataFrame:
             F.count("failed").alias("observed"),
             F.count_if(F.isnull("failed")).alias("waiting"),
             *(F.count_if(has("failed", name)).alias(name) for name in COMPONENTS),
-            F.count("failed").cast("double").alias("weight"),
         )
     )
 
 
-def _rake_in_task(cells: DataFrame, sweeps: int) -> DataFrame:
-    def rake(table: pa.Table) -> pa.Table:
-        weights, waiting = table["weight"].to_numpy(), table["waiting"].to_numpy()
-        values = (table[margin].combine_chunks().dictionary_encode("encode") for margin in MARGINS)
-        for groups in [encoded.indices.to_numpy() for encoded in values] * sweeps:
-            target, current = np.bincount(groups, waiting), np.bincount(groups, weights)
-            factors = np.divide(target, current, out=np.zeros(len(target)), where=current > 0)
-            weights = weights * factors[groups]
-        return table.drop_columns("weight").append_column("weight", pa.array(weights))
+def _raked(cells: DataFrame, sweeps: int) -> DataFrame:
+    """Add each cell's ``weight``: its observed clients times a factor for each of its margins.
 
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in cells.dtypes)
-    return cells.groupBy().applyInArrow(rake, columns)
+    A step sets one margin's factors from the other's by a join and an aggregation. Only the factors
+    pass from step to step, so the cells are never written again.
+    """
+    # Keys in structs, so that null joins like any other value.
+    cells = cells.withColumns({margin: F.struct(margin) for margin in MARGINS})
+    first, second = MARGINS
 
+    def factors(margin: str, others: DataFrame) -> DataFrame:
+        other, factor = others.columns
+        current = F.sum(F.col("observed") * F.col(factor))
+        rescaling = F.zeroifnull(F.try_divide(F.sum("waiting"), current))
+        return cells.join(others, other).groupBy(margin).agg(rescaling.alias(f"by_{margin}"))
 
-def _rake_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
-    for margin in MARGINS:
-        cells = with_group_total(cells, [margin], "waiting", f"target_{margin}")
-    for margin in MARGINS * sweeps:
-        factor = F.coalesce(ratio(f"target_{margin}", "current"), F.lit(0.0))
-        totalled = with_group_total(checkpointed(cells), [margin], "weight", "current")
-        cells = totalled.withColumn("weight", F.col("weight") * factor).drop("current")
-    return cells
+    by_first, by_second = (
+        cells.select(margin, F.lit(1.0).alias(f"by_{margin}")).distinct() for margin in MARGINS
+    )
+    for _ in range(sweeps):
+        by_first = stored(factors(first, by_second))
+        by_second = factors(second, by_first)
+    weight = F.col("observed") * F.col(f"by_{first}") * F.col(f"by_{second}")
+    return cells.join(by_first, first).join(by_second, second).withColumn("weight", weight)

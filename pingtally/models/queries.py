@@ -16,24 +16,27 @@ from pingtally.models.eventual_success import success_chances
 from pingtally.models.forecast import hourly_forecast
 from pingtally.models.next_try import recovery_chances
 from pingtally.models.projection import projected_failure_rates
-from pingtally.models.root_causes import days_of_rise, explain_rises
+from pingtally.models.root_causes import explain_rises, find_rises
 from pingtally.sinks.scratch import scratch_folder
 from pingtally.sources.pings import PingSource
 
+# By default, models learn from the pings before this date and are tried on the later ones.
+CUTOFF = date(2020, 2, 1)
 
-def failure_risk_model(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+
+def failure_risk_model(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each new client's risk of a failure in its first migration, to steer a staged rollout."""
-    return _tried_on_this_month(first_runs.failure_risks, spark, folder, today)
+    return _tried_from_cutoff(first_runs.failure_risks, spark, folder, cutoff)
 
 
-def duration_model(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def duration_model(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """How long each new client's first migration should take, for the progress shown to users."""
-    return _tried_on_this_month(first_runs.expected_durations, spark, folder, today)
+    return _tried_from_cutoff(first_runs.expected_durations, spark, folder, cutoff)
 
 
-def retry_success_model(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def retry_success_model(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """The chance that a failed component passes on its next try, to decide whether to retry."""
-    return _tried_on_this_month(recovery_chances, spark, folder, today)
+    return _tried_from_cutoff(recovery_chances, spark, folder, cutoff)
 
 
 def eventual_success_chance(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,18 +67,18 @@ def failure_rate_change_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failure_root_causes(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """The few combinations that explain the days on which a component failed unusually often."""
+    """The few combinations that explain each rise in a component's failure rate."""
     source = PingSource(spark, folder)
     pings = source.unified(today)
-    return explain_rises(pings, source.reasons, days_of_rise(pings))
+    return explain_rises(pings, source.reasons, find_rises(pings))
 
 
-def _tried_on_this_month(
+def _tried_from_cutoff(
     model: Callable[[DataFrame, date, str], DataFrame],
     spark: SparkSession,
     folder: str,
-    today: date,
+    cutoff: date,
 ) -> DataFrame:
-    """Fit a model on the months before today's, store it, and score the later pings with it."""
+    """Fit a model on the pings before ``cutoff``, store it, and score the later ones with it."""
     pings = PingSource(spark, folder).pings("migration")
-    return model(pings, today.replace(day=1), f"{scratch_folder(spark)}/model")
+    return model(pings, cutoff, f"{scratch_folder(spark)}/model")

@@ -1,8 +1,8 @@
 """Ridge regressions on categorical features, fitted, stored and applied with Spark ML.
 
-Features are hashed, so no list of their values is ever collected, and a null or unseen value simply
-has no effect. Equal examples are merged into one weighted row, so the optimizer's many passes run
-over the distinct combinations of features and not over the clients.
+Features are hashed, so no list of their values is ever collected. A null has no effect, and nor has
+an unseen value unless it shares a slot with a seen one. Equal examples are merged into one weighted
+row, so the optimizer's many passes run over the combinations of features and not over the clients.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from pingtally.sinks.scratch import checkpointed
 
-HASH_SLOTS = 2**15
+# The slots grow with the distinct values, so at any size about one value in this many collides.
+SLOTS_PER_VALUE = 128
 
 # How hard an effect is pulled towards zero: the precision of its normal prior.
 PRIOR_PRECISION = 10.0
@@ -71,9 +72,10 @@ def _fit(
         F.explode(F.lit(neutral_labels)).alias("label"), F.lit(0.01).alias("weight")
     )
     training = checkpointed(merged.unionByName(neutral, allowMissingColumns=True))
-    (weight,) = training.agg(F.sum("weight")).first()
+    weight, *values = training.agg(F.sum("weight"), *map(F.count_distinct, features)).first()
+    slots = 1 << (SLOTS_PER_VALUE * sum(values)).bit_length()
     regression.setParams(
         weightCol="weight", regParam=PRIOR_PRECISION / weight, standardization=False, tol=_TOLERANCE
     )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_SLOTS)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
     Pipeline(stages=[hasher, regression]).fit(training).save(path)

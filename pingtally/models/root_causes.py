@@ -1,7 +1,7 @@
 """Explaining a rise in failures by a few combinations of build, version, device, system and reason.
 
-The failures of the days of a rise are compared with those expected from each device's and system's
-rate on the other days, so that a mere shift towards weaker devices is not taken for a cause. Every
+The failures during a rise are compared with those expected from each device's and system's rate in
+the period before, so that a mere shift towards weaker devices is not taken for a cause. Every
 combination that occurs is scored with the expectation-based Poisson scan statistic (Neill and
 others, 2005), which prefers the narrowest description that still holds the excess. The best one is
 reported, its excess is taken out of the data, and the search repeats. No cause is therefore listed
@@ -10,28 +10,30 @@ twice under different descriptions.
 
 from __future__ import annotations
 
+import itertools
 import operator
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingtally.functions.arithmetic import ratio, sum_of
-from pingtally.functions.time import submission_date
+from pingtally.functions.arithmetic import sum_of
+from pingtally.functions.time import HOUR_SECONDS, submission_hour, utc_date
+from pingtally.models.change_points import steady_periods
 from pingtally.operators.clients import of_named_clients
 from pingtally.operators.components import attempts_at_components, count_attempts
 from pingtally.operators.reasons import with_label
 from pingtally.sinks.scratch import checkpointed
 
+RISE = ["component", "first_hour"]
 SEGMENT = ["app_build", "version", "device_model", "os_version"]
 CONDITIONS = [*SEGMENT, "failure_reason"]
 
 # Stands for a value that the ping lacks. In a cause, null means "any value".
 NOT_GIVEN = "(not given)"
 
-# A day is part of a rise if it has this many times the failures that the median day's rate would
-# give it, and this many standard deviations more.
-RISE_FACTOR, RISE_DEVIATIONS = 1.5, 4
+# A reason is a leading one if it has this part of a cause's failures.
+_LEADING_PART = 0.2
 
 # A cause needs this log-likelihood ratio, after paying so much for each condition that it names.
 MIN_EVIDENCE, CONDITION_COST = 10.0, 3.0
@@ -40,103 +42,121 @@ MIN_EVIDENCE, CONDITION_COST = 10.0, 3.0
 _PRIOR_ATTEMPTS = 50
 
 
-def days_of_rise(pings: DataFrame) -> DataFrame:
-    """Each ``component`` that has ``rise_dates``: days on which it failed far more than usual."""
-    # The window sees one row per date.
-    usual_rate = F.median(ratio("failures", "attempts")).over(Window.partitionBy("component"))
-    usual, failures = F.col("usual"), F.col("failures")
+def find_rises(pings: DataFrame) -> DataFrame:
+    """Each steady period in which a component failed more often than in the period before it.
+
+    A rise lasts from ``first_hour`` through ``last_hour``, and the period before it began at
+    ``usual_from``. Rises that directly follow each other are steps of one ``climb``.
+    """
+    # The window sees one row per period.
+    in_order = Window.partitionBy("component").orderBy("first_hour")
+    rises = F.coalesce(F.col("failure_rate") > F.lag("failure_rate").over(in_order), F.lit(False))
     return (
-        count_attempts(of_named_clients(pings), submission_date())
-        .withColumn("usual", F.col("attempts") * usual_rate)
-        .where(failures > F.greatest(usual * RISE_FACTOR, usual + RISE_DEVIATIONS * F.sqrt(usual)))
-        .groupBy("component")
-        .agg(F.sort_array(F.collect_list("date")).alias("rise_dates"))
+        steady_periods(of_named_clients(pings))
+        .withColumns({"rises": rises, "usual_from": F.lag("first_hour").over(in_order)})
+        .withColumn("climb", F.count_if(~F.col("rises")).over(in_order))
+        .where("rises")
+        .select(*RISE, "last_hour", "usual_from", "climb")
     )
 
 
-def explain_rises(
-    pings: DataFrame, reasons: DataFrame, rises: DataFrame, per_component: int = 3
-) -> DataFrame:
-    """Up to ``per_component`` causes for each of the ``rises``, given as by ``days_of_rise``.
+def explain_rises(pings: DataFrame, reasons: DataFrame, rises: DataFrame) -> DataFrame:
+    """Every cause that has enough evidence, for each of the ``rises`` given as by ``find_rises``.
 
-    ``rank`` is the order in which a component's causes were found. ``failures`` are those of the
+    ``rank`` is the order in which a rise's causes were found. ``failures`` are those of the
     combination that no earlier cause explains, and ``excess_failures`` those beyond the expected.
+    ``leading_reasons`` are the commonest among them, and describe a rise that hit everyone alike.
+    A cause of several steps of one climb, such as a build that is being rolled out, is listed once.
     """
-    # One row per component at most, as for the causes of each rank below.
+    # Rises, their hours and the causes of one rank are all bounded by the calendar.
     rises = F.broadcast(checkpointed(rises))
     cells = checkpointed(_with_expectations(checkpointed(_cells(pings, reasons, rises))))
 
     found = []
-    for rank in range(1, per_component + 1):
+    for rank in itertools.count(1):
         causes = checkpointed(_strongest(cells))
-        found.append(causes.withColumn("rank", F.lit(rank)))
+        under_causes = _under_causes(cells, F.broadcast(causes))
+        with_reasons = causes.join(_leading_reasons(under_causes), RISE, "left")
+        found.append(with_reasons.withColumn("rank", F.lit(rank)))
         if causes.isEmpty():
             break
-        cells = _explained_away(cells, F.broadcast(causes))
+        cells = checkpointed(_explained_away(under_causes))
 
-    described = (F.concat(F.lit(f"{name} = "), name) for name in ["component", *CONDITIONS])
+    named = (F.concat(F.lit(f"{name} = "), name) for name in ["component", *CONDITIONS])
+    mostly = F.concat(
+        F.lit("mostly "), F.nullif(F.array_join("leading_reasons", " and "), F.lit(""))
+    )
+    everywhere = F.coalesce(*CONDITIONS).isNull()
+    totals = ("attempts", "failures", "expected_failures", "evidence")
+    leading = F.array_sort(F.array_distinct(F.flatten(F.collect_list("leading_reasons"))))
     return (
         reduce(DataFrame.unionByName, found)
-        .join(rises, "component")
+        .join(rises, RISE)
+        .groupBy("component", "climb", *CONDITIONS)
+        .agg(
+            *(F.min(name).alias(name) for name in ("rank", "first_hour")),
+            F.max("last_hour").alias("last_hour"),
+            *(F.sum(name).alias(name) for name in totals),
+            leading.alias("leading_reasons"),
+        )
         .select(
             "component",
             "rank",
-            F.concat_ws(", ", *described).alias("cause"),
+            F.concat_ws(", ", *named, F.when(everywhere, mostly)).alias("cause"),
             *CONDITIONS,
-            F.array_min("rise_dates").alias("first_date"),
-            F.array_max("rise_dates").alias("last_date"),
-            F.size("rise_dates").alias("days"),
-            "attempts",
-            "failures",
-            "expected_failures",
+            "leading_reasons",
+            utc_date("first_hour").alias("first_date"),
+            utc_date("last_hour").alias("last_date"),
+            *("first_hour", "last_hour", *totals),
             (F.col("failures") - F.col("expected_failures")).alias("excess_failures"),
-            "evidence",
         )
     )
 
 
 def _cells(pings: DataFrame, reasons: DataFrame, rises: DataFrame) -> DataFrame:
-    """``attempts`` per component with a rise, segment and result, apart for the days ``in_rise``.
+    """``attempts`` per rise, segment and result, apart for the hours ``in_rise`` and those before.
 
     A client counts once in each, so that one device in a retry loop cannot pose as a trend.
     """
+    seconds = F.sequence(*map(F.unix_seconds, ("usual_from", "last_hour")), F.lit(HOUR_SECONDS))
+    hours = rises.select(*RISE, F.explode(F.transform(seconds, F.timestamp_seconds)).alias("hour"))
     counts = (
-        attempts_at_components(of_named_clients(pings), submission_date(), "client_info.*")
-        .join(rises, "component")
-        .withColumn("in_rise", F.array_contains("rise_dates", F.col("date")))
+        attempts_at_components(of_named_clients(pings), submission_hour(), "client_info.*")
+        .join(F.broadcast(hours), ["component", "hour"])
+        .withColumn("in_rise", F.col("hour") >= F.col("first_hour"))
         .withColumn("failure_reason", F.when(F.col("failed"), F.col("failure_reason")))
-        .groupBy("in_rise", "component", *CONDITIONS, "failed")
+        .groupBy("in_rise", *RISE, *CONDITIONS, "failed")
         .agg(F.count_distinct("client_id").alias("attempts"))
     )
     return with_label(counts, reasons, "failure_reason", "failure").fillna(NOT_GIVEN, CONDITIONS)
 
 
 def _with_expectations(cells: DataFrame) -> DataFrame:
-    """The cells of the rise, with what the usual days lead one to expect of them.
+    """The cells of the rise, with what the usual hours lead one to expect of them.
 
     ``expected`` is the cell's attempts times its device's and system's usual failure rate, and
     ``share`` is its reason's part of the usual failures. ``dispersion`` says by how much the chance
-    in the usual days themselves widens the variance of an excess.
+    in the usual hours themselves widens the variance of an excess.
     """
     usual, failed = ~F.col("in_rise"), F.col("failed")
     counted = {"tried": usual, "lost": usual & failed, "tried_in_rise": ~usual}
     sums = {name: F.sum(F.col("attempts") * of.cast("int")) for name, of in counted.items()}
 
     # The first window sees a component's reasons, the second one device's builds and reasons.
-    tried, lost, in_rise = (F.sum(name).over(Window.partitionBy("component")) for name in sums)
+    tried, lost, in_rise = (F.sum(name).over(Window.partitionBy(*RISE)) for name in sums)
     per_reason = (
-        cells.groupBy("component", "failure_reason")
+        cells.groupBy(*RISE, "failure_reason")
         .agg(*(total.alias(name) for name, total in sums.items()))
         .withColumn("overall_rate", (lost + 1) / (tried + 2))
         .withColumn("share", (F.col("lost") + 1) / (lost + 1))
         .withColumn("dispersion", 1 + in_rise / (tried + 1))
         .drop(*sums)
     )
-    device = Window.partitionBy("component", "device_model", "os_version")
+    device = Window.partitionBy(*RISE, "device_model", "os_version")
     blended_losses = sums["lost"].over(device) + _PRIOR_ATTEMPTS * F.col("overall_rate")
     rate = blended_losses / (sums["tried"].over(device) + _PRIOR_ATTEMPTS)
     return (
-        cells.join(per_reason, ["component", "failure_reason"])
+        cells.join(per_reason, [*RISE, "failure_reason"])
         .withColumn("expected", F.col("attempts") * rate)
         .withColumn("failures", F.col("attempts") * failed.cast("double"))
         .where("in_rise")
@@ -144,17 +164,17 @@ def _with_expectations(cells: DataFrame) -> DataFrame:
 
 
 def _strongest(cells: DataFrame) -> DataFrame:
-    """Each component's best combination, if it has one with enough evidence."""
+    """Each rise's best combination, if it has one with enough evidence."""
     subsets = [
-        ["component", *(name for index, name in enumerate(CONDITIONS) if chosen >> index & 1)]
+        [*RISE, *(name for index, name in enumerate(CONDITIONS) if chosen >> index & 1)]
         for chosen in range(2 ** len(CONDITIONS))
     ]
-    combinations = cells.groupingSets(subsets, "component", *CONDITIONS).agg(
+    combinations = cells.groupingSets(subsets, *RISE, *CONDITIONS).agg(
         *(F.sum(name).alias(name) for name in ("attempts", "failures", "expected")),
         *(F.max(name).alias(name) for name in ("share", "dispersion")),
     )
     # A reason is measured against all attempts of its segment, whose subtotal is the largest row.
-    segment = Window.partitionBy("component", *SEGMENT)
+    segment = Window.partitionBy(*RISE, *SEGMENT)
     share = F.when(F.isnotnull("failure_reason"), F.col("share")).otherwise(1.0)
 
     observed, expected = F.col("failures"), F.col("expected_failures")
@@ -168,19 +188,32 @@ def _strongest(cells: DataFrame) -> DataFrame:
         # Cut to six places, so that ties go by description and not by the order of summation.
         .withColumn("evidence", F.round(evidence, 6))
         .where((observed > expected) & (F.col("evidence") >= MIN_EVIDENCE))
-        .groupBy("component")
+        .groupBy(*RISE)
         .agg(best.alias("best"))
-        .select("component", "best.*")
+        .select(*RISE, "best.*")
     )
 
 
-def _explained_away(cells: DataFrame, causes: DataFrame) -> DataFrame:
-    """Scale the failures under a cause down to the expected. Components without one are done."""
+def _under_causes(cells: DataFrame, causes: DataFrame) -> DataFrame:
+    """The cells of the rises that have a ``cause``, and whether it ``covers`` them."""
     agrees = (F.coalesce(F.col(f"cause.{name}") == F.col(name), F.lit(True)) for name in CONDITIONS)
-    factor = F.col("cause.expected_failures") / F.col("cause.failures")
-    kept = F.when(reduce(operator.and_, agrees), factor).otherwise(1.0)
+    paired = cells.join(causes.select(*RISE, F.struct("*").alias("cause")), RISE)
+    return paired.withColumn("covers", reduce(operator.and_, agrees))
+
+
+def _leading_reasons(under_causes: DataFrame) -> DataFrame:
     return (
-        cells.join(causes.select("component", F.struct("*").alias("cause")), "component")
-        .withColumn("failures", F.col("failures") * kept)
-        .drop("cause")
+        under_causes.where("covers")
+        .groupBy(*RISE, "failure_reason")
+        .agg(F.sum(F.col("failures") / F.col("cause.failures")).alias("part"))
+        .where(F.col("part") >= _LEADING_PART)
+        .groupBy(*RISE)
+        .agg(F.collect_list("failure_reason").alias("leading_reasons"))
     )
+
+
+def _explained_away(under_causes: DataFrame) -> DataFrame:
+    """Scale the failures under a cause down to the expected."""
+    factor = F.col("cause.expected_failures") / F.col("cause.failures")
+    left = F.col("failures") * F.when(F.col("covers"), factor).otherwise(1.0)
+    return under_causes.withColumn("failures", left).drop("cause", "covers")

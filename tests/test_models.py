@@ -14,9 +14,8 @@ from pyspark import cloudpickle
 from pingtally.models import queries
 from pingtally.models.change_points import period_starts
 from pingtally.models.eventual_success import success_chances
-from pingtally.models.projection import projected_failure_rates
+from pingtally.models.linear_systems import NotConverged
 from pingtally.plain_sql import plain_sql, with_subqueries
-from pingtally.sources.pings import PingSource
 from pingtally.sources.schemas import COMPONENTS
 from tests.support.results import records, rows, run_sql
 from tests.support.tables import at, day, migration
@@ -44,19 +43,41 @@ def test_eventual_chances_solve_their_equations(spark, folder):
     assert chances == pytest.approx({state: values[state] / attempts[state] for state in attempts})
 
 
-@pytest.mark.parametrize("max_direct_states", [100, 1])
-def test_chains_of_changing_reasons_are_followed_to_their_end(spark, max_direct_states):
-    steps = [(1, "failed", 1, 500), (1, "failed", None, 1), (1, "passed", None, 99)]
-    steps += [(None, "failed", 1, 1), (None, "failed", 7, 99)]
-    steps += [(7, "failed", 7, 9), (7, "none", None, 1)]
+def chances_of(spark, steps: list[tuple], **settings) -> list[tuple]:
     transitions = spark.createDataFrame(
         [("fxa", *step) for step in steps],
         "component string, failure_code long, next_result string, next_code long, transitions long",
     )
-    result = rows(success_chances(transitions, max_direct_states).drop("component"))
+    return rows(success_chances(transitions, **settings).drop("component"))
+
+
+def test_chains_of_changing_reasons_are_followed_to_their_end(spark):
+    steps = [(1, "failed", 1, 500), (1, "failed", None, 1), (1, "passed", None, 99)]
+    steps += [(None, "failed", 1, 1), (None, "failed", 7, 99)]
+    steps += [(7, "failed", 7, 9), (7, "none", None, 1)]
     first = 0.99 / (1 - 0.01 * 0.01)
     expected = [(None, 100, pytest.approx(first / 100)), (1, 600, pytest.approx(first)), (7, 10, 0)]
-    assert result == expected
+    assert chances_of(spark, steps) == expected
+
+
+def test_two_codes_that_nearly_always_alternate_take_few_passes(spark):
+    steps = [
+        (1, "failed", 2, 999), (1, "passed", None, 1), (2, "failed", 1, 999), (2, "none", None, 1)
+    ]
+    first = 0.001 / (1 - 0.999**2)
+    chances = [chance for *_, chance in chances_of(spark, steps, max_passes=3)]
+    assert chances == pytest.approx([first, 0.999 * first])
+    with pytest.raises(NotConverged):
+        chances_of(spark, steps, max_passes=0)
+
+
+def test_a_corridor_of_five_thousand_codes_takes_few_passes(spark):
+    codes = random.Random(0).sample(range(10**9), 5000)
+    steps = [(code, "failed", then, 1) for code, then in zip(codes, codes[1:])]
+    steps += [(codes[-1], "passed", None, 3), (codes[-1], "none", None, 1)]
+    steps += [(codes[-1], "failed", code, 1) for code in codes[:2500]]
+    chances = [chance for *_, chance in chances_of(spark, steps, max_passes=8)]
+    assert chances == pytest.approx([0.75] * 5000)
 
 
 def raked_in_a_loop(folder: str, sweeps: int) -> list[tuple]:
@@ -91,13 +112,6 @@ def test_projected_failure_rates(spark, folder):
     assert rows(queries.rollout_failure_projection(spark, folder)) == raked_in_a_loop(folder, 20)
 
 
-def test_too_many_cells_for_one_task_are_raked_with_joins(spark, awkward):
-    source = PingSource(spark, awkward)
-    pings = (source.pings("migration"), source.legacy_pings())
-    projected = projected_failure_rates(*pings, sweeps=3, max_cells_in_task=0)
-    assert rows(projected) == raked_in_a_loop(awkward, 3)
-
-
 def test_clusters_are_at_least_as_tight_as_those_around_the_commonest_profiles(spark, folder):
     profiles = """
         SELECT client_id, string_agg(DISTINCT component, ',' ORDER BY component)
@@ -193,9 +207,46 @@ def test_planted_causes_are_found_once_each_and_decoys_are_not(spark, make_sourc
     ]
 
 
+def causes_of(spark, make_source, code_of) -> list[tuple]:
+    """The causes in 17 days of made-up pings, to which ``code_of`` adds further failures."""
+    chance, pings = random.Random(3), []
+    for number in range(17 * 720):
+        time = at("01-20") + timedelta(minutes=2 * number)
+        client = dict(build=chance.choice("12"), device=chance.choice("ABCDEFGH"))
+        code = chance.choice([1, 3, 4]) if chance.random() < 0.05 else code_of(chance, time, client)
+        pings.append(
+            migration(str(number), time, fxa=bool(code), failure_codes={"fxa": code}, **client)
+        )
+    causes = queries.failure_root_causes(spark, make_source(migration_stable=pings).folder)
+    return rows(causes, "first_date", "last_date", "cause")
+
+
+def test_a_regression_that_lasts_most_of_the_history_is_traced_to_its_build(spark, make_source):
+    def code_of(chance, time, client):
+        broken = time >= at("01-25 12:00") and client["build"] == "2"
+        return chance.choice([1, 3, 4]) if broken and chance.random() < 0.5 else None
+
+    expected = [(day("01-25"), day("02-05"), "component = fxa, app_build = 2")]
+    assert causes_of(spark, make_source, code_of) == expected
+
+
+def test_separate_incidents_get_separate_rows_and_as_many_causes_as_they_have(spark, make_source):
+    def code_of(chance, time, client):
+        if at("01-23 06:00") <= time < at("01-23 18:00") and chance.random() < 0.7:
+            return chance.choice([11, 12])
+        if at("01-30 06:00") <= time < at("02-02 18:00"):
+            return {"A": 21, "B": 22, "C": 23, "D": 24}.get(client["device"])
+
+    devices = (f"device_model = {d}, failure_reason = {21 + n}" for n, d in enumerate("ABCD"))
+    assert causes_of(spark, make_source, code_of) == [
+        *((day("01-23"), day("01-23"), f"component = fxa, failure_reason = {n}") for n in (11, 12)),
+        *((day("01-30"), day("02-02"), f"component = fxa, {cause}") for cause in devices),
+    ]
+
+
 def test_causes_are_few_and_each_has_an_excess(spark, folder):
     causes = records(queries.failure_root_causes(spark, folder))
-    assert len({cause["cause"] for cause in causes}) == len(causes)
+    assert len({(cause["cause"], cause["first_hour"]) for cause in causes}) == len(causes)
     for cause in causes:
         assert cause["rank"] in (1, 2, 3)
         assert 0 < cause["excess_failures"] < cause["failures"] <= cause["attempts"]

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingtally.dates import as_ranges
 from pingtally.functions.arithmetic import ratio
 from pingtally.functions.time import (
     DAY_SECONDS,
@@ -16,9 +17,10 @@ from pingtally.functions.time import (
     plus_seconds,
     submission_date,
     submission_hour,
+    time_within,
     utc_date,
 )
-from pingtally.operators.documents import earliest_rows
+from pingtally.operators.documents import dates_of, earliest_rows
 from pingtally.operators.sequences import Sequences, before
 
 # A delay belongs to the first band whose limit, in seconds, it stays below.
@@ -68,7 +70,18 @@ def delay_profile(pings: DataFrame) -> DataFrame:
     )
 
 
-def resends(pings: Mapping[str, DataFrame]) -> DataFrame:
+def received(live: Mapping[str, DataFrame], stable: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``ping_kind``, document and time of what either side received, counting no row twice.
+
+    The sides are compared only on the few dates that the live tables hold.
+    """
+    recent, history = _envelopes(live), _envelopes(stable)
+    live_dates = as_ranges(dates_of(recent.select(submission_date())))
+    overlap = time_within("submission_timestamp", live_dates)
+    return history.unionByName(recent.exceptAll(history.where(overlap)))
+
+
+def resends(envelopes: DataFrame) -> DataFrame:
     """Documents of each kind of ping by the time from their first row to their last.
 
     Those ``on_several_dates`` survive a deduplication that looks at one date at a time.
@@ -76,8 +89,7 @@ def resends(pings: Mapping[str, DataFrame]) -> DataFrame:
     at_once = F.col("first") == F.col("last")
     not_resent = F.when(F.col("rows") == 1, "single").when(at_once, "same_instant")
     return (
-        _envelopes(pings)
-        .groupBy("ping_kind", "document_id")
+        envelopes.groupBy("ping_kind", "document_id")
         .agg(
             F.count("*").alias("rows"),
             F.min("submission_timestamp").alias("first"),
@@ -92,23 +104,28 @@ def resends(pings: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def outages(pings: Mapping[str, DataFrame]) -> DataFrame:
-    """Each run of clock hours without a ping of a kind, with the pings of the hours around it."""
-    # The window sees one row per hour.
+def outages(envelopes: DataFrame) -> DataFrame:
+    """Each run of clock hours without a ping of a kind, with the pings of the hours around it.
+
+    Every kind is followed up to the last hour in which any kind was ``received``. If it has been
+    silent until then, its outage is ``ongoing``.
+    """
+    hours = envelopes.groupBy("ping_kind", submission_hour()).count()
+    # Both windows see one row per kind and hour.
+    last_hour = F.max("hour").over(Window.partitionBy())
     in_order = Window.partitionBy("ping_kind").orderBy("hour")
-    previous_hour = F.lag("hour").over(in_order)
-    hours_apart = F.floor((F.unix_seconds("hour") - F.unix_seconds(previous_hour)) / HOUR_SECONDS)
+    next_hour = F.lead("hour").over(in_order)
+    silence = F.unix_seconds("silent_until") - F.unix_seconds("hour") - HOUR_SECONDS
     return (
-        _envelopes(pings)
-        .groupBy("ping_kind", submission_hour())
-        .count()
+        hours.withColumn("silent_until", F.coalesce(next_hour, last_hour))
         .select(
             "ping_kind",
-            plus_seconds(previous_hour, HOUR_SECONDS).alias("silent_from"),
-            F.col("hour").alias("silent_until"),
-            (hours_apart - 1).alias("silent_hours"),
-            F.lag("count").over(in_order).alias("pings_before"),
-            F.col("count").alias("pings_after"),
+            plus_seconds("hour", HOUR_SECONDS).alias("silent_from"),
+            "silent_until",
+            F.floor(silence / HOUR_SECONDS).alias("silent_hours"),
+            F.col("count").alias("pings_before"),
+            F.lead("count", default=0).over(in_order).alias("pings_after"),
+            next_hour.isNull().alias("ongoing"),
         )
         .where(F.col("silent_hours") > 0)
     )

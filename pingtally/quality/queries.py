@@ -37,13 +37,13 @@ def live_stable_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collection_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """Hours without any stable ping of a kind, to tell an outage from a real dip in the reports."""
-    return delivery.outages(_by_kind(spark, folder, STABLE))
+    """Hours without any ping of a kind, to tell an outage from a real dip in the reports."""
+    return delivery.outages(_received(spark, folder))
 
 
 def resend_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How far apart the copies of a document lie, and so how far back deduplication must look."""
-    return delivery.resends(_by_kind(spark, folder, STABLE))
+    return delivery.resends(_received(spark, folder))
 
 
 def heavy_client_distortion(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -76,5 +76,9 @@ def ping_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.sequence_gaps(pings)
 
 
+def _received(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.received(_by_kind(spark, folder, LIVE), _by_kind(spark, folder, STABLE))
+
+
 def _by_kind(spark: SparkSession, folder: str, side: str) -> dict[str, DataFrame]:
     return {kind: PingSource(spark, folder).pings(kind, side) for kind in KINDS}

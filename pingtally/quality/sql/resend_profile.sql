@@ -4,7 +4,7 @@ WITH documents AS (
         count(*) AS copies,
         (epoch_us(max(submitted)) - epoch_us(min(submitted))) / 60e6 AS minutes,
         count(DISTINCT submitted::DATE) AS dates
-    FROM ${stable_envelopes}
+    FROM ${received_envelopes}
     GROUP BY ping_kind, document_id
 )
 SELECT

@@ -16,7 +16,7 @@ from pingtally.functions import date_sets
 from pingtally.functions.arithmetic import ratio
 from pingtally.functions.metrics import version
 from pingtally.functions.time import utc_date
-from pingtally.operators.activity import EITHER, LEGACY, MIGRATED, client_hours
+from pingtally.operators.activity import ACTIVE_WINDOWS, EITHER, LEGACY, MIGRATED, client_hours
 from pingtally.operators.clients import of_named_clients
 from pingtally.operators.components import per_component, stated
 from pingtally.operators.series import dates_between, every_date
@@ -103,7 +103,7 @@ def daily_adoption(activity: DataFrame, days: DateRange) -> DataFrame:
 
 
 def active_clients(
-    activity: DataFrame, days: DateRange, windows: Sequence[int] = (1, 7, 28)
+    activity: DataFrame, days: DateRange, windows: Sequence[int] = ACTIVE_WINDOWS
 ) -> DataFrame:
     """Per side and each of ``days``, the exact number of clients of the last so many dates.
 

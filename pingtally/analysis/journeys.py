@@ -144,7 +144,7 @@ def app_intervals(activity: DataFrame) -> DataFrame:
         .withColumn("to_come", F.col("pings") + F.zeroifnull("later"))
     )
     return timelines.annotate(
-        openings,
+        timelines.reusable(openings.drop("pings", "was_migrated", "later")),
         earlier=before(F.lit(1), F.sum),
         valid_to=after("submission_timestamp", F.min),
         left_over=after("to_come", F.max),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingtally.analysis import adoption, durations, failures, journeys, outcomes, retries
 from pingtally.dates import DAY, HISTORY_START, TODAY, DateRange
+from pingtally.operators.activity import ACTIVE_WINDOWS
 from pingtally.operators.totals import with_share
 from pingtally.sinks.scratch import scratch_folder
 from pingtally.sinks.tables import write_new_table
@@ -123,7 +124,8 @@ def rolling_clients(
 ) -> DataFrame:
     """Exact daily, weekly and four-weekly active clients on each app, through yesterday."""
     days = DateRange(start, today - DAY)
-    return adoption.active_clients(PingSource(spark, folder).activity(), days)
+    activity = PingSource(spark, folder).activity([days.with_windows(ACTIVE_WINDOWS)])
+    return adoption.active_clients(activity, days)
 
 
 def hourly_client_overlap(spark: SparkSession, folder: str) -> DataFrame:

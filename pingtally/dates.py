@@ -38,6 +38,10 @@ class DateRange:
     def through(cls, last: date) -> DateRange:
         return cls(None, last)
 
+    def with_windows(self, windows: Iterable[int]) -> DateRange:
+        """These dates and the earlier ones that windows of so many dates, ending on them, cover."""
+        return DateRange(self.first - (max(windows) - 1) * DAY, self.last)
+
     def dates(self) -> list[date]:
         """Every date of the range in order; none if it ends before it starts."""
         if self.first is None:

@@ -12,10 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingtally.dates import DAY, DateRange
+from pingtally.dates import DAY, DateRange, as_ranges
 from pingtally.functions.time import submission_date, submission_hour
-from pingtally.operators.activity import EITHER, LEGACY, MIGRATED
+from pingtally.operators.activity import ACTIVE_WINDOWS, EITHER, LEGACY, MIGRATED
 from pingtally.operators.series import dates_between, every_date
+from pingtally.sinks.tables import DatedTable
+from pingtally.sources.pings import PingSource
 
 SKETCH_SIZE_LOG2 = 14
 SIDES = [MIGRATED, LEGACY, EITHER]
@@ -41,8 +43,17 @@ def daily_summaries(activity: DataFrame) -> DataFrame:
     )
 
 
+def summarize_missing_dates(source: PingSource, path: str, days: DateRange) -> DatedTable:
+    """The ``daily_summaries`` at ``path``, after adding those of ``days`` that it lacks."""
+    table = DatedTable(source.spark, path, "date date, side string, sketch binary")
+    if missing := sorted(set(days.dates()) - set(table.loads())):
+        table.replace_dates(daily_summaries(source.activity(as_ranges(missing))), missing)
+        table.mark(dict.fromkeys(missing, "summary"))
+    return table
+
+
 def rolling_estimates(
-    summaries: DataFrame, days: DateRange, windows: Sequence[int] = (1, 7, 28)
+    summaries: DataFrame, days: DateRange, windows: Sequence[int] = ACTIVE_WINDOWS
 ) -> DataFrame:
     """Per side and each of ``days``, the clients of the last so many dates, from the summaries."""
     reach = max(windows) - 1

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingtally.dates import DAY, HISTORY_START, TODAY, DateRange
 from pingtally.estimates import active_clients, distributions, sampling
+from pingtally.operators.activity import ACTIVE_WINDOWS
 from pingtally.sinks.scratch import scratch_folder
-from pingtally.sinks.tables import write_new_table
 from pingtally.sources.pings import PingSource
 
 
@@ -22,9 +22,10 @@ def rolling_clients_approx(
     spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
 ) -> DataFrame:
     """Store a small summary per date and app, and estimate 1, 7 and 28-day clients from those."""
-    summaries = active_clients.daily_summaries(PingSource(spark, folder).activity())
-    stored = write_new_table(summaries, f"{scratch_folder(spark)}/client_summaries", "date")
-    return active_clients.rolling_estimates(stored, DateRange(start, today - DAY))
+    days, path = DateRange(start, today - DAY), f"{scratch_folder(spark)}/client_summaries"
+    needed = days.with_windows(ACTIVE_WINDOWS)
+    summaries = active_clients.summarize_missing_dates(PingSource(spark, folder), path, needed)
+    return active_clients.rolling_estimates(summaries.read(), days)
 
 
 def duration_percentiles_approx(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:

@@ -9,6 +9,9 @@ from pingtally.functions.time import submission_hour
 
 MIGRATED, LEGACY, EITHER = "migrated", "legacy", "either"
 
+# The numbers of dates over which active clients are counted.
+ACTIVE_WINDOWS = (1, 7, 28)
+
 
 def client_activity(migration: DataFrame, baseline: DataFrame, legacy: DataFrame) -> DataFrame:
     """One row per ping: ``client_id``, ``submission_timestamp``, ``kind`` and ``migrated``.

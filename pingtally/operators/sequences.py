@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtally.functions.arithmetic import as_column
+from pingtally.sinks.scratch import stored
 
 Aggregate = Callable[[Column], Column]
 
@@ -114,6 +115,10 @@ class Sequences:
         merged = heavy.groupBy(*others).agg(*aggregates) if merges else heavy.distinct()
         return rows.where(~self.heavy).unionByName(merged)
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Costly rows, computed once if ``annotate`` is going to read them twice for heavy keys."""
+        return stored(rows) if self.cuts else rows
+
     def annotate(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column per fold: its result over the key's rows on that side, null without any."""
         if not self.cuts:

@@ -6,16 +6,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import partial
+from itertools import product
 
 from pingtally.concurrency import side_by_side
 from pingtally.dates import DAY, HISTORY_START, DateRange, current_date
 from pingtally.ingest.ping_table import PingTable
 from pingtally.ingest.uploads import UploadTables
+from pingtally.models.queries import CUTOFF
 from pingtally.plans.catalog import REPORTS, UnknownSelection, select_reports
 from pingtally.plans.client_status import ClientStatusTable
-from pingtally.plans.deployment import deploy, inventory
+from pingtally.plans.closing import close_night
+from pingtally.plans.deployment import Selection, deploy_selection, inventory, result_sets_of
 from pingtally.plans.materialize import ReportTables
 from pingtally.plans.metastore import register, register_pings
 from pingtally.plans.restatement import restate
@@ -32,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        select_reports(args.report, args.component)
+        _selection(args)
     except UnknownSelection as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -55,8 +58,8 @@ class Commands:
 
     def deploy(self) -> None:
         """Build the stable table, live table and view of the reports, and list what they hold."""
-        selection = (self.args.report, self.args.component)
-        deployed = deploy(self.source, self.output, self.start, self.today, *selection, self.grain)
+        period, selection = (self.start, self.today), _selection(self.args)
+        deployed = deploy_selection(self.source, self.output, *period, selection, self.grain)
         if self.args.database:
             register_pings(self.source, self.args.database, self.args.today)
         self._maintain()
@@ -73,20 +76,26 @@ class Commands:
         self._maintain(lambda tables: tables.load_day(self.today))
 
     def refresh_live(self) -> None:
-        """Recompute the dates after the last stable one. Run it every quarter of an hour."""
+        """Recompute the dates that are not stable yet. Run it every quarter of an hour."""
         self._maintain(lambda tables: tables.refresh_after_cutover(self.today))
 
     def keep_live(self) -> None:
         """Stay running, and do what refresh-live does at each trigger that finds new pings."""
         folder = f"{self.output}/streams/live_{self.args.report or 'reports'}"
-        self._run(LiveReports(self.source, folder, self._tables(), self.args.today, self._register))
+        self._maintain()
+        self._run(LiveReports(self.source, folder, self._tables(), self.args.today))
+
+    def run_due(self) -> None:
+        """Run the loads that are due and a live refresh. It is all that a scheduler has to call."""
+        time = self.args.at or datetime.now(timezone.utc)
+        self._maintain(lambda tables: tables.run_due_jobs(time))
 
     def catch_up(self) -> None:
         """Load the dates through yesterday that the stable tables lack."""
         self._maintain(lambda tables: tables.catch_up(self.start, self.today))
 
     def restate(self) -> None:
-        """Recompute the stable dates for which the live ping table has pings that stable lacks."""
+        """Recompute the stored runs for which a live ping table has pings that stable lacks."""
         restate(self._tables(), DateRange(self.start, self.today - DAY))
         self._maintain()
 
@@ -103,9 +112,11 @@ class Commands:
 
     def promote(self) -> None:
         """Keep a table of all migration pings: the stable ones, completed from the live table."""
-        table = PingTable(self.spark, f"{self.output}/migration_pings")
-        table.start_from(self.source.pings("migration"))
-        table.promote(self.source, self.today)
+        PingTable(self.spark, f"{self.output}/migration_pings").promote(self.source, self.today)
+
+    def close(self) -> None:
+        """Add uploads and late pings of every kind to the ping tables, and correct the reports."""
+        close_night(self.source, self.output, self.today)
 
     def merge_clients(self) -> None:
         """Fold the stable pings of the days not merged yet into the table with a row per client."""
@@ -119,7 +130,8 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query, and write its result to a new folder inside the output folder."""
-        query = _given(QUERIES[self.args.name], start=self.start, today=self.today)
+        dates = {"start": self.start, "today": self.today, "cutoff": self.args.cutoff}
+        query = _given(QUERIES[self.args.name], **dates)
         query(self.spark, self.args.input).write.parquet(f"{self.output}/{self.args.name}.parquet")
 
     def _tables(self) -> list[ReportTables]:
@@ -142,6 +154,21 @@ class Commands:
         job.start(None if self.args.once else self.args.every).awaitTermination()
 
 
+def _selection(args: argparse.Namespace) -> Selection:
+    """The chosen result sets. Components without a report mean every report that has them."""
+    if not args.component:
+        return {report.name: None for report in select_reports(args.report)}
+    selection = {args.report: args.component} if args.report else result_sets_of(args.component)
+    for name, component in product(selection, args.component):
+        select_reports(name, component)
+    return selection
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def _given(function: Callable, **values) -> Callable:
     """``function`` with those of the ``values`` filled in that it has parameters for."""
     taken = inspect.signature(function).parameters
@@ -189,18 +216,22 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     deploying = add(Commands.deploy, legacy, reports, grain)
-    deploying.add_argument("--component", help="only this component of the chosen report")
+    deploying.add_argument("--component", action="append", help="only this one; can be repeated")
     add(Commands.backfill, legacy, reports, grain)
     add(Commands.load_day, legacy, reports)
     add(Commands.refresh_live, legacy, reports)
     add(Commands.keep_live, legacy, reports, trigger)
+    running = add(Commands.run_due, legacy, reports)
+    running.add_argument("--at", type=_utc_time, help="ISO time, by default in UTC; default: now")
     add(Commands.catch_up, legacy, reports)
     add(Commands.restate, legacy, reports)
     add(Commands.superseded)
     add(Commands.ingest)
     add(Commands.promote)
+    add(Commands.close, legacy)
     add(Commands.merge_clients)
     add(Commands.stream, legacy, trigger).add_argument("name", choices=STREAMS)
     querying = add(Commands.query, legacy)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
+    querying.add_argument("--cutoff", default=CUTOFF, help="models learn before this date", **day)
     return parser

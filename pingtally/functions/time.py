@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pingtally.dates import DAY, DateRange, midnight
@@ -15,6 +17,24 @@ MINUTE_SECONDS = 60
 HOUR_SECONDS = 60 * MINUTE_SECONDS
 DAY_SECONDS = 24 * HOUR_SECONDS
 
+_ZONE, _ZONE_LOCK = "spark.sql.session.timeZone", threading.RLock()
+
+
+@contextmanager
+def resolving_in_utc(spark: SparkSession) -> Iterator[None]:
+    """Casts in the DataFrames and views defined in this block stay in UTC for good.
+
+    Unlike ``utc_date``, a cast to a date is something that the optimizer can turn around, so that a
+    filter on the date becomes a range of timestamps in the scan.
+    """
+    with _ZONE_LOCK:
+        zone = spark.conf.get(_ZONE)
+        spark.conf.set(_ZONE, "UTC")
+        try:
+            yield
+        finally:
+            spark.conf.set(_ZONE, zone)
+
 
 def utc_floor(time: Column | str, seconds: int) -> Column:
     """The start of the period of ``seconds`` in which ``time`` lies."""

@@ -1,28 +1,32 @@
-"""A dated table of whole migration pings that takes each document once per day."""
+"""A dated table of whole pings that takes each document once per day."""
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from pingtally.dates import DAY, DateRange
-from pingtally.functions.time import submission_date
-from pingtally.operators.documents import DOCUMENT_DAY
-from pingtally.sinks.tables import LandingTable
-from pingtally.sources.pings import LIVE, PingSource
-from pingtally.sources.schemas import MIGRATION_PING, extended
+from pingtally.functions.time import submission_date, time_within
+from pingtally.operators.documents import DOCUMENT_DAY, earliest_rows
+from pingtally.sinks.tables import LandingTable, ParquetTable
+from pingtally.sources.pings import FILE_LISTING, LIVE, STABLE, PingSource
+from pingtally.sources.schemas import TABLE_SCHEMAS, extended
 
-HISTORY, PROMOTION = "history", "promotion"
+HISTORY, LATE_HISTORY, PROMOTION = "history", "late_history", "promotion"
 _STARTED = "_STARTED"
 
 
 class PingTable(LandingTable):
-    """Migration pings with all their columns, partitioned by the date of their submission."""
+    """One kind of pings with all their columns, partitioned by the date of their submission."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, extended(MIGRATION_PING, date=DateType()))
+    def __init__(self, spark: SparkSession, path: str, kind: str = "migration"):
+        self.kind, self.ping_schema = kind, TABLE_SCHEMAS[f"{kind}_{STABLE}"]
+        super().__init__(spark, path, extended(self.ping_schema, date=DateType()))
+        self.taken_files = ParquetTable(spark, f"{path}/_input/files", FILE_LISTING)
 
     def start_from(self, history: DataFrame) -> None:
         """Take over existing pings as they are, repeats included, unless that is done already."""
@@ -34,7 +38,37 @@ class PingTable(LandingTable):
         """Add the earliest row of each date and document that the table does not have yet."""
         return self.add_missing(pings.select(submission_date(), "*"), DOCUMENT_DAY, job)
 
-    def promote(self, source: PingSource, today: date) -> list[date]:
-        """Add what only the live table has for the days that are over, and return those dates."""
-        completed = source.pings("migration", LIVE, [DateRange.through(today - DAY)])
-        return self.add_documents(completed, PROMOTION)
+    def follow_stable(self, source: PingSource) -> None:
+        """Start as a copy of the stable input; later, add what its new or changed files bring."""
+        listing = source.files(f"{self.kind}_{STABLE}")
+        new = listing.join(self.taken_files.read(), listing.columns, "left_anti").collect()
+        pings = self._scan(*(file.path for file in new)).select(*self.ping_schema.names)
+        if new and self.folder.has(_STARTED):
+            self.add_documents(pings, LATE_HISTORY)
+        self.start_from(pings)
+        if new:
+            taken = self.spark.createDataFrame(new, FILE_LISTING).coalesce(1)
+            taken.write.mode("append").parquet(self.taken_files.folder.path)
+
+    def promote(
+        self, source: PingSource, today: date, uploads: DataFrame | None = None
+    ) -> list[date]:
+        """Follow the stable input, then add what only the live table or decoded ``uploads`` have.
+
+        That is done for the days that are over, and the dates added to are returned. Of equally
+        early rows a live one is taken, or else that of the smallest ``upload_id``.
+        """
+        self.follow_stable(source)
+        completed = [DateRange.through(today - DAY)]
+        pings = source.pings(self.kind, LIVE, completed)
+        if uploads is not None:
+            uploads = uploads.where(time_within("submission_timestamp", completed))
+            both = pings.unionByName(uploads.select(*pings.columns, "upload_id"), True)
+            order = F.struct("submission_timestamp", "upload_id")
+            first = earliest_rows(both.select(submission_date(), "*"), DOCUMENT_DAY, order)
+            pings = first.select(*pings.columns)
+        return self.add_documents(pings, PROMOTION)
+
+    def additions(self) -> Counter[date]:
+        """How many batches each date has gained since the first copy."""
+        return Counter(day for day, batch in self.batches() if batch != HISTORY)

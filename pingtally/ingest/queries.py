@@ -50,7 +50,6 @@ def promote_live_pings(spark: SparkSession, folder: str, today: date = TODAY) ->
     """Complete a copy of the stable pings from the live table, and mark the added rows."""
     source = PingSource(spark, folder)
     table = PingTable(spark, f"{scratch_folder(spark)}/migration_pings")
-    table.start_from(source.pings("migration"))
     table.promote(source, today)
     return table.read().select(
         "date",

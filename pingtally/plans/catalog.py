@@ -13,7 +13,8 @@ from pingtally.dates import DateRange
 from pingtally.operators.activity import client_activity
 from pingtally.reports import attempts, clients, components, durations
 from pingtally.reports.grain import Grain
-from pingtally.sources.pings import LIVE, STABLE, PingSource
+from pingtally.sinks.versions import WHOLE
+from pingtally.sources.pings import KINDS, LIVE, STABLE, PingSource
 from pingtally.sources.schemas import COMPONENTS
 
 
@@ -42,12 +43,18 @@ class Run:
 
 @dataclass(frozen=True)
 class Report:
-    """A report with a ``date`` column. If it is ``per_component``, it has a result set for each."""
+    """A report with a ``date`` column, computed from some ``kinds`` of ping."""
 
     name: str
     schema: str
     compute: Callable[[Run], DataFrame]
     per_component: bool = False
+    kinds: Sequence[str] = ("migration",)
+
+    @property
+    def parts(self) -> Sequence[str]:
+        """The names of its result sets, which can be deployed independently."""
+        return COMPONENTS if self.per_component else WHOLE
 
 
 def _hourly_client_totals(run: Run) -> DataFrame:
@@ -82,6 +89,7 @@ HOURLY_CLIENT_TOTALS = Report(
     "date date, hour timestamp, "
     "migrated_client_count bigint, unmigrated_client_count bigint, client_count bigint",
     _hourly_client_totals,
+    kinds=KINDS,
 )
 TOTAL_DURATION_HISTOGRAM = Report(
     "total_duration_histogram",

@@ -11,7 +11,9 @@ from pingtally.dates import DAY, DateRange
 from pingtally.functions import component_sets
 from pingtally.functions.metrics import failed_mask
 from pingtally.operators.clients import of_named_clients
-from pingtally.sinks.tables import SnapshotTable
+from pingtally.operators.joins import broadcast_if_small
+from pingtally.sinks.scratch import working_tables
+from pingtally.sinks.upserts import UpsertTable
 from pingtally.sources.pings import STABLE, PingSource
 
 _THROUGH = "stable through "
@@ -25,24 +27,28 @@ class ClientStatusTable:
     """Each client's migration so far. A row sums up all its pings, so none is ever read twice."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, _STORED)
+        self.table = UpsertTable(spark, path, _STORED, key="client_id")
 
     def merge(self, pings: DataFrame, batch: str) -> bool:
         """Fold in a batch of migration pings, unless one of that name is in already. True if so.
 
-        The names of the merged batches are committed together with the rows, so a merge that stops
-        leaves the previous table in use and can simply be repeated.
+        Only the rows of the batch's clients are written. The names of the merged batches are
+        committed together with them, so a merge that stops leaves the previous table in use and can
+        simply be repeated.
         """
-        merged = self.table.versions.notes().get("batches", [])
+        merged = self.table.notes().get("batches", [])
         if batch in merged:
             return False
-        statuses = self.table.read().unionByName(_status_per_ping(pings))
-        self.table.replace(_combined(statuses), batches=[*merged, batch])
+        with working_tables(pings.sparkSession) as keep:
+            news = keep(_combined(_status_per_ping(pings)))
+            clients = broadcast_if_small(news.select("client_id"), 32 + F.octet_length("client_id"))
+            changed = _combined(self.table.read(clients).unionByName(news))
+            self.table.upsert(changed, len(merged), batches=[*merged, batch])
         return True
 
     def catch_up(self, source: PingSource, today: date) -> bool:
         """Merge the stable pings from the last catch-up through yesterday, as one batch."""
-        batches = self.table.versions.notes().get("batches", [])
+        batches = self.table.notes().get("batches", [])
         ends = [name.removeprefix(_THROUGH) for name in batches if name.startswith(_THROUGH)]
         days = DateRange(date.fromisoformat(max(ends)) + DAY if ends else None, today - DAY)
         if days.first and days.first > days.last:

@@ -1,7 +1,8 @@
-"""Deploying all reports, one report, or one component of a report."""
+"""Deploying all reports, or any selection of reports and their components."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -10,19 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.concurrency import side_by_side
-from pingtally.plans.catalog import Report, select_reports
+from pingtally.plans.catalog import REPORTS, Report, select_reports
 from pingtally.plans.materialize import ReportTables
 from pingtally.reports.grain import Grain
 from pingtally.sources.pings import LIVE, STABLE, PingSource
-from pingtally.sources.schemas import COMPONENTS
+
+# Reports by name, each with the components to deploy, or with None for all of it.
+Selection = Mapping[str, Sequence[str] | None]
 
 
 @dataclass(frozen=True)
 class Deployed:
-    """The published ``view`` of a report, or of one ``component`` of it."""
+    """The published ``view`` of a report, cut to the ``parts`` of it that were just deployed."""
 
     report: Report
-    component: str | None
+    parts: Sequence[str]
     view: DataFrame
 
 
@@ -35,22 +38,43 @@ def deploy(
     component: str | None = None,
     grain: Grain = Grain.RANGE,
 ) -> list[Deployed]:
-    """Rebuild the stable table, live table and view of the selection, and nothing else.
+    """``deploy_selection`` for all reports, one report, or one component of it."""
+    components = [component] if component else None
+    selection = {chosen.name: components for chosen in select_reports(report, component)}
+    return deploy_selection(source, output, start, today, selection, grain)
+
+
+def deploy_selection(
+    source: PingSource,
+    output: str,
+    start: date,
+    today: date,
+    selection: Selection,
+    grain: Grain = Grain.RANGE,
+) -> list[Deployed]:
+    """Rebuild the stable rows, live rows and view of the selected result sets, and nothing else.
 
     The selection is checked first, so an unknown name builds nothing.
     """
+    for name, components in selection.items():
+        for component in components or [None]:
+            select_reports(name, component)
+
+    def build(name: str, components: Sequence[str] | None) -> Deployed:
+        tables = ReportTables(REPORTS[name], source, output)
+        tables.deploy(start, today, grain, components)
+        whole = tables.publish()
+        own = [tables.publish(component) for component in components or ()] or [whole]
+        parts = components or tables.report.parts
+        return Deployed(tables.report, parts, reduce(DataFrame.unionByName, own))
+
+    chosen = [(name, some) for name, some in selection.items() if some is None or some]
+    return side_by_side(source.spark, *(partial(build, *choice) for choice in chosen))
 
-    def build(chosen: Report) -> Deployed:
-        tables = ReportTables(chosen, source, output)
-        if component:
-            tables.deploy_component(component, start, today, grain)
-            tables.publish()
-        else:
-            tables.deploy(start, today, grain)
-        return Deployed(chosen, component, tables.publish(component))
 
-    selected = select_reports(report, component)
-    return side_by_side(source.spark, *(partial(build, chosen) for chosen in selected))
+def result_sets_of(components: Sequence[str]) -> dict[str, Sequence[str]]:
+    """The selection of these components in every per-component report."""
+    return {name: components for name, report in REPORTS.items() if report.per_component}
 
 
 def inventory(deployed: list[Deployed]) -> DataFrame:
@@ -68,8 +92,7 @@ def _dates_served(deployed: Deployed) -> DataFrame:
     expected = deployed.view.sparkSession.range(0, 1, 1, 1)
     expected = expected.select(F.explode(F.lit([STABLE, LIVE])).alias("side"))
     if deployed.report.per_component:
-        components = [deployed.component] if deployed.component else list(COMPONENTS)
-        expected = expected.withColumn("component", F.explode(F.lit(components)))
+        expected = expected.withColumn("component", F.explode(F.lit(list(deployed.parts))))
     component = F.col("component") if deployed.report.per_component else F.lit(None).cast("string")
     return deployed.view.unionByName(expected, allowMissingColumns=True).select(
         F.lit(deployed.report.name).alias("report"), component.alias("component"), "side", "date"

@@ -8,22 +8,21 @@ never makes anything scan the history of pings.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pingtally.concurrency import side_by_side
 from pingtally.dates import DAY, DateRange, as_ranges
 from pingtally.plans.catalog import Report, Run
+from pingtally.plans.storage import LiveTable, StableTable, served_pieces
+from pingtally.plans.views import ReportViews
 from pingtally.reports.grain import Grain
 from pingtally.sinks.files import Folder
-from pingtally.sinks.tables import DatedTable, SnapshotTable
-from pingtally.sinks.versions import Versions
+from pingtally.sinks.versions import Share, Versions
 from pingtally.sources.pings import LIVE, STABLE, PingSource
 
 _log = logging.getLogger(__name__)
@@ -31,148 +30,173 @@ _log = logging.getLogger(__name__)
 # The names under which the jobs sign the dates that they load.
 BACKFILL, DAILY_LOAD, CATCH_UP = "backfill", "daily_load", "catch_up"
 
+# How long after its end a date is due for loading, which gives its pings time to become stable.
+LOAD_DELAY = timedelta(hours=5, minutes=20)
+
 
 class ReportTables:
-    """The stable and the live table of a report, kept in ``<output>/<report name>``."""
+    """The stable and the live tables of a report, kept in ``<output>/<report name>``.
+
+    Every job ends, also if it fails, by pointing the report's published views at what is stored.
+    """
 
     def __init__(self, report: Report, source: PingSource, output: str):
         self.report = report
         self.source = source
+        self.output = output
         self.spark = source.spark
-        self.schema = StructType.fromDDL(report.schema)
-        self.stable_versions = Versions(Folder(self.spark, f"{output}/{report.name}/{STABLE}"))
-        self.live = SnapshotTable(self.spark, f"{output}/{report.name}/{LIVE}", self.schema)
+        folder = Folder(self.spark, f"{output}/{report.name}")
+        self.stable_versions = Versions(Folder(self.spark, folder.join(STABLE)), report.parts)
+        self.live = LiveTable(self.spark, folder.join(LIVE), report)
+        self.views = ReportViews(
+            self.spark, report, folder, lambda: served_pieces(self.stable_tables(), self.live)
+        )
+
+    def stable_tables(self) -> list[StableTable]:
+        """One table, unless some components were deployed apart from the others."""
+        shares = self.stable_versions.shares()
+        return [StableTable(self.spark, share, self.live.schema) for share in shares]
 
     @property
-    def stable(self) -> DatedTable:
-        return DatedTable(self.spark, self.stable_versions.current(), self.schema)
+    def stable(self) -> StableTable:
+        """The stable table of the latest deployment."""
+        return self.stable_tables()[-1]
 
-    def deploy(self, start: date, today: date, grain: Grain = Grain.RANGE) -> None:
-        """Build both tables afresh, whatever an earlier or interrupted run left in them.
+    def history(self) -> DataFrame:
+        """The stable rows, and the live rows of all other dates, each with its ``side``."""
+        return self.views.rows()
 
-        The back-fill and yesterday's load fill the new stable table side by side, and it takes over
-        only when it has both.
+    def publish(self, component: str | None = None) -> DataFrame:
+        """Publish the history as the view ``<report>`` or ``<report>_<component>``, and read it."""
+        return self.views.publish(component)
+
+    def deploy(
+        self,
+        start: date,
+        today: date,
+        grain: Grain = Grain.RANGE,
+        components: Sequence[str] | None = None,
+    ) -> None:
+        """Build both tables afresh, for some ``components`` or all, whatever was there before.
+
+        The back-fill, yesterday's load and today's figures are computed side by side, and take over
+        only when all three are there. Other components are neither recomputed nor rewritten.
         """
-        with self._new_stable() as stable:
+        parts = list(components or self.report.parts)
+        with (
+            self.views.following(),
+            self.live.versions.replacement(parts) as live,
+            self._new_stable(history := self._backfill_run(start, today, grain), parts) as stable,
+        ):
             side_by_side(
                 self.spark,
-                lambda: self.load(self._backfill_run(start, today, grain), BACKFILL, stable),
-                lambda: self.load(self._daily_run([today - DAY]), DAILY_LOAD, stable),
-                lambda: self.refresh_live(today),
+                lambda: self._load(history, stable, BACKFILL),
+                lambda: self._load(self._daily_run([today - DAY]), stable, DAILY_LOAD),
+                lambda: self.live.write(self._compute(self._live_run([today]), parts), live),
             )
 
-    def deploy_component(
-        self, component: str, start: date, today: date, grain: Grain = Grain.RANGE
-    ) -> None:
-        """Like ``deploy`` for one component. The stored rows of the others are kept as they are.
-
-        No date becomes marked as loaded by this, since the other components may still lack it.
-        """
-
-        def rebuilt(stored: DataFrame, *runs: Run) -> DataFrame:
-            rows = stored.where(F.col("component") != component)
-            for run in runs:
-                rows = rows.unionByName(self._compute(replace(run, components=[component])))
-            return rows
-
-        def rebuild_stable() -> None:
-            old = self.stable
-            backfill = self._backfill_run(start, today, grain)
-            rows = rebuilt(old.read(), backfill, self._daily_run([today - DAY]))
-            with self._new_stable() as new:
-                new.replace_dates(rows, [*old.dates(), *backfill.dates(), today - DAY])
-                new.mark(old.loads())
-
-        def rebuild_live() -> None:
-            loaded = max(self.stable.loads(), default=today)
-            self.live.replace(rebuilt(self.live.read(), self._live_run(today, loaded + DAY)))
-
-        side_by_side(self.spark, rebuild_stable, rebuild_live)
-
     def backfill(self, start: date, today: date, grain: Grain = Grain.RANGE) -> None:
-        """Replace the stable table by the dates from ``start`` up to, not including, yesterday."""
-        with self._new_stable() as stable:
-            self.load(self._backfill_run(start, today, grain), BACKFILL, stable)
+        """Replace the stable tables by the dates from ``start`` up to, not including, yesterday."""
+        run = self._backfill_run(start, today, grain)
+        with self.views.following(), self._new_stable(run, self._deployed_parts()) as stable:
+            self._load(run, stable, BACKFILL)
 
     def load_day(self, today: date) -> None:
-        """Put yesterday into the stable table, in place of any earlier load of that date."""
+        """Put yesterday into the stable tables, in place of any earlier load of that date."""
         self.load_dates([today - DAY], DAILY_LOAD)
 
     def load_dates(self, dates: Sequence[date], job: str) -> None:
-        """Load any dates in one Spark job, each as if it had been loaded by itself."""
-        self.load(self._daily_run(dates), job, self.stable)
+        """Load any dates in one Spark job per table, each as if it had been loaded by itself."""
+        with self.views.following():
+            for stable in self.stable_tables():
+                self._load(self._daily_run(dates), stable, job)
 
-    def load(self, run: Run, job: str, stable: DatedTable) -> None:
-        """Replace the run's dates in a stable table, then sign them as complete."""
-        if dates := run.dates():
-            stable.replace_dates(self._compute(run), dates)
-            stable.mark(dict.fromkeys(dates, job))
+    def catch_up(self, start: date | None, today: date, job: str = CATCH_UP) -> list[date]:
+        """Load every date through yesterday that is not complete, and return those dates.
 
-    def catch_up(self, start: date, today: date) -> list[date]:
-        """Load every date from ``start`` through yesterday that is not complete; return them."""
-        loaded = self.stable.loads()
-        missing = [day for day in DateRange(start, today - DAY).dates() if day not in loaded]
-        self.load_dates(missing, CATCH_UP)
-        return missing
+        Without a ``start``, each table goes on from its own first date.
+        """
+        caught_up = set()
+        with self.views.following():
+            for stable in self.stable_tables():
+                first = start or min(stable.dates(), default=today - DAY)
+                missing = set(DateRange(first, today - DAY).dates()) - set(stable.loads())
+                self._load(self._daily_run(missing), stable, job)
+                caught_up |= missing
+        return sorted(caught_up)
 
     def refresh_live(
         self, today: date, since: date | None = None, before: datetime | None = None
     ) -> None:
         """Replace the live table by today's figures, and with ``since`` by each date from then."""
-        self.live.replace(self._compute(self._live_run(today, since, before)))
+        self._refresh(DateRange(min(since or today, today), today).dates(), before)
 
     def refresh_live_at(self, time: datetime) -> None:
         """``refresh_live`` with the pings that had been submitted before ``time``, on its date."""
-        if time.tzinfo is None:
-            raise ValueError("the time of a refresh needs a time zone")
-        self.refresh_live(time.astimezone(timezone.utc).date(), before=time)
+        self.refresh_live(_utc_date(time), before=time)
 
-    def refresh_after_cutover(self, today: date) -> None:
-        """``refresh_live`` for every date after the last stable one.
+    def refresh_after_cutover(self, today: date, before: datetime | None = None) -> None:
+        """``refresh_live`` for today and for every date that a stable table has yet to load.
 
-        That bridges the hours after midnight in which yesterday has not been loaded yet.
+        That bridges the hours after midnight before yesterday's load, and any load that was missed.
         """
-        self.refresh_live(today, since=(self.cutover() or today) + DAY)
-
-    def cutover(self) -> date | None:
-        """The last date that the stable table holds completely.
-
-        A table that only single components were deployed to has no such date, and gives its last.
-        """
-        stable = self.stable
-        return max(stable.loads() or stable.dates(), default=None)
-
-    def history(self, cutover: date | None = None) -> DataFrame:
-        """Stable rows through the cut-over and live rows after it, each with its ``side``.
-
-        No date is served twice, and a filter on ``date`` prunes the side that cannot hold it.
+        unloaded = {today}
+        for stable in self.stable_tables():
+            stored = stable.dates()
+            unloaded |= set(DateRange(min(stored, default=today), today).dates()) - set(stored)
+        self._refresh(unloaded, before)
+
+    def run_due_jobs(self, time: datetime) -> None:
+        """Load the missing dates that are due at ``time``, then refresh the later ones."""
+        self.catch_up(None, _utc_date(time - LOAD_DELAY), DAILY_LOAD)
+        self.refresh_after_cutover(_utc_date(time), before=time)
+
+    def recompute(self, source: PingSource, signatures: Mapping[date, str]) -> None:
+        """Compute from ``source`` again each stored run with a date that is not signed as given.
+
+        A run keeps its range, so no date changes its grain. Its dates then get their signatures,
+        which makes a repeat free and lets a rerun after a stop do just what is left.
         """
-        cutover = cutover or self.cutover()
-        settled = F.col("date") <= cutover if cutover else F.lit(False)
-        stable = self.stable.read().where(settled).withColumn("side", F.lit(STABLE))
-        live = self.live.read().where(~settled).withColumn("side", F.lit(LIVE))
-        return stable.unionByName(live)
+        with self.views.following():
+            for stable in self.stable_tables():
+                together, signed = stable.of_one_run, stable.loads()
+                wanted = dict.fromkeys(together, BACKFILL) | signed
+                stored = {*together, *stable.dates()}
+                wanted |= {day: name for day, name in signatures.items() if day in stored}
+                stale = {day for day, name in wanted.items() if signed.get(day) != name}
+                if stale.intersection(together):
+                    self._load(Run(source, STABLE, as_ranges(together)), stable, wanted)
+                singles = self._daily_run(stale.difference(together))
+                self._load(replace(singles, source=source), stable, wanted)
+
+    def _load(self, run: Run, stable: StableTable, job: str | Mapping[date, str]) -> None:
+        """Replace the run's dates in a stable table, then sign them as complete."""
+        if dates := run.dates():
+            stable.replace_dates(self._compute(run, stable.parts), dates)
+            stable.mark({day: job if isinstance(job, str) else job[day] for day in dates})
 
-    def publish(self, component: str | None = None, cutover: date | None = None) -> DataFrame:
-        """Publish the history as the view ``<report>`` or ``<report>_<component>``, and read it."""
-        name, rows = self.report.name, self.history(cutover)
-        if component:
-            name, rows = f"{name}_{component}", rows.where(F.col("component") == component)
-        rows.createOrReplaceTempView(name)
-        return self.spark.table(name)
+    def _refresh(self, dates: Sequence[date], before: datetime | None) -> None:
+        parts = self._deployed_parts()
+        with self.views.following(), self.live.versions.replacement(parts) as path:
+            self.live.write(self._compute(self._live_run(dates, before), parts), path)
 
-    def _compute(self, run: Run) -> DataFrame:
+    def _compute(self, run: Run, parts: Sequence[str]) -> DataFrame:
         dates = ", ".join(f"{days.first} to {days.last}" for days in run.within)
         _log.info("%s: computing %s from the %s pings", self.report.name, dates, run.side)
-        rows = self.report.compute(run)
+        rows = self.report.compute(replace(run, components=parts))
         if _log.isEnabledFor(logging.DEBUG):
             rows.explain("formatted")
         return rows
 
+    def _deployed_parts(self) -> list[str]:
+        return [part for share in self.stable_versions.shares() for part in share.parts]
+
     @contextmanager
-    def _new_stable(self) -> Iterator[DatedTable]:
-        with self.stable_versions.replacement() as path:
-            yield DatedTable(self.spark, path, self.schema)
+    def _new_stable(self, backfill: Run, parts: list[str]) -> Iterator[StableTable]:
+        (days,) = backfill.within
+        one_run = [str(days.first), str(days.last)] if backfill.grain is Grain.RANGE else []
+        with self.stable_versions.replacement(parts, one_run=one_run) as path:
+            yield StableTable(self.spark, Share(path, parts, {}), self.live.schema)
 
     def _backfill_run(self, start: date, today: date, grain: Grain) -> Run:
         return Run(self.source, STABLE, [DateRange(start, today - 2 * DAY)], grain=grain)
@@ -180,6 +204,11 @@ class ReportTables:
     def _daily_run(self, dates: Sequence[date]) -> Run:
         return Run(self.source, STABLE, as_ranges(dates), grain=Grain.DAY)
 
-    def _live_run(self, today: date, since: date | None, before: datetime | None = None) -> Run:
-        days = DateRange(min(since or today, today), today)
-        return Run(self.source, LIVE, [days], before, Grain.DAY)
+    def _live_run(self, dates: Sequence[date], before: datetime | None = None) -> Run:
+        return Run(self.source, LIVE, as_ranges(dates), before, Grain.DAY)
+
+
+def _utc_date(time: datetime) -> date:
+    if time.tzinfo is None:
+        raise ValueError("the time of a job needs a time zone")
+    return time.astimezone(timezone.utc).date()

@@ -2,75 +2,35 @@
 
 from __future__ import annotations
 
-import re
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pingtally.dates import midnight
-from pingtally.functions.time import DAY_SECONDS
+from pingtally.functions.time import resolving_in_utc
 from pingtally.plans.materialize import ReportTables
+from pingtally.plans.views import files_at, replace_views
 from pingtally.sources.pings import LIVE, STABLE, PingSource
-from pingtally.sources.schemas import COMPONENTS, MIGRATION_PING
+from pingtally.sources.schemas import MIGRATION_PING
 
 
 def register(tables: ReportTables, database: str) -> None:
-    """Create or update the views ``<report>_stable``, ``<report>_live`` and ``<report>``.
-
-    A per-component report also gets a view ``<report>_<component>`` for each component. The views
-    name the tables' current folders and the current cut-over, so call this after every job.
-    """
-    name, cutover = f"{database}.{tables.report.name}", tables.cutover()
-    settled = f"`date` <= DATE '{cutover}'" if cutover else "false"
-    views = {
-        f"{name}_{STABLE}": _selecting(tables.stable.read(), tables.stable_versions.current()),
-        f"{name}_{LIVE}": _selecting(tables.live.read(), tables.live.versions.current()),
-        name: f"SELECT *, '{STABLE}' AS side FROM {name}_{STABLE} WHERE {settled} UNION ALL "
-        f"SELECT *, '{LIVE}' AS side FROM {name}_{LIVE} WHERE NOT {settled}",
-    }
-    if tables.report.per_component:
-        for component in COMPONENTS:
-            views[f"{name}_{component}"] = f"SELECT * FROM {name} WHERE component = '{component}'"
-    _replace_views(tables.spark, database, views)
+    """Publish a report's views. Every later job on its tables keeps them current."""
+    tables.views.register(database)
 
 
 def register_pings(source: PingSource, database: str, today: date | None = None) -> None:
-    """Create or update the view ``unified_pings``. Without ``today`` it follows the clock."""
-    now = int(midnight(today).timestamp()) if today else "unix_seconds(now())"
-    start, end = (
-        f"timestamp_seconds((floor({now} / {DAY_SECONDS}) + {days}) * {DAY_SECONDS})"
-        for days in (0, 1)
-    )
-    time = "submission_timestamp"
-    day = f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY_SECONDS})))"
-    stable, live = (
-        f"SELECT {day} AS `date`, {', '.join(MIGRATION_PING.names)} "
-        f"FROM {_files_at(source.path(f'migration_{side}'))}"
-        for side in (STABLE, LIVE)
-    )
-    query = (
-        f"{stable} WHERE {time} < {start} UNION ALL "
-        f"{live} WHERE {time} >= {start} AND {time} < {end}"
-    )
-    _replace_views(source.spark, database, {f"{database}.unified_pings": query})
-
-
-def _selecting(rows: DataFrame, path: str) -> str:
-    """A query for the ``rows`` stored at ``path``. Without files there, it states their types."""
-    if rows.inputFiles():
-        columns = ", ".join(f"`{name}`" for name in rows.columns)
-        return f"SELECT {columns} FROM {_files_at(path)}"
-    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in rows.dtypes)
-    return f"SELECT {nulls} WHERE false"
+    """Create or update the view ``unified_pings``. Without ``today`` it follows the clock.
 
-
-def _files_at(path: str) -> str:
-    return f"parquet.`{path.replace('`', '``')}`"
-
-
-def _replace_views(spark: SparkSession, database: str, views: dict[str, str]) -> None:
-    if not re.fullmatch(r"\w+(\.\w+)?", database, re.ASCII):
-        raise ValueError(f"{database!r} is not a database name")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for view, query in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    A filter on its ``date`` prunes the folders of a partitioned table, and else the row groups.
+    """
+    current = f"DATE '{today}'" if today else "CAST(now() AS DATE)"
+
+    def side(name: str, comparison: str) -> str:
+        table = f"migration_{name}"
+        day = "`date`" if source.is_partitioned(table) else "CAST(submission_timestamp AS DATE)"
+        return (
+            f"SELECT {day} AS `date`, {', '.join(MIGRATION_PING.names)} "
+            f"FROM {files_at(source.path(table))} WHERE {day} {comparison} {current}"
+        )
+
+    query = f"{side(STABLE, '<')} UNION ALL {side(LIVE, '=')}"
+    with resolving_in_utc(source.spark):
+        replace_views(source.spark, database, {f"{database}.unified_pings": query})

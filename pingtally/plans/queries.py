@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +18,42 @@ from pingtally.concurrency import side_by_side
 from pingtally.dates import DAY, HISTORY_START, TODAY, DateRange, midnight
 from pingtally.plans import catalog
 from pingtally.plans.catalog import Report
-from pingtally.plans.deployment import deploy, inventory
+from pingtally.plans.closing import close_night
+from pingtally.plans.deployment import (
+    Selection,
+    deploy,
+    deploy_selection,
+    inventory,
+    result_sets_of,
+)
 from pingtally.plans.materialize import ReportTables
+from pingtally.plans.measures import served_totals
 from pingtally.plans.restatement import RESTATEMENT, restate
 from pingtally.reports.clients import hourly_client_totals
 from pingtally.reports.grain import Grain
-from pingtally.sinks.scratch import scratch_folder
-from pingtally.sources.pings import PingSource
+from pingtally.sinks.scratch import checkpointed, scratch_folder
+from pingtally.sources.pings import STABLE, PingSource
+from pingtally.sources.schemas import COMPONENTS
 
 # Default schedules, as times since the start of today: the daily load of yesterday and of today,
 # which is retried once; and yesterday's last live refresh followed by today's last two.
 LOADS = (-DAY, timedelta(0), timedelta(0))
 REFRESHES = (timedelta(minutes=-15), DAY - timedelta(minutes=30), DAY - timedelta(minutes=15))
 
+# A schedule that wakes rarely: just before a load is due, a day later, and late that night.
+WAKINGS = (
+    timedelta(days=-1, hours=5, minutes=15),
+    timedelta(hours=5, minutes=30),
+    timedelta(hours=23, minutes=45),
+)
+
+# The result sets that an update rebuilds by default: one component, all components, a plain report.
+REBUILT = {
+    "component_attempts": ["settings"],
+    "component_failure_reasons": None,
+    "attempts_by_minute": None,
+}
+
 # The hourly report with each of its two tables computed strictly from the pings of its own side.
 _ONE_SIDED_TOTALS = replace(
     catalog.HOURLY_CLIENT_TOTALS,
@@ -59,6 +83,76 @@ def deploy_named_report(
     return deployed.view.drop("side")
 
 
+def update_deployment(
+    spark: SparkSession,
+    folder: str,
+    new_components: Sequence[str] = ("pinned_sites",),
+    rebuilt: Selection = REBUILT,
+    components: Sequence[str] = COMPONENTS,
+    age: timedelta = 3 * DAY,
+    start: date = HISTORY_START,
+    today: date = TODAY,
+) -> DataFrame:
+    """Add new components to a deployment of some ``age``, rebuild a selection, and total the views.
+
+    Every other result set stays as it was, and still has the day of its deployment as its live
+    date.
+    """
+    source, output = PingSource(spark, folder), scratch_folder(spark)
+    earlier = [component for component in components if component not in new_components]
+    first = dict.fromkeys(catalog.REPORTS) | result_sets_of(earlier)
+    deploy_selection(source, output, start, today - age, first)
+
+    change = result_sets_of(new_components)
+    for name, chosen in rebuilt.items():
+        if name in change:
+            chosen = sorted({*change[name], *(chosen or components)})
+        change[name] = chosen
+    deploy_selection(source, output, start, today, change)
+    return served_totals(spark)
+
+
+def run_report_schedule(
+    spark: SparkSession,
+    folder: str,
+    wakings: Sequence[timedelta] = WAKINGS,
+    age: timedelta = 2 * DAY,
+    start: date = HISTORY_START,
+    today: date = TODAY,
+) -> DataFrame:
+    """At each waking, run the due jobs of a deployment of some ``age`` and total its views."""
+    source, output = PingSource(spark, folder), scratch_folder(spark)
+    deploy(source, output, start, today - age)
+    readings = []
+    for time in (midnight(today) + offset for offset in wakings):
+        reports = [ReportTables(report, source, output) for report in catalog.REPORTS.values()]
+        side_by_side(spark, *(partial(tables.run_due_jobs, time) for tables in reports))
+        totals = checkpointed(served_totals(spark))
+        readings.append(totals.select(F.lit(time).alias("read_at"), "*"))
+    return reduce(DataFrame.unionByName, readings)
+
+
+def nightly_close(
+    spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
+) -> DataFrame:
+    """Close the night on a full deployment, and compare its stable figures before and after."""
+    source, output = PingSource(spark, folder), scratch_folder(spark)
+
+    def stable_totals(when: str) -> DataFrame:
+        totals = served_totals(spark).where(F.col("side") == STABLE)
+        return totals.withColumnsRenamed({"row_count": f"rows_{when}", "total": f"total_{when}"})
+
+    deploy(source, output, start, today)
+    before = checkpointed(stable_totals("before"))
+    close_night(source, output, today)
+    figures = ("rows_before", "rows_after", "total_before", "total_after")
+    return (
+        before.unionByName(stable_totals("after"), allowMissingColumns=True)
+        .groupBy("report", "component", "date", "measure")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+    )
+
+
 def backfill_stable(
     spark: SparkSession,
     folder: str,

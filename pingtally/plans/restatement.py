@@ -1,8 +1,8 @@
-"""Correcting a stored report for pings that reached the live table but missed the stable one."""
+"""Correcting stored reports for pings that reached a live table but missed the stable one."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,43 +11,50 @@ from pyspark.sql import DataFrame
 
 from pingtally.concurrency import side_by_side
 from pingtally.dates import DateRange, as_ranges
-from pingtally.functions.time import submission_date
+from pingtally.functions.time import date_within, submission_date
 from pingtally.operators.documents import DOCUMENT_DAY, dates_of, missing_rows
-from pingtally.plans.catalog import Run
 from pingtally.plans.materialize import ReportTables
-from pingtally.reports.grain import Grain
 from pingtally.sinks.scratch import checkpointed
+from pingtally.sinks.tables import new_batch
 from pingtally.sources.pings import LIVE, STABLE, PingSource
 
 RESTATEMENT = "restatement"
 
 
 @dataclass(frozen=True, kw_only=True)
-class _RunWithLatePings(Run):
-    late: DataFrame
+class _WithLatePings(PingSource):
+    late: Mapping[str, DataFrame]
 
-    def pings(self, kind: str = "migration") -> DataFrame:
-        pings = super().pings(kind)
-        return pings.unionByName(self.late.drop("date")) if kind == "migration" else pings
+    def pings(self, kind: str, side: str, within: Sequence[DateRange]) -> DataFrame:
+        late = self.late[kind].where(date_within("date", within)).drop("date")
+        return super().pings(kind, side, within).unionByName(late)
 
 
-def late_pings(source: PingSource, days: DateRange) -> DataFrame:
-    """The earliest live row of each date and migration document that the stable table lacks.
+def late_pings(source: PingSource, days: DateRange, kind: str = "migration") -> DataFrame:
+    """The earliest live row of each date and document that the stable table lacks.
 
     The live table holds only a few dates, and the stable one is read for those alone.
     """
-    live = source.pings("migration", LIVE, [days]).select(submission_date(), "*")
-    stable = source.pings("migration", STABLE, as_ranges(dates_of(live)))
+    live = source.pings(kind, LIVE, [days]).select(submission_date(), "*")
+    stable = source.pings(kind, STABLE, as_ranges(dates_of(live)))
     return missing_rows(live, stable.select(submission_date(), "document_id"), DOCUMENT_DAY)
 
 
 def restate(reports: Sequence[ReportTables], days: DateRange) -> list[date]:
-    """Recompute those of ``days`` that have late pings, each by itself, and return them.
+    """Recompute the stored runs that have late pings on any of ``days``, and return those dates.
 
-    The reports must share their source, whose late pings are found once for all of them.
+    The reports must share their source, whose late pings are found once for all of them. A late
+    ping inside a back-fill that was one run makes all of that run be recomputed, again as one.
     """
-    source = reports[0].source
-    late = checkpointed(late_pings(source, days))
-    run = _RunWithLatePings(source, STABLE, as_ranges(dates_of(late)), grain=Grain.DAY, late=late)
-    side_by_side(source.spark, *(partial(r.load, run, RESTATEMENT, r.stable) for r in reports))
-    return run.dates()
+    source, signature = reports[0].source, new_batch(RESTATEMENT)
+    kinds = {kind for tables in reports for kind in tables.report.kinds}
+    late = {kind: checkpointed(late_pings(source, days, kind)) for kind in kinds}
+    dates = {kind: dates_of(pings) for kind, pings in late.items()}
+    completed = _WithLatePings(source.spark, source.folder, source.legacy_app, late=late)
+
+    def correct(tables: ReportTables) -> None:
+        own = (day for kind in tables.report.kinds for day in dates[kind])
+        tables.recompute(completed, dict.fromkeys(own, signature))
+
+    side_by_side(source.spark, *(partial(correct, tables) for tables in reports))
+    return sorted(set().union(*dates.values()))

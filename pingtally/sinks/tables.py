@@ -33,6 +33,9 @@ class ParquetTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def read(self) -> DataFrame:
+        return self._scan(self.folder.path) if self.folder.exists() else self._scan()
+
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         if not paths:
             nothing = self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row"))
@@ -49,13 +52,16 @@ class SnapshotTable(ParquetTable):
         self.versions = Versions(self.folder)
 
     def read(self) -> DataFrame:
-        current = Folder(self.spark, self.versions.current())
-        return self._scan(current.path) if current.exists() else self._scan()
+        return ParquetTable(self.spark, self.versions.current(), self.schema).read()
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole content. The rows and ``notes`` become visible together."""
         with self.versions.replacement(**notes) as path:
-            rows.select(*self.schema.names).write.mode("append").parquet(path)
+            self.write(rows, path)
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Fill the folder of a version that is yet to be committed."""
+        rows.select(*self.schema.names).write.mode("append").parquet(path)
 
 
 class _PartitionedByDate(ParquetTable):
@@ -66,7 +72,7 @@ class _PartitionedByDate(ParquetTable):
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of all dates, or of ``dates`` alone without listing the files of the others."""
         if dates is None:
-            return self._scan(self.folder.path) if self.folder.exists() else self._scan()
+            return super().read()
         wanted = sorted(set(dates).intersection(self.dates()))
         paths = (self.folder.join(f"date={day}") for day in wanted)
         return self._scan(*paths, basePath=self.folder.path)
@@ -106,7 +112,7 @@ class DatedTable(_PartitionedByDate):
         return {_date_in(marker): marker.rpartition(_LOADED_BY)[2] for marker in markers}
 
     def loaded_by(self, job: str) -> list[date]:
-        return [day for day, loader in self.loads().items() if loader == job]
+        return [day for day, loader in self.loads().items() if loader.startswith(job)]
 
 
 class LandingTable(_PartitionedByDate):
@@ -126,6 +132,11 @@ class LandingTable(_PartitionedByDate):
         overwrite_partitions(named, self.folder.path, "date", "batch")
         return [_date_in(name) for name in self.folder.find(f"date=*/batch={batch}")]
 
+    def batches(self) -> list[tuple[date, str]]:
+        """Each date with the name of each batch that has rows for it."""
+        names = self.folder.find("date=*/batch=*")
+        return [(_date_in(name), name.partition("batch=")[2]) for name in names]
+
     def add_missing(self, rows: DataFrame, key: Sequence[str], job: str) -> list[date]:
         """Add the earliest row of each ``key`` that the table lacks; return the dates added to.
 

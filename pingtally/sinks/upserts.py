@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -11,7 +13,7 @@ from pingtally.sinks.files import Folder
 from pingtally.sinks.tables import SnapshotTable
 from pingtally.sources.schemas import extended
 
-_COMPLETE = "_COMPLETE"
+_COMPLETE, _NOTES = "_COMPLETE", "_NOTES"
 
 
 class UpsertTable(SnapshotTable):
@@ -33,21 +35,34 @@ class UpsertTable(SnapshotTable):
         self.key = key
         self.compact_every = compact_every
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
+    def upsert(self, rows: DataFrame, batch: int, **notes) -> None:
         """Store the new rows of some keys. Batch numbers rise; the last one may be repeated."""
         changes = self._changes()
         writer = rows.select(*self.schema.names).write.mode("overwrite")
         writer.parquet(changes.join(f"batch={batch}"))
+        changes.write_text(f"batch={batch}/{_NOTES}", json.dumps(notes))
         changes.touch(f"batch={batch}/{_COMPLETE}")
         if len(_batches_in(changes)) >= self.compact_every:
-            self.replace(self.read())
+            self.replace(self.read(), **notes)
+
+    def notes(self) -> dict:
+        """What was recorded along with the last complete upsert."""
+        if batches := _batches_in(self._changes()):
+            last = max(batches, key=lambda path: int(path.rpartition("=")[2]))
+            return json.loads(Folder(self.spark, last).read_text(_NOTES))
+        return self.versions.notes()
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of ``keys``, picked before anything is merged."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, self.key, "left_semi")
 
-    def read(self) -> DataFrame:
-        snapshot, changes = super().read(), self._changes()
+        snapshot, changes = wanted(super().read()), self._changes()
         if not (batches := _batches_in(changes)):
             return snapshot
         reader = self.spark.read.schema(extended(self.schema, batch=LongType()))
-        changed = reader.option("basePath", changes.path).parquet(*batches)
+        changed = wanted(reader.option("basePath", changes.path).parquet(*batches))
         latest = earliest_rows(changed, [self.key], -F.col("batch")).drop("batch")
         return latest.unionByName(snapshot.join(latest, self.key, "left_anti"))
 

@@ -1,14 +1,24 @@
-"""Replacing a table as a whole without a moment in which it is missing or half written."""
+"""Replacing a table, or parts of it, without a moment in which it is missing or half written."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pingtally.sinks.files import Folder, OwnFolder
 
-_COMMITTED = "_COMMITTED"
+WHOLE = ("whole",)
+_COMMITTED, _SHARES = "_COMMITTED", "_shares"
+
+
+class Share(NamedTuple):
+    """A version in use, the ``parts`` of the table that it serves, and its writer's notes."""
+
+    path: str
+    parts: list[str]
+    notes: dict
 
 
 class Versions:
@@ -16,29 +26,39 @@ class Versions:
 
     A failed write leaves the previous content readable, and a query that is reading while the table
     is replaced keeps its files. Before the first commit the table is version 0, which starts empty.
+    If the table has several named ``parts``, a version may replace only some. Earlier versions then
+    go on serving the others, from files that are not touched.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, parts: Sequence[str] = WHOLE):
         self._folder = folder
+        self._parts = list(parts)
         self._written: list[OwnFolder] = []
 
     def current(self) -> str:
-        """The path of the current content."""
+        """The path of the last committed version."""
         return self._folder.join(self._current_name())
 
     def notes(self) -> dict:
-        """What the writer of the current content recorded along with it."""
-        name = f"{self._current_name()}/{_COMMITTED}"
-        return json.loads(self._folder.read_text(name)) if self._folder.has(name) else {}
+        """What the writer of the last committed version recorded along with it."""
+        return self.shares()[-1].notes
+
+    def shares(self) -> list[Share]:
+        """The versions in use, oldest first."""
+        shares = []
+        for name, parts in self._parts_by_name().items():
+            notes = {key: value for key, value in self._commit(name).items() if key != _SHARES}
+            shares.append(Share(self._folder.join(name), parts, notes))
+        return shares
 
     def superseded(self) -> list[str]:
         """Paths of earlier content, which housekeeping may remove once no query reads them."""
-        current = self._current_name()
-        return [self._folder.join(name) for name in self._names() if name < current]
+        used = self._parts_by_name()
+        return [self._folder.join(n) for n in self._names() if n < max(used) and n not in used]
 
     @contextmanager
-    def replacement(self, **notes) -> Iterator[str]:
-        """A new folder that takes over, together with ``notes``, unless the block fails."""
+    def replacement(self, parts: Sequence[str] | None = None, **notes) -> Iterator[str]:
+        """A new folder that takes over ``parts`` or all, with ``notes``, unless the block fails."""
         name = _name(max((int(name[1:]) for name in self._names()), default=0) + 1)
         version = self._folder.make(name)
         try:
@@ -46,11 +66,26 @@ class Versions:
         except Exception:
             version.remove()
             raise
-        self._folder.write_text(f"{name}/{_COMMITTED}", json.dumps(notes))
-        # A stream replaces its table at every trigger; it keeps the last two of its own versions.
+        taken, before = list(parts or self._parts), self._parts_by_name()
+        left = {old: [part for part in own if part not in taken] for old, own in before.items()}
+        shares = {old: own for old, own in left.items() if own and self._folder.has(old)}
+        commit = {**notes, _SHARES: shares | {name: taken}}
+        self._folder.write_text(f"{name}/{_COMMITTED}", json.dumps(commit))
+
+        # A stream replaces its table at every trigger. Of its own versions it keeps those that a
+        # view or a running query may still name, which are the ones in use until just now.
+        for old in [old for old in self._written if old.path.rpartition("/")[2] not in before]:
+            self._written.remove(old)
+            old.remove()
         self._written.append(version)
-        if len(self._written) > 2:
-            self._written.pop(0).remove()
+
+    def _parts_by_name(self) -> dict[str, list[str]]:
+        current = self._current_name()
+        return self._commit(current).get(_SHARES, {current: self._parts})
+
+    def _commit(self, name: str) -> dict:
+        file = f"{name}/{_COMMITTED}"
+        return json.loads(self._folder.read_text(file)) if self._folder.has(file) else {}
 
     def _names(self) -> list[str]:
         return self._folder.find("v" + "[0-9]" * 8)

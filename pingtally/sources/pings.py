@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingtally.dates import DAY, DateRange
-from pingtally.functions.time import date_within, submission_date, time_within
+from pingtally.functions.time import date_within, resolving_in_utc, time_within
 from pingtally.operators.activity import client_activity
 from pingtally.operators.reasons import reason_lookup
 from pingtally.sinks.files import Folder
@@ -24,6 +24,7 @@ from pingtally.sources.schemas import TABLE_SCHEMAS, differences, pruned
 
 KINDS = ("migration", "baseline", "core")
 STABLE, LIVE = "stable", "live"
+FILE_LISTING = "path string, length long, modified long"
 
 
 class SchemaMismatch(ValueError):
@@ -75,13 +76,15 @@ class PingSource:
         The cut reaches the Parquet scan as a timestamp range. If the table is stored in ``date=``
         folders, those outside the range are not opened at all.
         """
-        schema = TABLE_SCHEMAS[name]
-        rows = self.spark.read.schema(schema).parquet(self.path(name))
-        if within is not None:
-            rows = rows.where(time_within("submission_timestamp", within))
-            if "date" in rows.columns:
-                rows = rows.where(date_within("date", within))
-        return rows.select(*schema.names)
+        return self._stored(name, within).select(*TABLE_SCHEMAS[name].names)
+
+    def is_partitioned(self, name: str) -> bool:
+        return "date" in self._stored(name).columns
+
+    def files(self, name: str) -> DataFrame:
+        """A table's files as a ``FILE_LISTING``, without opening them."""
+        listing = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
 
     def pings(
         self, kind: str, side: str = STABLE, within: Sequence[DateRange] | None = None
@@ -97,10 +100,19 @@ class PingSource:
         return core.where((self.legacy_app or LegacyApp.configured(self.spark)).sent())
 
     def unified(self, today: date, start: date | None = None) -> DataFrame:
-        """Migration pings with their ``date``: today's from live, earlier ones from stable."""
-        earlier = self.pings("migration", STABLE, [DateRange(start, today - DAY)])
-        current = self.pings("migration", LIVE, [DateRange.day(today)])
-        return earlier.unionByName(current).select(submission_date(), "*")
+        """Migration pings with their ``date``: today's from live, earlier ones from stable.
+
+        A filter on ``date`` prunes the folders of a partitioned table, and else the row groups.
+        """
+
+        def dated(name: str, days: DateRange) -> DataFrame:
+            rows = self._stored(name, [days])
+            day = F.col("date" if "date" in rows.columns else "submission_timestamp").cast("date")
+            with resolving_in_utc(self.spark):
+                return rows.select(day.alias("date"), *TABLE_SCHEMAS[name].names)
+
+        earlier = dated(f"migration_{STABLE}", DateRange(start, today - DAY))
+        return earlier.unionByName(dated(f"migration_{LIVE}", DateRange.day(today)))
 
     def activity(self, within: Sequence[DateRange] | None = None) -> DataFrame:
         """Every stable migration, baseline and legacy ping that names its client."""
@@ -134,3 +146,12 @@ class PingSource:
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+    def _stored(self, name: str, within: Sequence[DateRange] | None = None) -> DataFrame:
+        """Like ``table``, with any partition columns as well."""
+        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        if within is not None:
+            rows = rows.where(time_within("submission_timestamp", within))
+            if "date" in rows.columns:
+                rows = rows.where(date_within("date", within))
+        return rows

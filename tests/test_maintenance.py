@@ -1,23 +1,27 @@
 """The jobs that keep stored reports current can be stopped and repeated."""
 
-from datetime import timezone
+from datetime import timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
 from pingtally.dates import DAY, HISTORY_START, TODAY, DateRange, current_date, midnight
+from pingtally.estimates.active_clients import summarize_missing_dates
+from pingtally.ingest.ping_table import PingTable
 from pingtally.plans import catalog
 from pingtally.plans.client_status import ClientStatusTable
 from pingtally.plans.deployment import deploy, inventory
 from pingtally.plans.materialize import BACKFILL, CATCH_UP, DAILY_LOAD, ReportTables
 from pingtally.plans.metastore import register, register_pings
 from pingtally.plans.restatement import restate
+from pingtally.quality.queries import collection_outages
 from pingtally.reports.grain import Grain
 from pingtally.sinks.files import Folder
 from pingtally.sinks.tables import DatedTable
 from pingtally.sources.pings import PingSource
 from tests.support.failures import stopping
 from tests.support.results import as_table, assert_same, rows
-from tests.support.tables import add_file, at, data_files, day, migration
+from tests.support.tables import add_file, at, core, data_files, day, migration
 
 START, YESTERDAY = day("02-05"), TODAY - DAY
 
@@ -183,3 +187,64 @@ def test_a_batch_that_is_delivered_twice_is_merged_once(spark, source, output):
     assert [table.merge(source.pings("migration"), "the batch") for _ in range(2)] == [True, False]
     seen = (at("02-05 10:00"), at("02-09 10:00"))
     assert rows(table.read()) == [("a", *seen, 4, "100", ["fxa"], "partial")]
+
+
+def test_a_merge_writes_only_its_own_clients_and_follows_the_rules_for_builds(make_source, output):
+    def merge(name: str, *pings: dict) -> ClientStatusTable:
+        source = make_source(migration_stable=list(pings))
+        table = ClientStatusTable(source.spark, output)
+        table.merge(source.pings("migration"), name)
+        return table
+
+    first = [migration(client, "02-05 10:00", document="m", build="1") for client in "abcde"]
+    merge("first", *first, migration(None, "02-05 10:00"))
+    before = data_files(output)
+    table = merge(
+        "second",
+        migration("a", "02-05 10:00", document="z", build="greater document"),
+        migration("b", "02-05 10:00", document="a", build="smaller document"),
+        migration("c", "02-06 10:00", build=None),
+        migration("d", "02-04 10:00", build="older"),
+    )
+    assert rows(table.read(), "client_id", "pings", "last_build") == [
+        ("a", 2, "greater document"),
+        ("b", 2, "1"),
+        ("c", 2, None),
+        ("d", 2, "1"),
+        ("e", 1, "1"),
+    ]
+    after = data_files(output)
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 4
+
+
+def test_a_second_promotion_takes_in_pings_that_only_stable_received(spark, source, output):
+    PingTable(spark, output).promote(source, TODAY)
+    before = data_files(output)
+    known = migration("a", "02-05 10:00", document="5", fxa=True)
+    add_file(source.folder, "migration_stable", [known, migration("only stable", "02-06 10:00")])
+    for _ in range(2):
+        PingTable(spark, output).promote(source, TODAY)
+        (added,) = (
+            path for path in data_files(output).keys() - before.keys() if "date=" in str(path)
+        )
+        assert pq.read_table(added)["client_info"][0]["client_id"].as_py() == "only stable"
+
+
+def test_a_second_day_adds_one_date_of_client_sketches(source, output):
+    summarize_missing_dates(source, output, DateRange(START, day("02-07")))
+    before = data_files(output)
+    summarize_missing_dates(source, output, DateRange(START, YESTERDAY))
+    written = data_files(output).items() ^ before.items()
+    assert {path.parent.name for path, _ in written} == {f"date={YESTERDAY}"}
+
+
+def test_an_outage_that_is_still_going_on_is_listed(spark, make_source):
+    source = make_source(
+        migration_stable=[migration("a", "02-08 09:10")],
+        migration_live=[migration("a", "02-08 10:10")],
+        core_live=[core("b", at("02-08 09:30") + timedelta(hours=n)) for n in range(27)],
+    )
+    assert rows(collection_outages(spark, source.folder)) == [
+        ("migration", at("02-08 11:00"), at("02-09 11:00"), 24, 1, 0, True)
+    ]

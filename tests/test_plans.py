@@ -4,12 +4,16 @@ import re
 
 import pytest
 
+from pingtally.analysis.journeys import app_intervals
 from pingtally.dates import HISTORY_START, TODAY, DateRange
+from pingtally.functions.time import submission_date
 from pingtally.operators.sequences import HEAVY_KEY_ROWS
 from pingtally.plans.catalog import ATTEMPTS_BY_MINUTE, REPORTS, Run
 from pingtally.plans.materialize import ReportTables
+from pingtally.plans.metastore import register_pings
 from pingtally.queries import QUERIES
 from pingtally.sources.pings import STABLE, PingSource
+from tests.support.tables import day
 
 FIELDS = ("client_id", "document_id", "app_build", "device_model", "migration_versions")
 FIELDS += ("any_failures", "failure_reason", "success_reason", "total_duration")
@@ -96,3 +100,35 @@ def test_a_dashboard_that_asks_for_one_date_reads_one_side(spark, sample, output
     assert steps(today, "Scan parquet") == steps(past, "Scan parquet") == 1
     assert re.search(rf"PartitionFilters: .*= {HISTORY_START}", past)
     assert "PartitionFilters" not in today
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_filter_on_the_date_of_the_unified_pings_reaches_the_scan(
+    spark, sample, tmp_path, plan_of, partitioned
+):
+    source = PingSource(spark, str(tmp_path) if partitioned else sample)
+    for name in ("migration_stable", "migration_live") if partitioned else ():
+        pings = PingSource(spark, sample).table(name).select(submission_date(), "*")
+        pings.write.partitionBy("date").parquet(source.path(name))
+    QUERIES["unified_pings"](spark, source.folder)
+    register_pings(source, "pruned", TODAY)
+    expected = source.pings("migration", STABLE, [DateRange.day(day("01-20"))]).count()
+
+    for view in ("unified_pings", "pruned.unified_pings"):
+        one_day = spark.sql(f"SELECT document_id FROM {view} WHERE date = '2020-01-20'")
+        plan = plan_of(one_day)
+        by_folder = r"PartitionFilters: .*\(date#\d+ = 2020-01-20\)"
+        by_time = r"PushedFilters: .*LessThan\(submission_timestamp,2020-01-21"
+        assert re.search(by_folder if partitioned else by_time, plan)
+        assert one_day.count() == expected > 0
+
+
+def test_rolling_clients_read_only_the_dates_that_their_windows_cover(spark, sample, plan_of):
+    plan = plan_of(QUERIES["rolling_clients"](spark, sample, start=day("02-07")))
+    pushed = re.findall(r"PushedFilters: (.*)", plan)
+    assert pushed and all("GreaterThanOrEqual(submission_timestamp,2020-01-11" in p for p in pushed)
+
+
+def test_with_heavy_clients_the_openings_of_intervals_are_computed_once(spark, sample, plan_of):
+    plan = plan_of(app_intervals(PingSource(spark, sample).activity()))
+    assert steps(plan, "Scan parquet") == 2 and "_stable.parquet" not in plan

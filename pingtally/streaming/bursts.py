@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtally.functions.metrics import failed_mask
 from pingtally.functions.time import MINUTE_SECONDS, date_of, plus_seconds, utc_date, utc_floor
 from pingtally.operators.clients import of_named_clients
 from pingtally.operators.documents import dates_of
+from pingtally.operators.joins import broadcast_if_small
+from pingtally.sinks.scratch import working_tables
 from pingtally.sinks.tables import DatedTable, SnapshotTable
 from pingtally.sources.pings import PingSource
 from pingtally.streaming.jobs import StreamJob
@@ -63,9 +65,9 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
 class RetryBursts(StreamJob):
     """Each client's runs of pings that are no more than half an hour apart.
 
-    Bursts are stored under the date on which they end. A batch can only change those that end no
-    earlier than a gap before its first ping, so older dates are neither read nor written. The new
-    content of the changed dates is saved before they are overwritten, and a repeated batch starts
+    Bursts are stored under the date on which they end. A batch reopens only the bursts of its own
+    clients that lie within a gap of its pings, and only dates that gain or lose a burst are
+    written. Their new content is saved before they are overwritten, and a repeated batch starts
     from that copy instead of adding its pings again.
     """
 
@@ -79,20 +81,36 @@ class RetryBursts(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         if self.staged.versions.notes().get("batch") != number:
             self._stage(batch, number)
-        bursts = self.staged.read()
-        reopened = map(date.fromisoformat, self.staged.versions.notes()["reopened"])
-        self.table.replace_dates(bursts, sorted({*reopened, *dates_of(bursts)}))
+        changed = [date.fromisoformat(day) for day in self.staged.versions.notes()["changed"]]
+        self.table.replace_dates(self.staged.read(), changed)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
 
     def _stage(self, batch: DataFrame, number: int) -> None:
-        reopened = self._dates_within_reach(batch)
-        pieces = self.table.read(reopened).drop("date").unionByName(burst_pieces(batch))
-        bursts = join_pieces(pieces).select(date_of("burst_end"), "*")
-        self.staged.replace(bursts, batch=number, reopened=[str(day) for day in reopened])
-
-    def _dates_within_reach(self, batch: DataFrame) -> list[date]:
-        earliest = plus_seconds(F.min("submission_timestamp"), -GAP_SECONDS)
-        (reach,) = batch.select(utc_date(earliest)).first()
-        return [day for day in self.table.dates() if reach and day >= reach]
+        with working_tables(batch.sparkSession) as keep:
+            pieces = keep(burst_pieces(batch))
+            reopened = keep(self._bursts_near(pieces))
+            joined = join_pieces(reopened.drop("date").unionByName(pieces))
+            joined = keep(joined.select(date_of("burst_end"), "*"))
+            changed = dates_of(reopened.unionByName(joined))
+            gone = broadcast_if_small(reopened, _row_bytes())
+            others = self.table.read(changed).join(gone, ["client_id", "burst_start"], "left_anti")
+            notes = {"batch": number, "changed": [str(day) for day in changed]}
+            self.staged.replace(others.unionByName(joined), **notes)
+
+    def _bursts_near(self, pieces: DataFrame) -> DataFrame:
+        """The stored bursts that lie within the gap of a new piece of their client."""
+        (reach,) = pieces.select(utc_date(plus_seconds(F.min("burst_start"), -GAP_SECONDS))).first()
+        stored = self.table.read(day for day in self.table.dates() if reach and day >= reach)
+        near = (
+            (F.col("old.client_id") == F.col("new.client_id"))
+            & (F.col("old.burst_start") <= plus_seconds("new.burst_end", GAP_SECONDS))
+            & (F.col("new.burst_start") <= plus_seconds("old.burst_end", GAP_SECONDS))
+        )
+        new = broadcast_if_small(pieces, _row_bytes()).alias("new")
+        return stored.alias("old").join(new, near, "left_semi")
+
+
+def _row_bytes() -> Column:
+    return 64 + F.octet_length("client_id")

@@ -6,25 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.functions.metrics import failed_mask
-from pingtally.functions.time import HOUR_SECONDS, plus_seconds, utc_date
+from pingtally.functions.time import HOUR_SECONDS, date_of, plus_seconds, utc_floor
+from pingtally.operators.joins import broadcast_if_small
 from pingtally.operators.sequences import Sequences, after
-from pingtally.streaming.jobs import SummarizingJob
+from pingtally.sinks.scratch import working_tables
+from pingtally.sinks.tables import LandingTable
+from pingtally.sources.pings import PingSource
+from pingtally.streaming.jobs import StreamJob
 
 LAUNCH_WITHIN_SECONDS = HOUR_SECONDS
 
+_PING = "document_id string, submission_timestamp timestamp, client_id string, any_failed boolean"
 
-class FirstLaunches(SummarizingJob):
+
+class FirstLaunches(StreamJob):
     """Each migration ping with its client's next start of the new app, if within the hour.
 
     Joining the two streams by client and time would pair every migration of a cloned device with
-    every one of its starts in that hour. Here both kinds of ping are put into one sequence per
-    client, in which each migration just looks ahead to the nearest start.
+    every one of its starts in that hour. Here both kinds of ping are filed by client and hour, and
+    each migration just looks ahead to the nearest start. A trigger matches anew only the clients
+    and hours of its batch, and adds the result to the table. A later match can only find an earlier
+    start, so nothing that is stored has to be rewritten.
     """
 
-    schema = (
-        "date date, document_id string, submission_timestamp timestamp, client_id string, "
-        "any_failed boolean, launched_at timestamp"
-    )
+    def __init__(self, source: PingSource, folder: str):
+        super().__init__(source, folder)
+        self.events = LandingTable(
+            self.spark, f"{folder}/events", f"date date, hour timestamp, {_PING}, is_launch boolean"
+        )
+        self.matches = LandingTable(
+            self.spark, f"{folder}/matches", f"date date, {_PING}, launched_at timestamp"
+        )
 
     def stream(self) -> DataFrame:
         seen = ("client_info.client_id", "submission_timestamp")
@@ -38,23 +50,30 @@ class FirstLaunches(SummarizingJob):
         events = migrations.unionByName(launches, allowMissingColumns=True)
         return events.where(F.col("client_id").isNotNull())
 
-    def summarize(self, batch: DataFrame) -> dict[str, DataFrame]:
-        # A start just after midnight can answer a migration of the day before: it is filed twice.
-        time, is_launch = F.col("submission_timestamp"), F.col("is_launch")
-        reach = F.when(is_launch, plus_seconds(time, -LAUNCH_WITHIN_SECONDS)).otherwise(time)
-        dates = F.array_distinct(F.array(utc_date(reach), utc_date(time)))
-        return {"events": batch.withColumn("date", F.explode(dates))}
-
-    def merge(self, events: DataFrame) -> DataFrame:
-        time, is_launch = F.col("submission_timestamp"), F.col("is_launch")
-        order = ["submission_timestamp", "is_launch"]
-        timelines = Sequences.sampled(events, ["date", "client_id"], order)
-        matched = timelines.annotate(
-            timelines.merge_ties(events), next_launch=after(F.when(is_launch, time), F.min)
-        )
-        in_time = F.col("next_launch") <= plus_seconds(time, LAUNCH_WITHIN_SECONDS)
-        launched_at = F.when(in_time, F.col("next_launch"))
-        return matched.where(~is_launch).distinct().withColumn("launched_at", launched_at)
+    def store(self, batch: DataFrame, number: int) -> None:
+        # A start can answer a migration of the hour before: it is filed twice.
+        hour = utc_floor("submission_timestamp", LAUNCH_WITHIN_SECONDS)
+        earlier = F.when(F.col("is_launch"), plus_seconds(hour, -LAUNCH_WITHIN_SECONDS))
+        filed = batch.withColumn("hour", F.explode(F.array_compact(F.array(earlier, hour))))
+        dates = self.events.write_batch(filed.select(date_of("hour"), "*"), number)
+        events, key = self.events.read(dates), ["client_id", "hour"]
+        with working_tables(self.spark) as keep:
+            touched = keep(events.where(F.col("batch") == str(number)).select(*key).distinct())
+            touched = broadcast_if_small(touched, 48 + F.octet_length("client_id"))
+            nearby = keep(events.drop("batch").join(touched, key, "left_semi"))
+            self.matches.write_batch(_matched(nearby, key), number)
 
     def read(self) -> DataFrame:
-        return super().read().drop("date")
+        ping = ("document_id", "submission_timestamp", "client_id", "any_failed")
+        return self.matches.read().groupBy(*ping).agg(F.min("launched_at").alias("launched_at"))
+
+
+def _matched(events: DataFrame, key: list[str]) -> DataFrame:
+    time, is_launch = F.col("submission_timestamp"), F.col("is_launch")
+    timelines = Sequences.sampled(events, key, ["submission_timestamp", "is_launch"])
+    matched = timelines.annotate(
+        timelines.merge_ties(events), next_launch=after(F.when(is_launch, time), F.min)
+    )
+    in_time = F.col("next_launch") <= plus_seconds(time, LAUNCH_WITHIN_SECONDS)
+    launched_at = F.when(in_time, F.col("next_launch"))
+    return matched.where(~is_launch).withColumn("launched_at", launched_at)

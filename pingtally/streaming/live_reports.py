@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pingtally.concurrency import side_by_side
-from pingtally.dates import current_date
+from pingtally.dates import DateRange, current_date
+from pingtally.functions.time import submission_date
 from pingtally.plans.materialize import ReportTables
-from pingtally.sources.pings import KINDS, PingSource
+from pingtally.sinks.tables import LandingTable
+from pingtally.sources.pings import KINDS, LIVE, PingSource
+from pingtally.sources.schemas import TABLE_SCHEMAS, extended
 from pingtally.streaming.jobs import StreamJob
 
 
+@dataclass(frozen=True, kw_only=True)
+class _StreamedPings(PingSource):
+    """The input, with the pings that the stream has landed in place of its live tables."""
+
+    landed: LandingTable
+
+    def pings(self, kind: str, side: str, within: Sequence[DateRange]) -> DataFrame:
+        if side != LIVE:
+            return super().pings(kind, side, within)
+        rows = self.landed.read(day for days in within for day in days.dates())
+        return rows.where(F.col("kind") == kind).select(f"{kind}.*")
+
+
 class LiveReports(StreamJob):
     """Keeps any deployed reports current without an outside scheduler.
 
-    The stream only tells that one of the live ping tables has new files. Each report is then
-    recomputed from all pings after its cut-over, and ``then`` is called with its tables.
+    One stream reads the three live ping tables and lands each batch by date. Each report is then
+    recomputed for the dates that it serves live, which reads the landed pings of those dates alone.
     """
 
     def __init__(
@@ -28,20 +47,27 @@ class LiveReports(StreamJob):
         folder: str,
         reports: Sequence[ReportTables],
         today: date | None = None,
-        then: Callable[[ReportTables], object] = ReportTables.publish,
     ):
         super().__init__(source, folder)
-        self.reports, self.today, self.then = reports, today, then
+        pings = {kind: TABLE_SCHEMAS[f"{kind}_{LIVE}"] for kind in KINDS}
+        schema = extended(StructType.fromDDL("date date, kind string"), **pings)
+        self.landed, self.today = LandingTable(self.spark, f"{folder}/pings", schema), today
+        streamed = _StreamedPings(self.spark, source.folder, source.legacy_app, landed=self.landed)
+        self.reports = [ReportTables(tables.report, streamed, tables.output) for tables in reports]
 
     def stream(self) -> DataFrame:
-        arrivals = (self.source.stream(f"{kind}_live").select("document_id") for kind in KINDS)
-        return reduce(DataFrame.unionByName, arrivals)
+        def of_kind(kind: str) -> DataFrame:
+            tagged = (submission_date(), F.lit(kind).alias("kind"), F.struct("*").alias(kind))
+            return self.source.stream(f"{kind}_{LIVE}").select(*tagged)
+
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(of_kind, KINDS))
 
     def store(self, batch: DataFrame, number: int) -> None:
+        self.landed.write_batch(batch, number)
         today = self.today or current_date()
 
         def refresh(tables: ReportTables) -> None:
             tables.refresh_after_cutover(today)
-            self.then(tables)
+            tables.publish()
 
         side_by_side(self.spark, *(partial(refresh, tables) for tables in self.reports))

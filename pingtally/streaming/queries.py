@@ -6,12 +6,17 @@ Each starts its stream in a scratch folder, processes what has arrived, and retu
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingtally.dates import TODAY
+from pingtally.concurrency import side_by_side
+from pingtally.dates import HISTORY_START, TODAY
 from pingtally.functions.time import submission_hour
+from pingtally.plans.catalog import REPORTS
+from pingtally.plans.materialize import ReportTables
+from pingtally.plans.measures import measure_rows
 from pingtally.sinks.scratch import scratch_folder
 from pingtally.sources.pings import PingSource
 from pingtally.streaming.alerts import FailureAlerts
@@ -20,6 +25,7 @@ from pingtally.streaming.client_status import ClientStatus
 from pingtally.streaming.jobs import StreamJob
 from pingtally.streaming.landing import PingDeduplication, UploadIngestion
 from pingtally.streaming.launches import FirstLaunches
+from pingtally.streaming.live_reports import LiveReports
 from pingtally.streaming.reports import ComponentAttempts, HourlyClients, LiveAttempts, MinuteCounts
 
 STREAMS: dict[str, type[StreamJob]] = {
@@ -41,6 +47,23 @@ def live_refresh_stream(spark: SparkSession, folder: str, today: date = TODAY) -
     return _drained(LiveAttempts, spark, folder, today=today)
 
 
+def keep_live_reports(
+    spark: SparkSession, folder: str, start: date = HISTORY_START, today: date = TODAY
+) -> DataFrame:
+    """Fill the live tables of all nine reports from one stream, and list their figures."""
+    source, output = PingSource(spark, folder), scratch_folder(spark)
+    reports = [ReportTables(report, source, output) for report in REPORTS.values()]
+
+    def build_history(tables: ReportTables) -> None:
+        tables.backfill(start, today)
+        tables.load_day(today)
+
+    side_by_side(spark, *(partial(build_history, tables) for tables in reports))
+    LiveReports(source, f"{output}/streams/live_reports", reports, today).drain()
+    live = {tables.report.name: tables.live.read() for tables in reports}
+    return measure_rows(live).drop("date", "side")
+
+
 def minute_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Failure reasons, success reasons and duration buckets per minute, component and version."""
     return _drained(MinuteCounts, spark, folder)

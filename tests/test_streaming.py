@@ -127,6 +127,29 @@ def test_a_late_ping_joins_two_bursts_across_midnight_despite_a_stop(make_source
     assert data_files(f"{output}/bursts/date=2020-02-01") == out_of_reach
 
 
+def test_a_late_ping_leaves_the_bursts_of_later_dates_alone(make_source, output):
+    source = make_source(migration_live=[migration("a", f"02-0{n} 12:00") for n in range(1, 10)])
+    job = RetryBursts(source, output).drain()
+    before = data_files(f"{output}/bursts")
+    add_file(source.folder, "migration_live", [migration(c, "02-01 12:10") for c in "ab"])
+    assert job.drain().read().count() == 10
+    written = data_files(f"{output}/bursts").items() ^ before.items()
+    assert {path.parent.name for path, _ in written} == {"date=2020-02-01"}
+
+
+def test_a_start_is_matched_only_with_its_own_clients_migrations_of_that_hour(make_source, output):
+    pings = [
+        migration("a", "02-08 10:30"), migration("a", "02-08 15:00"), migration("b", "02-08 10:30")
+    ]
+    source = make_source(migration_live=pings, baseline_live=[baseline("a", "02-08 11:20")])
+    job = FirstLaunches(source, output).drain()
+    before = data_files(f"{output}/matches")
+    add_file(source.folder, "baseline_live", [baseline("a", "02-08 11:10")])
+    assert rows(job.drain().read(), "launched_at") == [(None,), (None,), (at("02-08 11:10"),)]
+    assert job.matches.read().where("batch = '1'").count() == 1
+    assert before.items() < data_files(f"{output}/matches").items()
+
+
 def test_a_late_start_after_midnight_answers_a_migration_of_the_day_before(make_source, output):
     source = make_source(migration_live=[migration(c, "02-08 23:30") for c in "ab"])
     job = FirstLaunches(source, output).drain()

@@ -26,6 +26,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         # The tables are too small for the JVM's optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Without a checksum file beside each, the many small files are written in half the time.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         HEAVY_KEY_ROWS: "40",
@@ -105,3 +107,9 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def few_partitions(configure) -> None:
+    """For jobs of so many small steps that starting their tasks is most of the work."""
+    configure("spark.sql.shuffle.partitions", "3")

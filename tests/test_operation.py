@@ -36,6 +36,8 @@ from tests.support.tables import (
     write_tables,
 )
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 START, YESTERDAY = day("01-28"), TODAY - DAY
 
 

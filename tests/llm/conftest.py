@@ -10,6 +10,11 @@ def sample_texts(sample) -> dict[int, str]:
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+@pytest.fixture(autouse=True)
+def short_jobs(few_partitions) -> None:
+    """Every operator here consists of many small steps."""
+
+
 @pytest.fixture
 def no_broadcasts(configure) -> None:
     """Takes the joins that sides too large for a broadcast get."""

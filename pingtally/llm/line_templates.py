@@ -6,7 +6,7 @@ position, and those that are much rarer than the bulk of their line become wildc
 left is the line's template, and the lines of templates that recur across documents are dropped.
 
 Each level is a count or a join, so the result does not depend on the order of the lines and no task
-holds a whole leaf. Leaves with too few documents to have a recurring template are not expanded.
+holds a whole leaf. Tokens are counted only for lines that could share a template with another line.
 """
 
 from __future__ import annotations
@@ -59,10 +59,15 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
         lines = store(
             lines.join(broadcast_if_small(busy_leaves), "leaf", "left_semi")
             .withColumn("tokens", _masked(F.col("tokens")))
-            .withColumn("wording", F.xxhash64("leaf", "tokens"))
+            .withColumn("wording", _wording())
         )
-        templates = store(_templates(lines, rules, store))
-        lines = store(lines.drop("tokens").join(templates.select("wording", "key"), "wording"))
+        generalised = store(_generalised(store(_lookalikes(lines, rules, store)), rules, store))
+        generalised = broadcast_if_small(generalised, 48 + F.octet_length("template"))
+        lines = store(
+            lines.join(generalised, "wording", "left")
+            .withColumn("template", F.coalesce("template", F.array_join("tokens", " ")))
+            .select("doc_id", "text_key", "line_no", "share", "template")
+        ).withColumn("key", F.xxhash64("template"))
         recurring = store(
             lines.groupBy("key", "text_key")
             .agg(F.min("doc_id").alias("doc_id"))
@@ -72,18 +77,13 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
                 F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"),
             )
             .where(F.col("n_documents") >= rules.min_documents)
-            .join(templates.drop("wording").distinct(), "key")
-            .where(
-                (F.col("constants") >= rules.telling_tokens)
-                | (F.col("n_documents") >= rules.chance_share * docs.count())
-            )
         )
-        is_first = (F.col("text_key") == F.col("first_text")).alias("is_first")
-        recurring = broadcast_if_small(recurring, 96 + F.octet_length("template"))
+        telling = F.size(F.array_remove(F.split("template", " "), WILDCARD)) >= rules.telling_tokens
         return stored(
-            lines.join(recurring, "key").select(
-                "doc_id", "text_key", "line_no", "template", "n_documents", is_first, "share"
-            )
+            lines.join(broadcast_if_small(recurring, 64), "key")
+            .where(telling | (F.col("n_documents") >= rules.chance_share * docs.count()))
+            .withColumn("is_first", F.col("text_key") == F.col("first_text"))
+            .drop("key", "first_text")
         )
 
 
@@ -130,6 +130,10 @@ def _text_key() -> Column:
     return F.unhex(F.md5("text")).alias("text_key")
 
 
+def _wording() -> Column:
+    return F.xxhash64("leaf", "tokens")
+
+
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda word: F.when(word.rlike("[0-9]"), WILDCARD).otherwise(word))
 
@@ -153,21 +157,48 @@ def _lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _templates(lines: DataFrame, rules: TemplateRules, store: Callable) -> DataFrame:
-    """The ``template`` of each ``wording``, its ``key`` and its number of ``constants``."""
-    fields = (
-        lines.select("leaf", "wording", "tokens")
-        .distinct()
-        .transform(store)
-        .select("leaf", "wording", F.posexplode("tokens").alias("position", "token"))
-        .withColumn("field", F.xxhash64("leaf", "position", "token"))
+def _constants(tokens: str, rules: TemplateRules) -> Column:
+    """How many of a line's tokens must stay as they are."""
+    return F.ceil(F.size(tokens) * rules.constant_share).cast("int")
+
+
+def _lookalikes(lines: DataFrame, rules: TemplateRules, store: Callable) -> DataFrame:
+    """The distinct wordings that could share a template with another.
+
+    Two such wordings differ in at most k tokens. Cut into k + 1 segments after their leading
+    tokens, they therefore agree in a whole one. Unrelated prose hardly ever does, however busy its
+    leaf is.
+    """
+    rest = F.size("tokens") - rules.leading_tokens
+    pieces = F.size("tokens") - _constants("tokens", rules) + 1
+
+    def segment(number: Column) -> Column:
+        start, stop = ((rest.cast("long") * n / pieces).cast("int") for n in (number, number + 1))
+        tokens = F.slice("tokens", rules.leading_tokens + start + 1, stop - start)
+        return F.xxhash64("leaf", number, tokens)
+
+    hashes = F.explode(F.transform(F.sequence(F.lit(0), pieces - 1), segment))
+    segments = lines.where((rest > 0) & (pieces > 1)).select("wording", hashes.alias("segment"))
+    shared = store(
+        segments.groupBy("segment")
+        .agg((F.min("wording") < F.max("wording")).alias("shared"))
+        .where("shared")
     )
+    alike = store(segments.join(broadcast_if_small(shared), "segment").select("wording").distinct())
+    found = lines.join(broadcast_if_small(alike), "wording")
+    return found.select("leaf", "tokens").distinct().withColumn("wording", _wording())
+
+
+def _generalised(wordings: DataFrame, rules: TemplateRules, store: Callable) -> DataFrame:
+    """The ``template`` of each ``wording``."""
+    fields = wordings.select(
+        "leaf", "wording", F.posexplode("tokens").alias("position", "token")
+    ).withColumn("field", F.xxhash64("leaf", "position", "token"))
     supports = store(
         fields.groupBy("field").agg(F.count("*").alias("support")).where(F.col("support") > 1)
     )
     # The support that the most frequent ``constant_share`` of a line's tokens all reach.
-    rank = F.ceil(F.size("fields") * rules.constant_share).cast("int")
-    bulk = F.element_at(F.sort_array("fields.support", asc=False), rank)
+    bulk = F.element_at(F.sort_array("fields.support", asc=False), _constants("fields", rules))
 
     def generalised(field: Column) -> Column:
         return F.when(2 * field["support"] <= F.col("bulk"), WILDCARD).otherwise(field["token"])
@@ -178,11 +209,5 @@ def _templates(lines: DataFrame, rules: TemplateRules, store: Callable) -> DataF
         .groupBy("wording")
         .agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields"))
         .select("wording", "fields", F.explode(F.array(bulk)).alias("bulk"))
-        .select("wording", F.transform("fields", generalised).alias("parts"))
-        .select(
-            "wording",
-            F.xxhash64(F.size("parts"), "parts").alias("key"),
-            F.array_join("parts", " ").alias("template"),
-            F.size(F.array_remove("parts", WILDCARD)).alias("constants"),
-        )
+        .select("wording", F.array_join(F.transform("fields", generalised), " ").alias("template"))
     )

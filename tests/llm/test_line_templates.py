@@ -7,6 +7,12 @@ from pingtally.llm.line_templates import drop_recurring_lines, recurring_lines
 from tests.llm.support import by_id, documents, odd_documents, odd_rows, prose, spaced_words
 
 
+def segments(tokens: tuple) -> list[tuple]:
+    rest, pieces = tokens[2:], len(tokens) - math.ceil(0.7 * len(tokens)) + 1
+    cuts = [len(rest) * number // pieces for number in range(pieces + 1)]
+    return [(number, rest[cuts[number] : cuts[number + 1]]) for number in range(pieces)]
+
+
 def brute_force(texts: dict[int, str]) -> dict[int, list[int]]:
     lines, leaves = [], defaultdict(set)
     for doc_id, text in texts.items():
@@ -15,7 +21,10 @@ def brute_force(texts: dict[int, str]) -> dict[int, list[int]]:
                 lines.append((doc_id, number, tokens, len(line.encode()) / len(text.encode())))
                 leaves[len(tokens), tokens[:2]].add(tokens)
     templates, holders = {}, defaultdict(set)
-    for wordings in leaves.values():
+    for leaf in leaves.values():
+        templates |= {tokens: tokens for tokens in leaf}
+        seen = Counter(segment for tokens in leaf for segment in segments(tokens))
+        wordings = [tokens for tokens in leaf if max(map(seen.get, segments(tokens))) > 1]
         support = Counter(field for tokens in wordings for field in enumerate(tokens))
         for tokens in wordings:
             own = [support[field] for field in enumerate(tokens)]

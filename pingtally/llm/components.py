@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
     """
     links = store(links.select("node", "parent").distinct())
     while not _all_stars(links):
-        links = store(_small_star(store(_large_star(links, store)), store))
+        links = store(_small_star(_large_star(links, store), store))
     return links
 
 

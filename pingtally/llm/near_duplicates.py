@@ -55,12 +55,8 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with working_tables(docs.sparkSession) as store:
         sketches = store(_sketches(texts, similarity))
-        originals = store(
-            sketches.where(F.col("fingerprint").isNotNull())
-            .groupBy("fingerprint")
-            .agg(F.min("doc_id").alias("node"))
-        )
-        lists = store(_inverted_lists(sketches, originals, similarity, store))
+        copies = _copies(sketches, store)
+        lists = store(_inverted_lists(without_documents(sketches, copies), similarity, store))
         listed = store(lists.groupBy("node", "n_shingles").agg(F.min("head").alias("head")))
         sets = store(_full_sets(texts, broadcast_if_small(listed.select("node")), similarity))
 
@@ -74,9 +70,12 @@ def near_duplicate_groups(
         more_links = _verified_links(tiles, cells, sets, similarity)
         links = connected_components(links.union(more_links), store)
 
-        component = F.coalesce("parent", "node", "doc_id")
+        component = F.coalesce("parent", "node")
         return stored(
-            sketches.join(originals.join(links, "node", "left"), "fingerprint", "left").select(
+            sketches.join(copies, "doc_id", "left")
+            .withColumn("node", F.coalesce("node", "doc_id"))
+            .join(links, "node", "left")
+            .select(
                 "doc_id",
                 "n_shingles",
                 component.alias("component_id"),
@@ -116,6 +115,17 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ).withColumn("fingerprint", F.when(linkable, F.col("fingerprint")))
 
 
+def _copies(sketches: DataFrame, store: Callable) -> DataFrame:
+    """Each document whose set an earlier one has, with the first of those as its ``node``."""
+    firsts = store(
+        sketches.groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))
+        .where(F.col("node") < F.col("last"))
+    )
+    later = sketches.join(firsts, "fingerprint").where(F.col("doc_id") > F.col("node"))
+    return store(later.select("doc_id", "node").distinct())
+
+
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(chunk: pa.RecordBatch) -> dict:
         return {
@@ -128,17 +138,15 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     return sets.where("size(shingles) > 0")
 
 
-def _inverted_lists(
-    sketches: DataFrame, originals: DataFrame, similarity: Similarity, store: Callable
-) -> DataFrame:
+def _inverted_lists(sketches: DataFrame, similarity: Similarity, store: Callable) -> DataFrame:
     """``value``, ``node`` and ``head``, the value's first document, for the values that matter.
 
     A near duplicate lacks at most ``slack`` values of a sketch, so the rarest value that the two
     share is among the ``slack + 1`` rarest of either. Values that no other sketch has come first.
     """
-    entries = sketches.join(
-        broadcast_if_small(originals.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi"
-    ).select(F.col("doc_id").alias("node"), "n_shingles", F.explode("sketch").alias("value"))
+    entries = sketches.select(
+        F.col("doc_id").alias("node"), "n_shingles", F.explode("sketch").alias("value")
+    )
     shared = store(
         entries.groupBy("value")
         .agg(F.count("*").alias("frequency"), F.min("node").alias("head"))

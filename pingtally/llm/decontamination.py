@@ -40,7 +40,8 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing. An item without an id still contaminates
     but is not listed. Repeated rows on either side count once, documents without an id are left
-    out, and other columns are ignored.
+    out, and other columns are ignored. Texts of any length are read whole, ties in rarity do not
+    affect the result, and if either table is empty nothing is contaminated.
     """
     texts = docs.select("doc_id", "text")
     with working_tables(docs.sparkSession) as store:

@@ -54,7 +54,8 @@ class LanguageIdentifier:
         """A struct of ``lang`` and ``score``, the winner's share of the evidence, from 0 to 1.
 
         A text that is null or has no letter, and any text if nothing was learned, is ``und`` with
-        score 0. Ties go to the language with the most training words, then to the first by name.
+        score 0. Ties go to the language with the most training words, then to the first by name. A
+        text of any length is read whole, and nothing else enters the answer.
         """
         return text_column(self._identify, "struct<lang: string, score: double>", text)
 

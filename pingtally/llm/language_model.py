@@ -58,7 +58,8 @@ def score_texts(
 
     A null or empty text is the end token alone. A null ``learn_from`` is false, and with nothing to
     learn from all scores are 0. Repeated rows count and are scored each time, ``doc_id`` is only
-    carried along, and other columns are ignored.
+    carried along, and other columns are ignored. Texts of any length are read whole, and an empty
+    table gives an empty result.
     """
     if order < 1 or prior_strength <= 0:
         raise ValueError("the order and the prior's strength must be positive")

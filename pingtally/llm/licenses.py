@@ -79,7 +79,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
 
     A null or empty text has no words, no notices and score 0. Of overlapping matches of one phrase
     the one with the fewest edits counts, then the first; exact ones all count. Repeated rows get
-    repeated results, and columns other than ``doc_id`` and ``text`` are ignored.
+    repeated results, and columns other than ``doc_id`` and ``text`` are ignored. Texts of any
+    length are read whole, and an empty table gives an empty result.
     """
     for notice in notices:
         if not 0 <= notice.max_edits < len("".join(_blanked(notice.phrase).split(" "))):

@@ -96,7 +96,7 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
 
     Null and empty texts and lines without a word stay as they are. Repeated rows and copies of a
     text all get the same result. Other columns pass through; one called ``dropped_lines`` is
-    replaced.
+    replaced. Texts of any length are read whole, and an empty table gives an empty result.
     """
     is_original = F.sum(F.when(F.col("is_first"), F.col("share"))) > 0.5
     borrowed = F.collect_set(F.when(~F.col("is_first"), F.col("line_no")))

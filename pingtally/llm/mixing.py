@@ -105,7 +105,8 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan())
     seed.
 
     Null is a source like any other. Sources without a positive weight and documents without words
-    are never taken. Ties in the seeded order go to the smaller id.
+    are never taken. Ties in the seeded order go to the smaller id. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     with working_tables(sizes.sparkSession) as store:
         sources = store(source_targets(sizes, weights, plan).withColumnRenamed("source", "name"))

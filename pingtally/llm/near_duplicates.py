@@ -50,7 +50,8 @@ def near_duplicate_groups(
 
     A text with fewer words than a shingle is one shingle. A null or empty text has none and is
     linked with nothing, and so is a row without an id, whose component is null; both are kept.
-    Repeated rows get repeated results, and other columns are ignored.
+    Repeated rows get repeated results, and other columns are ignored. A pair right at the threshold
+    is linked. Texts of any length are read whole, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with working_tables(docs.sparkSession) as store:

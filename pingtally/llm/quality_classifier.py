@@ -48,7 +48,10 @@ class QualityClassifier:
     temperature: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1. Null and empty texts score as the zero vector does."""
+        """The probability of label 1. Null and empty texts score as the zero vector does.
+
+        A text of any length is pooled whole, and nothing but the text enters its score.
+        """
 
         def probabilities(texts: pa.Array) -> pa.Array:
             logits = self.network.logits(pooled_vectors(self.contexts, texts))

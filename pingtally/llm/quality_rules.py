@@ -108,7 +108,7 @@ def judge_quality(
     The reference is that of the row's ``lang``; if that is null or has none it is the nearest, and
     of equally near ones the first. Without references the distances are null and pass. A null or
     empty text has no words and fails. Repeated rows get repeated results; other columns are
-    ignored.
+    ignored. Texts of any length are read whole, and an empty table gives an empty result.
     """
     lines = F.filter(F.split(whole_text("text"), "\n"), lambda line: line.rlike(SPACED_WORD))
     repeated = (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")

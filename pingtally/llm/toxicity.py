@@ -106,7 +106,8 @@ class ToxicityModel:
 
         Those are the sentences that score ``offending_from`` or more, each with its ``score`` and
         its span from ``start`` up to ``end`` in code points. A null or empty text has no sentences,
-        and the leak as its score.
+        and the leak as its score. A text of any length is read whole, and nothing else enters its
+        score.
         """
         return text_column(partial(self._assess, offending_from), _VERDICT, text)
 

@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that its predecessor kept, and the folder with the
 tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
 were given. Run it with ``python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER``, or call ``run``.
+Every stage reads texts of any length whole, passes further columns through, and turns an empty
+table into an empty one.
 """
 
 from __future__ import annotations

@@ -167,15 +167,15 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity, store: Callable
 
 
 def _unsettled(lists: DataFrame, links: DataFrame, store: Callable) -> DataFrame:
-    """The entries, with their ``component``, of the lists that hold more than one component."""
+    """The entries of the lists that hold more than one ``component``, with the list's length."""
     component = F.coalesce("parent", "node")
     entries = lists.join(links, "node", "left").withColumn("component", component)
     mixed = store(
         entries.groupBy("value")
-        .agg((F.min("component") < F.max("component")).alias("mixed"))
+        .agg((F.min("component") < F.max("component")).alias("mixed"), F.count("*").alias("length"))
         .where("mixed")
     )
-    return store(entries.join(mixed, "value", "left_semi"))
+    return store(entries.join(mixed, "value"))
 
 
 def _cells(nodes: DataFrame, settled: Column, cell_documents: int, store: Callable) -> DataFrame:
@@ -188,10 +188,12 @@ def _cells(nodes: DataFrame, settled: Column, cell_documents: int, store: Callab
 
 
 def _cells_by_component(unsettled: DataFrame, cell_documents: int, store: Callable) -> DataFrame:
-    """Cells in which each large component is by itself, so that it is not compared with itself."""
-    nodes = store(
-        unsettled.groupBy("node", "n_shingles", "component").agg(F.min("head").alias("head"))
-    )
+    """Cells in which each large component is by itself, so that it is not compared with itself.
+
+    Documents go by their longest list, which packs that list into as few cells as can hold it.
+    """
+    longest = F.max(F.struct("length", "value"))["value"].alias("head")
+    nodes = store(unsettled.groupBy("node", "n_shingles", "component").agg(longest))
     large = store(nodes.groupBy("component").count().where(F.col("count") > cell_documents))
     settled = F.when(F.isnotnull("count"), F.col("component"))
     return _cells(nodes.join(large, "component", "left"), settled, cell_documents, store)

@@ -8,7 +8,7 @@ never makes anything scan the history of pings.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
@@ -30,6 +30,9 @@ _log = logging.getLogger(__name__)
 # The names under which the jobs sign the dates that they load.
 BACKFILL, DAILY_LOAD, CATCH_UP = "backfill", "daily_load", "catch_up"
 
+# One name for all dates of a load, or one for each.
+Signature = str | Mapping[date, str]
+
 # How long after its end a date is due for loading, which gives its pings time to become stable.
 LOAD_DELAY = timedelta(hours=5, minutes=20)
 
@@ -109,7 +112,7 @@ class ReportTables:
         """Load any dates in one Spark job per table, each as if it had been loaded by itself."""
         with self.views.following():
             for stable in self.stable_tables():
-                self._load(self._daily_run(dates), stable, job)
+                self._load_runs(self.source, dates, stable, job)
 
     def catch_up(self, start: date | None, today: date, job: str = CATCH_UP) -> list[date]:
         """Load every date through yesterday that is not complete, and return those dates.
@@ -121,7 +124,7 @@ class ReportTables:
             for stable in self.stable_tables():
                 first = start or min(stable.dates(), default=today - DAY)
                 missing = set(DateRange(first, today - DAY).dates()) - set(stable.loads())
-                self._load(self._daily_run(missing), stable, job)
+                self._load_runs(self.source, missing, stable, job)
                 caught_up |= missing
         return sorted(caught_up)
 
@@ -164,18 +167,24 @@ class ReportTables:
                 stored = {*together, *stable.dates()}
                 wanted |= {day: name for day, name in signatures.items() if day in stored}
                 stale = {day for day, name in wanted.items() if signed.get(day) != name}
-                if stale.intersection(together):
-                    self._load(Run(source, STABLE, as_ranges(together)), stable, wanted)
-                singles = self._daily_run(stale.difference(together))
-                self._load(replace(singles, source=source), stable, wanted)
+                self._load_runs(source, stale, stable, wanted)
+
+    def _load_runs(
+        self, source: PingSource, dates: Collection[date], stable: StableTable, job: Signature
+    ) -> None:
+        """Load the runs that ``dates`` belong to: a back-fill as a whole, other dates singly."""
+        singles = set(dates).difference(stable.of_one_run)
+        if singles != set(dates):
+            self._load(Run(source, STABLE, as_ranges(stable.of_one_run)), stable, job)
+        self._load(replace(self._daily_run(singles), source=source), stable, job)
 
-    def _load(self, run: Run, stable: StableTable, job: str | Mapping[date, str]) -> None:
+    def _load(self, run: Run, stable: StableTable, job: Signature) -> None:
         """Replace the run's dates in a stable table, then sign them as complete."""
         if dates := run.dates():
             stable.replace_dates(self._compute(run, stable.parts), dates)
             stable.mark({day: job if isinstance(job, str) else job[day] for day in dates})
 
-    def _refresh(self, dates: Sequence[date], before: datetime | None) -> None:
+    def _refresh(self, dates: Collection[date], before: datetime | None) -> None:
         parts = self._deployed_parts()
         with self.views.following(), self.live.versions.replacement(parts) as path:
             self.live.write(self._compute(self._live_run(dates, before), parts), path)
@@ -201,10 +210,10 @@ class ReportTables:
     def _backfill_run(self, start: date, today: date, grain: Grain) -> Run:
         return Run(self.source, STABLE, [DateRange(start, today - 2 * DAY)], grain=grain)
 
-    def _daily_run(self, dates: Sequence[date]) -> Run:
+    def _daily_run(self, dates: Collection[date]) -> Run:
         return Run(self.source, STABLE, as_ranges(dates), grain=Grain.DAY)
 
-    def _live_run(self, dates: Sequence[date], before: datetime | None = None) -> Run:
+    def _live_run(self, dates: Collection[date], before: datetime | None = None) -> Run:
         return Run(self.source, LIVE, as_ranges(dates), before, Grain.DAY)
 
 

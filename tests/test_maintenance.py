@@ -112,6 +112,15 @@ def test_restating_rewrites_only_dates_with_late_pings_and_can_be_repeated(table
     assert data_files(tables.stable.folder.join("date=2020-02-07")) == untouched
 
 
+def test_catching_up_after_a_stopped_correction_keeps_the_backfill_one_run(tables, source):
+    tables.deploy(START, TODAY)
+    before = served(tables)
+    with stopping(DatedTable, "mark"):
+        tables.recompute(source, {START: "correction"})
+    assert tables.catch_up(START, TODAY) == DateRange(START, day("02-07")).dates()
+    assert served(tables) == before
+
+
 def test_deploying_one_component_leaves_the_other_result_sets_alone(spark, source, output):
     for report in ("attempts_by_minute", "component_attempts"):
         deploy(source, output, START, TODAY, report)

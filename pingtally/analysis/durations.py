@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtally.functions.arithmetic import digits_as_number, floor_to
@@ -86,11 +86,11 @@ def shift_by_version(pings: DataFrame, width: int = COMPONENT_BUCKET) -> DataFra
 
 
 def _consecutive_versions(histogram: DataFrame) -> DataFrame:
-    # The window sees one row per released version of a component.
-    in_order = Window.partitionBy("component").orderBy("version")
-    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in ("version", "pings")}
     versions = histogram.groupBy("component", "version").agg(F.sum("count").alias("pings"))
-    return versions.withColumns(previous).where(F.isnotnull("previous_version"))
+    # Clients state their versions, so a component can have any number of them.
+    in_order = Sequences.sampled(versions, ["component"], ["version"])
+    previous = {f"previous_{name}": before(name) for name in ("version", "pings")}
+    return in_order.annotate(versions, **previous).where(F.isnotnull("previous_version"))
 
 
 def _percentile(value: str, rank: Column, total: Column, percent: int) -> Column:

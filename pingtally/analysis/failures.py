@@ -19,6 +19,7 @@ from pingtally.operators.components import (
     unpivot_components,
 )
 from pingtally.operators.reasons import with_label
+from pingtally.operators.sequences import Sequences, before
 from pingtally.sinks.scratch import checkpointed
 from pingtally.sources.schemas import COMPONENTS
 
@@ -106,12 +107,12 @@ def _clients_per_version(pings: DataFrame) -> DataFrame:
 def regressions_by_build(pings: DataFrame) -> DataFrame:
     """A two-proportion z-test of each numbered build against the one before it, per component."""
     build = digits_as_number("client_info.app_build", max_digits=18)
-    builds = count_attempts(pings.where(build.isNotNull()), build.alias("build"))
-    # The window sees one row per released build.
+    builds = checkpointed(count_attempts(pings.where(build.isNotNull()), build.alias("build")))
+    # Clients state their builds, so a component can have any number of them.
+    in_order = Sequences.sampled(builds, ["component"], ["build"])
     own = F.struct("build", "attempts", "failures")
-    previous = F.lag(own).over(Window.partitionBy("component").orderBy("build"))
     z_score = _z_score(own, F.col("previous"))
-    return builds.withColumn("previous", previous).select(
+    return in_order.annotate(builds, previous=before(own)).select(
         "component",
         "build",
         "attempts",

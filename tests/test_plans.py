@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pingtally.analysis.failures import regressions_by_build
 from pingtally.analysis.journeys import app_intervals
 from pingtally.dates import HISTORY_START, TODAY, DateRange
 from pingtally.functions.time import submission_date
@@ -86,6 +88,18 @@ def test_with_heavy_clients_pings_are_shuffled_in_blocks_and_never_joined(
     assert not re.search("Join|Cartesian|Python", plan)
 
 
+def test_very_many_builds_are_ordered_in_blocks_and_still_form_one_chain(spark, sample, plan_of):
+    build = (F.crc32("document_id") % 300).cast("string")
+    pings = PingSource(spark, sample).table("migration_stable")
+    regressions = regressions_by_build(
+        pings.withColumn("client_info", F.col("client_info").withField("app_build", build))
+    )
+    assert re.search(r"hashpartitioning\(component#\d+, _block#\d+", plan_of(regressions))
+    chain = sorted(row[1:] for row in regressions.collect() if row.component == "history")
+    builds, _, _, previous, *_ = zip(*chain)
+    assert len(builds) > 250 and previous == (None, *builds[:-1])
+
+
 @pytest.mark.parametrize("name", ["retry_recovery", "time_to_recover", "recovery_by_upgrade"])
 def test_failure_codes_are_not_read_where_they_are_not_used(spark, sample, plan_of, name):
     read = re.findall(r"ReadSchema: (.*)", plan_of(QUERIES[name](spark, sample)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="pingtally-")
+        folder = _temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -52,6 +54,13 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         folder.remove()
 
 
+def _temporary_folder() -> str:
+    """A new folder on this machine, which goes when the process ends."""
+    made = tempfile.mkdtemp(prefix="pingtally-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = Folder(spark, shared_folder(spark)).make(f"pingtally-{uuid.uuid4().hex}")
     folder.remove_at_exit()

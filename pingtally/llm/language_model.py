@@ -6,20 +6,22 @@
 4. Each block builds the part of the backoff automaton that its texts reach, and runs through it.
 
 Shards own ranges of hashes, and a block asks for an n-gram once, so frequent words cause no skew.
-Nothing is pruned or broadcast. N-grams travel as packed arrays, a third of the size of rows.
+Nothing is pruned or broadcast. N-grams travel as packed arrays, a third of the size of rows. Steps
+2 and 3 take one length at a time, so the disk holds the n-grams of only one, whatever the order.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from contextlib import contextmanager
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingtally.llm.backoff_automaton import END, BackoffAutomaton, block_grams
@@ -31,6 +33,8 @@ ship_with_tasks(__name__)
 
 ADDED_COUNT = 0.1
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _BLOCK = """doc_ids array<long>, learned array<boolean>, lengths array<long>, size long,
     stream binary, token_keys binary"""
 _QUESTION = "shard long, block long, length long, keys binary, seen binary"
@@ -42,7 +46,7 @@ _SCORE = """doc_id long, learned boolean, n_tokens long, n_known long,
 def score_texts(
     docs: DataFrame,
     learn_from: Column | bool = True,
-    order: int = 2,
+    order: int = 3,
     prior_strength: float = 1000.0,
     block_bytes: int = 4 << 20,
     shard_grams: int = 2_000_000,
@@ -72,13 +76,10 @@ def score_texts(
         blocks = map_chunks(texts, _encode, _BLOCK, block_bytes)
         blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
         n_blocks, size = blocks.agg(F.count("*"), F.sum("size")).first()
-        shards = max(partitions, math.ceil(order * (size or 0) / shard_grams))
-        answers = store(
-            blocks.mapInArrow(partial(_ask, order, shards), _QUESTION)
-            .repartition(shards, "shard")
-            .groupBy("shard")
-            .applyInArrow(_answer, _ANSWER)
-        )
+        shards = max(partitions, math.ceil((size or 0) / shard_grams))
+        with _releasing_shuffles(spark):
+            by_length = [store(_counted(blocks, length + 1, shards)) for length in range(order)]
+        answers = reduce(DataFrame.union, by_length)
         tokens, distinct = answers.agg(F.sum("tokens"), F.sum("distinct_tokens")).fillna(0).first()
         mass = tokens + ADDED_COUNT * (distinct + 1)
 
@@ -100,6 +101,27 @@ def score_texts(
     )
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Has Spark free a query's shuffle files when it ends, and not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _counted(blocks: DataFrame, length: int, shards: int) -> DataFrame:
+    """The answers to all blocks about their n-grams of one length."""
+    return (
+        blocks.mapInArrow(partial(_ask, length, shards), _QUESTION)
+        .repartition(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(_answer, _ANSWER)
+    )
+
+
 def _encode(chunk: pa.RecordBatch) -> dict:
     words = Words(chunk["text"])
     stream = np.insert(words.codes + 1, words.bounds, END)
@@ -120,10 +142,10 @@ def _decode(block: dict, order: int) -> tuple[np.ndarray, list]:
     return stream, block_grams(stream, training, _unpack(block["token_keys"]), order)
 
 
-def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block, n-gram length and shard: the keys in rising order, and their training counts."""
+def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block and shard: the keys of that length in rising order, and their training counts."""
     for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        for length, level in enumerate(_decode(block, order)[1], start=1):
+        for level in _decode(block, length)[1][length - 1 :]:
             rising = np.argsort(level.key)
             keys, seen = level.key[rising], level.seen[rising]
             shard, starts = np.unique((keys >> 32) * shards >> 32, return_index=True)

@@ -52,12 +52,12 @@ def test_the_sample_equals_the_formula_and_context_helps_on_held_out_texts(
 ):
     rows = [(n, text, zlib.crc32(str(n).encode()) % 10 != 0) for n, text in sample_texts.items()]
     result = by_id(queries.language_model_scores(spark, sample))
-    assert_scores(result, brute_force(rows, order=2))
+    assert_scores(result, brute_force(rows, order=3))
     assert all(result[n]["held_out"] != learned for n, _, learned in rows)
     assert sum(row["score"] - row["base_score"] for row in result.values() if row["held_out"]) > 0
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_every_order_equals_the_formula_over_many_blocks_and_shards(spark, order):
     chance = random.Random(order)
     lengths = [0, 1, 2, 3, 255, 256, 257, 900] * 4
@@ -91,5 +91,5 @@ def test_odd_rows_with_and_without_anything_to_learn(spark, learn):
     scores = score_texts(odd_documents(spark), F.lit(learn) & (F.col("doc_id") >= 0))
     ids = [row["doc_id"] for row in odd_rows()]
     rows = [(n, row["text"], learn and n not in (None, -7)) for n, row in zip(ids, odd_rows())]
-    assert_scores(by_id(scores), brute_force(rows, order=2))
+    assert_scores(by_id(scores), brute_force(rows, order=3))
     assert scores.count() == len(rows)

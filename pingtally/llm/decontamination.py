@@ -30,7 +30,10 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
-    """One row per contaminated document: ``doc_id``, ``spans``, ``n_hit`` and ``item_ids``.
+    """One row per contaminated ``document``, with its ``spans``, ``n_hit`` and ``item_ids``.
+
+    ``document`` is a struct of ``doc_id`` and ``text_hash``, so a row whose id is null, or shared
+    with another text, is still judged by its own text.
 
     A window is ``window_words`` consecutive words of an item of ``benchmark`` (``item_id``,
     ``text``), or the whole of a shorter item. A-Z is lower-cased and punctuation ignored. ``spans``
@@ -39,32 +42,32 @@ def find_contamination(
     the items concerned, as sorted strings.
 
     Null and empty texts have no words and match nothing. An item without an id still contaminates
-    but is not listed. Repeated rows on either side count once, documents without an id are left
-    out, and other columns are ignored. Texts of any length are read whole, ties in rarity do not
-    affect the result, and if either table is empty nothing is contaminated.
+    but is not listed. Repeated rows on either side count once, and other columns are ignored. Texts
+    of any length are read whole, ties in rarity do not affect the result, and if either table is
+    empty nothing is contaminated.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(_document(), "text")
     with working_tables(docs.sparkSession) as store:
         windows = store(_windows(benchmark, window_words))
         shingles = store(_window_shingles(windows, shingle_words))
         widths = [row.width for row in shingles.select("width").distinct().collect()]
         sought = broadcast_if_small(store(shingles.select("shingle").distinct()))
-        words = texts.select("doc_id", _words().alias("words"))
-        occurrences = store(_shingles(words, "doc_id", widths or [1]).join(sought, "shingle"))
+        words = texts.select("document", _words().alias("words"))
+        occurrences = store(_shingles(words, "document", widths or [1]).join(sought, "shingle"))
         prefixes = store(_prefixes(shingles, occurrences))
         places = store(_candidate_places(occurrences, broadcast_if_small(prefixes)))
-        passages = _passages(texts, broadcast_if_small(places, 32 * (1 + F.size("places"))))
+        passages = _passages(texts, broadcast_if_small(places, 32 * (2 + F.size("places"))))
         window_bytes = 48 + F.octet_length("window")
         wanted = broadcast_if_small(store(windows.select("window").distinct()), window_bytes)
         hits = store(passages.join(wanted, "window"))
         items = (
-            hits.select("doc_id", "window")
+            hits.select("document", "window")
             .distinct()
             .join(broadcast_if_small(windows, window_bytes), "window")
-            .groupBy("doc_id")
+            .groupBy("document")
             .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
         )
-        return stored(_merged_spans(hits).join(items, "doc_id"))
+        return stored(_merged_spans(hits).join(items, "document"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -72,13 +75,25 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     found = find_contamination(docs, benchmark, **options)
     n_words = F.size(word_list("text", ALPHANUMERIC_WORD))
     return (
-        docs.select("doc_id", n_words.cast("long").alias("n_words"))
-        .join(found, "doc_id", "left")
+        docs.select(_document(), n_words.cast("long").alias("n_words"))
+        .join(found, "document", "left")
+        .select("document.doc_id", "n_words", "spans", "n_hit", "item_ids")
         .fillna(0, "n_hit")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
     )
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds none."""
+    found = find_contamination(docs, benchmark, **options).select("document")
+    rows = docs.select(_document(), F.struct("*").alias("row"))
+    return rows.join(broadcast_if_small(found, 48), "document", "left_anti").select("row.*")
+
+
+def _document() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+
+
 def _words() -> Column:
     return word_list(lower_ascii("text"), ALPHANUMERIC_WORD)
 
@@ -136,7 +151,7 @@ def _candidate_places(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
     return (
         occurrences.join(prefixes, "shingle")
         .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-        .groupBy("doc_id")
+        .groupBy("document")
         .agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
     )
 
@@ -149,10 +164,10 @@ def _passages(texts: DataFrame, places: DataFrame) -> DataFrame:
         return place.withField("window", F.array_join(words, " "))
 
     return (
-        texts.join(places, "doc_id")
+        texts.join(places, "document")
         # As a generator's output, a text is split once and not again for each of its places.
-        .select("doc_id", "places", F.explode(F.array(_words())).alias("words"))
-        .select("doc_id", F.inline(F.transform("places", passage)))
+        .select("document", "places", F.explode(F.array(_words())).alias("words"))
+        .select("document", F.inline(F.transform("places", passage)))
     )
 
 
@@ -166,11 +181,11 @@ def _merged_spans(hits: DataFrame) -> DataFrame:
         return F.struct(first.alias("start"), (last + 1).alias("end"))
 
     return (
-        hits.select("doc_id", F.explode(covered).alias("word"))
-        .groupBy("doc_id")
+        hits.select("document", F.explode(covered).alias("word"))
+        .groupBy("document")
         .agg(F.sort_array(F.collect_set("word")).alias("hit"))
         .select(
-            "doc_id",
+            "document",
             F.zip_with(edges(-1), edges(1), span).alias("spans"),
             F.size("hit").cast("long").alias("n_hit"),
         )

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from pingtally.llm import queries
-from pingtally.llm.decontamination import contamination_report
+from pingtally.llm.decontamination import contamination_report, drop_contaminated
 from pingtally.plain_sql import plain_sql
 from tests.llm.support import (
     alphanumeric_words,
@@ -14,6 +14,7 @@ from tests.llm.support import (
     odd_rows,
     prose,
     run_sql,
+    with_clashing_columns,
 )
 from tests.support.results import assert_same
 
@@ -79,6 +80,17 @@ def test_nine_words_of_an_item_are_clean_and_ten_are_not(spark):
     assert [report[n]["spans"] for n in range(3)] == [[], [{"start": 1, "end": 11}], []]
 
 
+def test_rows_with_a_null_or_shared_id_are_judged_by_their_own_texts(spark):
+    leak, clean = prose(1, 12), prose(2, 20)
+    rows = [{"doc_id": doc_id, "text": text} for doc_id in (None, 7) for text in (leak, clean)]
+    docs, items = with_clashing_columns(documents(spark, rows)), benchmark(spark, [(1, leak)])
+    report = contamination_report(docs, items).select("n_words", "n_hit").collect()
+    assert sorted(map(tuple, report)) == [(12, 12), (12, 12), (20, 0), (20, 0)]
+    kept = drop_contaminated(docs, items)
+    assert kept.dtypes == docs.dtypes
+    assert {(row.doc_id, row.text) for row in kept.collect()} == {(None, clean), (7, clean)}
+
+
 ODD_ITEMS = [
     (1, None), (2, ""), (3, "!!"), (None, "same same"), (4, prose(0, 3000)), (5, prose(100, 12))
 ]

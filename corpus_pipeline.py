@@ -14,8 +14,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingtally.llm.corpus import in_fold, read_table, without_documents
-from pingtally.llm.decontamination import find_contamination
+from pingtally.llm.corpus import in_fold, read_table
+from pingtally.llm.decontamination import drop_contaminated
 from pingtally.llm.line_templates import drop_recurring_lines
 from pingtally.llm.mixing import cyclic_weights, document_sizes, mix_sources, mixed_corpus
 from pingtally.llm.near_duplicates import drop_near_duplicates
@@ -60,7 +60,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that has a passage of a benchmark item. Texts without words stay."""
-    return without_documents(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

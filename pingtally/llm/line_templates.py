@@ -6,7 +6,8 @@ position, and those that are much rarer than the bulk of their line become wildc
 left is the line's template, and the lines of templates that recur across documents are dropped.
 
 Each level is a count or a join, so the result does not depend on the order of the lines and no task
-holds a whole leaf. Tokens are counted only for lines that could share a template with another line.
+holds a whole leaf. Tokens are counted only for lines that could share a template with another line,
+and from there on a line travels as a hash.
 """
 
 from __future__ import annotations
@@ -48,43 +49,17 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     make its lines boilerplate. ``is_first`` marks the text with the smallest id among them, and
     ``share`` is the line's part of the length of its text.
     """
-    lines = _lines(docs, rules)
     with working_tables(docs.sparkSession) as store:
-        busy_leaves = store(
-            lines.groupBy("leaf")
-            .agg(F.count_distinct("text_key").alias("n_documents"))
-            .where(F.col("n_documents") >= rules.min_documents)
-            .select("leaf")
-        )
-        lines = store(
-            lines.join(broadcast_if_small(busy_leaves), "leaf", "left_semi")
-            .withColumn("tokens", _masked(F.col("tokens")))
-            .withColumn("wording", _wording())
-        )
-        generalised = store(_generalised(store(_lookalikes(lines, rules, store)), rules, store))
-        generalised = broadcast_if_small(generalised, 48 + F.octet_length("template"))
-        lines = store(
-            lines.join(generalised, "wording", "left")
-            .withColumn("template", F.coalesce("template", F.array_join("tokens", " ")))
-            .select("doc_id", "text_key", "line_no", "share", "template")
-        ).withColumn("key", F.xxhash64("template"))
-        recurring = store(
-            lines.groupBy("key", "text_key")
-            .agg(F.min("doc_id").alias("doc_id"))
-            .groupBy("key")
-            .agg(
-                F.count("*").alias("n_documents"),
-                F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"),
-            )
-            .where(F.col("n_documents") >= rules.min_documents)
-        )
-        telling = F.size(F.array_remove(F.split("template", " "), WILDCARD)) >= rules.telling_tokens
-        return stored(
-            lines.join(broadcast_if_small(recurring, 64), "key")
-            .where(telling | (F.col("n_documents") >= rules.chance_share * docs.count()))
-            .withColumn("is_first", F.col("text_key") == F.col("first_text"))
-            .drop("key", "first_text")
+        lines, generalised = _parsed(docs, rules, store)
+        found = _recurring(lines, generalised, docs.count(), rules, store)
+        templates = store(
+            generalised.select("key", "tokens")
+            .union(lines.select("wording", "tokens"))
+            .join(broadcast_if_small(store(found.select("key").distinct())), "key")
+            .select("key", F.array_join("tokens", " ").alias("template"))
+            .distinct()
         )
+        return stored(found.join(templates, "key").drop("key"))
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -101,13 +76,14 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     is_original = F.sum(F.when(F.col("is_first"), F.col("share"))) > 0.5
     borrowed = F.collect_set(F.when(~F.col("is_first"), F.col("line_no")))
     dropped = F.when(is_original, borrowed).otherwise(F.collect_set("line_no"))
-    verdicts = stored(
-        recurring_lines(docs, rules)
-        .select("text_key", "line_no", "is_first", "share")
-        .distinct()
-        .groupBy("text_key")
-        .agg(F.sort_array(dropped).alias("dropped"))
-    )
+    with working_tables(docs.sparkSession) as store:
+        verdicts = stored(
+            _recurring(*_parsed(docs, rules, store), docs.count(), rules, store)
+            .select("text_key", "line_no", "is_first", "share")
+            .distinct()
+            .groupBy("text_key")
+            .agg(F.sort_array(dropped).alias("dropped"))
+        )
     numbers = F.coalesce("dropped", F.array())
     lines = F.split("row.text", "\n")
 
@@ -126,12 +102,68 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     )
 
 
+def _parsed(docs: DataFrame, rules: TemplateRules, store: Callable) -> tuple[DataFrame, DataFrame]:
+    """The lines of the leaves that enough texts reach, and the wordings that gain wildcards."""
+    lines = _lines(docs, rules)
+    busy_leaves = store(
+        lines.groupBy("leaf")
+        .agg(F.count_distinct("text_key").alias("n_documents"))
+        .where(F.col("n_documents") >= rules.min_documents)
+        .select("leaf")
+    )
+    lines = store(
+        lines.join(broadcast_if_small(busy_leaves), "leaf", "left_semi")
+        .withColumn("tokens", _masked(F.col("tokens")))
+        .withColumns({"wording": _wording(), "telling": _telling(rules)})
+    )
+    generalised = store(
+        _generalised(store(_lookalikes(lines, rules, store)), rules, store)
+        .withColumns({"key": _wording(), "still_telling": _telling(rules)})
+    )
+    return lines, generalised.where(F.col("key") != F.col("wording"))
+
+
+def _recurring(
+    lines: DataFrame, generalised: DataFrame, n_rows: int, rules: TemplateRules, store: Callable
+) -> DataFrame:
+    """The rows of ``recurring_lines``, with the hash of each template as ``key`` in its place."""
+    changes = broadcast_if_small(generalised.select("wording", "key", "still_telling"))
+    lines = store(
+        lines.join(changes, "wording", "left").select(
+            *("doc_id", "text_key", "line_no", "share"),
+            F.coalesce("key", "wording").alias("key"),
+            F.coalesce("still_telling", "telling").alias("telling"),
+        )
+    )
+    recurring = store(
+        lines.groupBy("key", "telling", "text_key")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("key", "telling")
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"),
+        )
+        .where(F.col("n_documents") >= rules.min_documents)
+        .where(F.col("telling") | (F.col("n_documents") >= rules.chance_share * n_rows))
+        .drop("telling")
+    )
+    return store(
+        lines.join(broadcast_if_small(recurring, 64), "key")
+        .withColumn("is_first", F.col("text_key") == F.col("first_text"))
+        .drop("telling", "first_text")
+    )
+
+
 def _text_key() -> Column:
     return F.unhex(F.md5("text")).alias("text_key")
 
 
 def _wording() -> Column:
-    return F.xxhash64("leaf", "tokens")
+    return F.xxhash64("tokens")
+
+
+def _telling(rules: TemplateRules) -> Column:
+    return F.size(F.array_remove("tokens", WILDCARD)) >= rules.telling_tokens
 
 
 def _masked(tokens: Column) -> Column:
@@ -190,7 +222,7 @@ def _lookalikes(lines: DataFrame, rules: TemplateRules, store: Callable) -> Data
 
 
 def _generalised(wordings: DataFrame, rules: TemplateRules, store: Callable) -> DataFrame:
-    """The ``template`` of each ``wording``."""
+    """The ``tokens`` of the template of each ``wording``."""
     fields = wordings.select(
         "leaf", "wording", F.posexplode("tokens").alias("position", "token")
     ).withColumn("field", F.xxhash64("leaf", "position", "token"))
@@ -209,5 +241,5 @@ def _generalised(wordings: DataFrame, rules: TemplateRules, store: Callable) ->
         .groupBy("wording")
         .agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields"))
         .select("wording", "fields", F.explode(F.array(bulk)).alias("bulk"))
-        .select("wording", F.array_join(F.transform("fields", generalised), " ").alias("template"))
+        .select("wording", F.transform("fields", generalised).alias("tokens"))
     )

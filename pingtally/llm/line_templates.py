@@ -18,12 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingtally.llm.text import word_list
 from pingtally.operators.joins import broadcast_if_small
 from pingtally.sinks.scratch import stored, working_tables
 
 WILDCARD = "<*>"
 
+_WORD_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*"
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -113,7 +114,8 @@ def _parsed(docs: DataFrame, rules: TemplateRules, store: Callable) -> tuple[Dat
     )
     lines = store(
         lines.join(broadcast_if_small(busy_leaves), "leaf", "left_semi")
-        .withColumn("tokens", _masked(F.col("tokens")))
+        .withColumn("tokens", F.split(_masked(F.col("words")), " "))
+        .drop("words")
         .withColumns({"wording": _wording(), "telling": _telling(rules)})
     )
     generalised = store(
@@ -166,13 +168,20 @@ def _telling(rules: TemplateRules) -> Column:
     return F.size(F.array_remove("tokens", WILDCARD)) >= rules.telling_tokens
 
 
-def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda word: F.when(word.rlike("[0-9]"), WILDCARD).otherwise(word))
+def _masked(words: Column) -> Column:
+    return F.regexp_replace(words, _WORD_WITH_DIGIT, WILDCARD)
+
+
+def _single_spaced(line: Column) -> Column:
+    # Most lines already are, and finding that out is much cheaper than rewriting them.
+    irregular = line.contains("  ") | line.rlike(r"[\t\x0B\f\r]")
+    return F.trim(F.when(irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
 def _lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line that has a word, with its tokens and the leaf that it reaches."""
-    leading = _masked(F.slice("tokens", 1, rules.leading_tokens))
+    """Each line that has ``words``, and the leaf that it reaches. No line is split up for that."""
+    gaps = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" ")))
+    leading = _masked(F.substring_index("words", " ", rules.leading_tokens))
     return (
         docs.select("doc_id", _text_key(), F.octet_length("text").alias("size"), "text")
         .select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -181,11 +190,11 @@ def _lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
             "text_key",
             "line_no",
             F.try_divide(F.octet_length("line"), "size").alias("share"),
-            # As a generator's output, the tokens are not worked out again for each filter on them.
-            F.explode(F.array(word_list("line"))).alias("tokens"),
+            # As a generator's output, the words are not worked out again for each filter on them.
+            F.explode(F.array(_single_spaced(F.col("line")))).alias("words"),
         )
-        .where(F.size("tokens") > 0)
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), leading))
+        .where(F.col("words") != "")
+        .withColumn("leaf", F.xxhash64(gaps, leading))
     )
 
 

@@ -63,6 +63,13 @@ def test_numbers_and_names_become_wildcards_and_their_lines_go(spark, no_broadca
     assert [cleaned[n]["text"] for n in range(30)] == [page(n).split("\n", 1)[1] for n in range(30)]
 
 
+def test_spacing_and_the_place_of_a_digit_do_not_change_a_template(spark):
+    lines = ["Día 1 of the log", " Día  x2\tof the log \r", "Día\x0b😀3é of\x0cthe log"]
+    docs = documents(spark, [f"{line}\n \t\n{prose(n, 30)}" for n, line in enumerate(lines)])
+    found = recurring_lines(docs).select("line_no", "template").collect()
+    assert list(map(tuple, found)) == [(0, "Día <*> of the log")] * 3
+
+
 def test_copies_and_repeats_within_a_text_are_not_boilerplate(spark):
     texts = [f"{prose(1, 9)}\n{prose(2, 9)}"] * 5 + ["\n".join([prose(3, 9)] * 5)]
     texts += [f"{prose(4, 9)}\n{prose(seed, 30)}" for seed in (5, 6)]

@@ -32,15 +32,15 @@ class TemplateRules:
 
     Wildcards replace words only while ``constant_share`` of a line's tokens stay. A template recurs
     if ``min_documents`` different texts have it. One with fewer than ``telling_tokens`` constant
-    tokens does that by chance in any large corpus, and must also be in ``chance_share`` of all
-    rows.
+    tokens does that more easily by chance, and must also be in ``min_documents_if_short`` of them.
+    Neither number depends on the size of the corpus.
     """
 
     leading_tokens: int = 2
     constant_share: float = 0.7
     min_documents: int = 3
     telling_tokens: int = 3
-    chance_share: float = 0.01
+    min_documents_if_short: int = 5
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -52,7 +52,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     """
     with working_tables(docs.sparkSession) as store:
         lines, generalised = _parsed(docs, rules, store)
-        found = _recurring(lines, generalised, docs.count(), rules, store)
+        found = _recurring(lines, generalised, rules, store)
         templates = store(
             generalised.select("key", "tokens")
             .union(lines.select("wording", "tokens"))
@@ -79,7 +79,7 @@ def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()
     dropped = F.when(is_original, borrowed).otherwise(F.collect_set("line_no"))
     with working_tables(docs.sparkSession) as store:
         verdicts = stored(
-            _recurring(*_parsed(docs, rules, store), docs.count(), rules, store)
+            _recurring(*_parsed(docs, rules, store), rules, store)
             .select("text_key", "line_no", "is_first", "share")
             .distinct()
             .groupBy("text_key")
@@ -126,7 +126,7 @@ def _parsed(docs: DataFrame, rules: TemplateRules, store: Callable) -> tuple[Dat
 
 
 def _recurring(
-    lines: DataFrame, generalised: DataFrame, n_rows: int, rules: TemplateRules, store: Callable
+    lines: DataFrame, generalised: DataFrame, rules: TemplateRules, store: Callable
 ) -> DataFrame:
     """The rows of ``recurring_lines``, with the hash of each template as ``key`` in its place."""
     changes = broadcast_if_small(generalised.select("wording", "key", "still_telling"))
@@ -146,7 +146,7 @@ def _recurring(
             F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"),
         )
         .where(F.col("n_documents") >= rules.min_documents)
-        .where(F.col("telling") | (F.col("n_documents") >= rules.chance_share * n_rows))
+        .where(F.col("telling") | (F.col("n_documents") >= rules.min_documents_if_short))
         .drop("telling")
     )
     return store(

@@ -2,6 +2,8 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from pingtally.llm import queries
 from pingtally.llm.line_templates import drop_recurring_lines, recurring_lines
 from tests.llm.support import by_id, documents, odd_documents, odd_rows, prose, spaced_words
@@ -35,7 +37,7 @@ def brute_force(texts: dict[int, str]) -> dict[int, list[int]]:
     found = defaultdict(list)
     for doc_id, number, tokens, share in lines:
         ids, constants = holders[templates[tokens]], sum(t != "<*>" for t in templates[tokens])
-        if len({texts[n] for n in ids}) >= (3 if constants >= 3 else max(3, 0.01 * len(texts))):
+        if len({texts[n] for n in ids}) >= (3 if constants >= 3 else 5):
             found[doc_id].append((number, share * (texts[min(ids)] == texts[doc_id])))
     original = {n: sum(share for _, share in found[n]) > 0.5 for n in texts}
     return {n: [line for line, own in found[n] if not (own and original[n])] for n in texts}
@@ -93,6 +95,15 @@ def test_a_short_line_must_be_common_to_count(spark):
     assert {row.template for row in recurring_lines(docs).collect()} == {"Home"}
 
 
+@pytest.mark.parametrize("n_unrelated, n_copies", [(0, 0), (2000, 0), (0, 2000)])
+def test_short_footers_go_however_many_other_rows_there_are(spark, n_unrelated, n_copies):
+    pages = [f"{prose(n, 20)}\nRead more\nAdvertisement\nPage {n} of 9" for n in range(5)]
+    others = [prose(10 + n, 20) for n in range(n_unrelated)] + [f"{prose(5, 20)}\nBye"] * n_copies
+    cleaned = by_id(drop_recurring_lines(documents(spark, pages + others)))
+    expected = [prose(n, 20) for n in range(5)] + others
+    assert [cleaned[n]["text"] for n in range(len(expected))] == expected
+
+
 def test_a_text_of_very_many_lines(spark):
     lines = [f"Click here for offer {n}" if n % 2 else prose(n, 4) for n in range(60_000)]
     texts = [f"{lines[1]}\n{prose(seed, 30)}" for seed in (1, 2)] + ["\n".join(lines)]

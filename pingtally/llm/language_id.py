@@ -2,26 +2,29 @@
 
 A word that any language's model has is scored by its log frequency in each. Any other word gets the
 mean score of its longest known n-grams, of 4 characters, else 3, 2 or 1. What a language lacks
-scores a fixed floor. The language with the greatest sum over the text's words wins. This is the
-HeLI method of Jauhiainen, Lindén and Jauhiainen (2016).
+scores a floor below all that was seen. The language with the greatest sum over the text's words
+wins. This is the HeLI method of Jauhiainen, Lindén and Jauhiainen (2016).
 
-Spark counts over all training texts. The model keeps what makes up a least share of its language,
-which bounds its size however large the corpus is. Predicting needs no shuffle.
+Spark counts over all training texts, and the model keeps every word and n-gram. For a model of any
+size, ``identify_languages`` sends the common words to the tasks and looks the rest up by joins.
+``fit_language_identifier`` collects a small model whole, so that predicting needs no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtally.llm.corpus import language_word_counts
+from pingtally.llm.language_model import _releasing_shuffles
 from pingtally.llm.text import (
     LETTER_WORD,
     Words,
@@ -34,13 +37,16 @@ from pingtally.llm.text import (
 )
 from pingtally.models.shipping import ship_with_tasks
 from pingtally.operators.joins import broadcast_if_small
-from pingtally.sinks.scratch import working_tables
+from pingtally.sinks.scratch import stored, working_tables
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 MAX_MODEL_ENTRIES = 20_000_000
+HIGHEST_FLOOR = 1e-6
+
+_READING = "struct<totals: array<double>, n_words: long, decided: boolean, rare: array<string>>"
 
 
 @dataclass(frozen=True)
@@ -61,22 +67,45 @@ class LanguageIdentifier:
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         words = Words(texts, LETTER_WORD)
-        word, feature = self._evidence(pc.utf8_lower(words.vocabulary))
-        pieces = np.maximum(np.bincount(word, minlength=len(words.vocabulary)), 1)
-        totals = np.zeros((max(len(self.gains), 1), len(texts)))
-        for total, (positions, gains) in zip(totals, self.gains.values()):
-            by_feature = np.bincount(positions, gains, len(self.keys))
-            by_word = np.bincount(word, by_feature[feature], len(pieces)) / pieces
-            total += np.bincount(words.text_of, by_word[words.codes], len(texts))
+        totals = self._totals(words, *self._evidence(pc.utf8_lower(words.vocabulary)))
         # Words of a text are not independent, so a lead counts by the root of their number.
         odds = 10 ** ((totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
-        decided = pc.match_substring_regex(texts, r"\p{L}").to_numpy(False) & bool(self.gains)
+        decided = self._decided(texts)
         names = pa.array([*self.gains, UNDETERMINED], texts.type)
         return records(
             lang=names.take(np.where(decided, totals.argmax(axis=0), len(self.gains))),
             score=decided / odds.sum(axis=0),
         )
 
+    def _read(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``totals`` over the words that are in ``keys``; the others are ``rare``."""
+        words = Words(texts, LETTER_WORD)
+        vocabulary = pc.utf8_lower(words.vocabulary)
+        found = pd.Index(self.keys).get_indexer(hash_strings(vocabulary))
+        totals = self._totals(words, np.flatnonzero(found >= 0), found[found >= 0])
+        places = np.flatnonzero(found[words.codes] < 0)
+        rare = vocabulary.take(words.codes[places]).cast(texts.type)
+        bounds = np.arange(len(texts) + 1) * len(totals)
+        return records(
+            totals=pa.ListArray.from_arrays(bounds, totals.T.ravel()),
+            n_words=words.counts,
+            decided=self._decided(texts),
+            rare=pa.ListArray.from_arrays(np.searchsorted(places, words.bounds), rare),
+        )
+
+    def _decided(self, texts: pa.Array) -> np.ndarray:
+        return pc.match_substring_regex(texts, r"\p{L}").to_numpy(False) & bool(self.gains)
+
+    def _totals(self, words: Words, word: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """By language and text, the sum of each word's mean gain over its features."""
+        pieces = np.maximum(np.bincount(word, minlength=len(words.vocabulary)), 1)
+        totals = np.zeros((max(len(self.gains), 1), len(words.counts)))
+        for total, (positions, gains) in zip(totals, self.gains.values()):
+            by_feature = np.bincount(positions, gains, len(self.keys))
+            by_word = np.bincount(word, by_feature[feature], len(pieces)) / pieces
+            total += np.bincount(words.text_of, by_word[words.codes], len(total))
+        return totals
+
     def _evidence(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word and the position in ``keys`` of something that it is scored by."""
         index = pd.Index(self.keys)
@@ -92,40 +121,163 @@ class LanguageIdentifier:
         return np.concatenate(words), np.concatenate(features)
 
 
-def fit_language_identifier(docs: DataFrame, min_share: float = 2e-6) -> LanguageIdentifier:
+def fit_language_identifier(docs: DataFrame) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows; words are runs of letters, in lower case.
 
-    A language keeps at most 1 / ``min_share`` words and as many n-grams of each length. Rows
-    without a language or without words teach nothing, repeated rows count each time, and other
-    columns are ignored.
+    Rows without a language or without words teach nothing, repeated rows count each time, and other
+    columns are ignored. A model of over ``MAX_MODEL_ENTRIES`` is refused; ``identify_languages``
+    takes one of any size.
     """
     with working_tables(docs.sparkSession) as store:
-        counts = store(
-            language_word_counts(docs.where(F.col("lang").isNotNull()))
-            .mapInArrow(_count_features, "lang string, length long, key long, n long")
-            .groupBy("lang", "length", "key")
-            .agg(F.sum("n").alias("n"))
+        return _collected(*_learn(docs, store))
+
+
+def identify_languages(docs: DataFrame, training: DataFrame, min_share: float = 2e-6) -> DataFrame:
+    """``doc_id``, ``lang`` and ``score`` of each row, by a model of ``training`` of any size.
+
+    The rules are those of ``fit_language_identifier`` and ``identify``. Words that make up
+    ``min_share`` of some language are scored in the tasks and all others by joins, so that number
+    changes the cost and not the result. Rows with a null or shared id are judged by their own text.
+    """
+    spark = docs.sparkSession
+    with working_tables(spark) as store, _releasing_shuffles(spark):
+        languages, entries = _learn(training, store)
+        is_common = (F.col("length") == 0) & (F.col("share") >= min_share)
+        common = _collected(languages, entries.where(is_common))
+        texts = store(
+            docs.select("doc_id", text_column(common._read, _READING, "text").alias("reading"))
+            .select("doc_id", "reading.*")
+            .withColumn("row", F.monotonically_increasing_id())
+        )
+        rare = texts.select("row", F.explode("rare").alias("word"))
+        gains = _word_gains(rare.select("word").distinct(), entries.where(~is_common), store)
+        further = store(
+            rare.select("row", _word_id())
+            .join(broadcast_if_small(gains, _row_bytes()), "word_id")
+            .select("row", F.inline("gains"))
+            .groupBy("row", "language")
+            .agg(F.sum("gain").alias("gain"))
+            .groupBy("row")
+            .agg(F.map_from_entries(_gain_list()).alias("gains"))
         )
-        totals = store(counts.groupBy("lang", "length").agg(F.sum("n").alias("total")))
-        entries = store(
-            counts.join(broadcast_if_small(totals, 48 + F.octet_length("lang")), ["lang", "length"])
-            .select("lang", "key", (F.col("n") / F.col("total")).alias("share"))
-            .where(F.col("share") >= min_share)
+        texts = texts.join(broadcast_if_small(further, _row_bytes()), "row", "left")
+        return stored(_verdicts(texts, languages))
+
+
+def _learn(docs: DataFrame, store: Callable) -> tuple[list[str], DataFrame]:
+    """The languages, largest first, and a row per ``length`` and ``key`` of a word or n-gram.
+
+    Its ``gains`` list the languages that have it, by number, and ``share`` is its greatest in any.
+    """
+    counts = store(
+        language_word_counts(docs.where(F.col("lang").isNotNull()))
+        .mapInArrow(_count_features, "lang string, length long, key long, n long")
+        .groupBy("lang", "length", "key")
+        .agg(F.sum("n").alias("n"))
+    )
+    totals = store(counts.groupBy("lang", "length").agg(F.sum("n").alias("total")))
+    largest_first = totals.where("length = 0").orderBy(F.desc("total"), "lang")
+    languages = largest_first.toArrow()["lang"].to_pylist()
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    # What was seen once in the largest language must still score above what was never seen.
+    floor = F.least(F.lit(HIGHEST_FLOOR), 0.5 / F.max("total").over(Window.partitionBy("length")))
+    totals = totals.withColumns({"language": number.cast("int"), "floor": floor})
+    return languages, store(
+        counts.join(broadcast_if_small(totals, 64 + F.octet_length("lang")), ["lang", "length"])
+        .withColumn("share", F.col("n") / F.col("total"))
+        .withColumn("gain", _summable(F.log10(F.col("share") / F.col("floor"))))
+        .groupBy("length", "key")
+        .agg(_gain_list().alias("gains"), F.max("share").alias("share"))
+    )
+
+
+def _collected(languages: list[str], entries: DataFrame) -> LanguageIdentifier:
+    entries = entries.select("key", F.inline("gains"))
+    if entries.count() > MAX_MODEL_ENTRIES:
+        raise ValueError(
+            "the model is too large to send to the executors; "
+            "use identify_languages, or raise its min_share"
         )
-        if entries.count() > MAX_MODEL_ENTRIES:
-            raise ValueError("the model is too large to send to the executors; raise min_share")
-        largest_first = totals.where("length = 0").orderBy(F.desc("total"), "lang")
-        languages = largest_first.toArrow()["lang"].to_pylist()
-        table = entries.toArrow().sort_by("key")
+    table = entries.toArrow().sort_by([("language", "ascending"), ("key", "ascending")])
     keys, positions = np.unique(table["key"].to_numpy(), return_inverse=True)
-    gains = np.log10(table["share"].to_numpy() / (min_share / 2))
-    rows = table["lang"].to_pandas().to_frame("lang").groupby("lang").indices
-    return LanguageIdentifier(
-        keys,
-        {lang: (positions[rows[lang]], gains[rows[lang]]) for lang in languages if lang in rows},
+    starts = np.searchsorted(table["language"].to_numpy(), np.arange(1, len(languages)))
+    gains = zip(np.split(positions, starts), np.split(table["gain"].to_numpy(), starts))
+    return LanguageIdentifier(keys, dict(zip(languages, gains)))
+
+
+def _word_gains(words: DataFrame, entries: DataFrame, store: Callable) -> DataFrame:
+    """The ``gains`` of each ``word_id``: its own, else the mean of its longest known n-grams."""
+    words, found = words.select("word", _word_id()), []
+    for length in (0, *range(LONGEST_GRAM, 0, -1)):
+        if found:
+            words = words.join(broadcast_if_small(found[-1].select("word_id")), "word_id", "anti")
+        words = store(words)
+        if found and words.isEmpty():
+            break
+        known = entries.where(F.col("length") == length).select("key", "gains")
+        hits = (
+            words.mapInArrow(partial(_list_features, length), "word_id long, key long")
+            .join(broadcast_if_small(known, _row_bytes()), "key")
+            .select("word_id", "gains")
+        )
+        found.append(store(_mean_gains(hits) if length else hits))
+    return reduce(DataFrame.union, found)
+
+
+def _mean_gains(hits: DataFrame) -> DataFrame:
+    def mean(one: Column) -> Column:
+        return one.withField("gain", _summable(one["gain"] / F.col("pieces")))
+
+    return (
+        hits.select("word_id", F.posexplode("gains").alias("place", "one"))
+        .groupBy("word_id", F.col("one.language").alias("language"))
+        .agg(F.sum("one.gain").alias("gain"), F.count_if(F.col("place") == 0).alias("pieces"))
+        .groupBy("word_id")
+        .agg(_gain_list().alias("gains"), F.sum("pieces").alias("pieces"))
+        .select("word_id", F.transform("gains", mean).alias("gains"))
+    )
+
+
+def _verdicts(texts: DataFrame, languages: list[str]) -> DataFrame:
+    """Each text's winner, by the ``totals`` of its common words and the ``gains`` of the rest."""
+
+    def whole(total: Column, language: Column) -> Column:
+        return total + F.coalesce(F.try_element_at("gains", language), F.lit(0.0))
+
+    def add_odds(odds: Column, total: Column) -> Column:
+        return odds + F.pow(10.0, (total - F.col("best")) / F.sqrt(F.greatest("n_words", F.lit(1))))
+
+    names = F.lit(languages).cast("array<string>")
+    winner = F.try_element_at(names, F.array_position("totals", F.col("best")).cast("int"))
+    score = 1 / F.aggregate("totals", F.lit(0.0), add_odds)
+    return (
+        texts.withColumn("totals", F.transform("totals", whole))
+        .withColumn("best", F.array_max("totals"))
+        .select(
+            "doc_id",
+            F.when(F.col("decided"), winner).otherwise(UNDETERMINED).alias("lang"),
+            F.when(F.col("decided"), score).otherwise(0.0).alias("score"),
+        )
     )
 
 
+def _summable(gain: Column) -> Column:
+    # Multiples of 2^-24 add up exactly, so the order in which rows arrive cannot break a tie.
+    return F.rint(gain * 2**24) / 2**24
+
+
+def _gain_list() -> Column:
+    return F.collect_list(F.struct("language", "gain"))
+
+
+def _row_bytes() -> Column:
+    return 64 + 32 * F.size("gains")
+
+
+def _word_id() -> Column:
+    return F.xxhash64("word").alias("word_id")
+
+
 def _character_grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word and the hash of an n-gram of it. Beyond length 1, spaces mark its ends."""
     points, bounds = code_points(words)
@@ -140,12 +292,24 @@ def _character_grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarr
     return word[starts], keys
 
 
+def _features(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_character_grams``, with the whole words under length 0."""
+    if length == 0:
+        return np.arange(len(words)), hash_strings(words)
+    return _character_grams(words, length)
+
+
+def _list_features(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        word, keys = _features(batch["word"], length)
+        yield pa.record_batch({"word_id": batch["word_id"].take(word), "key": keys})
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counted words as hashes, under length 0, and the counts of their n-grams."""
     for batch in batches:
-        features = [(np.arange(len(batch)), hash_strings(batch["word"]))]
-        features += [_character_grams(batch["word"], n) for n in range(1, LONGEST_GRAM + 1)]
-        for length, (word, keys) in enumerate(features):
+        for length in range(LONGEST_GRAM + 1):
+            word, keys = _features(batch["word"], length)
             rows = pa.table(batch.select(["lang", "n"]).take(word)).append_column("key", [keys])
             sums = rows.group_by(["lang", "key"], use_threads=False).aggregate([("n", "sum")])
             lengths = np.full(len(sums), length)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pingtally.llm.corpus import in_fold, read_table
 from pingtally.llm.decontamination import contamination_report
-from pingtally.llm.language_id import fit_language_identifier
+from pingtally.llm.language_id import identify_languages
 from pingtally.llm.language_model import score_texts
 from pingtally.llm.licenses import scan_licenses
 from pingtally.llm.line_templates import drop_recurring_lines
@@ -112,9 +112,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's language, learned from three quarters of the corpus."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
-    guess = fit_language_identifier(docs.where(~held_out)).identify("text")
-    return docs.select("doc_id", guess.alias("guess")).select(
-        "doc_id", held_out.alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score"
+    return identify_languages(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pingtally.llm import queries
 from pingtally.llm.corpus import in_fold, labelled_sample, read_table
 from pingtally.llm.fitting import sigmoid
-from pingtally.llm.language_id import fit_language_identifier
+from pingtally.llm.language_id import fit_language_identifier, identify_languages
 from pingtally.llm.quality_classifier import best_temperature, fit_quality_classifier, train_network
 from pingtally.llm.random_indexing import learn_contexts
 from pingtally.llm.text import hash_strings
@@ -173,6 +173,32 @@ def test_ties_go_to_the_larger_language_and_texts_without_letters_to_none(spark)
     assert identified(spark, [], ["word"]) == [("und", 0)]
 
 
+def test_a_word_seen_once_in_a_large_language_counts_as_seen(spark, tmp_path):
+    rows = [
+        {"lang": "a", "text": "kala " * 1_200_000 + "zuzuzu"},
+        {"lang": "b", "text": "zuzu zuzuz uzuzu"},
+        {"lang": None, "text": "zuzuzu"},
+    ]
+    ids = (n for n in range(100) if zlib.crc32(str(n).encode()) % 4 != 2)
+    rows = [row | {"doc_id": doc_id} for row, doc_id in zip(rows, ids)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = by_id(queries.language_predictions(spark, str(tmp_path)))
+    assert [result[row["doc_id"]]["lang_pred"] for row in rows] == ["a", "b", "a"]
+
+
+@pytest.mark.parametrize("n_languages, min_share", [(3, 0.3), (3, 2.0), (0, 0.3)])
+def test_joins_give_the_answers_of_the_whole_model(spark, no_broadcasts, n_languages, min_share):
+    known = [("a", "kalama kalami kalamo Éé zuzu"), ("b", "zuzu zuzu zuvu kalam"), ("c", "one")]
+    training = documents(spark, [{"lang": k, "text": text} for k, text in known[:n_languages]])
+    texts = ["KALAM", "kalamu", "xzuvx", "xlax", "xvx", "日本", "kalami kalami zuzu zuvu"]
+    docs = documents(spark, [*texts, "", None, "12", *({"doc_id": None, "text": t} for t in texts)])
+    guess = fit_language_identifier(training).identify("text")
+    whole = docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
+    joined = identify_languages(docs, training, min_share)
+    expected, found = (table.orderBy(*table.columns).collect() for table in (whole, joined))
+    assert list(map(tuple, found)) == [(n, lang, pytest.approx(s)) for n, lang, s in expected]
+
+
 def test_languages_of_odd_rows(spark):
     docs = odd_documents(spark)
     guesses = docs.select(

@@ -11,6 +11,7 @@ twice under different descriptions.
 from __future__ import annotations
 
 import itertools
+import math
 import operator
 from functools import reduce
 
@@ -22,12 +23,15 @@ from pingtally.functions.time import HOUR_SECONDS, submission_hour, utc_date
 from pingtally.models.change_points import steady_periods
 from pingtally.operators.clients import of_named_clients
 from pingtally.operators.components import attempts_at_components
+from pingtally.operators.documents import PING_ORDER
 from pingtally.operators.reasons import with_label
-from pingtally.sinks.scratch import checkpointed
+from pingtally.operators.sequences import Sequences
+from pingtally.sinks.scratch import checkpointed, stored
 
 RISE = ["component", "first_hour"]
 SEGMENT = ["app_build", "version", "device_model", "os_version"]
 CONDITIONS = [*SEGMENT, "failure_reason"]
+_CELL = ["in_rise", *RISE, *CONDITIONS, "failed"]
 
 # Stands for a value that the ping lacks. In a cause, null means "any value".
 NOT_GIVEN = "(not given)"
@@ -41,6 +45,9 @@ MIN_EVIDENCE, CONDITION_COST = 10.0, 3.0
 # A device's usual rate is blended with this many attempts at the rate of all devices.
 _PRIOR_ATTEMPTS = 50
 
+# To count each client once, a task holds an entry per client and cell: up to 22 for one ping.
+_PINGS_PER_TASK = 100_000
+
 
 def find_rises(pings: DataFrame) -> DataFrame:
     """Each steady period in which a component failed more often than in the period before it.
@@ -74,10 +81,12 @@ def explain_rises(pings: DataFrame, reasons: DataFrame, rises: DataFrame) -> Dat
 
     found = []
     for rank in itertools.count(1):
-        causes = checkpointed(_strongest(cells))
+        # A checkpoint would inherit the cells' size estimate, which each join would then square.
+        causes = stored(_strongest(cells))
         under_causes = _under_causes(cells, F.broadcast(causes))
         with_reasons = causes.join(_leading_reasons(under_causes), RISE, "left")
-        found.append(with_reasons.withColumn("rank", F.lit(rank)))
+        # Stored at once, so that the result does not hold on to the cells and joins of every rank.
+        found.append(stored(with_reasons).withColumn("rank", F.lit(rank)))
         if causes.isEmpty():
             break
         cells = checkpointed(_explained_away(under_causes))
@@ -121,14 +130,36 @@ def _cells(pings: DataFrame, reasons: DataFrame, rises: DataFrame) -> DataFrame:
     seconds = F.sequence(*map(F.unix_seconds, ("usual_from", "last_hour")), F.lit(HOUR_SECONDS))
     hours = rises.select(*RISE, F.explode(F.transform(seconds, F.timestamp_seconds)).alias("hour"))
     counts = (
-        attempts_at_components(of_named_clients(pings), submission_hour(), "client_info.*")
+        reduce(DataFrame.unionByName, (_clients_per_cell(part, hours) for part in _dealt(pings)))
+        .groupBy(*_CELL)
+        .agg(F.sum("attempts").alias("attempts"))
+    )
+    return with_label(counts, reasons, "failure_reason", "failure").fillna(NOT_GIVEN, CONDITIONS)
+
+
+def _dealt(pings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The named clients' pings in two parts that share no client, each with few clients per task.
+
+    Ordinary clients are dealt over a number of tasks that grows with the pings. The few heavy ones
+    stay where they are read, so that their repeats are merged before any shuffle.
+    """
+    named = of_named_clients(pings).select("submission_timestamp", "client_info.*", "metrics")
+    heavy = Sequences.sampled(named, ["client_id"], PING_ORDER).heavy
+    cores = pings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(pings.count() / _PINGS_PER_TASK))
+    return named.where(~heavy).repartition(tasks, "client_id"), named.where(heavy)
+
+
+def _clients_per_cell(part: DataFrame, hours: DataFrame) -> DataFrame:
+    client = ("client_id", "app_build", "device_model", "os_version")
+    return (
+        attempts_at_components(part, submission_hour(), *client)
         .join(F.broadcast(hours), ["component", "hour"])
         .withColumn("in_rise", F.col("hour") >= F.col("first_hour"))
         .withColumn("failure_reason", F.when(F.col("failed"), F.col("failure_reason")))
-        .groupBy("in_rise", *RISE, *CONDITIONS, "failed")
+        .groupBy(*_CELL)
         .agg(F.count_distinct("client_id").alias("attempts"))
     )
-    return with_label(counts, reasons, "failure_reason", "failure").fillna(NOT_GIVEN, CONDITIONS)
 
 
 def _with_expectations(cells: DataFrame) -> DataFrame:
